@@ -21,15 +21,15 @@ def norm(v):
         return round(v, 9) if not math.isnan(v) else "nan"
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return norm(v.asDict())
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
 
 def rows_of(df):
-    return [tuple(norm(x) for x in r) for r in df.collect()]
+    return [tuple(norm(x) for x in tuple(r)) for r in df.collect()]
 
 
 def duck_rows(sql: str, tables_dir: str):
