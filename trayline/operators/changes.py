@@ -1,12 +1,431 @@
-"""Applying batches of change commands to table snapshots."""
+"""Applying batches of change commands to table snapshots.
+
+The service changes one row per request.  Here a whole command log is applied
+to a snapshot at once, with the result one-by-one application would give:
+
+* commands are taken once per ``seq`` and in ``seq`` order;
+* invalid commands are rejected first (a failed statement changes nothing);
+* new rows get ids after the snapshot's largest id, in ``seq`` order;
+* a command on a row applies only if the row exists at that point: it is in
+  the snapshot or was created by an earlier command, and no earlier accepted
+  delete removed it;
+* each column takes its latest accepted writer.
+
+Latest-writer selection is an aggregation per row id (``max`` of
+``struct(seq, value)``), which Spark combines map-side, so a hot row costs
+one partial result per task.  The snapshot meets the per-row changes in one
+join, which adaptive execution turns into a broadcast when the changes are
+small.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trayline.functions.text import trim_all
+from trayline.operators.quality import is_iso_date, patient_errors, trimmed_patient_form
+from trayline.operators.ranking import number_rows
+from trayline.operators.routing import created_routes, everyone_routes, status_routes
+from trayline.sources import schemas
 from trayline.sources.tables import once
 
+ORDER_ROLES = {
+    "create": ["nurse", "admin"],
+    "status": ["kitchen", "delivery", "admin"],
+    "consumption": ["delivery", "admin"],
+}
+WASTE_BY_CONSUMPTION = {"eaten": 0, "partial": 50, "refused": 100}
+
+
+def first_reason(*checks: tuple[Column, str]) -> Column:
+    """The reason of the first failing check, NULL when all pass."""
+    out = F.lit(None).cast("string")
+    for failed, reason in reversed(checks):
+        out = F.when(F.coalesce(failed, F.lit(False)), F.lit(reason)).otherwise(out)
+    return out
+
+
+def with_actor_role(commands: DataFrame, users: DataFrame) -> DataFrame:
+    """Attach the actor's role (NULL when the user is unknown)."""
+    roles = users.select(F.col("id").alias("_uid"), F.col("role").alias("actor_role"))
+    return (commands.join(roles, commands["user_id"] == roles["_uid"], "left").drop("_uid"))
+
+
+def new_ids(accepted_creates: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Number accepted creates in seq order after the snapshot's largest id."""
+    top = snapshot.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    numbered = number_rows(accepted_creates, ["seq"], "_n")
+    return numbered.withColumn("new_id", (top + F.col("_n")).cast("long")).drop("_n")
+
+
+def present_keys(big: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The values of ``wanted``'s single column that occur as ``big.key``.
+
+    The wanted keys come from a command batch and are few; they are made
+    distinct and semi-joined against ``big``, so ``big`` is filtered where it
+    lies instead of being shuffled whole into a join with the batch.
+    """
+    w = wanted.select(F.col(wanted.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return big.select(key).join(w, key, "left_semi").distinct()
+
+
+def existing_at(commands: DataFrame, snapshot_ids: DataFrame, created: DataFrame) -> DataFrame:
+    """Flag ``exists`` on commands whose target row exists when they run:
+    it is in the snapshot, or an earlier command created it."""
+    known = present_keys(snapshot_ids, "id", commands.select("id")).select(
+        F.col("id").alias("_sid"))
+    c = created.select(F.col("new_id").alias("_cid"), F.col("seq").alias("_cseq"))
+    out = (commands.join(known, commands["id"] == known["_sid"], "left")
+           .join(c, commands["id"] == c["_cid"], "left"))
+    return (out.withColumn("exists", F.col("_sid").isNotNull() |
+                           F.coalesce(F.col("_cseq") < F.col("seq"), F.lit(False)))
+            .drop("_sid", "_cid", "_cseq"))
+
+
+def latest(value: Column, when: Column, name: str) -> Column:
+    """Aggregate: the value of the latest (by seq) row where ``when`` holds."""
+    return F.max(F.when(when, F.struct(F.col("seq"), value.alias("v")))).alias(name)
+
+
+# ---------------------------------------------------------------- meal orders
+
+def order_commands_checked(commands: DataFrame, users: DataFrame, patients: DataFrame,
+                           menu: DataFrame) -> DataFrame:
+    """Commands once per seq with the actor's role and a ``reason`` (NULL
+    for accepted commands)."""
+    c = with_actor_role(once(commands, "seq"), users)
+    pids = patients.select(F.col("id").alias("_p"), F.lit(True).alias("_patient_ok"))
+    mids = menu.select(F.col("id").alias("_m"), F.lit(True).alias("_item_ok"))
+    c = (c.join(pids, c["patient_id"] == pids["_p"], "left")
+         .join(mids, c["item_id"] == mids["_m"], "left").drop("_p", "_m"))
+    op = F.col("op")
+    allowed = F.coalesce(
+        F.when(op == "create", F.col("actor_role").isin(*ORDER_ROLES["create"]))
+        .when(op == "status", F.col("actor_role").isin(*ORDER_ROLES["status"]))
+        .when(op == "consumption", F.col("actor_role").isin(*ORDER_ROLES["consumption"])),
+        F.lit(False))
+    reason = first_reason(
+        (F.col("user_id").isNull() | F.col("actor_role").isNull(), "unknown_user"),
+        (~F.coalesce(op.isin(*ORDER_ROLES), F.lit(False)), "bad_op"),
+        (~allowed, "forbidden"),
+        ((op == "create") & F.col("_patient_ok").isNull(), "unknown_patient"),
+        ((op == "create") & F.col("_item_ok").isNull(), "unknown_item"),
+        ((op == "status") & ~F.coalesce(F.col("status").isin(*schemas.ORDER_STATUSES), F.lit(False)),
+         "bad_status"),
+    )
+    return c.withColumn("reason", reason).drop("_patient_ok", "_item_ok")
+
+
+def stored_consumption(value: Column) -> Column:
+    known = F.coalesce(value.isin(*WASTE_BY_CONSUMPTION), F.lit(False))
+    return F.when(known, value).otherwise(F.lit("unknown"))
+
+
+def stored_waste(value: Column) -> Column:
+    out = F.lit(0)
+    for k, w in WASTE_BY_CONSUMPTION.items():
+        out = F.when(value == F.lit(k), F.lit(w)).otherwise(out)
+    return out.cast("int")
+
+
+def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFrame,
+                         patients: DataFrame, menu: DataFrame) -> dict[str, DataFrame]:
+    """Apply create, status and consumption commands.  Returns ``snapshot``
+    (one row per resulting order), ``rejected`` (commands with a reason),
+    ``audit`` (one row per accepted command) and ``outbox`` (room messages)."""
+    base = once(snapshot, "id")
+    checked = order_commands_checked(commands, users, patients, menu)
+    accepted = checked.where(F.col("reason").isNull())
+    creates = new_ids(accepted.where(F.col("op") == "create"), base)
+    created_rows = creates.select(
+        F.col("new_id").alias("id"), "patient_id", "item_id",
+        F.coalesce("special_instructions", F.lit("")).alias("special_instructions"),
+        F.lit("placed").alias("status"), F.col("ts").alias("created_at"),
+        F.col("ts").alias("updated_at"), F.col("user_id").alias("created_by"),
+        F.lit("unknown").alias("consumption_status"), F.lit(0).alias("waste_percent"),
+        F.lit(None).cast("timestamp").alias("consumption_recorded_at"))
+    updates = existing_at(accepted.where(F.col("op") != "create"), base.select("id"), creates)
+    applying = updates.where("exists")
+    changes = applying.groupBy("id").agg(
+        latest(F.col("status"), F.col("op") == "status", "_status"),
+        latest(F.struct(stored_consumption(F.col("consumption_status")).alias("c"),
+                        stored_waste(F.col("consumption_status")).alias("w"),
+                        F.col("ts").alias("t")), F.col("op") == "consumption", "_cons"),
+        F.max(F.struct("seq", "ts")).alias("_last"))
+    rows = base.unionByName(created_rows)
+    cols = [f.name for f in schemas.MEAL_ORDERS.fields]
+    merged = rows.join(changes, "id", "left").select(
+        "id", "patient_id", "item_id", "special_instructions",
+        F.coalesce(F.col("_status.v"), F.col("status")).alias("status"),
+        "created_at",
+        F.coalesce(F.col("_last.ts"), F.col("updated_at")).alias("updated_at"),
+        "created_by",
+        F.coalesce(F.col("_cons.v.c"), F.col("consumption_status")).alias("consumption_status"),
+        F.coalesce(F.col("_cons.v.w"), F.col("waste_percent")).alias("waste_percent"),
+        F.when(F.col("_cons").isNotNull(), F.col("_cons.v.t"))
+        .otherwise(F.col("consumption_recorded_at")).alias("consumption_recorded_at"))
+
+    audit = order_audit(creates, updates)
+    rejected = checked.where(F.col("reason").isNotNull()).select(
+        *[f.name for f in schemas.ORDER_COMMANDS.fields], "reason")
+    outbox = order_outbox(creates, updates, merged, patients, menu)
+    return {"snapshot": merged.select(*cols), "rejected": rejected, "audit": audit, "outbox": outbox}
+
+
+def order_audit(creates: DataFrame, updates: DataFrame) -> DataFrame:
+    """Audit rows for accepted order commands, superseded ones and ones on
+    absent orders included: entity 'order', JSON details of stored values."""
+    made = creates.select(
+        "seq", F.lit("order").alias("entity"), F.col("new_id").alias("entity_id"),
+        F.lit("created").alias("action"),
+        F.to_json(F.struct(F.col("patient_id").alias("patientId"), F.col("item_id").alias("itemId"),
+                           F.coalesce("special_instructions", F.lit("")).alias("specialInstructions")))
+        .alias("details"), "user_id", F.col("ts").alias("created_at"))
+    changed = updates.select(
+        "seq", F.lit("order").alias("entity"), F.col("id").alias("entity_id"),
+        F.when(F.col("op") == "status", F.lit("status_changed"))
+        .otherwise(F.lit("consumption_recorded")).alias("action"),
+        F.when(F.col("op") == "status", F.to_json(F.struct(F.col("status").alias("status"))))
+        .otherwise(F.to_json(F.struct(
+            stored_consumption(F.col("consumption_status")).alias("consumptionStatus"),
+            stored_waste(F.col("consumption_status")).alias("wastePercent")))).alias("details"),
+        "user_id", F.col("ts").alias("created_at"))
+    return made.unionByName(changed)
+
+
+def order_outbox(creates: DataFrame, updates: DataFrame, result: DataFrame,
+                 patients: DataFrame, menu: DataFrame) -> DataFrame:
+    """Room messages for accepted commands, as the order routers send them
+    for HTTP requests: new orders, status updates (commands on absent orders
+    send nothing) and consumption notices to everyone."""
+    touched = creates.select(F.col("new_id").alias("id")).unionByName(updates.select("id"))
+    names = (result.select("id", "patient_id", "item_id", "status", "consumption_status", "waste_percent")
+             .join(touched.where("id IS NOT NULL").distinct(), "id", "left_semi")
+             .join(patients.select(F.col("id").alias("patient_id"), F.col("full_name").alias("patient_name"),
+                                   "room_number"), "patient_id", "left")
+             .join(menu.select(F.col("id").alias("item_id"), F.col("name").alias("item_name")),
+                   "item_id", "left"))
+    details = F.to_json(F.struct("id", "patient_id", "item_id", "status", "patient_name",
+                                 "room_number", "item_name"))
+    made = (creates.select("seq", "ts", F.col("new_id").alias("id"))
+            .join(names, "id", "left")
+            .select("seq", "ts", F.explode(created_routes()).alias("r"), details.alias("payload")))
+    moved = (updates.where("exists AND op = 'status'").select("seq", "ts", "id", F.col("status").alias("_new"))
+             .join(names.drop("status"), "id", "left")
+             .select("seq", "ts", F.explode(status_routes(F.col("_new"), F.lit("http"))).alias("r"),
+                     F.to_json(F.struct("id", F.col("_new").alias("status"), "patient_name",
+                                        "room_number", "item_name")).alias("payload")))
+    eaten = (updates.where("exists AND op = 'consumption'")
+             .select("seq", "ts", F.explode(everyone_routes("orders:updated")).alias("r"),
+                     F.to_json(F.struct(F.lit("consumption").alias("type"), F.col("id").alias("orderId")))
+                     .alias("payload")))
+    out = made.unionByName(moved).unionByName(eaten)
+    return out.select(F.col("seq").alias("event_id"), "ts", F.col("r.room").alias("room"),
+                      F.col("r.event").alias("event"), "payload")
+
+
+# ----------------------------------------------------------------- patients
+
+def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: DataFrame,
+                           orders: DataFrame) -> dict[str, DataFrame]:
+    """Validate and apply patient create, update and delete commands.  Only
+    admins may act.  Returns ``snapshot``, ``rejected`` and ``audit``."""
+    base = once(snapshot, "id")
+    c = with_actor_role(once(commands, "seq"), users)
+    form = trimmed_patient_form(c)
+    errors = patient_errors(form)
+    referenced = present_keys(orders.select(F.col("patient_id").alias("_ref")), "_ref",
+                              c.where(F.col("op") == "delete").select("id"))
+    form = (form.join(referenced, form["id"] == referenced["_ref"], "left")
+            .withColumn("_has_orders", F.col("_ref").isNotNull()).drop("_ref"))
+    op = F.col("op")
+    reason = first_reason(
+        (F.col("actor_role").isNull() | (F.col("actor_role") != F.lit("admin")), "forbidden"),
+        (~F.coalesce(op.isin("create", "update", "delete"), F.lit(False)), "bad_op"),
+        (op.isin("create", "update") & (F.size(errors) > 0), "invalid"),
+        ((op == "delete") & F.col("_has_orders"), "has_orders"),
+    )
+    checked = form.withColumn("reason", reason)
+    # A given mrn must be new: not in the snapshot and not taken by an
+    # earlier accepted create.  Blank mrns are generated from the new id.
+    creates = checked.where((op == "create") & F.col("reason").isNull())
+    given = creates.where(F.col("mrn") != F.lit(""))
+    first_claim = given.groupBy("mrn").agg(F.min("seq").alias("_first"))
+    taken = present_keys(base.select(F.col("mrn").alias("_taken")), "_taken", given.select("mrn"))
+    dup = (given.join(first_claim, "mrn").join(taken, F.col("mrn") == F.col("_taken"), "left")
+           .where((F.col("seq") != F.col("_first")) | F.col("_taken").isNotNull())
+           .select("seq", F.lit("duplicate_mrn").alias("_dup")))
+    checked = (checked.join(dup, "seq", "left")
+               .withColumn("reason", F.coalesce("reason", "_dup")).drop("_dup"))
+    accepted = checked.where(F.col("reason").isNull())
+    creates = new_ids(accepted.where(op == "create"), base)
+    created_rows = creates.select(
+        F.col("new_id").alias("id"),
+        F.when(F.col("mrn").isNull() | (F.col("mrn") == ""),
+               F.concat(F.lit("MRN-"), F.lpad(F.col("new_id").cast("string"), 13, "0")))
+        .otherwise(F.col("mrn")).alias("mrn"),
+        F.col("full_name"), F.col("room_number").alias("ward"), F.col("room_number").alias("bed"),
+        F.coalesce("room_number", F.lit("")).alias("room_number"),
+        F.coalesce("dietary_restrictions", F.lit("")).alias("dietary_restrictions"),
+        F.coalesce("allergies", F.lit("")).alias("allergies"))
+    others = existing_at(accepted.where(op != "create"), base.select("id"), creates)
+    # The first accepted delete of a row ends it; later commands change nothing.
+    gone = (others.where("exists AND op = 'delete'").groupBy("id").agg(F.min("seq").alias("_deleted_at")))
+    others = (others.join(gone, "id", "left")
+              .withColumn("exists", F.col("exists") &
+                          F.coalesce(F.col("seq") <= F.col("_deleted_at"), F.lit(True)))
+              .drop("_deleted_at"))
+    edits = others.where("exists AND op = 'update'").groupBy("id").agg(
+        latest(F.struct(F.col("full_name").alias("full_name"),
+                        F.coalesce("room_number", F.lit("")).alias("room_number"),
+                        F.coalesce("dietary_restrictions", F.lit("")).alias("dietary_restrictions"),
+                        F.coalesce("allergies", F.lit("")).alias("allergies")),
+               F.lit(True), "_u"))
+    rows = base.unionByName(created_rows).join(gone.select("id"), "id", "left_anti")
+    merged = rows.join(edits, "id", "left").select(
+        "id", "mrn",
+        F.coalesce(F.col("_u.v.full_name"), F.col("full_name")).alias("full_name"),
+        "ward", "bed",
+        *[F.when(F.col("_u").isNotNull(), F.col(f"_u.v.{c}")).otherwise(F.col(c)).alias(c)
+          for c in ["room_number", "dietary_restrictions", "allergies"]])
+    merged = merged.select("id", "mrn", "full_name", "ward", "bed", "room_number",
+                           "dietary_restrictions", "allergies")
+    audit = (creates.select("seq", F.col("new_id").alias("entity_id"), F.lit("created").alias("action"),
+                            "full_name", "room_number", "ts")
+             .unionByName(others.select("seq", F.col("id").alias("entity_id"),
+                                        F.when(op == "update", F.lit("updated"))
+                                        .otherwise(F.lit("deleted")).alias("action"),
+                                        "full_name", "room_number", "ts"))
+             .select("seq", F.lit("patient").alias("entity"), "entity_id", "action",
+                     F.when(F.col("action") == "deleted", F.lit(""))
+                     .otherwise(F.to_json(F.struct(F.col("full_name").alias("fullName"),
+                                                   F.col("room_number").alias("roomNumber"))))
+                     .alias("details"),
+                     F.lit(None).cast("long").alias("user_id"), F.col("ts").alias("created_at")))
+    rejected = checked.where(F.col("reason").isNotNull()).select(
+        *[f.name for f in schemas.PATIENT_COMMANDS.fields], "reason")
+    return {"snapshot": merged, "rejected": rejected, "audit": audit}
+
+
+# ------------------------------------------------------------ packed meals
+
+def tiffin_quantity(text: Column) -> tuple[Column, Column]:
+    """(quantity, is_fraction) from form text: a trimmed number; zero, blank
+    or unparsable gives 1; negatives pass; fractions are flagged."""
+    v = trim_all(text).try_cast("double")
+    v = F.when(F.isnan(v), F.lit(None)).otherwise(v)
+    fraction = F.coalesce(v != F.floor(v), F.lit(False))
+    qty = F.when(v.isNull() | (v == 0), F.lit(1)).otherwise(v.try_cast("int"))
+    return qty, fraction
+
+
+def apply_tiffin_commands(snapshot: DataFrame, commands: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """Apply packed-meal create, update, status and delete commands.
+    Receptionists and admins may act.  Returns ``snapshot``, ``rejected``
+    and ``audit``."""
+    base = once(snapshot, "id")
+    c = with_actor_role(once(commands, "seq"), users)
+    qty, fraction = tiffin_quantity(F.col("quantity"))
+    c = c.withColumn("_qty", qty).withColumn("_fraction", fraction)
+    op = F.col("op")
+    writes_form = op.isin("create", "update")
+    new_status = F.when((op == "update") & F.col("status").isNull(), F.lit("pending")) \
+        .otherwise(F.col("status"))
+    c = c.withColumn("_status", new_status)
+    reason = first_reason(
+        (~F.coalesce(F.col("actor_role").isin("receptionist", "admin"), F.lit(False)), "forbidden"),
+        (~F.coalesce(op.isin("create", "update", "status", "delete"), F.lit(False)), "bad_op"),
+        (writes_form & F.col("_fraction"), "fractional_quantity"),
+        (writes_form & ~is_iso_date(F.col("order_date")), "bad_date"),
+        (op.isin("update", "status") &
+         ~F.coalesce(F.col("_status").isin(*schemas.TIFFIN_STATUSES), F.lit(False)), "bad_status"),
+    )
+    checked = c.withColumn("reason", reason)
+    accepted = checked.where(F.col("reason").isNull())
+    creates = new_ids(accepted.where(op == "create"), base)
+    created_rows = creates.select(
+        F.col("new_id").alias("id"), "patient_name", "ward", "food_type",
+        F.col("_qty").alias("quantity"), F.try_to_date("order_date", "yyyy-MM-dd").alias("order_date"),
+        F.lit("pending").alias("status"), F.col("ts").alias("created_at"),
+        F.col("ts").alias("updated_at"), F.col("user_id").alias("created_by"),
+        F.coalesce("notes", F.lit("")).alias("notes"))
+    others = existing_at(accepted.where(op != "create"), base.select("id"), creates)
+    gone = others.where("exists AND op = 'delete'").groupBy("id").agg(F.min("seq").alias("_deleted_at"))
+    others = (others.join(gone, "id", "left")
+              .withColumn("exists", F.col("exists") &
+                          F.coalesce(F.col("seq") <= F.col("_deleted_at"), F.lit(True)))
+              .drop("_deleted_at"))
+    live = others.where("exists AND op IN ('update', 'status')")
+    edits = live.groupBy("id").agg(
+        latest(F.struct(F.col("patient_name").alias("patient_name"), F.col("ward").alias("ward"),
+                        F.col("food_type").alias("food_type"), F.col("_qty").alias("quantity"),
+                        F.try_to_date("order_date", "yyyy-MM-dd").alias("order_date"),
+                        F.coalesce("notes", F.lit("")).alias("notes")),
+               op == "update", "_u"),
+        latest(F.col("_status"), F.lit(True), "_s"),
+        F.max(F.struct("seq", "ts")).alias("_last"))
+    rows = base.unionByName(created_rows).join(gone.select("id"), "id", "left_anti")
+    edited = ["patient_name", "ward", "food_type", "quantity", "order_date"]
+    merged = rows.join(edits, "id", "left").select(
+        "id",
+        *[F.when(F.col("_u").isNotNull(), F.col(f"_u.v.{x}")).otherwise(F.col(x)).alias(x) for x in edited],
+        F.coalesce(F.col("_s.v"), F.col("status")).alias("status"),
+        "created_at", F.coalesce(F.col("_last.ts"), F.col("updated_at")).alias("updated_at"),
+        "created_by",
+        F.when(F.col("_u").isNotNull(), F.col("_u.v.notes")).otherwise(F.col("notes")).alias("notes"))
+    form_details = F.to_json(F.struct(F.col("patient_name").alias("patientName"),
+                                      F.col("ward").alias("ward"), F.col("food_type").alias("foodType"),
+                                      F.col("_qty").alias("quantity")))
+    audit = (creates.select("seq", F.col("new_id").alias("entity_id"), F.lit("created").alias("action"),
+                            form_details.alias("details"), "user_id", "ts")
+             .unionByName(others.select(
+                 "seq", F.col("id").alias("entity_id"),
+                 F.when(op == "update", F.lit("updated")).when(op == "status", F.lit("status_changed"))
+                 .otherwise(F.lit("deleted")).alias("action"),
+                 F.when(op == "update", form_details)
+                 .when(op == "status", F.to_json(F.struct(F.col("_status").alias("status"))))
+                 .otherwise(F.lit("")).alias("details"),
+                 F.when(op == "status", F.col("user_id")).otherwise(F.lit(None).cast("long"))
+                 .alias("user_id"), "ts"))
+             .select("seq", F.lit("tiffin_order").alias("entity"), "entity_id", "action", "details",
+                     "user_id", F.col("ts").alias("created_at")))
+    rejected = checked.where(F.col("reason").isNotNull()).select(
+        *[f.name for f in schemas.TIFFIN_COMMANDS.fields], "reason")
+    cols = [f.name for f in schemas.TIFFIN_ORDERS.fields]
+    return {"snapshot": merged.select(*cols), "rejected": rejected, "audit": audit}
+
+
+# ---------------------------------------------------------------- the menu
+
+def replace_menu(old_menu: DataFrame, orders: DataFrame, new_menu: DataFrame,
+                 ts="2025-01-08 00:00:00") -> dict[str, DataFrame]:
+    """Replace the whole menu in one step.  Every old item and every meal
+    order goes; new items get ids after the largest old id, in the order
+    given by the new menu's ``position``.  Returns the new ``menu``, the
+    empty ``orders`` snapshot, the ``audit`` row and the ``outbox`` notice."""
+    top = old_menu.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    menu = new_menu.select((top + F.col("position")).cast("long").alias("id"), "name", "category", "dietary")
+    spark = old_menu.sparkSession
+    count = new_menu.agg(F.count(F.lit(1))).scalar()
+    audit = spark.range(1).select(
+        F.lit(0).cast("long").alias("seq"), F.lit("menu").alias("entity"),
+        F.lit(0).cast("long").alias("entity_id"), F.lit("replaced").alias("action"),
+        F.to_json(F.struct(count.alias("count"))).alias("details"),
+        F.lit(None).cast("long").alias("user_id"), F.lit(ts).cast("timestamp").alias("created_at"))
+    outbox = spark.range(1).select(
+        F.lit(0).cast("long").alias("event_id"), F.lit(ts).cast("timestamp").alias("ts"),
+        F.lit("*").alias("room"), F.lit("orders:updated").alias("event"),
+        F.to_json(F.struct(F.lit("menu_reloaded").alias("type"))).alias("payload"))
+    return {"menu": menu, "orders": orders.limit(0), "audit": audit, "outbox": outbox}
+
+
+PROPAGATE_DELETES_SQL = """
+SELECT DISTINCT id, patient_id FROM meal_orders
+WHERE patient_id IN (SELECT id FROM patient_commands WHERE op = 'delete' AND id IS NOT NULL)
+  AND patient_id IN (SELECT id FROM patients)
+"""
+
 
 def cascade_patient_deletes(orders: DataFrame, patients: DataFrame, deleted_ids: DataFrame) -> DataFrame:
     """(id, patient_id) of meal orders that go with deleted patients when
@@ -16,10 +435,3 @@ def cascade_patient_deletes(orders: DataFrame, patients: DataFrame, deleted_ids:
             .join(patients.select(F.col("id").alias("patient_id")), "patient_id", "left_semi"))
     return once(orders.select("id", "patient_id").join(gone, "patient_id", "left_semi"), "id") \
         .select("id", "patient_id")
-
-
-PROPAGATE_DELETES_SQL = """
-SELECT DISTINCT id, patient_id FROM meal_orders
-WHERE patient_id IN (SELECT id FROM patient_commands WHERE op = 'delete' AND id IS NOT NULL)
-  AND patient_id IN (SELECT id FROM patients)
-"""
