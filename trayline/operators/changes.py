@@ -27,6 +27,7 @@ from trayline.functions.text import trim_all
 from trayline.operators.quality import is_iso_date, patient_errors, trimmed_patient_form
 from trayline.operators.ranking import number_rows
 from trayline.operators.routing import created_routes, everyone_routes, status_routes
+from trayline.session import shared_dir
 from trayline.sources import schemas
 from trayline.sources.tables import once
 
@@ -38,6 +39,15 @@ ORDER_ROLES = {
 WASTE_BY_CONSUMPTION = {"eaten": 0, "partial": 50, "refused": 100}
 
 
+def settle(commands: DataFrame) -> DataFrame:
+    """Save checked commands to the shared checkpoint folder.  Every result
+    of a batch (snapshot, rejects, audit, outbox) reads them, so they are
+    validated once, and a lost executor re-reads them instead of
+    re-running the whole lineage."""
+    shared_dir(commands.sparkSession)
+    return commands.checkpoint(eager=True)
+
+
 def first_reason(*checks: tuple[Column, str]) -> Column:
     """The reason of the first failing check, NULL when all pass."""
     out = F.lit(None).cast("string")
@@ -135,7 +145,7 @@ def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFr
     (one row per resulting order), ``rejected`` (commands with a reason),
     ``audit`` (one row per accepted command) and ``outbox`` (room messages)."""
     base = once(snapshot, "id")
-    checked = order_commands_checked(commands, users, patients, menu)
+    checked = settle(order_commands_checked(commands, users, patients, menu))
     accepted = checked.where(F.col("reason").isNull())
     creates = new_ids(accepted.where(F.col("op") == "create"), base)
     created_rows = creates.select(
@@ -256,8 +266,8 @@ def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: Data
     dup = (given.join(first_claim, "mrn").join(taken, F.col("mrn") == F.col("_taken"), "left")
            .where((F.col("seq") != F.col("_first")) | F.col("_taken").isNotNull())
            .select("seq", F.lit("duplicate_mrn").alias("_dup")))
-    checked = (checked.join(dup, "seq", "left")
-               .withColumn("reason", F.coalesce("reason", "_dup")).drop("_dup"))
+    checked = settle(checked.join(dup, "seq", "left")
+                     .withColumn("reason", F.coalesce("reason", "_dup")).drop("_dup"))
     accepted = checked.where(F.col("reason").isNull())
     creates = new_ids(accepted.where(op == "create"), base)
     created_rows = creates.select(
@@ -341,7 +351,7 @@ def apply_tiffin_commands(snapshot: DataFrame, commands: DataFrame, users: DataF
         (op.isin("update", "status") &
          ~F.coalesce(F.col("_status").isin(*schemas.TIFFIN_STATUSES), F.lit(False)), "bad_status"),
     )
-    checked = c.withColumn("reason", reason)
+    checked = settle(c.withColumn("reason", reason))
     accepted = checked.where(F.col("reason").isNull())
     creates = new_ids(accepted.where(op == "create"), base)
     created_rows = creates.select(
