@@ -1,0 +1,138 @@
+"""Keyed, time-ordered folds for ``applyInPandasWithState``.
+
+A fold sees each key's events in (ts, tie) order.  Events wait in the key's
+state until the watermark passes them; rows older than the watermark are
+dropped by Spark as late, so released events can never be preceded by a
+later arrival.  The per-key memory of the fold itself (a few timestamps, an
+open session, an open connection) is kept next to the waiting events.
+
+End of input: a bounded replay writes one marker row with a far-future time
+into a marker folder that is unioned with the input.  It lifts the watermark
+past every held event, and the next (no-data) batch flushes all keys.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = "pending string, memory string, last string"
+END_OF_INPUT = "2200-01-01 00:00:00"
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder on any Hadoop file system (a local path included)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hpath)
+
+
+def stream_source(spark: SparkSession, path: str, schema: T.StructType, marker_dir: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read Parquet as a stream with a fixed schema.  ``path`` may be a
+    folder or a single file; with ``marker_dir`` the end-of-input marker
+    folder is unioned in."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    src = reader.parquet(path if not path.endswith(".parquet") else path + "*")
+    if marker_dir:
+        ensure_dir(spark, marker_dir)
+        src = src.unionByName(spark.readStream.schema(schema).parquet(marker_dir))
+    return src
+
+
+def close_input(spark: SparkSession, marker_dir: str, schema: T.StructType, ts_col: str = "ts") -> None:
+    """Write the end-of-input marker: one row, every column NULL except a
+    far-future ``ts_col``."""
+    cols = [(F.lit(END_OF_INPUT).cast("timestamp") if f.name == ts_col else F.lit(None).cast(f.dataType))
+            .alias(f.name) for f in schema.fields]
+    spark.range(1).select(*cols).coalesce(1).write.mode("append").parquet(marker_dir)
+
+
+def drop_marker(df: DataFrame, key: str) -> DataFrame:
+    """Remove the marker (and rows without a key) after the watermark has
+    seen it.  The condition is one expression over the event-time column, so
+    the optimizer cannot push it below the watermark."""
+    return df.where(F.when(F.col("ts") < F.lit(END_OF_INPUT).cast("timestamp"), F.col(key).isNotNull())
+                    .otherwise(F.lit(False)))
+
+
+def keyed_fold(step: Callable, out_columns: list[str], *, flush: Callable | None = None,
+               expiry: Callable | None = None, order: tuple[str, str] = ("ts_us", "event_id")):
+    """Build an ``applyInPandasWithState`` function.
+
+    ``step(key, memory, row) -> (memory, [output dicts])`` handles one
+    released event; ``flush(key, memory, watermark_us) -> (memory, outputs)``
+    may emit what the watermark has closed; ``expiry(memory) -> us`` says
+    when an idle key's memory may be dropped.  Rows carry ``ts_us``
+    (microseconds since the epoch) and the tie column.
+    """
+    ts_col, tie_col = order
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        if state.exists:
+            pending_json, memory_json, last_json = state.get
+            pending, memory, last = json.loads(pending_json), json.loads(memory_json), json.loads(last_json)
+        else:
+            pending, memory, last = [], None, None
+        for pdf in pdfs:
+            pending.extend(json.loads(pdf.to_json(orient="records")))
+        ready = sorted((r for r in pending if r[ts_col] <= wm_us), key=lambda r: (r[ts_col], r[tie_col]))
+        waiting = [r for r in pending if r[ts_col] > wm_us]
+        outputs = []
+        for row in ready:
+            mark = [row[ts_col], row[tie_col]]
+            if last is not None and mark <= last:
+                continue  # a repeated event, or one already passed
+            last = mark
+            memory, out = step(key, memory, row)
+            outputs.extend(out)
+        if flush is not None:
+            memory, out = flush(key, memory, wm_us)
+            outputs.extend(out)
+        if waiting or memory is not None:
+            state.update((json.dumps(waiting), json.dumps(memory), json.dumps(last)))
+            marks = [min(r[ts_col] for r in waiting)] if waiting else []
+            if memory is not None and expiry is not None:
+                marks.append(expiry(memory))
+            if marks:
+                state.setTimeoutTimestamp(max(min(marks) // 1000, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.remove()
+        yield pd.DataFrame(outputs, columns=out_columns)
+
+    return fn
+
+
+def fold_stream(events: DataFrame, key: str, fn, output_schema: str, lateness: str) -> DataFrame:
+    """Apply a keyed fold to a stream with an event-time watermark."""
+    return (events.withWatermark("ts", lateness)
+            .transform(lambda d: drop_marker(d, key))
+            .withColumn("ts_us", F.unix_micros("ts"))
+            .groupBy(key)
+            .applyInPandasWithState(fn, output_schema, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def run_available(stream: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parquet"):
+    """Process everything available now, then stop; restartable from the
+    checkpoint."""
+    q = (stream.writeStream.format(fmt).option("path", sink_path)
+         .option("checkpointLocation", checkpoint).outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return q
+
+
+def checkpoint_dirs(base: str, name: str) -> tuple[str, str]:
+    return os.path.join(base, name, "out"), os.path.join(base, name, "checkpoint")
