@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 
 from trayline.operators import access, events as ev
 from trayline.sources import schemas
-from trayline.streaming.ordered import (END_OF_INPUT, STATE_SCHEMA, drop_marker, fold_stream, keyed_fold,
-                                        stream_source)
+from trayline.streaming.ordered import END_OF_INPUT, fold_stream, keyed_fold, stream_source
 
 LATENESS = "10 minutes"
 
@@ -101,7 +100,7 @@ def presence_query(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
          (((F.col("kind") == "authenticate") & F.col("actor").isNotNull()) | (F.col("kind") == "disconnect"))))
         .select("event_id", "ts", "kind", "socket_id", F.col("actor.id").alias("user_id"),
                 F.col("actor.role").alias("role")))
-    fold = keyed_fold(_presence_step, PRESENCE_COLUMNS)
+    fold = keyed_fold(_presence_step, PRESENCE_COLUMNS, "socket_id")
     return fold_stream(relevant, "socket_id", fold, PRESENCE_OUT, lateness)
 
 
@@ -150,7 +149,7 @@ def _limiter_step(key, memory, row):
 
 def login_guard_query(attempts: DataFrame, users: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Rate-limit form logins per address and classify every attempt."""
-    fold = keyed_fold(_limiter_step, LIMITER_COLUMNS, expiry=lambda m: max(m) + WINDOW_US)
+    fold = keyed_fold(_limiter_step, LIMITER_COLUMNS, "ip", expiry=lambda m: max(m) + WINDOW_US)
     decided = fold_stream(attempts.select("event_id", "ts", "ip", "channel", "portal", "username",
                                           "password_ok"), "ip", fold, LIMITER_OUT, lateness)
     u = users.groupBy("username").agg(F.min_by("role", "id").alias("_role"))
@@ -190,7 +189,7 @@ def _session_flush(key, memory, wm_us):
 def session_query(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Idle-timeout sessions per session id, each emitted once it is closed
     (the watermark is past its last request plus the gap)."""
-    fold = keyed_fold(_session_step, SESSION_COLUMNS, flush=_session_flush,
+    fold = keyed_fold(_session_step, SESSION_COLUMNS, "session_id", flush=_session_flush,
                       expiry=lambda m: m[1] + GAP_US)
     out = fold_stream(requests.select("event_id", "ts", "session_id"), "session_id", fold, SESSION_OUT,
                       lateness)
@@ -243,10 +242,7 @@ def token_query(requests: DataFrame, revocations: DataFrame, lateness: str = LAT
                                   F.col("event_id").isNotNull()).otherwise(F.lit(False)))
                 .dropDuplicatesWithinWatermark(["event_id"])
                 .select("event_id", F.lit("NO_TOKEN").alias("label")))
-    fold = keyed_fold(_token_step, ["event_id", "label"], flush=_token_flush,
+    fold = keyed_fold(_token_step, ["event_id", "label"], "token", flush=_token_flush,
                       expiry=lambda m: max(m) + REVOCATION_US)
-    labelled = (drop_marker(both, "token")
-                .withColumn("ts_us", F.unix_micros("ts"))
-                .groupBy("token")
-                .applyInPandasWithState(fold, TOKEN_OUT, STATE_SCHEMA, "append", "EventTimeTimeout"))
+    labelled = fold_stream(both, "token", fold, TOKEN_OUT, None)
     return labelled.unionByName(no_token)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE_SCHEMA = "pending string, memory string, last string"
+STATE_SCHEMA = "book string"
 END_OF_INPUT = "2200-01-01 00:00:00"
 
 
@@ -66,9 +66,13 @@ def drop_marker(df: DataFrame, key: str) -> DataFrame:
                     .otherwise(F.lit(False)))
 
 
-def keyed_fold(step: Callable, out_columns: list[str], *, flush: Callable | None = None,
+def keyed_fold(step: Callable, out_columns: list[str], key_col: str, *, flush: Callable | None = None,
                expiry: Callable | None = None, order: tuple[str, str] = ("ts_us", "event_id")):
-    """Build an ``applyInPandasWithState`` function.
+    """Build an ``applyInPandasWithState`` function for a keyed fold.
+
+    Keys are grouped into hash buckets (see ``fold_stream``): one Python call
+    serves every key of a bucket, while each key keeps its own waiting
+    events, memory and position inside the bucket's state.
 
     ``step(key, memory, row) -> (memory, [output dicts])`` handles one
     released event; ``flush(key, memory, watermark_us) -> (memory, outputs)``
@@ -78,48 +82,68 @@ def keyed_fold(step: Callable, out_columns: list[str], *, flush: Callable | None
     """
     ts_col, tie_col = order
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        if state.exists:
-            pending_json, memory_json, last_json = state.get
-            pending, memory, last = json.loads(pending_json), json.loads(memory_json), json.loads(last_json)
-        else:
-            pending, memory, last = [], None, None
-        for pdf in pdfs:
-            pending.extend(json.loads(pdf.to_json(orient="records")))
+    def advance(key, entry, wm_us, outputs, marks):
+        pending, memory, last = entry
         ready = sorted((r for r in pending if r[ts_col] <= wm_us), key=lambda r: (r[ts_col], r[tie_col]))
         waiting = [r for r in pending if r[ts_col] > wm_us]
-        outputs = []
         for row in ready:
             mark = [row[ts_col], row[tie_col]]
             if last is not None and mark <= last:
                 continue  # a repeated event, or one already passed
             last = mark
-            memory, out = step(key, memory, row)
+            memory, out = step((key,), memory, row)
             outputs.extend(out)
         if flush is not None:
-            memory, out = flush(key, memory, wm_us)
+            memory, out = flush((key,), memory, wm_us)
             outputs.extend(out)
-        if waiting or memory is not None:
-            state.update((json.dumps(waiting), json.dumps(memory), json.dumps(last)))
-            marks = [min(r[ts_col] for r in waiting)] if waiting else []
-            if memory is not None and expiry is not None:
-                marks.append(expiry(memory))
+        if not waiting and memory is None:
+            return None
+        if waiting:
+            marks.append(min(r[ts_col] for r in waiting))
+        if memory is not None and expiry is not None:
+            marks.append(expiry(memory))
+        return [waiting, memory, last]
+
+    def fn(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState):
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        book = json.loads(state.get[0]) if state.exists else {}
+        for pdf in pdfs:
+            for rec in json.loads(pdf.drop(columns=["ts"], errors="ignore").to_json(orient="records")):
+                book.setdefault(rec[key_col], [[], None, None])[0].append(rec)
+        outputs, marks = [], []
+        for key in list(book):
+            entry = advance(key, book[key], wm_us, outputs, marks)
+            if entry is None:
+                del book[key]
+            else:
+                book[key] = entry
+        if book:
+            state.update((json.dumps(book),))
             if marks:
                 state.setTimeoutTimestamp(max(min(marks) // 1000, state.getCurrentWatermarkMs() + 1))
         else:
             state.remove()
-        yield pd.DataFrame(outputs, columns=out_columns)
+        if outputs:
+            yield pd.DataFrame(outputs, columns=out_columns)
 
     return fn
 
 
-def fold_stream(events: DataFrame, key: str, fn, output_schema: str, lateness: str) -> DataFrame:
-    """Apply a keyed fold to a stream with an event-time watermark."""
-    return (events.withWatermark("ts", lateness)
-            .transform(lambda d: drop_marker(d, key))
+DEFAULT_BUCKETS = 256
+
+
+def fold_stream(events: DataFrame, key: str, fn, output_schema: str, lateness: str | None,
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Apply a keyed fold to a stream.  ``lateness`` sets the event-time
+    watermark (pass None when ``events`` already carry one).  Keys are hashed
+    into ``buckets`` groups; raise it with the number of keys so each
+    bucket's state stays small."""
+    if lateness is not None:
+        events = events.withWatermark("ts", lateness)
+    return (drop_marker(events, key)
             .withColumn("ts_us", F.unix_micros("ts"))
-            .groupBy(key)
+            .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+            .groupBy("_bucket")
             .applyInPandasWithState(fn, output_schema, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
