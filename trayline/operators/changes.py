@@ -40,10 +40,10 @@ WASTE_BY_CONSUMPTION = {"eaten": 0, "partial": 50, "refused": 100}
 
 
 def settle(commands: DataFrame) -> DataFrame:
-    """Save checked commands to the shared checkpoint folder.  Every result
-    of a batch (snapshot, rejects, audit, outbox) reads them, so they are
-    validated once, and a lost executor re-reads them instead of
-    re-running the whole lineage."""
+    """Save a batch's commands (checked, or with their target's existence)
+    to the shared checkpoint folder.  Every result of a batch (snapshot,
+    rejects, audit, outbox) reads them, so they are worked out once, and a
+    lost executor re-reads them instead of re-running the whole lineage."""
     shared_dir(commands.sparkSession)
     return commands.checkpoint(eager=True)
 
@@ -155,7 +155,7 @@ def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFr
         F.col("ts").alias("updated_at"), F.col("user_id").alias("created_by"),
         F.lit("unknown").alias("consumption_status"), F.lit(0).alias("waste_percent"),
         F.lit(None).cast("timestamp").alias("consumption_recorded_at"))
-    updates = existing_at(accepted.where(F.col("op") != "create"), base.select("id"), creates)
+    updates = settle(existing_at(accepted.where(F.col("op") != "create"), base.select("id"), creates))
     applying = updates.where("exists")
     changes = applying.groupBy("id").agg(
         latest(F.col("status"), F.col("op") == "status", "_status"),
@@ -179,7 +179,7 @@ def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFr
     audit = order_audit(creates, updates)
     rejected = checked.where(F.col("reason").isNotNull()).select(
         *[f.name for f in schemas.ORDER_COMMANDS.fields], "reason")
-    outbox = order_outbox(creates, updates, merged, patients, menu)
+    outbox = order_outbox(creates, updates, snapshot, created_rows, patients, menu)
     return {"snapshot": merged.select(*cols), "rejected": rejected, "audit": audit, "outbox": outbox}
 
 
@@ -204,14 +204,21 @@ def order_audit(creates: DataFrame, updates: DataFrame) -> DataFrame:
     return made.unionByName(changed)
 
 
-def order_outbox(creates: DataFrame, updates: DataFrame, result: DataFrame,
+def order_outbox(creates: DataFrame, updates: DataFrame, snapshot: DataFrame, created_rows: DataFrame,
                  patients: DataFrame, menu: DataFrame) -> DataFrame:
     """Room messages for accepted commands, as the order routers send them
     for HTTP requests: new orders, status updates (commands on absent orders
-    send nothing) and consumption notices to everyone."""
-    touched = creates.select(F.col("new_id").alias("id")).unionByName(updates.select("id"))
-    names = (result.select("id", "patient_id", "item_id", "status", "consumption_status", "waste_percent")
-             .join(touched.where("id IS NOT NULL").distinct(), "id", "left_semi")
+    send nothing) and consumption notices to everyone.
+
+    Only the touched orders are looked up: the raw snapshot is semi-joined
+    with the batch's few ids before its repeated rows are removed, so the
+    full snapshot is never shuffled for this."""
+    touched = (creates.select(F.col("new_id").alias("id")).unionByName(updates.select("id"))
+               .where("id IS NOT NULL").distinct())
+    cols = ["id", "patient_id", "item_id", "status", "consumption_status", "waste_percent"]
+    before = once(snapshot.select(*cols).join(touched, "id", "left_semi"), "id") \
+        .unionByName(created_rows.select(*cols))
+    names = (before
              .join(patients.select(F.col("id").alias("patient_id"), F.col("full_name").alias("patient_name"),
                                    "room_number"), "patient_id", "left")
              .join(menu.select(F.col("id").alias("item_id"), F.col("name").alias("item_name")),
@@ -282,10 +289,11 @@ def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: Data
     others = existing_at(accepted.where(op != "create"), base.select("id"), creates)
     # The first accepted delete of a row ends it; later commands change nothing.
     gone = (others.where("exists AND op = 'delete'").groupBy("id").agg(F.min("seq").alias("_deleted_at")))
-    others = (others.join(gone, "id", "left")
-              .withColumn("exists", F.col("exists") &
-                          F.coalesce(F.col("seq") <= F.col("_deleted_at"), F.lit(True)))
-              .drop("_deleted_at"))
+    others = settle(others.join(gone, "id", "left")
+                    .withColumn("exists", F.col("exists") &
+                                F.coalesce(F.col("seq") <= F.col("_deleted_at"), F.lit(True)))
+                    .drop("_deleted_at"))
+    gone = others.where("exists AND op = 'delete'").groupBy("id").agg(F.min("seq").alias("_deleted_at"))
     edits = others.where("exists AND op = 'update'").groupBy("id").agg(
         latest(F.struct(F.col("full_name").alias("full_name"),
                         F.coalesce("room_number", F.lit("")).alias("room_number"),
@@ -362,10 +370,11 @@ def apply_tiffin_commands(snapshot: DataFrame, commands: DataFrame, users: DataF
         F.coalesce("notes", F.lit("")).alias("notes"))
     others = existing_at(accepted.where(op != "create"), base.select("id"), creates)
     gone = others.where("exists AND op = 'delete'").groupBy("id").agg(F.min("seq").alias("_deleted_at"))
-    others = (others.join(gone, "id", "left")
-              .withColumn("exists", F.col("exists") &
-                          F.coalesce(F.col("seq") <= F.col("_deleted_at"), F.lit(True)))
-              .drop("_deleted_at"))
+    others = settle(others.join(gone, "id", "left")
+                    .withColumn("exists", F.col("exists") &
+                                F.coalesce(F.col("seq") <= F.col("_deleted_at"), F.lit(True)))
+                    .drop("_deleted_at"))
+    gone = others.where("exists AND op = 'delete'").groupBy("id").agg(F.min("seq").alias("_deleted_at"))
     live = others.where("exists AND op IN ('update', 'status')")
     edits = live.groupBy("id").agg(
         latest(F.struct(F.col("patient_name").alias("patient_name"), F.col("ward").alias("ward"),
