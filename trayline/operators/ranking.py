@@ -42,3 +42,10 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
            .withColumn(name, (F.col("_tl_off") + local + F.lit(start)).cast("long"))
            .drop("_tl_pid", "_tl_mid", "_tl_off"))
     return out
+
+
+def sort_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose size is bounded by a parameter (days in a window,
+    weeks, k of a top-k, the staff roles): one partition, sorted in place,
+    with no range-sampling job."""
+    return df.coalesce(1).sortWithinPartitions(*order)

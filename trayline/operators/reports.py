@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.dates import (lookback_start, monday_week_key, percent_text,
                                       since, sunday_week_key, tenths_half_up)
-from trayline.operators.ranking import number_rows
+from trayline.operators.ranking import number_rows, sort_small
 from trayline.sources.tables import once
 
 AS_OF = "2025-01-08"
@@ -30,9 +30,8 @@ def daily_meal_counts(orders: DataFrame, as_of=AS_OF, days: int = 14) -> DataFra
     """(day, count) of orders created from the window start; empty days absent."""
     start = lookback_start(as_of, days)
     o = _orders_since(orders, "created_at", start, ["created_at"])
-    return (o.groupBy(F.to_date("created_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("count"))
-            .orderBy("day"))
+    return sort_small(o.groupBy(F.to_date("created_at").alias("day"))
+                      .agg(F.count(F.lit(1)).alias("count")), "day")
 
 
 def weekly_meal_counts(orders: DataFrame, as_of=AS_OF, weeks: int = 8,
@@ -40,9 +39,8 @@ def weekly_meal_counts(orders: DataFrame, as_of=AS_OF, weeks: int = 8,
     """(week 'YYYY-WW', count) with Monday-started weeks that split at New Year."""
     start = lookback_start(as_of, lookback_days or 7 * weeks)
     o = _orders_since(orders, "created_at", start, ["created_at"])
-    return (o.groupBy(monday_week_key(F.to_date("created_at")).alias("week"))
-            .agg(F.count(F.lit(1)).alias("count"))
-            .orderBy("week"))
+    return sort_small(o.groupBy(monday_week_key(F.to_date("created_at")).alias("week"))
+                      .agg(F.count(F.lit(1)).alias("count")), "week")
 
 
 def weekly_meal_counts_sunday(orders: DataFrame, as_of=AS_OF, weeks: int = 8,
@@ -50,9 +48,8 @@ def weekly_meal_counts_sunday(orders: DataFrame, as_of=AS_OF, weeks: int = 8,
     """(week yyyyww, count) with Sunday-started weeks that never split."""
     start = lookback_start(as_of, lookback_days or 7 * weeks)
     o = _orders_since(orders, "created_at", start, ["created_at"])
-    return (o.groupBy(sunday_week_key(F.to_date("created_at")).alias("week"))
-            .agg(F.count(F.lit(1)).alias("count"))
-            .orderBy("week"))
+    return sort_small(o.groupBy(sunday_week_key(F.to_date("created_at")).alias("week"))
+                      .agg(F.count(F.lit(1)).alias("count")), "week")
 
 
 def top_dishes(orders: DataFrame, menu: DataFrame, top: int = 10) -> DataFrame:
@@ -65,8 +62,7 @@ def top_dishes(orders: DataFrame, menu: DataFrame, top: int = 10) -> DataFrame:
     best = named.orderBy(F.desc("count"), F.asc("item_name"), F.asc("item_id")).limit(top)
     ranked = number_rows(best, [F.desc("count"), F.asc("item_name"), F.asc("item_id")],
                          "rank", bounded=True)
-    return (ranked.select(F.col("rank").cast("int"), "item_id", "item_name", "count")
-            .orderBy("rank"))
+    return sort_small(ranked.select(F.col("rank").cast("int"), "item_id", "item_name", "count"), "rank")
 
 
 def diet_label(restriction) -> "F.Column":
@@ -234,7 +230,7 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("_i").drop("_i")
+    return sort_small(out, "_i").drop("_i")
 
 
 # SQL statements of the same reports over tables registered under their own

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayline.functions.text import is_empty
-from trayline.operators.ranking import number_rows
+from trayline.operators.ranking import number_rows, sort_small
 from trayline.sources.schemas import MEAL_ORDERS, STAFF_ROLES
 from trayline.sources.tables import once
 
@@ -94,26 +94,31 @@ def recent_orders(enriched: DataFrame, k: int = 10) -> DataFrame:
     return (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("role", F.col("rank").cast("int"), "id", "patient_name", "item_name",
                     "room_number", "status", "created_at")
-            .orderBy(F.array_position(F.array(*[F.lit(r) for r in STAFF_ROLES]), F.col("role")),
-                     "rank"))
+            .transform(lambda d: sort_small(
+                d, F.array_position(F.array(*[F.lit(r) for r in STAFF_ROLES]), F.col("role")), "rank")))
 
 
 def staff_dashboard(enriched: DataFrame) -> DataFrame:
     """Per staff role, counts within its own worklist: total, delivered,
-    in_kitchen and pending (placed).  Kitchen's in_kitchen is always 0."""
-    rows = enriched.select(F.explode(_roles_seeing(F.col("status"))).alias("role"), "status")
-    counts = rows.groupBy("role").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("status") == "delivered").alias("delivered"),
-        F.count_if(F.col("status") == "in_kitchen").alias("in_kitchen"),
-        F.count_if(F.col("status") == "placed").alias("pending"))
+    in_kitchen and pending (placed).  Kitchen's in_kitchen is always 0.
+
+    Orders are counted per status first (a partial aggregate: one row per
+    status and task), and the role rows are derived from those few counts,
+    so the order rows are never multiplied by role."""
+    by_status = enriched.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    counts = by_status.select(F.explode(_roles_seeing(F.col("status"))).alias("role"), "status", "n") \
+        .groupBy("role").agg(
+            F.sum("n").alias("total"),
+            F.sum(F.when(F.col("status") == "delivered", F.col("n")).otherwise(0)).alias("delivered"),
+            F.sum(F.when(F.col("status") == "in_kitchen", F.col("n")).otherwise(0)).alias("in_kitchen"),
+            F.sum(F.when(F.col("status") == "placed", F.col("n")).otherwise(0)).alias("pending"))
     roles = enriched.sparkSession.createDataFrame([(i, r) for i, r in enumerate(STAFF_ROLES)],
                                                   "_i int, role string")
     return (F.broadcast(roles).join(counts, "role", "left")
             .select("role", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                               for c in ["total", "delivered", "in_kitchen", "pending"]],
                     "_i")
-            .orderBy("_i").drop("_i"))
+            .transform(lambda d: sort_small(d, "_i")).drop("_i"))
 
 
 def receptionist_dashboard(tiffin: DataFrame) -> DataFrame:
@@ -134,7 +139,7 @@ def recent_tiffin_orders(tiffin: DataFrame, k: int = 10) -> DataFrame:
     t = once(tiffin.select(*cols, "order_date", "created_at"), "id")
     top = t.orderBy(*order).limit(k)
     ranked = number_rows(top, order, "rank", bounded=True)
-    return ranked.select(F.col("rank").cast("int"), *cols).orderBy("rank")
+    return sort_small(ranked.select(F.col("rank").cast("int"), *cols), "rank")
 
 
 def _note_alert(c) -> "F.Column":

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -78,7 +79,11 @@ def load_operational_tables(spark: SparkSession, tables_dir: str, out_dir: str)
     """Read the five operational extracts with explicit schemas, drop
     repeated copies, quarantine rows that break constraints and write clean
     tables.  One summary row per table."""
-    parts = [load_table(spark, read_table(spark, tables_dir, t), t, out_dir) for t in LOAD_TABLES]
+    # The tables are independent: their jobs are submitted together so small
+    # tables do not wait for large ones and the cluster stays busy.
+    with ThreadPoolExecutor(max_workers=len(LOAD_TABLES)) as pool:
+        parts = list(pool.map(lambda t: load_table(spark, read_table(spark, tables_dir, t), t, out_dir),
+                              LOAD_TABLES))
     return reduce(DataFrame.unionByName, parts)
 
 
