@@ -140,3 +140,9 @@ def test_export_json_round_trip(spark, odd, tmp_path):
     assert_same(got, want, ordered=True)
     text = open(next((tmp_path / "j" / "patients").glob("part-*.json"))).read()
     assert '"allergies":null' in text or '"dietary_restrictions":null' in text
+
+
+def test_export_tiffin_json_round_trip(spark, odd, tmp_path):
+    from trayline.plans import worklists
+    got = rows_of(jobs.export_tiffin_json(spark, odd, out_dir=str(tmp_path / "t")))
+    assert_same(got, rows_of(worklists.filter_tiffin_orders(spark, odd)), ordered=True)

@@ -23,6 +23,9 @@ CASES = [
     ("search_patients", L.SEARCH_PATIENTS_SQL, False),
     ("classify_dishes", M.CLASSIFY_DISHES_SQL, False),
     ("menu_by_category", M.MENU_BY_CATEGORY_SQL, True),
+    ("list_patients", W.LIST_PATIENTS_SQL, True),
+    ("labelled_tiffin_extracts", W.LABELLED_TIFFIN_EXTRACTS_SQL, False),
+    ("labelled_patients", W.LABELLED_PATIENTS_SQL, False),
 ]
 
 

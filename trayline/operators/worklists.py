@@ -298,3 +298,46 @@ SELECT id, patient_id, item_id, status, consumption_status, waste_percent, patie
 FROM (""" + _ENRICHED_SQL + """)
 WHERE id IN (SELECT id FROM order_commands WHERE id IS NOT NULL)
 """
+
+
+def list_patients(patients: DataFrame) -> DataFrame:
+    """All patients numbered by full name, then id."""
+    numbered = number_rows(patients, ["full_name", "id"], "position")
+    return numbered.select("position", "id", "mrn", "full_name", "ward", "bed", "room_number",
+                           "dietary_restrictions", "allergies").orderBy("position")
+
+
+def labelled_tiffin_extracts(tiffin: DataFrame) -> DataFrame:
+    """Readable packed-meal rows: order date as 'dd-MMM-yyyy' and the status
+    in upper case."""
+    t = once(tiffin.select("id", "patient_name", "ward", "food_type", "quantity", "order_date", "status"),
+             "id")
+    return t.select("id", "patient_name", "ward", "food_type", "quantity",
+                    F.date_format("order_date", "dd-MMM-yyyy").alias("order_date_label"),
+                    F.upper("status").alias("status_label"))
+
+
+def labelled_patients(patients: DataFrame) -> DataFrame:
+    """Patient cards: initial, room or 'N/A', ward or 'General'."""
+    return patients.select(
+        "id", F.upper(F.substring("full_name", 1, 1)).alias("initial"), "full_name", "mrn",
+        F.when(is_empty("room_number"), F.lit("N/A")).otherwise(F.col("room_number")).alias("room_label"),
+        F.when(is_empty("ward"), F.lit("General")).otherwise(F.col("ward")).alias("ward_label"))
+
+
+LIST_PATIENTS_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY full_name, id) AS position, * FROM patients ORDER BY position
+"""
+
+LABELLED_TIFFIN_EXTRACTS_SQL = """
+SELECT id, patient_name, ward, food_type, quantity, strftime(order_date, '%d-%b-%Y') AS order_date_label,
+       upper(status) AS status_label
+FROM (SELECT DISTINCT * FROM tiffin_orders)
+"""
+
+LABELLED_PATIENTS_SQL = """
+SELECT id, upper(substring(full_name, 1, 1)) AS initial, full_name, mrn,
+       CASE WHEN room_number IS NULL OR room_number = '' THEN 'N/A' ELSE room_number END AS room_label,
+       CASE WHEN ward IS NULL OR ward = '' THEN 'General' ELSE ward END AS ward_label
+FROM patients
+"""

@@ -73,3 +73,15 @@ def propagate_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders, patients, commands = _read(spark, tables_dir, "meal_orders", "patients", "patient_commands")
     deleted = commands.where(F.col("op") == "delete").select("id")
     return changes.cascade_patient_deletes(orders, patients, deleted)
+
+
+def export_tiffin_json(spark: SparkSession, tables_dir: str, status: str | None = "delivered",
+                       ward: str | None = "Ward A", order_date=None, out_dir: str | None = None) -> DataFrame:
+    """The filtered packed-meal list as JSON Lines (NULLs written as null),
+    read back from the written files."""
+    from trayline.operators.worklists import filter_tiffin_orders
+    (tiffin,) = _read(spark, tables_dir, "tiffin_orders")
+    rows = filter_tiffin_orders(tiffin, status, ward, order_date)
+    path = os.path.join(out_dir or new_work_dir(spark, "export-tiffin-json"), "tiffin_orders")
+    exports.write_json_lines(rows, path)
+    return spark.read.schema(rows.schema).json(path).orderBy("position")

@@ -117,3 +117,18 @@ def menu_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 def menu_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     (menu,) = _read(spark, tables_dir, "menu_items")
     return menu_ops.menu_by_category(menu)
+
+
+def list_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (patients,) = _read(spark, tables_dir, "patients")
+    return W.list_patients(patients)
+
+
+def labelled_tiffin_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (tiffin,) = _read(spark, tables_dir, "tiffin_orders")
+    return W.labelled_tiffin_extracts(tiffin)
+
+
+def labelled_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (patients,) = _read(spark, tables_dir, "patients")
+    return W.labelled_patients(patients)
