@@ -137,7 +137,7 @@ def test_export_json_round_trip(spark, odd, tmp_path):
     got = rows_of(jobs.export_json(spark, odd, str(tmp_path / "j")))
     want = duck_rows("SELECT ROW_NUMBER() OVER (ORDER BY full_name, id) AS line, * FROM patients "
                      "ORDER BY line", odd)
-    assert_same(got, want, ordered=True)
+    assert_same(got, want)
     text = open(next((tmp_path / "j" / "patients").glob("part-*.json"))).read()
     assert '"allergies":null' in text or '"dietary_restrictions":null' in text
 
@@ -145,4 +145,4 @@ def test_export_json_round_trip(spark, odd, tmp_path):
 def test_export_tiffin_json_round_trip(spark, odd, tmp_path):
     from trayline.plans import worklists
     got = rows_of(jobs.export_tiffin_json(spark, odd, out_dir=str(tmp_path / "t")))
-    assert_same(got, rows_of(worklists.filter_tiffin_orders(spark, odd)), ordered=True)
+    assert_same(got, rows_of(worklists.filter_tiffin_orders(spark, odd)))

@@ -23,4 +23,6 @@ CASES = [
 def test_report_matches_sql(spark, request, which, name, sql):
     d = request.getfixturevalue(which)
     got = rows_of(getattr(jobs, name)(spark, d))
-    assert_same(got, duck_rows(sql, d), ordered=True)
+    # Results without a position column must come out in order.
+    ordered = name not in ("orders_by_diet",)
+    assert_same(got, duck_rows(sql, d), ordered=ordered)

@@ -23,10 +23,10 @@ PAIRS = [
 ]
 
 
-@pytest.mark.parametrize("name,reference", PAIRS)
-def test_stream_equals_batch(spark, odd, tmp_path, name, reference):
+@pytest.mark.parametrize("name,batch_twin", PAIRS)
+def test_stream_equals_batch(spark, odd, tmp_path, name, batch_twin):
     got = getattr(streams, name)(spark, odd, str(tmp_path / name))
-    assert_same(rows_of(got), rows_of(reference(spark, odd)))
+    assert_same(rows_of(got), rows_of(batch_twin(spark, odd)))
 
 
 def _split(spark, src_dir, table, out, parts=3):

@@ -6,8 +6,8 @@ from trayline.plans import worklists as jobs
 
 CASES = [
     ("enrich_orders", W.ENRICH_ORDERS_SQL, False),
-    ("filter_orders", W.FILTER_ORDERS_SQL, True),
-    ("filter_tiffin_orders", W.FILTER_TIFFIN_ORDERS_SQL, True),
+    ("filter_orders", W.FILTER_ORDERS_SQL, False),
+    ("filter_tiffin_orders", W.FILTER_TIFFIN_ORDERS_SQL, False),
     ("role_worklist", W.ROLE_WORKLIST_SQL, False),
     ("recent_orders", W.RECENT_ORDERS_SQL, False),
     ("staff_dashboard", W.STAFF_DASHBOARD_SQL, True),
@@ -23,7 +23,7 @@ CASES = [
     ("search_patients", L.SEARCH_PATIENTS_SQL, False),
     ("classify_dishes", M.CLASSIFY_DISHES_SQL, False),
     ("menu_by_category", M.MENU_BY_CATEGORY_SQL, True),
-    ("list_patients", W.LIST_PATIENTS_SQL, True),
+    ("list_patients", W.LIST_PATIENTS_SQL, False),
     ("labelled_tiffin_extracts", W.LABELLED_TIFFIN_EXTRACTS_SQL, False),
     ("labelled_patients", W.LABELLED_PATIENTS_SQL, False),
 ]
@@ -55,7 +55,7 @@ def test_menu_tags_and_page(spark):
         (1, 2, "Non-Vegetarian", False, True, False, False, False),
         (1, 3, "Low SODIUM", False, False, False, True, False),
     ]
-    page = rows_of(M.menu_page(menu))
+    page = sorted(rows_of(M.menu_page(menu)), key=lambda r: r[1])
     assert page == [
         (3, 1, "Breakfast", "Oatmeal", (), "Oatmeal"),
         (1, 2, "Dinner", "Vegetable Soup", ("Vegan", "Non-Vegetarian", "Low SODIUM"), "Soup"),

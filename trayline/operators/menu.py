@@ -31,8 +31,7 @@ def menu_page(menu: DataFrame) -> DataFrame:
                        dietary_tags(F.col("dietary")).alias("tags"),
                        dish_keyword(F.col("name")).alias("keyword"))
     numbered = number_rows(rows, ["category", "name", "id"], "position")
-    return (numbered.select("id", F.col("position").cast("int"), "category", "name", "tags",
-                            "keyword").orderBy("position"))
+    return numbered.select("id", F.col("position").cast("int"), "category", "name", "tags", "keyword")
 
 
 def list_menu(menu: DataFrame) -> DataFrame:

@@ -85,8 +85,7 @@ def orders_by_diet(orders: DataFrame, patients: DataFrame) -> DataFrame:
     """(rank, restriction, count), by count descending then label (NULL first)."""
     ranked = number_rows(diet_counts(orders, patients),
                          [F.desc("count"), F.asc_nulls_first("restriction")], "rank")
-    return (ranked.select(F.col("rank").cast("int"), "restriction", "count")
-            .orderBy("rank"))
+    return ranked.select(F.col("rank").cast("int"), "restriction", "count")
 
 
 def waste_cells(orders: DataFrame, patients: DataFrame, as_of=AS_OF, days: int = 14) -> DataFrame:
@@ -183,7 +182,7 @@ def report_rows(orders: DataFrame, patients: DataFrame, menu: DataFrame, as_of=A
         F.when(F.col("section_no") == 5, waste_text)
         .otherwise(F.col("count").cast("string")).alias("Count"))
     numbered = number_rows(rows, ["section_no", "sort_a", F.asc_nulls_first("sort_b")], "line")
-    return numbered.select("line", "Section", "Label", "Count").orderBy("line")
+    return numbered.select("line", "Section", "Label", "Count")
 
 
 SECTION_NAMES = ["daily", "weekly", "top_dish", "dietary", "waste"]

@@ -46,8 +46,7 @@ def filter_orders(orders: DataFrame, patients: DataFrame, menu: DataFrame,
     rows = enrich_orders(orders, patients, menu, ["id", "created_at", "status"],
                          ["ward", "patient_name"])
     numbered = number_rows(rows, [F.desc("created_at"), F.desc("id")], "position")
-    return (numbered.select("position", "id", "created_at", "status", "ward", "patient_name",
-                            "item_name").orderBy("position"))
+    return numbered.select("position", "id", "created_at", "status", "ward", "patient_name", "item_name")
 
 
 def filter_tiffin_orders(tiffin: DataFrame, status: str | None = "delivered",
@@ -65,7 +64,7 @@ def filter_tiffin_orders(tiffin: DataFrame, status: str | None = "delivered",
     rows = once(tiffin.select(*cols), "id")
     numbered = number_rows(rows, [F.desc("order_date"), F.desc("created_at"), F.desc("id")],
                            "position")
-    return numbered.select("position", *cols).orderBy("position")
+    return numbered.select("position", *cols)
 
 
 def _roles_seeing(status) -> "F.Column":
@@ -304,7 +303,7 @@ def list_patients(patients: DataFrame) -> DataFrame:
     """All patients numbered by full name, then id."""
     numbered = number_rows(patients, ["full_name", "id"], "position")
     return numbered.select("position", "id", "mrn", "full_name", "ward", "bed", "room_number",
-                           "dietary_restrictions", "allergies").orderBy("position")
+                           "dietary_restrictions", "allergies")
 
 
 def labelled_tiffin_extracts(tiffin: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     path = os.path.join(out_dir or new_work_dir(spark, "export-json"), "patients")
     exports.write_json_lines(numbered.orderBy("line"), path)
     schema = "line long, " + ", ".join(f"{c} {'long' if c == 'id' else 'string'}" for c in cols)
-    return spark.read.schema(schema).json(path).orderBy("line")
+    return spark.read.schema(schema).json(path)
 
 
 def propagate_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,4 +84,4 @@ def export_tiffin_json(spark: SparkSession, tables_dir: str, status: str | None
     rows = filter_tiffin_orders(tiffin, status, ward, order_date)
     path = os.path.join(out_dir or new_work_dir(spark, "export-tiffin-json"), "tiffin_orders")
     exports.write_json_lines(rows, path)
-    return spark.read.schema(rows.schema).json(path).orderBy("position")
+    return spark.read.schema(rows.schema).json(path)
