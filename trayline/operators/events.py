@@ -82,7 +82,12 @@ def route_events(events: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Outbox rows (event_id, ts, room, event, type, priority, payload) for
     accepted events.  Works unchanged on a streaming DataFrame (pass
     ``deduplicate=False`` there; the stream drops repeats itself)."""
-    e = parsed(once(events, "event_id") if deduplicate else events).where(F.col("reason").isNull())
+    return routes_of(parsed(once(events, "event_id") if deduplicate else events))
+
+
+def routes_of(checked: DataFrame) -> DataFrame:
+    """Outbox rows of events already parsed and checked by ``parsed``."""
+    e = checked.where(F.col("reason").isNull())
     return e.select(
         "event_id", "ts", F.explode(event_routes(F.col("kind"), F.col("channel"), F.col("p"))).alias("r"),
         F.when(F.col("kind") == "system-broadcast", broadcast_type(F.col("p"))).alias("type"),

@@ -39,11 +39,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
 
 
 def once(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key.  Rows sharing the key are identical copies, so any
-    one of them stands for all; the partial aggregate removes copies before
-    the shuffle."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    """One row per key.
+
+    In the extracts and logs, rows that share their key are identical copies
+    of one record, so the distinct rows of a projection are exactly one row
+    per key.  ``distinct`` runs as a hash aggregate with a map-side partial
+    step (copies vanish before the shuffle); ``dropDuplicates(key)`` would
+    carry every other column through a sort-based ``first`` aggregate.
+    Extracts that may break the rule go through the loader's quarantine
+    (``trayline.sources.operational``) first."""
+    return df.distinct()
 
 
 def read_once(spark: SparkSession, tables_dir: str, name: str,

@@ -34,7 +34,7 @@ def write_routed_batch(out_dir: str):
         (parsed.where(F.col("reason").isNotNull())
          .select("event_id", "ts", "channel", "kind", "socket_id", "actor", "payload", "reason")
          .write.mode("overwrite").parquet(os.path.join(out_dir, "rejected", f"batch={batch_id}")))
-        (ev.route_events(batch, deduplicate=False)
+        (ev.routes_of(parsed)
          .write.mode("overwrite").parquet(os.path.join(out_dir, "outbox", f"batch={batch_id}")))
         parsed.unpersist()
     return write
