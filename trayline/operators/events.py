@@ -310,3 +310,28 @@ SELECT role, count(*) AS connections FROM c WHERE disconnected_at IS NULL GROUP
 UNION ALL
 SELECT 'all', count(*) FROM c WHERE disconnected_at IS NULL HAVING count(*) > 0
 """
+
+ROUTE_EVENTS_SQL = """
+WITH a AS (SELECT * FROM (""" + _ACCEPTED_SQL + """) WHERE reason IS NULL),
+r(kind, cond, room, event) AS (VALUES
+  ('order-created', NULL, 'orders-room', 'order-created'),
+  ('order-created', NULL, 'kitchen-room', 'new-order-kitchen'),
+  ('order-status-update', 'socket', 'orders-room', 'order-updated'),
+  ('order-status-update', 'http', 'orders-room', 'order-status-updated'),
+  ('order-status-update', 'in_kitchen', 'kitchen-room', 'order-assigned-kitchen'),
+  ('order-status-update', 'out_for_delivery', 'delivery-room', 'order-ready-delivery'),
+  ('order-status-update', 'delivered', 'nurse-room', 'order-delivered'),
+  ('consumption-recorded', NULL, '*', 'orders:updated'),
+  ('menu-reloaded', NULL, '*', 'orders:updated'),
+  ('delivery-location-update', NULL, 'admin-room', 'delivery-location-updated'),
+  ('delivery-location-update', NULL, 'nurse-room', 'delivery-location-updated'),
+  ('emergency-notification', NULL, '*', 'emergency-notification'),
+  ('emergency-notification', NULL, 'admin-room', 'admin-alert'))
+SELECT a.event_id, a.ts, r.room, r.event FROM a JOIN r ON r.kind = a.kind
+  AND (r.cond IS NULL
+       OR (r.cond IN ('socket', 'http') AND r.cond = CASE WHEN a.channel = 'socket' THEN 'socket' ELSE 'http' END)
+       OR r.cond = json_extract_string(a.payload, '$.status'))
+UNION ALL
+SELECT b.event_id, e.ts, b.room, 'system-notification' FROM (""" + ROUTE_BROADCASTS_SQL + """) b
+JOIN (SELECT DISTINCT event_id, ts FROM service_events) e ON e.event_id = b.event_id
+"""

@@ -213,3 +213,14 @@ def seed_if_empty(targets: dict[str, DataFrame], out_dir: str,
             F.lit(table).alias("table_name"), (_count(added) > 0).alias("seeded"),
             _count(after).alias("rows_after")))
     return reduce(DataFrame.unionByName, parts)
+
+
+SEED_IF_EMPTY_SQL = """
+SELECT 'users' AS table_name, count(*) = 0 AS seeded,
+       CASE WHEN count(*) = 0 THEN 6 ELSE count(*) END AS rows_after FROM (SELECT DISTINCT * FROM users)
+UNION ALL SELECT 'patients', count(*) = 0, CASE WHEN count(*) = 0 THEN 2 ELSE count(*) END
+  FROM (SELECT DISTINCT * FROM patients)
+UNION ALL SELECT 'menu_items', count(*) = 0, CASE WHEN count(*) = 0 THEN 4 ELSE count(*) END
+  FROM (SELECT DISTINCT * FROM menu_items)
+UNION ALL SELECT 'meal_orders', count(*) = 0, count(*) FROM (SELECT DISTINCT * FROM meal_orders)
+"""
