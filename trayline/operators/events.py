@@ -88,10 +88,19 @@ def route_events(events: DataFrame, deduplicate: bool = True) -> DataFrame:
 def routes_of(checked: DataFrame) -> DataFrame:
     """Outbox rows of events already parsed and checked by ``parsed``."""
     e = checked.where(F.col("reason").isNull())
+    emergency = F.col("kind") == "emergency-notification"
+    http = F.col("channel") == "http"
+    # Emergencies default to priority medium over a socket and high over
+    # HTTP; only HTTP defaults their type to 'emergency'.
+    priority = F.when(emergency, F.coalesce(F.col("p.priority"),
+                                            F.when(http, F.lit("high")).otherwise(F.lit("medium")))) \
+        .otherwise(F.col("p.priority"))
+    kind_type = (F.when(F.col("kind") == "system-broadcast", broadcast_type(F.col("p")))
+                 .when(emergency & http, F.coalesce(F.col("p.type"), F.lit("emergency")))
+                 .when(emergency, F.col("p.type")))
     return e.select(
         "event_id", "ts", F.explode(event_routes(F.col("kind"), F.col("channel"), F.col("p"))).alias("r"),
-        F.when(F.col("kind") == "system-broadcast", broadcast_type(F.col("p"))).alias("type"),
-        F.col("p.priority").alias("priority"), "payload"
+        kind_type.alias("type"), priority.alias("priority"), "payload"
     ).select("event_id", "ts", F.col("r.room").alias("room"), F.col("r.event").alias("event"),
              "type", "priority", "payload")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trayline.functions.dates import (lookback_start, monday_week_key, percent_text,
                                       since, sunday_week_key, tenths_half_up)
 from trayline.operators.ranking import number_rows, sort_small
+from trayline.session import shared_dir
 from trayline.sources.tables import once
 
 AS_OF = "2025-01-08"
@@ -121,7 +122,9 @@ def waste_matrix(orders: DataFrame, patients: DataFrame, as_of=AS_OF, days: int
     start, so they travel as one small array (a scalar subquery) and each
     ward row is expanded with it; no cross join of data-sized inputs.
     """
-    cells = _mean(waste_cells(orders, patients, as_of, days)).persist()
+    shared_dir(orders.sparkSession)
+    # Small (days x wards) and read twice: saved once to the shared folder.
+    cells = _mean(waste_cells(orders, patients, as_of, days)).checkpoint(eager=True)
     day_list = cells.select(F.sort_array(F.collect_set("day"))).scalar()
     grid = (cells.select("ward").distinct()
             .select(F.explode(day_list).alias("day"), "ward"))
