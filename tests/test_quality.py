@@ -146,3 +146,10 @@ def test_export_tiffin_json_round_trip(spark, odd, tmp_path):
     from trayline.plans import worklists
     got = rows_of(jobs.export_tiffin_json(spark, odd, out_dir=str(tmp_path / "t")))
     assert_same(got, rows_of(worklists.filter_tiffin_orders(spark, odd)))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_load_summary_matches_sql(spark, request, which, tmp_path):
+    d = request.getfixturevalue(which)
+    got = rows_of(jobs.load_operational_tables(spark, d, str(tmp_path / "load")))
+    assert_same(got, duck_rows(operational.LOAD_OPERATIONAL_TABLES_SQL, d))

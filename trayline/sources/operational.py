@@ -224,3 +224,33 @@ UNION ALL SELECT 'menu_items', count(*) = 0, CASE WHEN count(*) = 0 THEN 4 ELSE
   FROM (SELECT DISTINCT * FROM menu_items)
 UNION ALL SELECT 'meal_orders', count(*) = 0, count(*) FROM (SELECT DISTINCT * FROM meal_orders)
 """
+
+
+def _load_summary_sql() -> str:
+    parts = []
+    for t in LOAD_TABLES:
+        checks = [f"{c} IS NULL" for c in schemas.REQUIRED[t]]
+        for c, values in schemas.ENUMS.get(t, {}).items():
+            checks.append(f"{c} NOT IN ({', '.join(repr(v) for v in values)})")
+        bad = " OR ".join(checks)
+        uniq = schemas.UNIQUE.get(t, [])
+        clean = f"{t}_pk_ok"
+        ctes = [
+            f"{t}_d AS (SELECT DISTINCT * FROM {t})",
+            f"{t}_ok AS (SELECT * FROM {t}_d WHERE NOT coalesce({bad}, false))",
+            f"{t}_pk_ok AS (SELECT * FROM {t}_ok WHERE id IN "
+            f"(SELECT id FROM {t}_ok GROUP BY id HAVING count(*) = 1))",
+        ]
+        for k in uniq:
+            ctes.append(f"{t}_{k}_ok AS (SELECT * FROM {clean} c WHERE c.{k} IS NULL OR c.id = "
+                        f"(SELECT min(x.id) FROM {clean} x WHERE x.{k} = c.{k}))")
+            clean = f"{t}_{k}_ok"
+        parts.append((ctes, f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+                            f"(SELECT count(*) FROM {clean}) AS rows_written, "
+                            f"(SELECT count(*) FROM {t}_d) - (SELECT count(*) FROM {clean}) AS rows_quarantined"))
+    ctes = ",\n".join(c for cs, _ in parts for c in cs)
+    return "WITH " + ctes + "\n" + "\nUNION ALL\n".join(q for _, q in parts)
+
+
+# The loader's per-table summary as SQL, used to cross-check the plan.
+LOAD_OPERATIONAL_TABLES_SQL = _load_summary_sql()
