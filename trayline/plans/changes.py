@@ -10,6 +10,7 @@ repeated into a new folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +27,17 @@ def _read(spark: SparkSession, tables_dir: str, *names: str):
 def write_results(spark: SparkSession, results: dict[str, DataFrame], out_dir: str,
                   snapshot_key: str = "snapshot") -> DataFrame:
     """Write each result; audit rows are appended to ``out_dir/audit_logs``.
-    Returns the snapshot as read back from its folder."""
-    for name, df in results.items():
+    The writes are independent jobs and are submitted together.  Returns the
+    snapshot as read back from its folder."""
+    def write(item):
+        name, df = item
         if name == "audit":
             df.write.mode("append").parquet(os.path.join(out_dir, "audit_logs"))
         else:
             df.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        list(pool.map(write, results.items()))
     return spark.read.parquet(os.path.join(out_dir, snapshot_key))
 
 
