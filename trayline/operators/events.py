@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trayline.operators.routing import (ROLE_ROOMS, created_routes, everyone_routes, parse_payload,
                                         route, status_routes, target_rooms)
 from trayline.operators.sequences import next_in_order, split_on_gaps
-from trayline.sources.schemas import ROLES, ROOMS
+from trayline.sources.schemas import ROOMS
 from trayline.sources.tables import once
 
 # Kinds whose payload need not be a JSON object.
