@@ -138,36 +138,38 @@ def waste_matrix(orders: DataFrame, patients: DataFrame, as_of=AS_OF, days: int
 def report_sections(orders: DataFrame, patients: DataFrame, menu: DataFrame,
                     as_of=AS_OF, days: int = 14, weeks: int = 8, top: int = 10) -> DataFrame:
     """The five report sections over one snapshot as
-    (section_no, sort_a, sort_b, label, count, waste_sum, waste_n).
+    (section_no, sort_n, sort_a, sort_b, label, count, waste_sum, waste_n).
 
-    ``section_no`` orders Daily, Weekly, TopDish, Dietary, Waste; sort_a and
-    sort_b order rows inside a section.
+    ``section_no`` orders Daily, Weekly, TopDish, Dietary, Waste; sort_n,
+    sort_a (NULL first) and sort_b order rows inside a section, so the whole
+    report is numbered by one distributed sort.
     """
-    daily = daily_meal_counts(orders, as_of, days).select(
-        F.lit(1).alias("section_no"), F.date_format("day", "yyyy-MM-dd").alias("sort_a"),
-        F.lit("").alias("sort_b"), F.date_format("day", "yyyy-MM-dd").alias("label"),
-        F.col("count"), F.lit(None).cast("long").alias("waste_sum"),
-        F.lit(None).cast("long").alias("waste_n"))
-    weekly = weekly_meal_counts(orders, as_of, weeks).select(
-        F.lit(2).alias("section_no"), F.col("week").alias("sort_a"), F.lit("").alias("sort_b"),
-        F.col("week").alias("label"), F.col("count"),
-        F.lit(None).cast("long").alias("waste_sum"), F.lit(None).cast("long").alias("waste_n"))
-    dishes = top_dishes(orders, menu, top).select(
-        F.lit(3).alias("section_no"), F.lpad(F.col("rank").cast("string"), 12, "0").alias("sort_a"),
-        F.lit("").alias("sort_b"), F.col("item_name").alias("label"), F.col("count"),
-        F.lit(None).cast("long").alias("waste_sum"), F.lit(None).cast("long").alias("waste_n"))
-    diets = orders_by_diet(orders, patients).select(
-        F.lit(4).alias("section_no"), F.lpad(F.col("rank").cast("string"), 12, "0").alias("sort_a"),
-        F.lit("").alias("sort_b"), F.col("restriction").alias("label"), F.col("count"),
-        F.lit(None).cast("long").alias("waste_sum"), F.lit(None).cast("long").alias("waste_n"))
-    waste = waste_cells(orders, patients, as_of, days).select(
-        F.lit(5).alias("section_no"), F.date_format("day", "yyyy-MM-dd").alias("sort_a"),
-        F.col("ward").alias("sort_b"),
-        F.concat(F.date_format("day", "yyyy-MM-dd"), F.lit(" | "), F.col("ward")).alias("label"),
-        F.lit(None).cast("long").alias("count"), "waste_sum", "waste_n")
+    none = F.lit(None).cast("long")
+
+    def section(df, no, sort_n, sort_a, sort_b, label, count, waste_sum=none, waste_n=none):
+        return df.select(F.lit(no).alias("section_no"), sort_n.cast("long").alias("sort_n"),
+                         sort_a.alias("sort_a"), sort_b.alias("sort_b"), label.alias("label"),
+                         count.alias("count"), waste_sum.alias("waste_sum"), waste_n.alias("waste_n"))
+
+    day_text = F.date_format("day", "yyyy-MM-dd")
+    daily = section(daily_meal_counts(orders, as_of, days), 1, F.lit(0), day_text, F.lit(""),
+                    day_text, F.col("count"))
+    weekly = section(weekly_meal_counts(orders, as_of, weeks), 2, F.lit(0), F.col("week"), F.lit(""),
+                     F.col("week"), F.col("count"))
+    dishes = section(top_dishes(orders, menu, top), 3, F.col("rank"), F.lit(""), F.lit(""),
+                     F.col("item_name"), F.col("count"))
+    diets = section(diet_counts(orders, patients), 4, -F.col("count"), F.col("restriction"), F.lit(""),
+                    F.col("restriction"), F.col("count"))
+    waste = section(waste_cells(orders, patients, as_of, days), 5, F.lit(0), day_text, F.col("ward"),
+                    F.concat(day_text, F.lit(" | "), F.col("ward")), none,
+                    F.col("waste_sum"), F.col("waste_n"))
     return daily.unionByName(weekly).unionByName(dishes).unionByName(diets).unionByName(waste)
 
 
+def section_order() -> list:
+    return ["section_no", "sort_n", F.asc_nulls_first("sort_a"), F.asc_nulls_first("sort_b")]
+
+
 def report_rows(orders: DataFrame, patients: DataFrame, menu: DataFrame, as_of=AS_OF,
                 days: int = 14, weeks: int = 8, top: int = 10) -> DataFrame:
     """(line, Section, Label, Count) text rows as exported.  Waste is the mean
@@ -179,12 +181,12 @@ def report_rows(orders: DataFrame, patients: DataFrame, menu: DataFrame, as_of=A
                         percent_text(tenths_half_up(F.col("waste_sum"), F.col("waste_n")))) \
         .otherwise(F.lit("0.0%"))
     rows = report_sections(orders, patients, menu, as_of, days, weeks, top).select(
-        "section_no", "sort_a", "sort_b",
+        "section_no", "sort_n", "sort_a", "sort_b",
         names.alias("Section"),
         F.coalesce(F.col("label"), F.lit("null")).alias("Label"),
         F.when(F.col("section_no") == 5, waste_text)
         .otherwise(F.col("count").cast("string")).alias("Count"))
-    numbered = number_rows(rows, ["section_no", "sort_a", F.asc_nulls_first("sort_b")], "line")
+    numbered = number_rows(rows, section_order(), "line")
     return numbered.select("line", "Section", "Label", "Count")
 
 
@@ -201,8 +203,8 @@ def report_bundle_rows(orders: DataFrame, patients: DataFrame, menu: DataFrame,
                           F.col("waste_sum").cast("double") / F.col("waste_n"))) \
         .otherwise(F.col("count").cast("double"))
     rows = report_sections(orders, patients, menu, as_of, days, weeks, top).select(
-        "section_no", "sort_a", "sort_b", names.alias("section"), "label", value.alias("value"))
-    numbered = number_rows(rows, ["section_no", "sort_a", F.asc_nulls_first("sort_b")], "_line")
+        "section_no", "sort_n", "sort_a", "sort_b", names.alias("section"), "label", value.alias("value"))
+    numbered = number_rows(rows, section_order(), "_line")
     firsts = numbered.groupBy("section_no").agg(F.min("_line").alias("_first"))
     return (numbered.join(F.broadcast(firsts), "section_no")
             .select("section",
