@@ -134,13 +134,13 @@ def row_violations(table: str) -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def _shared_key_rows(distinct_rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` value is shared by rows of different id.  Keys are
-    aggregated first, then the offending key values meet the rows again."""
-    bad = (distinct_rows.where(F.col(key).isNotNull())
-           .groupBy(key).agg(F.count_distinct("id").alias("ids"))
-           .where(F.col("ids") > 1).select(key))
-    return distinct_rows.join(bad, key, "left_semi")
+def _shared_key_count(distinct_rows: DataFrame, key: str) -> DataFrame:
+    """Number of rows whose ``key`` value is shared by rows of different id:
+    the sizes of the key groups holding more than one id, from one
+    aggregation (partial per task, so a hot key costs one row per task)."""
+    groups = (distinct_rows.where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids")))
+    return groups.where(F.col("ids") > 1).agg(F.sum("n").alias("violations"))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -160,7 +160,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         table_parts = [local, pk]
         for key in schemas.UNIQUE.get(name, []):
             table_parts.append(
-                _shared_key_rows(rows, key).agg(F.count(F.lit(1)).alias("violations"))
+                _shared_key_count(rows, key)
                 .select(F.lit(key).alias("column_name"), F.lit("unique").alias("rule"), "violations"))
         for p in table_parts:
             parts.append(p.select(F.lit(name).alias("table_name"), "column_name", "rule",
