@@ -63,7 +63,8 @@ def with_actor_role(commands: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def new_ids(accepted_creates: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Number accepted creates in seq order after the snapshot's largest id."""
+    """Number accepted creates in seq order after the snapshot's largest id.
+    ``snapshot`` may hold repeated rows (they share their id)."""
     top = snapshot.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = number_rows(accepted_creates, ["seq"], "_n")
     return numbered.withColumn("new_id", (top + F.col("_n")).cast("long")).drop("_n")
@@ -93,6 +94,14 @@ def existing_at(commands: DataFrame, snapshot_ids: DataFrame, created: DataFrame
             .drop("_sid", "_cid", "_cseq"))
 
 
+def by_id(snapshot: DataFrame) -> DataFrame:
+    """One row per id, hash-partitioned by id: the rows are shuffled once by
+    id, copies (identical rows) are removed by a hash aggregate inside each
+    partition, and the per-id changes (grouped by id as well) join it without
+    moving the snapshot again."""
+    return snapshot.repartition("id").distinct()
+
+
 def latest(value: Column, when: Column, name: str) -> Column:
     """Aggregate: the value of the latest (by seq) row where ``when`` holds."""
     return F.max(F.when(when, F.struct(F.col("seq"), value.alias("v")))).alias(name)
@@ -144,10 +153,9 @@ def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFr
     """Apply create, status and consumption commands.  Returns ``snapshot``
     (one row per resulting order), ``rejected`` (commands with a reason),
     ``audit`` (one row per accepted command) and ``outbox`` (room messages)."""
-    base = once(snapshot, "id")
     checked = settle(order_commands_checked(commands, users, patients, menu))
     accepted = checked.where(F.col("reason").isNull())
-    creates = new_ids(accepted.where(F.col("op") == "create"), base)
+    creates = new_ids(accepted.where(F.col("op") == "create"), snapshot)
     created_rows = creates.select(
         F.col("new_id").alias("id"), "patient_id", "item_id",
         F.coalesce("special_instructions", F.lit("")).alias("special_instructions"),
@@ -155,7 +163,9 @@ def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFr
         F.col("ts").alias("updated_at"), F.col("user_id").alias("created_by"),
         F.lit("unknown").alias("consumption_status"), F.lit(0).alias("waste_percent"),
         F.lit(None).cast("timestamp").alias("consumption_recorded_at"))
-    updates = settle(existing_at(accepted.where(F.col("op") != "create"), base.select("id"), creates))
+    # Repeated snapshot rows share their id, so the raw ids serve; the
+    # de-duplicated snapshot is only needed for the rows themselves.
+    updates = settle(existing_at(accepted.where(F.col("op") != "create"), snapshot.select("id"), creates))
     applying = updates.where("exists")
     changes = applying.groupBy("id").agg(
         latest(F.col("status"), F.col("op") == "status", "_status"),
@@ -163,9 +173,22 @@ def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFr
                         stored_waste(F.col("consumption_status")).alias("w"),
                         F.col("ts").alias("t")), F.col("op") == "consumption", "_cons"),
         F.max(F.struct("seq", "ts")).alias("_last"))
-    rows = base.unionByName(created_rows)
     cols = [f.name for f in schemas.MEAL_ORDERS.fields]
-    merged = rows.join(changes, "id", "left").select(
+    # The snapshot and the changes are both partitioned by id, so their join
+    # moves neither again; the batch's new orders are merged on their own.
+    merged = _apply_order_changes(by_id(snapshot).join(changes, "id", "left")).unionByName(
+        _apply_order_changes(created_rows.join(changes, "id", "left")))
+
+    audit = order_audit(creates, updates)
+    rejected = checked.where(F.col("reason").isNotNull()).select(
+        *[f.name for f in schemas.ORDER_COMMANDS.fields], "reason")
+    outbox = order_outbox(creates, updates, snapshot, created_rows, patients, menu)
+    return {"snapshot": merged.select(*cols), "rejected": rejected, "audit": audit, "outbox": outbox}
+
+
+def _apply_order_changes(joined: DataFrame) -> DataFrame:
+    """Each column of an order takes its latest writer, if any."""
+    return joined.select(
         "id", "patient_id", "item_id", "special_instructions",
         F.coalesce(F.col("_status.v"), F.col("status")).alias("status"),
         "created_at",
@@ -176,12 +199,6 @@ def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFr
         F.when(F.col("_cons").isNotNull(), F.col("_cons.v.t"))
         .otherwise(F.col("consumption_recorded_at")).alias("consumption_recorded_at"))
 
-    audit = order_audit(creates, updates)
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        *[f.name for f in schemas.ORDER_COMMANDS.fields], "reason")
-    outbox = order_outbox(creates, updates, snapshot, created_rows, patients, menu)
-    return {"snapshot": merged.select(*cols), "rejected": rejected, "audit": audit, "outbox": outbox}
-
 
 def order_audit(creates: DataFrame, updates: DataFrame) -> DataFrame:
     """Audit rows for accepted order commands, superseded ones and ones on
@@ -248,7 +265,6 @@ def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: Data
                            orders: DataFrame) -> dict[str, DataFrame]:
     """Validate and apply patient create, update and delete commands.  Only
     admins may act.  Returns ``snapshot``, ``rejected`` and ``audit``."""
-    base = once(snapshot, "id")
     c = with_actor_role(once(commands, "seq"), users)
     form = trimmed_patient_form(c)
     errors = patient_errors(form)
@@ -269,14 +285,14 @@ def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: Data
     creates = checked.where((op == "create") & F.col("reason").isNull())
     given = creates.where(F.col("mrn") != F.lit(""))
     first_claim = given.groupBy("mrn").agg(F.min("seq").alias("_first"))
-    taken = present_keys(base.select(F.col("mrn").alias("_taken")), "_taken", given.select("mrn"))
+    taken = present_keys(snapshot.select(F.col("mrn").alias("_taken")), "_taken", given.select("mrn"))
     dup = (given.join(first_claim, "mrn").join(taken, F.col("mrn") == F.col("_taken"), "left")
            .where((F.col("seq") != F.col("_first")) | F.col("_taken").isNotNull())
            .select("seq", F.lit("duplicate_mrn").alias("_dup")))
     checked = settle(checked.join(dup, "seq", "left")
                      .withColumn("reason", F.coalesce("reason", "_dup")).drop("_dup"))
     accepted = checked.where(F.col("reason").isNull())
-    creates = new_ids(accepted.where(op == "create"), base)
+    creates = new_ids(accepted.where(op == "create"), snapshot)
     created_rows = creates.select(
         F.col("new_id").alias("id"),
         F.when(F.col("mrn").isNull() | (F.col("mrn") == ""),
@@ -286,7 +302,7 @@ def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: Data
         F.coalesce("room_number", F.lit("")).alias("room_number"),
         F.coalesce("dietary_restrictions", F.lit("")).alias("dietary_restrictions"),
         F.coalesce("allergies", F.lit("")).alias("allergies"))
-    others = existing_at(accepted.where(op != "create"), base.select("id"), creates)
+    others = existing_at(accepted.where(op != "create"), snapshot.select("id"), creates)
     # The first accepted delete of a row ends it; later commands change nothing.
     gone = (others.where("exists AND op = 'delete'").groupBy("id").agg(F.min("seq").alias("_deleted_at")))
     others = settle(others.join(gone, "id", "left")
@@ -300,15 +316,16 @@ def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: Data
                         F.coalesce("dietary_restrictions", F.lit("")).alias("dietary_restrictions"),
                         F.coalesce("allergies", F.lit("")).alias("allergies")),
                F.lit(True), "_u"))
-    rows = base.unionByName(created_rows).join(gone.select("id"), "id", "left_anti")
-    merged = rows.join(edits, "id", "left").select(
-        "id", "mrn",
-        F.coalesce(F.col("_u.v.full_name"), F.col("full_name")).alias("full_name"),
-        "ward", "bed",
-        *[F.when(F.col("_u").isNotNull(), F.col(f"_u.v.{c}")).otherwise(F.col(c)).alias(c)
-          for c in ["room_number", "dietary_restrictions", "allergies"]])
-    merged = merged.select("id", "mrn", "full_name", "ward", "bed", "room_number",
-                           "dietary_restrictions", "allergies")
+    def apply(rows: DataFrame) -> DataFrame:
+        kept = rows.join(gone.select("id"), "id", "left_anti").join(edits, "id", "left")
+        return kept.select(
+            "id", "mrn", F.coalesce(F.col("_u.v.full_name"), F.col("full_name")).alias("full_name"),
+            "ward", "bed",
+            *[F.when(F.col("_u").isNotNull(), F.col(f"_u.v.{c}")).otherwise(F.col(c)).alias(c)
+              for c in ["room_number", "dietary_restrictions", "allergies"]])
+
+    # Snapshot, deletes and edits are all partitioned by id: no second move.
+    merged = apply(by_id(snapshot)).unionByName(apply(created_rows))
     audit = (creates.select("seq", F.col("new_id").alias("entity_id"), F.lit("created").alias("action"),
                             "full_name", "room_number", "ts")
              .unionByName(others.select("seq", F.col("id").alias("entity_id"),
@@ -342,7 +359,6 @@ def apply_tiffin_commands(snapshot: DataFrame, commands: DataFrame, users: DataF
     """Apply packed-meal create, update, status and delete commands.
     Receptionists and admins may act.  Returns ``snapshot``, ``rejected``
     and ``audit``."""
-    base = once(snapshot, "id")
     c = with_actor_role(once(commands, "seq"), users)
     qty, fraction = tiffin_quantity(F.col("quantity"))
     c = c.withColumn("_qty", qty).withColumn("_fraction", fraction)
@@ -361,14 +377,14 @@ def apply_tiffin_commands(snapshot: DataFrame, commands: DataFrame, users: DataF
     )
     checked = settle(c.withColumn("reason", reason))
     accepted = checked.where(F.col("reason").isNull())
-    creates = new_ids(accepted.where(op == "create"), base)
+    creates = new_ids(accepted.where(op == "create"), snapshot)
     created_rows = creates.select(
         F.col("new_id").alias("id"), "patient_name", "ward", "food_type",
         F.col("_qty").alias("quantity"), F.try_to_date("order_date", "yyyy-MM-dd").alias("order_date"),
         F.lit("pending").alias("status"), F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"), F.col("user_id").alias("created_by"),
         F.coalesce("notes", F.lit("")).alias("notes"))
-    others = existing_at(accepted.where(op != "create"), base.select("id"), creates)
+    others = existing_at(accepted.where(op != "create"), snapshot.select("id"), creates)
     gone = others.where("exists AND op = 'delete'").groupBy("id").agg(F.min("seq").alias("_deleted_at"))
     others = settle(others.join(gone, "id", "left")
                     .withColumn("exists", F.col("exists") &
@@ -384,15 +400,20 @@ def apply_tiffin_commands(snapshot: DataFrame, commands: DataFrame, users: DataF
                op == "update", "_u"),
         latest(F.col("_status"), F.lit(True), "_s"),
         F.max(F.struct("seq", "ts")).alias("_last"))
-    rows = base.unionByName(created_rows).join(gone.select("id"), "id", "left_anti")
     edited = ["patient_name", "ward", "food_type", "quantity", "order_date"]
-    merged = rows.join(edits, "id", "left").select(
-        "id",
-        *[F.when(F.col("_u").isNotNull(), F.col(f"_u.v.{x}")).otherwise(F.col(x)).alias(x) for x in edited],
-        F.coalesce(F.col("_s.v"), F.col("status")).alias("status"),
-        "created_at", F.coalesce(F.col("_last.ts"), F.col("updated_at")).alias("updated_at"),
-        "created_by",
-        F.when(F.col("_u").isNotNull(), F.col("_u.v.notes")).otherwise(F.col("notes")).alias("notes"))
+
+    def apply(rows: DataFrame) -> DataFrame:
+        kept = rows.join(gone.select("id"), "id", "left_anti").join(edits, "id", "left")
+        return kept.select(
+            "id",
+            *[F.when(F.col("_u").isNotNull(), F.col(f"_u.v.{x}")).otherwise(F.col(x)).alias(x)
+              for x in edited],
+            F.coalesce(F.col("_s.v"), F.col("status")).alias("status"),
+            "created_at", F.coalesce(F.col("_last.ts"), F.col("updated_at")).alias("updated_at"),
+            "created_by",
+            F.when(F.col("_u").isNotNull(), F.col("_u.v.notes")).otherwise(F.col("notes")).alias("notes"))
+
+    merged = apply(by_id(snapshot)).unionByName(apply(created_rows))
     form_details = F.to_json(F.struct(F.col("patient_name").alias("patientName"),
                                       F.col("ward").alias("ward"), F.col("food_type").alias("foodType"),
                                       F.col("_qty").alias("quantity")))
