@@ -148,7 +148,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     Identical copies count once."""
     parts = []
     for name, df in tables.items():
-        rows = df.distinct()
+        rows = df.repartition("id").distinct()  # the id check below reuses this partitioning
         local = (rows.select(F.explode(row_violations(name)).alias("v"))
                  .groupBy(F.col("v.column_name").alias("column_name"), F.col("v.rule").alias("rule"))
                  .agg(F.count(F.lit(1)).alias("violations")))

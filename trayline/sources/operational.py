@@ -29,7 +29,9 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
     smaller id.  Keys are aggregated before they meet the rows again, so a
     hot key is one row in the join.
     """
-    rows = df.distinct()
+    # Partitioned once by id: the per-id conflict count and the join back to
+    # the rows then need no further shuffle.
+    rows = df.repartition("id").distinct()
     v = row_violations(table)
     rows = rows.withColumn(
         "reason", F.when(F.size(v) > 0, F.concat(v[0]["rule"], F.lit(":"), v[0]["column_name"])))
