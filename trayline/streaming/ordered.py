@@ -129,17 +129,27 @@ def keyed_fold(step: Callable, out_columns: list[str], key_col: str, *, flush: C
     return fn
 
 
-DEFAULT_BUCKETS = 256
+MIN_BUCKETS = 256
+BUCKETS_PER_PARTITION = 16
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets for a keyed fold: at least MIN_BUCKETS, and 16 per shuffle
+    partition, so a larger cluster (more partitions) keeps each bucket's
+    share of keys, and so its state, small."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions)
 
 
 def fold_stream(events: DataFrame, key: str, fn, output_schema: str, lateness: str | None,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Apply a keyed fold to a stream.  ``lateness`` sets the event-time
     watermark (pass None when ``events`` already carry one).  Keys are hashed
-    into ``buckets`` groups; raise it with the number of keys so each
-    bucket's state stays small."""
+    into ``buckets`` groups (see ``bucket_count``); one call serves a bucket,
+    each key keeps its own state inside it."""
     if lateness is not None:
         events = events.withWatermark("ts", lateness)
+    buckets = buckets or bucket_count(events.sparkSession)
     return (drop_marker(events, key)
             .withColumn("ts_us", F.unix_micros("ts"))
             .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
