@@ -9,6 +9,7 @@ partitioned as the logs are.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -224,10 +225,19 @@ def admit_in_order(ts_us, window_us: int = LIMIT_WINDOW_SECONDS * 1_000_000,
     return flags, kept
 
 
-def _limit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["ts_us", "event_id"], kind="mergesort")
-    flags, _ = admit_in_order(pdf["ts_us"].tolist())
-    return pd.DataFrame({"event_id": pdf["event_id"].astype("int64").values, "admitted": flags})
+def _limit_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fold every burst of one bucket: rows sorted by (address, burst, ts,
+    event_id), each burst folded from an empty limiter."""
+    pdf = pdf.sort_values(["ip", "burst", "ts_us", "event_id"], kind="mergesort")
+    ips, bursts = pdf["ip"].to_numpy(), pdf["burst"].to_numpy()
+    ts = pdf["ts_us"].to_numpy()
+    flags = np.empty(len(pdf), dtype=bool)
+    start = 0
+    for i in range(1, len(pdf) + 1):
+        if i == len(pdf) or ips[i] != ips[start] or bursts[i] != bursts[start]:
+            flags[start:i], _ = admit_in_order(ts[start:i].tolist())
+            start = i
+    return pd.DataFrame({"event_id": pdf["event_id"].astype("int64").to_numpy(), "admitted": flags})
 
 
 def limiter_bursts(form_attempts: DataFrame) -> DataFrame:
@@ -246,8 +256,12 @@ def rate_limit_attempts(attempts: DataFrame) -> DataFrame:
     form = once(attempts.select("event_id", "ts", "ip", "channel"), "event_id").where(
         F.col("channel") == "form")
     bursts = limiter_bursts(form)
+    # Bursts are hashed into buckets (16 per shuffle partition) so one Python
+    # call folds many bursts; a hot address's bursts spread over buckets.
+    buckets = max(256, 16 * int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     return (bursts.select("ip", "burst", "event_id", F.unix_micros("ts").alias("ts_us"))
-            .groupBy("ip", "burst").applyInPandas(_limit_group, LIMITER_OUT))
+            .withColumn("_bucket", F.pmod(F.xxhash64("ip", "burst"), F.lit(buckets)))
+            .groupBy("_bucket").applyInPandas(_limit_bucket, LIMITER_OUT))
 
 
 def classify_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
