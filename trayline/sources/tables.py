@@ -32,7 +32,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
         return raw.select(*cols)
     path = os.path.join(tables_dir, f"{name}.{fmt}")
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
+        # RFC 4180: quoted fields may hold commas, line breaks and doubled quotes.
+        return (spark.read.schema(schema)
+                .options(header="true", multiLine="true", quote='"', escape='"', mode="PERMISSIVE")
+                .csv(path))
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     raise ValueError(f"unsupported format {fmt!r}")
