@@ -75,3 +75,18 @@ def test_login_guard_restart_from_checkpoint(spark, odd, tmp_path):
     assert_same(rows_of(got), rows_of(batch.classify_logins(spark, odd)))
     rejected = spark.read.parquet(sink).where("NOT admitted")
     assert rejected.where("retry_after_seconds <> 900").count() == 0
+
+
+def test_router_restart_has_no_loss_or_repeats(spark, odd, tmp_path):
+    incoming = str(tmp_path / "incoming")
+    os.makedirs(incoming)
+    parts = _split(spark, odd, "service_events", str(tmp_path / "parts"))
+    out = str(tmp_path / "router")
+    for i, p in enumerate(parts):
+        os.rename(p, os.path.join(incoming, f"part{i}"))
+        jobs.run_route_service_events(spark, incoming + "/*", out)
+    got = jobs.read_outbox(spark, out).select("event_id", "ts", "room", "event")
+    assert_same(rows_of(got), rows_of(batch.route_events(spark, odd)))
+    rejected = spark.read.parquet(os.path.join(out, "rejected"))
+    want = batch.ingest_events(spark, odd).where("NOT accepted")
+    assert rejected.count() == rejected.select("event_id").distinct().count() == want.count()
