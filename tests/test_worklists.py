@@ -61,3 +61,48 @@ def test_menu_tags_and_page(spark):
         (1, 2, "Dinner", "Vegetable Soup", ("Vegan", "Non-Vegetarian", "Low SODIUM"), "Soup"),
         (2, 3, "Snack", "Fruit Salad", (), "Salad"),
     ]
+
+
+def _patients(spark, rows):
+    from trayline.sources import schemas
+    return spark.createDataFrame(rows, schemas.PATIENTS)
+
+
+def test_search_treats_wildcards_literally(spark):
+    p = _patients(spark, [
+        (1, "M1", "Ann 100% Ward", "W", "B", "A-1", None, None),
+        (2, "M2", "Bob", "W", "B", "A_1", None, None),
+        (3, "M3", "Cy", "W", "B", "AX1", None, None),
+        (4, "M4", None, "W", "B", None, None, None),
+    ])
+    from trayline.operators.lookups import search_patients
+    assert sorted(r.id for r in search_patients(p, "%").collect()) == [1]
+    assert sorted(r.id for r in search_patients(p, "a_1").collect()) == [2]
+    assert sorted(r.id for r in search_patients(p, "").collect()) == [1, 2, 3, 4]
+    assert sorted(r.id for r in search_patients(p, "ANN 1").collect()) == [1]
+
+
+def test_alerts_and_labels(spark):
+    import datetime as dt
+    from trayline.operators import worklists as Wops
+    from trayline.sources import schemas
+    p = _patients(spark, [
+        (1, "M1", "ann", "W", "B", "", "No", "No"),
+        (2, "M2", "bob", "W", "B", None, "", ""),
+        (3, "M3", "cy", "W", "B", "C-3", None, None),
+        (4, "M4", "di", "W", "B", "D-4", " ", "None"),
+    ])
+    m = spark.createDataFrame([(1, "Soup", "Lunch", None)], schemas.MENU_ITEMS)
+    t = dt.datetime(2024, 12, 26, 9, 5)
+    o = spark.createDataFrame([(i, i, 1, instr, "out_for_delivery", t, t, 1, "unknown", 0, None)
+                               for i, instr in [(1, None), (2, ""), (3, "no salt"), (4, " ")]],
+                              schemas.MEAL_ORDERS)
+    e = Wops.enrich_orders(o, p, m)
+    alerts = {r.id: (r.diet_alert, r.allergy_alert, r.instructions_alert)
+              for r in Wops.order_alerts(e).collect()}
+    assert alerts == {1: (False, False, False), 2: (False, False, False), 3: (False, False, True),
+                      4: (True, True, True)}
+    labels = {r.id: (r.status_label, r.room_label, r.initial, r.created_label)
+              for r in Wops.labelled_extracts(e).collect()}
+    assert labels[1] == ("out for delivery", "N/A", "A", "Dec 26, 2024 09:05")
+    assert labels[2][1] == "N/A" and labels[3][1] == "C-3"
