@@ -90,3 +90,21 @@ def test_router_restart_has_no_loss_or_repeats(spark, odd, tmp_path):
     rejected = spark.read.parquet(os.path.join(out, "rejected"))
     want = batch.ingest_events(spark, odd).where("NOT accepted")
     assert rejected.count() == rejected.select("event_id").distinct().count() == want.count()
+
+
+def test_presence_restart_from_checkpoint(spark, odd, tmp_path):
+    incoming = str(tmp_path / "incoming")
+    os.makedirs(incoming)
+    parts = _split(spark, odd, "service_events", str(tmp_path / "parts"))
+    marker, sink, ck = (str(tmp_path / x) for x in ("end", "changes", "ck"))
+    for i, p in enumerate(parts):
+        os.rename(p, os.path.join(incoming, f"part{i}"))
+        if i == len(parts) - 1:
+            close_input(spark, marker, schemas.SERVICE_EVENTS)
+        src = stream_source(spark, incoming + "/*", schemas.SERVICE_EVENTS, marker_dir=marker)
+        run_available(jobs.presence_query(src), sink, ck)
+    changes = spark.read.parquet(sink)
+    assert_same(rows_of(jobs.presence_counts(changes)), rows_of(batch.presence_by_role(spark, odd)))
+    assert_same(rows_of(jobs.connection_intervals(changes)), rows_of(batch.track_presence(spark, odd)))
+    notices = changes.select("event", "room").distinct().collect()
+    assert {r.event for r in notices} == {"user-connected", "user-disconnected"}

@@ -48,6 +48,8 @@ def _order_results(spark: SparkSession, tables_dir: str):
 
 
 def apply_order_commands(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply a batch of order create, status and consumption commands; writes snapshot, rejects,
+    audit rows and outbox and returns the new snapshot."""
     out_dir = out_dir or new_work_dir(spark, "order-batch")
     return write_results(spark, _order_results(spark, tables_dir), out_dir)
 
@@ -62,6 +64,8 @@ def build_audit_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def apply_patient_commands(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and apply patient create, edit and delete commands; writes snapshot, rejects and
+    audit rows and returns the new snapshot."""
     patients, commands, users, orders = _read(spark, tables_dir, "patients", "patient_commands",
                                               "users", "meal_orders")
     out_dir = out_dir or new_work_dir(spark, "patient-batch")
@@ -69,6 +73,8 @@ def apply_patient_commands(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def apply_tiffin_commands(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply packed-meal create, edit, status and delete commands; writes snapshot, rejects and
+    audit rows and returns the new snapshot."""
     tiffin, commands, users = _read(spark, tables_dir, "tiffin_orders", "tiffin_commands", "users")
     out_dir = out_dir or new_work_dir(spark, "tiffin-batch")
     return write_results(spark, changes.apply_tiffin_commands(tiffin, commands, users), out_dir)

@@ -20,37 +20,46 @@ def _read(spark: SparkSession, tables_dir: str, *names: str):
 
 
 def validate_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field-by-field check of every patient intake and edit form: validity and error codes per
+    field."""
     (commands,) = _read(spark, tables_dir, "patient_commands")
     return quality.validate_patients(commands)
 
 
 def validation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per field error code of each patient form, with a readable field label."""
     (commands,) = _read(spark, tables_dir, "patient_commands")
     return quality.validation_errors(quality.validate_patients(commands))
 
 
 def validate_tiffin_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check of every packed-meal form: required fields, food type, whole quantity and ISO date."""
     (commands,) = _read(spark, tables_dir, "tiffin_commands")
     return quality.validate_tiffin_orders(commands)
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of rows breaking the tables' declared constraints, per table, column and rule."""
     names = ["users", "menu_items", "patients", "meal_orders", "tiffin_orders"]
     return quality.check_constraints(dict(zip(names, _read(spark, tables_dir, *names))))
 
 
 def find_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose patient, dish or staff reference points to no row."""
     names = ["meal_orders", "tiffin_orders", "patients", "menu_items", "users"]
     return quality.find_orphans(dict(zip(names, _read(spark, tables_dir, *names))))
 
 
 def load_operational_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw extracts into clean canonical tables with a quarantine; one summary row per
+    table."""
     apply_defaults(spark)
     out_dir = out_dir or new_work_dir(spark, "load")
     return operational.load_operational_tables(spark, tables_dir, out_dir)
 
 
 def seed_if_empty(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the first-run demo rows to each empty table; report what was seeded."""
     names = ["users", "patients", "menu_items", "meal_orders"]
     targets = dict(zip(names, _read(spark, tables_dir, *names)))
     out_dir = out_dir or new_work_dir(spark, "seed")
@@ -70,6 +79,7 @@ def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def propagate_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meal orders that go with the patients a command log deletes when deletes cascade."""
     orders, patients, commands = _read(spark, tables_dir, "meal_orders", "patients", "patient_commands")
     deleted = commands.where(F.col("op") == "delete").select("id")
     return changes.cascade_patient_deletes(orders, patients, deleted)

@@ -22,48 +22,65 @@ def _facts(spark: SparkSession, tables_dir: str):
 
 
 def daily_meal_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 14) -> DataFrame:
+    """Meal orders per UTC day from midnight of as_of - (days - 1) on; every status counts, empty
+    days are absent."""
     orders, _, _ = _facts(spark, tables_dir)
     return reports.daily_meal_counts(orders, as_of, days)
 
 
 def weekly_meal_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF, weeks: int = 8) -> DataFrame:
+    """Meal orders per Monday-started week 'YYYY-WW' (split at New Year) over the last 7 * weeks
+    days."""
     orders, _, _ = _facts(spark, tables_dir)
     return reports.weekly_meal_counts(orders, as_of, weeks)
 
 
 def weekly_meal_counts_sunday(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                               weeks: int = 8) -> DataFrame:
+    """Meal orders per Sunday-started week numbered yyyyww (never split at New Year), the second
+    database dialect's weekly report."""
     orders, _, _ = _facts(spark, tables_dir)
     return reports.weekly_meal_counts_sunday(orders, as_of, weeks)
 
 
 def top_dishes(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The most ordered dishes over all time, ranked by count, then name, then dish id; dishes
+    sharing a name stay apart."""
     orders, _, menu = _facts(spark, tables_dir)
     return reports.top_dishes(orders, menu, top)
 
 
 def orders_by_diet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meal orders counted by the patient's whole dietary restriction text (blank becomes 'None'),
+    ranked by count."""
     orders, patients, _ = _facts(spark, tables_dir)
     return reports.orders_by_diet(orders, patients)
 
 
 def waste_by_ward_daily(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 14) -> DataFrame:
+    """Mean recorded food waste per ward and day of recording over the look-back window (the
+    flagship report)."""
     orders, patients, _ = _facts(spark, tables_dir)
     return reports.waste_by_ward_daily(orders, patients, as_of, days)
 
 
 def waste_matrix(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 14) -> DataFrame:
+    """The ward waste table filled out to every observed day and ward, zero where a cell has no
+    data."""
     orders, patients, _ = _facts(spark, tables_dir)
     return reports.waste_matrix(orders, patients, as_of, days)
 
 
 def report_rows(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 14,
                 weeks: int = 8, top: int = 10) -> DataFrame:
+    """The five report sections stacked as numbered text rows (Section, Label, Count), waste as
+    one-decimal percentages."""
     orders, patients, menu = _facts(spark, tables_dir)
     return reports.report_rows(orders, patients, menu, as_of, days, weeks, top)
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record count (distinct ids) of each operational table with its display label."""
     apply_defaults(spark)
     tables = {name: read_table(spark, tables_dir, name)
               for name in ["users", "patients", "menu_items", "meal_orders", "tiffin_orders"]}

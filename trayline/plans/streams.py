@@ -28,6 +28,7 @@ def _replay(spark: SparkSession, tables_dir: str, table: str, work: str):
 
 
 def route_service_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the event log: accept or reject each event and append the room messages to an outbox."""
     apply_defaults(spark)
     work = out_dir or new_work_dir(spark, "route-events")
     jobs.run_route_service_events(spark, table_path(tables_dir, "service_events"), work)
@@ -35,6 +36,7 @@ def route_service_events(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def presence_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the event log into connection intervals and report open connections per role."""
     apply_defaults(spark)
     work = out_dir or new_work_dir(spark, "presence")
     changes = jobs.presence_query(_replay(spark, tables_dir, "service_events", work))
@@ -45,6 +47,7 @@ def presence_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def login_guard_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream login attempts through the per-address limiter and classify each outcome."""
     apply_defaults(spark)
     work = out_dir or new_work_dir(spark, "login-guard")
     users = read_table(spark, tables_dir, "users")
@@ -55,6 +58,7 @@ def login_guard_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def session_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the request log into idle-timeout sessions, each emitted once closed."""
     apply_defaults(spark)
     work = out_dir or new_work_dir(spark, "sessions")
     out = jobs.session_query(_replay(spark, tables_dir, "requests", work))
@@ -63,6 +67,7 @@ def session_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def token_revocation_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream requests and revocations together and label each request's token."""
     apply_defaults(spark)
     work = out_dir or new_work_dir(spark, "tokens")
     requests = _replay(spark, tables_dir, "requests", work)
