@@ -106,3 +106,11 @@ def test_alerts_and_labels(spark):
               for r in Wops.labelled_extracts(e).collect()}
     assert labels[1] == ("out for delivery", "N/A", "A", "Dec 26, 2024 09:05")
     assert labels[2][1] == "N/A" and labels[3][1] == "C-3"
+
+
+def test_dashboard_views(spark, odd):
+    staff = jobs.staff_dashboard_view(spark, odd)
+    assert sorted(rows_of(staff["recent"])) == sorted(rows_of(jobs.recent_orders(spark, odd)))
+    rec = jobs.receptionist_dashboard_view(spark, odd)
+    assert rows_of(rec["recent"]) == rows_of(jobs.recent_tiffin_orders(spark, odd))
+    assert rows_of(rec["counts"]) == rows_of(jobs.receptionist_dashboard(spark, odd))

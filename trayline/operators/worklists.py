@@ -340,3 +340,15 @@ SELECT id, upper(substring(full_name, 1, 1)) AS initial, full_name, mrn,
        CASE WHEN ward IS NULL OR ward = '' THEN 'General' ELSE ward END AS ward_label
 FROM patients
 """
+
+
+def staff_dashboard_view(enriched: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """What a staff member's dashboard shows: the worklist counts per role
+    and the k newest worklist rows per role."""
+    return {"counts": staff_dashboard(enriched), "recent": recent_orders(enriched, k)}
+
+
+def receptionist_dashboard_view(tiffin: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """What the reception dashboard shows: packed-meal counts and the first
+    k rows of the unfiltered list."""
+    return {"counts": receptionist_dashboard(tiffin), "recent": recent_tiffin_orders(tiffin, k)}

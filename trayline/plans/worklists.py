@@ -53,14 +53,27 @@ def recent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staff_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dashboard counts (total, delivered, in kitchen, pending) within each staff role's worklist."""
-    return W.staff_dashboard(_enriched(spark, tables_dir, ["id", "status"], []))
+    """Dashboard counts (total, delivered, in kitchen, pending) within each staff role's worklist;
+    the dashboard's ten newest rows per role come from ``staff_dashboard_view``."""
+    return staff_dashboard_view(spark, tables_dir)["counts"]
+
+
+def staff_dashboard_view(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The staff dashboard: counts per role and the ten newest worklist rows per role."""
+    return W.staff_dashboard_view(_enriched(spark, tables_dir, ["id", "status", "created_at"],
+                                            ["patient_name", "room_number"]))
 
 
 def receptionist_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dashboard counts (pending, confirmed, preparing, total) of the packed-meal list."""
+    """Dashboard counts (pending, confirmed, preparing, total) of the packed-meal list; the
+    dashboard's first ten rows come from ``receptionist_dashboard_view``."""
+    return receptionist_dashboard_view(spark, tables_dir)["counts"]
+
+
+def receptionist_dashboard_view(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The reception dashboard: packed-meal counts and the first ten rows of the list."""
     (tiffin,) = _read(spark, tables_dir, "tiffin_orders")
-    return W.receptionist_dashboard(tiffin)
+    return W.receptionist_dashboard_view(tiffin)
 
 
 def recent_tiffin_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
