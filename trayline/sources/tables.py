@@ -41,6 +41,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+# Session setting: "true" declares that the tables being read hold no repeated
+# rows (for example the clean tables written by the loader), so jobs skip the
+# de-duplication shuffle.
+UNIQUE_TABLES = "trayline.tables.unique"
+
+
 def once(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key.
 
@@ -50,7 +56,10 @@ def once(df: DataFrame, key: str | list[str]) -> DataFrame:
     step (copies vanish before the shuffle); ``dropDuplicates(key)`` would
     carry every other column through a sort-based ``first`` aggregate.
     Extracts that may break the rule go through the loader's quarantine
-    (``trayline.sources.operational``) first."""
+    (``trayline.sources.operational``) first.  When the session declares
+    its tables unique (``UNIQUE_TABLES``), the rows are taken as they are."""
+    if df.sparkSession.conf.get(UNIQUE_TABLES, "false").lower() == "true":
+        return df
     return df.distinct()
 
 
