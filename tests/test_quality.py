@@ -95,7 +95,7 @@ def test_load_operational_tables_accounts_for_every_row(spark, odd, tmp_path):
     for r in out.collect():
         assert r.rows_read == total[r.table_name]
         assert r.rows_written + r.rows_quarantined == distinct[r.table_name]
-    clean = spark.read.parquet(str(tmp_path / "load" / "clean" / "meal_orders"))
+    clean = spark.read.parquet(str(tmp_path / "load" / "clean" / "meal_orders.parquet"))
     assert clean.groupBy("id").count().where("count > 1").count() == 0
     assert clean.where("status IS NULL OR waste_percent IS NULL").count() == 0
 

@@ -36,10 +36,7 @@ def test_clean_tables_skip_deduplication_with_same_results(spark, odd, tmp_path)
     from trayline.sources.tables import UNIQUE_TABLES
     out = str(tmp_path / "load")
     quality.load_operational_tables(spark, odd, out).collect()
-    clean = tmp_path / "clean"
-    clean.mkdir()
-    for t in ["users", "patients", "menu_items", "meal_orders", "tiffin_orders"]:
-        os.symlink(os.path.join(out, "clean", t), str(clean / f"{t}.parquet"))
+    clean = os.path.join(out, "clean")  # the loader's output is itself a tables folder
     queries = [reports.daily_meal_counts, reports.top_dishes, worklists.staff_dashboard]
     before = [rows_of(q(spark, str(clean))) for q in queries]
     spark.conf.set(UNIQUE_TABLES, "true")

@@ -53,14 +53,15 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, raw: DataFrame, table: str, out_dir: str) -> DataFrame:
-    """Write the clean canonical table to ``out_dir/clean/<table>`` and the
-    quarantined rows (with table name and reason) to
-    ``out_dir/quarantine/<table>``; return (table_name, rows_read,
+    """Write the clean canonical table to ``out_dir/clean/<table>.parquet``
+    (so ``out_dir/clean`` is itself a tables folder) and the quarantined rows
+    (with table name and reason) to ``out_dir/quarantine/<table>.parquet``;
+    return (table_name, rows_read,
     rows_written, rows_quarantined) computed from the written files."""
     names = [f.name for f in schemas.SCHEMAS[table].fields]
     classified = classify_rows(raw.select(*names), table).persist(StorageLevel.MEMORY_AND_DISK)
-    clean_path = os.path.join(out_dir, "clean", table)
-    bad_path = os.path.join(out_dir, "quarantine", table)
+    clean_path = os.path.join(out_dir, "clean", f"{table}.parquet")
+    bad_path = os.path.join(out_dir, "quarantine", f"{table}.parquet")
     classified.where(F.col("reason").isNull()).select(*names).write.parquet(clean_path)
     (classified.where(F.col("reason").isNotNull())
      .select(F.lit(table).alias("table_name"), *names, "reason").write.parquet(bad_path))
