@@ -85,6 +85,7 @@ def apply_orders(orders, commands, users, patients, menu):
     statuses = {"placed", "in_kitchen", "out_for_delivery", "delivered", "cancelled"}
     waste = {"eaten": 0, "partial": 50, "refused": 100}
     audit = []
+    outbox = []
     for c in sorted(records(commands, "seq").values(), key=lambda r: r["seq"]):
         role = roles.get(c["user_id"]) if c["user_id"] is not None else None
         op = c["op"]
@@ -100,6 +101,7 @@ def apply_orders(orders, commands, users, patients, menu):
                                  created_by=c["user_id"], consumption_status="unknown",
                                  waste_percent=0, consumption_recorded_at=None)
             audit.append((c["seq"], next_id, "created"))
+            outbox += [(c["seq"], "orders-room", "order-created"), (c["seq"], "kitchen-room", "new-order-kitchen")]
             continue
         if op == "status" and c["status"] not in statuses:
             continue
@@ -109,13 +111,20 @@ def apply_orders(orders, commands, users, patients, menu):
             continue
         if op == "status":
             row["status"] = c["status"]
+            outbox.append((c["seq"], "orders-room", "order-status-updated"))
+            extra = {"in_kitchen": ("kitchen-room", "order-assigned-kitchen"),
+                     "out_for_delivery": ("delivery-room", "order-ready-delivery"),
+                     "delivered": ("nurse-room", "order-delivered")}.get(c["status"])
+            if extra:
+                outbox.append((c["seq"], *extra))
         else:
+            outbox.append((c["seq"], "*", "orders:updated"))
             cs = c["consumption_status"]
             row["consumption_status"] = cs if cs in waste else "unknown"
             row["waste_percent"] = waste.get(cs, 0)
             row["consumption_recorded_at"] = c["ts"]
         row["updated_at"] = c["ts"]
-    return snap, audit
+    return snap, audit, outbox
 
 
 def apply_patients(patients, commands, users, orders):

@@ -40,11 +40,13 @@ def _spark_rows(df):
 def test_order_batch_equals_one_by_one(spark, request, which, tmp_path):
     d = request.getfixturevalue(which)
     got = jobs.apply_order_commands(spark, d, str(tmp_path / "o"))
-    snap, audit = seq.apply_orders(_pd(d, "meal_orders"), _pd(d, "order_commands"), _pd(d, "users"),
+    snap, audit, outbox = seq.apply_orders(_pd(d, "meal_orders"), _pd(d, "order_commands"), _pd(d, "users"),
                                    _pd(d, "patients"), _pd(d, "menu_items"))
     assert _spark_rows(got) == _as_rows(snap, got.columns)
     aud = spark.read.parquet(str(tmp_path / "o" / "audit_logs"))
     assert sorted((r.seq, r.entity_id, r.action) for r in aud.collect()) == sorted(audit)
+    box = spark.read.parquet(str(tmp_path / "o" / "outbox"))
+    assert sorted((r.event_id, r.room, r.event) for r in box.collect()) == sorted(outbox)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
