@@ -87,7 +87,7 @@ def test_router_restart_has_no_loss_or_repeats(spark, odd, tmp_path):
         jobs.run_route_service_events(spark, incoming + "/*", out)
     got = jobs.read_outbox(spark, out).select("event_id", "ts", "room", "event")
     assert_same(rows_of(got), rows_of(batch.route_events(spark, odd)))
-    rejected = spark.read.parquet(os.path.join(out, "rejected"))
+    rejected = jobs.read_rejected(spark, out)
     want = batch.ingest_events(spark, odd).where("NOT accepted")
     assert rejected.count() == rejected.select("event_id").distinct().count() == want.count()
 

@@ -42,7 +42,7 @@ def presence_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     changes = jobs.presence_query(_replay(spark, tables_dir, "service_events", work))
     run_available(changes, os.path.join(work, "changes"), os.path.join(work, "checkpoint"))
     done = spark.read.parquet(os.path.join(work, "changes"))
-    jobs.connection_intervals(done).write.mode("overwrite").parquet(os.path.join(work, "intervals"))
+    jobs.connection_intervals(done).write.mode("errorifexists").parquet(os.path.join(work, "intervals"))
     return jobs.presence_counts(done)
 
 

@@ -25,38 +25,52 @@ LATENESS = "10 minutes"
 
 # ------------------------------------------------------------ event routing
 
-def write_routed_batch(out_dir: str):
-    """foreachBatch writer: rejected events and outbox rows of one batch,
-    each into a folder named by the batch id (overwritten on retry)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = ev.parsed(batch).persist()
-        (parsed.where(F.col("reason").isNotNull())
-         .select("event_id", "ts", "channel", "kind", "socket_id", "actor", "payload", "reason")
-         .write.mode("overwrite").parquet(os.path.join(out_dir, "rejected", f"batch={batch_id}")))
-        (ev.routes_of(parsed)
-         .write.mode("overwrite").parquet(os.path.join(out_dir, "outbox", f"batch={batch_id}")))
-        parsed.unpersist()
-    return write
+ROUTED_COLUMNS = ["kind_of_row", "event_id", "ts", "room", "event", "type", "priority", "payload",
+                  "channel", "kind", "socket_id", "reason"]
+
+
+def routed_rows(events: DataFrame) -> DataFrame:
+    """Outbox rows and rejected events of a stream as one row set, told
+    apart by ``kind_of_row`` ('outbox' or 'rejected')."""
+    checked = ev.parsed(events)
+    outbox = ev.routes_of(checked).select(
+        F.lit("outbox").alias("kind_of_row"), "event_id", "ts", "room", "event", "type", "priority",
+        "payload", F.lit(None).cast("string").alias("channel"), F.lit(None).cast("string").alias("kind"),
+        F.lit(None).cast("string").alias("socket_id"), F.lit(None).cast("string").alias("reason"))
+    rejected = checked.where(F.col("reason").isNotNull()).select(
+        F.lit("rejected").alias("kind_of_row"), "event_id", "ts", F.lit(None).cast("string").alias("room"),
+        F.lit(None).cast("string").alias("event"), F.lit(None).cast("string").alias("type"),
+        F.lit(None).cast("string").alias("priority"), "payload", "channel", "kind", "socket_id", "reason")
+    return outbox.unionByName(rejected)
 
 
 def run_route_service_events(spark: SparkSession, source: str, out_dir: str, lateness: str = LATENESS,
                              max_files_per_trigger: int | None = None):
     """Accept or reject each event (once per event_id) and append the room
-    messages to ``out_dir/outbox``; rejected events go to ``out_dir/rejected``."""
+    messages and the rejected events to ``out_dir/routed`` (partitioned by
+    kind of row).  Spark's file sink commits each batch exactly once, so a
+    restart neither loses nor repeats rows."""
     events = stream_source(spark, source, schemas.SERVICE_EVENTS,
                            max_files_per_trigger=max_files_per_trigger)
     deduped = events.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
-    q = (deduped.writeStream.foreachBatch(write_routed_batch(out_dir))
+    q = (routed_rows(deduped).writeStream.format("parquet").partitionBy("kind_of_row")
+         .option("path", os.path.join(out_dir, "routed"))
          .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-         .trigger(availableNow=True).start())
+         .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     return q
 
 
 def read_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(
-        "event_id long, ts timestamp, room string, event string, type string, priority string, "
-        "payload string, batch int").parquet(os.path.join(out_dir, "outbox"))
+    """The outbox rows written by the router (read through the sink's log)."""
+    return (spark.read.parquet(os.path.join(out_dir, "routed")).where(F.col("kind_of_row") == "outbox")
+            .select("event_id", "ts", "room", "event", "type", "priority", "payload"))
+
+
+def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected events written by the router, with their reason."""
+    return (spark.read.parquet(os.path.join(out_dir, "routed")).where(F.col("kind_of_row") == "rejected")
+            .select("event_id", "ts", "channel", "kind", "socket_id", "payload", "reason"))
 
 
 # ----------------------------------------------------------------- presence
