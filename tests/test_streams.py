@@ -108,3 +108,23 @@ def test_presence_restart_from_checkpoint(spark, odd, tmp_path):
     assert_same(rows_of(jobs.connection_intervals(changes)), rows_of(batch.track_presence(spark, odd)))
     notices = changes.select("event", "room").distinct().collect()
     assert {r.event for r in notices} == {"user-connected", "user-disconnected"}
+
+
+def test_sessions_with_late_rows_across_restarts(spark, odd, tmp_path):
+    """Rows from the last five minutes before the cut arrive with the next
+    file, after later rows; within the lateness they still count in order."""
+    df = read_table(spark, odd, "requests")
+    cut = df.selectExpr("percentile_approx(unix_micros(ts), 0.5) AS c").first()["c"]
+    late = F.unix_micros("ts").between(cut - 5 * 60 * 1_000_000, cut)
+    first = df.where((F.unix_micros("ts") <= cut) & ~late)
+    second = df.where((F.unix_micros("ts") > cut) | late)
+    incoming = str(tmp_path / "incoming")
+    marker, sink, ck = (str(tmp_path / x) for x in ("end", "sessions", "ck"))
+    for i, part in enumerate([first, second]):
+        part.orderBy(F.rand(i)).write.parquet(os.path.join(incoming, f"part{i}"))
+        if i == 1:
+            close_input(spark, marker, schemas.REQUESTS)
+        src = stream_source(spark, incoming + "/*", schemas.REQUESTS, marker_dir=marker)
+        run_available(jobs.session_query(src), sink, ck)
+    want = batch.sessionize_activity(spark, odd).select("session_id", "session_start", "session_end", "requests")
+    assert_same(rows_of(spark.read.parquet(sink)), rows_of(want))
