@@ -17,6 +17,7 @@ CASES = [
     ("route_private_messages", E.ROUTE_PRIVATE_MESSAGES_SQL),
     ("audit_route_access", access.AUDIT_ROUTE_ACCESS_SQL),
     ("audit_token_use", access.AUDIT_TOKEN_USE_SQL),
+    ("notification_feed", E.NOTIFICATION_FEED_SQL),
 ]
 
 

@@ -344,3 +344,21 @@ UNION ALL
 SELECT b.event_id, e.ts, b.room, 'system-notification' FROM (""" + ROUTE_BROADCASTS_SQL + """) b
 JOIN (SELECT DISTINCT event_id, ts FROM service_events) e ON e.event_id = b.event_id
 """
+
+SESSIONS_SQL = ("SELECT session_id, session_start, session_end, requests FROM ("
+                + SESSIONIZE_ACTIVITY_SQL + ")")
+
+NOTIFICATION_FEED_SQL = """
+WITH r AS (""" + ROUTE_EVENTS_SQL + """),
+e AS (SELECT DISTINCT event_id, payload FROM service_events)
+SELECT r.event_id, r.room, r.event,
+  CASE WHEN r.event = 'system-notification'
+         THEN coalesce(json_extract_string(e.payload, '$.type'), 'info')
+       WHEN r.event IN ('order-created', 'new-order-kitchen', 'order-assigned-kitchen',
+                        'order-ready-delivery', 'delivery-location-updated', 'orders:updated') THEN 'info'
+       WHEN r.event IN ('order-updated', 'order-status-updated', 'order-delivered') THEN 'success'
+       WHEN r.event IN ('order-cancelled', 'admin-alert') THEN 'warning'
+       WHEN r.event = 'emergency-notification' THEN 'error' END AS severity,
+  coalesce(json_extract_string(e.payload, '$.priority') = 'critical', false) AS needs_ack
+FROM r JOIN e ON e.event_id = r.event_id
+"""

@@ -64,3 +64,8 @@ def write_report_csv(rows: DataFrame, path: str) -> DataFrame:
 def write_json_lines(df: DataFrame, path: str) -> None:
     """JSON Lines, one object per row, NULL fields written as null."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+
+EXPORT_JSON_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY full_name, id) AS line, * FROM patients
+"""
