@@ -11,6 +11,7 @@ CASES = [
     ("check_constraints", Q.CHECK_CONSTRAINTS_SQL),
     ("find_orphans", Q.FIND_ORPHANS_SQL),
     ("propagate_deletes", changes.PROPAGATE_DELETES_SQL),
+    ("validate_tiffin_orders", Q.VALIDATE_TIFFIN_ORDERS_SQL),
 ]
 
 

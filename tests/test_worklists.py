@@ -22,6 +22,8 @@ CASES = [
     ("lookup_users", L.LOOKUP_USERS_SQL, False),
     ("search_patients", L.SEARCH_PATIENTS_SQL, False),
     ("classify_dishes", M.CLASSIFY_DISHES_SQL, False),
+    ("menu_dietary_tags", M.MENU_DIETARY_TAGS_SQL, False),
+    ("menu_page", M.MENU_PAGE_SQL, False),
     ("menu_by_category", M.MENU_BY_CATEGORY_SQL, True),
     ("list_patients", W.LIST_PATIENTS_SQL, False),
     ("labelled_tiffin_extracts", W.LABELLED_TIFFIN_EXTRACTS_SQL, False),

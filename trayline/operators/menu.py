@@ -66,3 +66,25 @@ MENU_BY_CATEGORY_SQL = """
 SELECT category, list({'name': name, 'id': id, 'dietary': dietary} ORDER BY name, id) AS items
 FROM menu_items GROUP BY category ORDER BY category
 """
+
+# White space trimmed from dietary tags, for SQL's trim().
+_WS_CHARS = "\t\n\x0b\x0c\r                  　﻿"
+
+_TAGS_SQL = ("list_filter(list_transform(string_split(coalesce(dietary, ''), ','), "
+             "lambda x: trim(x, '" + _WS_CHARS + "')), lambda x: x <> '')")
+
+MENU_DIETARY_TAGS_SQL = """
+WITH t AS (SELECT id, """ + _TAGS_SQL + """ AS tags FROM menu_items),
+u AS (SELECT id, unnest(tags) AS tag, generate_subscripts(tags, 1) AS position FROM t)
+SELECT id, CAST(position AS INTEGER) AS position, tag,
+       contains(lower(tag), 'vegan') AS mentions_vegan, contains(lower(tag), 'vegetarian') AS mentions_vegetarian,
+       contains(lower(tag), 'diabetic') AS mentions_diabetic, contains(lower(tag), 'sodium') AS mentions_sodium,
+       contains(lower(tag), 'gluten') AS mentions_gluten
+FROM u
+"""
+
+MENU_PAGE_SQL = """
+SELECT m.id, CAST(ROW_NUMBER() OVER (ORDER BY m.category, m.name, m.id) AS INTEGER) AS position,
+       m.category, m.name, """ + _TAGS_SQL.replace("dietary", "m.dietary") + """ AS tags, k.keyword
+FROM menu_items m JOIN (""" + CLASSIFY_DISHES_SQL + """) k ON k.id = m.id
+"""

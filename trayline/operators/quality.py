@@ -236,3 +236,27 @@ def _check_constraints_sql() -> str:
 
 
 CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
+
+
+# The white-space characters form values are trimmed of, for SQL's trim().
+_WS_CHARS = "\t\n\x0b\x0c\r                  　﻿"
+
+VALIDATE_TIFFIN_ORDERS_SQL = """
+WITH f AS (
+  SELECT seq, trim(patient_name, '{ws}') AS n, trim(ward, '{ws}') AS w, trim(food_type, '{ws}') AS ft,
+         trim(quantity, '{ws}') AS q, trim(order_date, '{ws}') AS d
+  FROM (SELECT DISTINCT * FROM tiffin_commands) WHERE op IN ('create', 'update')),
+e AS (
+  SELECT seq, list_filter([
+    CASE WHEN coalesce(n, '') = '' THEN 'patient_name' END,
+    CASE WHEN coalesce(w, '') = '' THEN 'ward' END,
+    CASE WHEN coalesce(ft, '') = ''
+           OR ft NOT IN ('Vegetarian', 'Non-Vegetarian', 'Vegan', 'Diabetic', 'Light') THEN 'food_type' END,
+    CASE WHEN NOT coalesce(regexp_full_match(q, '[0-9]+') AND TRY_CAST(q AS DECIMAL(38, 0)) >= 1, false)
+      THEN 'quantity' END,
+    CASE WHEN NOT coalesce(regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                           AND try_strptime(d, '%Y-%m-%d') IS NOT NULL, false) THEN 'order_date' END],
+    lambda x: x IS NOT NULL) AS errors
+  FROM f)
+SELECT seq, len(errors) = 0 AS is_valid, errors FROM e
+""".format(ws=_WS_CHARS)
