@@ -15,6 +15,7 @@ CASES = [
     ("waste_by_ward_daily", R.WASTE_BY_WARD_DAILY_SQL),
     ("waste_matrix", R.WASTE_MATRIX_SQL),
     ("table_row_counts", R.TABLE_ROW_COUNTS_SQL),
+    ("report_rows", R.REPORT_ROWS_SQL),
 ]
 
 
@@ -24,5 +25,10 @@ def test_report_matches_sql(spark, request, which, name, sql):
     d = request.getfixturevalue(which)
     got = rows_of(getattr(jobs, name)(spark, d))
     # Results without a position column must come out in order.
-    ordered = name not in ("orders_by_diet",)
+    ordered = name not in ("orders_by_diet", "report_rows")
     assert_same(got, duck_rows(sql, d), ordered=ordered)
+
+
+def test_csv_export_matches_sql(spark, sf001, tmp_path):
+    got = rows_of(jobs.export_report_csv(spark, sf001, out_dir=str(tmp_path / "csv")))
+    assert_same(got, duck_rows(R.EXPORT_REPORT_CSV_SQL, sf001))

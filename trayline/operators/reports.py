@@ -313,3 +313,36 @@ SELECT Table_Name, Record_Count FROM (
   UNION ALL SELECT 5, 'Tiffin Orders:', COUNT(DISTINCT id) FROM tiffin_orders
   UNION ALL SELECT 6, 'Audit Logs:', 0) ORDER BY i
 """
+
+
+def _report_rows_sql(day_cut: str, week_cut: str, top: int) -> str:
+    daily = DAILY_MEAL_COUNTS_SQL.replace("2024-12-26", day_cut)
+    weekly = WEEKLY_MEAL_COUNTS_SQL.replace("2024-11-14", week_cut)
+    dishes = TOP_DISHES_SQL.replace("LIMIT 10", f"LIMIT {top}")
+    return f"""
+WITH daily AS ({daily}), weekly AS ({weekly}), dishes AS ({dishes}), diets AS ({ORDERS_BY_DIET_SQL}),
+waste AS (
+  SELECT CAST(o.consumption_recorded_at AT TIME ZONE 'UTC' AS DATE) AS day, p.ward,
+         sum(o.waste_percent) AS s, count(o.waste_percent) AS n
+  FROM (SELECT DISTINCT id, patient_id, waste_percent, consumption_recorded_at FROM meal_orders) o
+  JOIN patients p ON p.id = o.patient_id
+  WHERE o.consumption_recorded_at >= TIMESTAMPTZ '{day_cut} 00:00:00+00'
+  GROUP BY 1, 2),
+tenths AS (SELECT day, ward, n, CASE WHEN n > 0 THEN (20 * s + n) // (2 * n) END AS t FROM waste),
+rows AS (
+  SELECT 1 AS sec, 0 AS kn, strftime(day, '%Y-%m-%d') AS k1, '' AS k2, 'Daily' AS Section,
+         strftime(day, '%Y-%m-%d') AS Label, CAST(count AS VARCHAR) AS Count FROM daily
+  UNION ALL SELECT 2, 0, week, '', 'Weekly', week, CAST(count AS VARCHAR) FROM weekly
+  UNION ALL SELECT 3, rank, '', '', 'TopDish', item_name, CAST(count AS VARCHAR) FROM dishes
+  UNION ALL SELECT 4, rank, '', '', 'Dietary', coalesce(restriction, 'null'), CAST(count AS VARCHAR) FROM diets
+  UNION ALL SELECT 5, 0, strftime(day, '%Y-%m-%d'), ward, 'Waste', strftime(day, '%Y-%m-%d') || ' | ' || ward,
+         CASE WHEN n > 0 THEN CAST(t // 10 AS VARCHAR) || '.' || CAST(t % 10 AS VARCHAR) || '%'
+              ELSE '0.0%' END FROM tenths)
+SELECT ROW_NUMBER() OVER (ORDER BY sec, kn, k1, k2) AS line, Section, Label, Count FROM rows
+"""
+
+
+# The stacked report rows with the page preset (14 days, 8 weeks, top 10) and
+# the workbook/CSV preset (30 days, 12 weeks, top 25), as SQL.
+REPORT_ROWS_SQL = _report_rows_sql("2024-12-26", "2024-11-14", 10)
+EXPORT_REPORT_CSV_SQL = _report_rows_sql("2024-12-10", "2024-10-17", 25)
