@@ -32,3 +32,8 @@ def test_report_matches_sql(spark, request, which, name, sql):
 def test_csv_export_matches_sql(spark, sf001, tmp_path):
     got = rows_of(jobs.export_report_csv(spark, sf001, out_dir=str(tmp_path / "csv")))
     assert_same(got, duck_rows(R.EXPORT_REPORT_CSV_SQL, sf001))
+
+
+def test_bundle_matches_sql(spark, sf001, tmp_path):
+    got = rows_of(jobs.report_bundle(spark, sf001, out_dir=str(tmp_path / "bundle")))
+    assert_same(got, duck_rows(R.REPORT_BUNDLE_SQL, sf001))

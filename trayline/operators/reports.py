@@ -315,7 +315,7 @@ SELECT Table_Name, Record_Count FROM (
 """
 
 
-def _report_rows_sql(day_cut: str, week_cut: str, top: int) -> str:
+def _report_ctes(day_cut: str, week_cut: str, top: int) -> str:
     daily = DAILY_MEAL_COUNTS_SQL.replace("2024-12-26", day_cut)
     weekly = WEEKLY_MEAL_COUNTS_SQL.replace("2024-11-14", week_cut)
     dishes = TOP_DISHES_SQL.replace("LIMIT 10", f"LIMIT {top}")
@@ -327,7 +327,11 @@ waste AS (
   FROM (SELECT DISTINCT id, patient_id, waste_percent, consumption_recorded_at FROM meal_orders) o
   JOIN patients p ON p.id = o.patient_id
   WHERE o.consumption_recorded_at >= TIMESTAMPTZ '{day_cut} 00:00:00+00'
-  GROUP BY 1, 2),
+  GROUP BY 1, 2)"""
+
+
+def _report_rows_sql(day_cut: str, week_cut: str, top: int) -> str:
+    return _report_ctes(day_cut, week_cut, top) + """,
 tenths AS (SELECT day, ward, n, CASE WHEN n > 0 THEN (20 * s + n) // (2 * n) END AS t FROM waste),
 rows AS (
   SELECT 1 AS sec, 0 AS kn, strftime(day, '%Y-%m-%d') AS k1, '' AS k2, 'Daily' AS Section,
@@ -342,7 +346,24 @@ SELECT ROW_NUMBER() OVER (ORDER BY sec, kn, k1, k2) AS line, Section, Label, Cou
 """
 
 
+def _report_bundle_sql(day_cut: str, week_cut: str, top: int) -> str:
+    return _report_ctes(day_cut, week_cut, top) + """,
+rows AS (
+  SELECT 'daily' AS section, 1 AS sec, 0 AS kn, strftime(day, '%Y-%m-%d') AS k1, '' AS k2,
+         strftime(day, '%Y-%m-%d') AS label, CAST(count AS DOUBLE) AS value FROM daily
+  UNION ALL SELECT 'weekly', 2, 0, week, '', week, count FROM weekly
+  UNION ALL SELECT 'top_dish', 3, rank, '', '', item_name, count FROM dishes
+  UNION ALL SELECT 'dietary', 4, rank, '', '', restriction, count FROM diets
+  UNION ALL SELECT 'waste', 5, 0, strftime(day, '%Y-%m-%d'), ward, strftime(day, '%Y-%m-%d') || ' | ' || ward,
+         CASE WHEN n > 0 THEN s / n END FROM waste)
+SELECT section, CAST(ROW_NUMBER() OVER (PARTITION BY sec ORDER BY kn, k1, k2) AS INTEGER) AS position,
+       label, value
+FROM rows
+"""
+
+
 # The stacked report rows with the page preset (14 days, 8 weeks, top 10) and
 # the workbook/CSV preset (30 days, 12 weeks, top 25), as SQL.
 REPORT_ROWS_SQL = _report_rows_sql("2024-12-26", "2024-11-14", 10)
 EXPORT_REPORT_CSV_SQL = _report_rows_sql("2024-12-10", "2024-10-17", 25)
+REPORT_BUNDLE_SQL = _report_bundle_sql("2024-12-26", "2024-11-14", 10)
