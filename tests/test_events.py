@@ -18,6 +18,7 @@ CASES = [
     ("audit_route_access", access.AUDIT_ROUTE_ACCESS_SQL),
     ("audit_token_use", access.AUDIT_TOKEN_USE_SQL),
     ("notification_feed", E.NOTIFICATION_FEED_SQL),
+    ("room_membership", E.ROOM_MEMBERSHIP_SQL),
 ]
 
 

@@ -362,3 +362,30 @@ SELECT r.event_id, r.room, r.event,
   coalesce(json_extract_string(e.payload, '$.priority') = 'critical', false) AS needs_ack
 FROM r JOIN e ON e.event_id = r.event_id
 """
+
+ROOM_MEMBERSHIP_SQL = """
+WITH c AS (""" + TRACK_PRESENCE_SQL + """),
+d AS (
+  SELECT socket_id, connected_at, unnest(list_distinct([
+           CASE WHEN role IN ('admin', 'nurse', 'kitchen', 'delivery', 'receptionist') THEN role || '-room'
+                ELSE 'notifications-room' END, 'orders-room', 'notifications-room'])) AS room,
+         connected_at AS joined_at, disconnected_at
+  FROM c),
+j AS (SELECT DISTINCT event_id, ts, socket_id, payload FROM service_events
+      WHERE kind = 'join-room' AND socket_id IS NOT NULL),
+jr AS (
+  SELECT ts, socket_id,
+         CASE WHEN ltrim(payload) LIKE '"%' AND json_valid('{"r":' || payload || '}')
+              THEN json_extract_string('{"r":' || payload || '}', '$.r') END AS room
+  FROM j),
+a AS (
+  SELECT c.socket_id, c.connected_at, jr.room, jr.ts AS joined_at, c.disconnected_at
+  FROM jr JOIN c ON c.socket_id = jr.socket_id AND c.connected_at <= jr.ts
+   AND (c.disconnected_at IS NULL OR jr.ts < c.disconnected_at)
+  WHERE c.role = 'admin'
+    AND jr.room IN ('admin-room', 'nurse-room', 'kitchen-room', 'delivery-room', 'receptionist-room',
+                    'orders-room', 'notifications-room'))
+SELECT socket_id, connected_at, room, min(joined_at) AS joined_at, any_value(disconnected_at) AS left_at
+FROM (SELECT * FROM d UNION ALL SELECT * FROM a)
+GROUP BY socket_id, connected_at, room
+"""
