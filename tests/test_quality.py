@@ -12,6 +12,8 @@ CASES = [
     ("find_orphans", Q.FIND_ORPHANS_SQL),
     ("propagate_deletes", changes.PROPAGATE_DELETES_SQL),
     ("validate_tiffin_orders", Q.VALIDATE_TIFFIN_ORDERS_SQL),
+    ("validate_patients", Q.VALIDATE_PATIENTS_SQL),
+    ("validation_errors", Q.VALIDATION_ERRORS_SQL),
 ]
 
 

@@ -260,3 +260,57 @@ e AS (
   FROM f)
 SELECT seq, len(errors) = 0 AS is_valid, errors FROM e
 """.format(ws=_WS_CHARS)
+
+_RE2_WS = "\\t\\n\\x{0B}\\f\\r \\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}"
+
+
+def _codes_sql(v: str, required: bool, lo: int, hi: int, allowed: str) -> str:
+    n = f"(length({v}) + length(regexp_replace({v}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+    blank = "['required']" if required else "[]::VARCHAR[]"
+    return (f"CASE WHEN coalesce({v}, '') = '' THEN {blank} ELSE list_filter(["
+            f"CASE WHEN {n} < {lo} THEN 'too_short' END, CASE WHEN {n} > {hi} THEN 'too_long' END, "
+            f"CASE WHEN NOT regexp_full_match({v}, '{allowed.replace(chr(39), chr(39) * 2)}+') "
+            f"THEN 'invalid_chars' END], "
+            f"lambda x: x IS NOT NULL) END")
+
+
+def _validate_patients_sql() -> str:
+    classes = {
+        "fullName": "[a-zA-Z" + _RE2_WS + "'()*+,\\-.]",
+        "mrn": "[A-Z0-9\\-]",
+        "roomNumber": "[A-Z0-9\\-/.]",
+        "ward": "[a-zA-Z0-9" + _RE2_WS + "\\-]",
+        "dietaryRestrictions": "[a-zA-Z0-9" + _RE2_WS + ",\\-.]",
+        "allergies": "[a-zA-Z0-9" + _RE2_WS + ",\\-.]",
+    }
+    cols = {"fullName": "fn", "mrn": "mrn", "roomNumber": "rn", "ward": "wd", "dietaryRestrictions": "dr",
+            "allergies": "al"}
+    entries = ", ".join(
+        "{'k': '" + key + "', 'v': " + _codes_sql(cols[key], req, lo, hi, classes[key]) + "}"
+        for key, _, req, lo, hi, _ in PATIENT_RULES)
+    ws = _WS_CHARS
+    return f"""
+WITH f AS (
+  SELECT seq, trim(full_name, '{ws}') AS fn, trim(mrn, '{ws}') AS mrn, trim(room_number, '{ws}') AS rn,
+         CASE WHEN coalesce(trim(ward, '{ws}'), '') = '' THEN trim(room_number, '{ws}')
+              ELSE trim(ward, '{ws}') END AS wd,
+         trim(dietary_restrictions, '{ws}') AS dr, trim(allergies, '{ws}') AS al
+  FROM (SELECT DISTINCT * FROM patient_commands) WHERE op IN ('create', 'update')),
+e AS (SELECT seq, map_from_entries(list_filter([{entries}], lambda x: len(x.v) > 0)) AS errors FROM f)
+SELECT seq, cardinality(errors) = 0 AS is_valid, errors FROM e
+"""
+
+
+# Patient form validation as SQL (RE2 classes spell the white-space set out).
+VALIDATE_PATIENTS_SQL = _validate_patients_sql()
+
+VALIDATION_ERRORS_SQL = """
+WITH v AS (""" + VALIDATE_PATIENTS_SQL + """),
+e AS (SELECT seq, unnest(map_entries(errors)) AS kv FROM v),
+c AS (SELECT seq, kv.key AS field, unnest(kv.value) AS code, generate_subscripts(kv.value, 1) AS position
+      FROM e),
+s AS (SELECT *, regexp_replace(field, '([A-Z])', ' \\1', 'g') AS spaced FROM c)
+SELECT seq, field, CAST(position AS INTEGER) AS position,
+       upper(substring(spaced, 1, 1)) || substring(spaced, 2) AS label, code
+FROM s
+"""
