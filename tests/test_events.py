@@ -19,6 +19,8 @@ CASES = [
     ("audit_token_use", access.AUDIT_TOKEN_USE_SQL),
     ("notification_feed", E.NOTIFICATION_FEED_SQL),
     ("room_membership", E.ROOM_MEMBERSHIP_SQL),
+    ("audit_permissions", access.AUDIT_PERMISSIONS_SQL),
+    ("classify_logins", access.CLASSIFY_LOGINS_SQL),
 ]
 
 

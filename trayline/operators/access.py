@@ -277,3 +277,63 @@ def classify_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
                                        F.col("password_ok"), admitted)
     return j.select("event_id", admitted.alias("admitted"), outcome.alias("outcome"),
                     user_type.alias("user_type"))
+
+
+AUDIT_PERMISSIONS_SQL = """
+WITH p(role, resource, actions) AS (VALUES
+  ('admin', '*', ['*']), ('admin', 'orders', ['get', 'post', 'put', 'delete']),
+  ('admin', 'patients', ['get', 'post', 'put', 'delete']), ('admin', 'menu', ['get', 'post', 'put', 'delete']),
+  ('admin', 'reports', ['get', 'post']), ('admin', 'tiffin_orders', ['get', 'post', 'put', 'delete']),
+  ('nurse', 'orders', ['get', 'post']), ('nurse', 'patients', ['get']), ('nurse', 'menu', ['get']),
+  ('kitchen', 'orders', ['get', 'put']), ('kitchen', 'menu', ['get']),
+  ('delivery', 'orders', ['get', 'put']), ('delivery', 'menu', ['get']),
+  ('receptionist', 'tiffin_orders', ['get', 'post', 'put', 'delete']), ('receptionist', 'patients', ['get']),
+  ('receptionist', 'menu', ['get'])),
+r AS (SELECT DISTINCT event_id, role, resource, lower(method) AS action FROM requests)
+SELECT r.event_id, r.role, r.resource, r.action,
+  CASE WHEN r.role IS NULL OR r.role = '' THEN 'unauthenticated'
+       WHEN r.role = 'admin' THEN 'allowed'
+       WHEN coalesce(list_contains(p.actions, r.action) OR list_contains(p.actions, '*'), false) THEN 'allowed'
+       ELSE 'forbidden' END AS label
+FROM r LEFT JOIN p ON p.role = r.role AND p.resource = r.resource
+"""
+
+CLASSIFY_LOGINS_SQL = """
+WITH RECURSIVE a AS (SELECT DISTINCT * FROM login_attempts),
+f AS (SELECT event_id, ip, epoch_us(ts) AS t,
+             ROW_NUMBER() OVER (PARTITION BY ip ORDER BY ts, event_id) AS rn
+      FROM a WHERE channel = 'form'),
+lim(ip, rn, event_id, admitted, kept) AS (
+  SELECT ip, rn, event_id, true, [t] FROM f WHERE rn = 1
+  UNION ALL
+  SELECT f.ip, f.rn, f.event_id,
+         len(list_filter(lim.kept, lambda x: x > f.t - 900000000)) < 5,
+         CASE WHEN len(list_filter(lim.kept, lambda x: x > f.t - 900000000)) < 5
+              THEN list_append(list_filter(lim.kept, lambda x: x > f.t - 900000000), f.t)
+              ELSE list_filter(lim.kept, lambda x: x > f.t - 900000000) END
+  FROM lim JOIN f ON f.ip = lim.ip AND f.rn = lim.rn + 1),
+u AS (SELECT username, arg_min(role, id) AS role FROM users GROUP BY username),
+j AS (SELECT a.*, coalesce(lim.admitted, true) AS admitted, u.role
+      FROM a LEFT JOIN lim ON lim.event_id = a.event_id LEFT JOIN u ON u.username = a.username),
+o AS (
+  SELECT event_id, admitted, portal, role, CASE
+    WHEN channel = 'form' THEN CASE
+      WHEN NOT admitted THEN 'rate_limited'
+      WHEN role IS NULL OR coalesce(portal NOT IN ('mess', 'hospital'), true)
+           OR (portal = 'mess' AND role <> 'admin') OR (portal = 'hospital' AND role = 'admin') THEN 'invalid_role'
+      WHEN portal = 'mess' AND password_ok IS NULL THEN 'missing_password_hash'
+      WHEN NOT coalesce(password_ok, false) THEN 'invalid_password'
+      ELSE 'success' END
+    ELSE CASE
+      WHEN role IS NULL OR NOT coalesce(password_ok, false) THEN 'INVALID_CREDENTIALS'
+      WHEN (portal = 'mess' AND role <> 'admin') OR (portal = 'hospital' AND role = 'admin')
+        THEN 'INSUFFICIENT_PRIVILEGES'
+      ELSE 'success' END
+    END AS outcome
+  FROM j)
+SELECT event_id, admitted, outcome,
+  CASE WHEN outcome = 'success' THEN
+    CASE WHEN portal = 'mess' THEN 'mess_owner' WHEN role = 'receptionist' THEN 'receptionist' ELSE 'hospital' END
+  END AS user_type
+FROM o
+"""
