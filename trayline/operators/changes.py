@@ -475,3 +475,67 @@ def cascade_patient_deletes(orders: DataFrame, patients: DataFrame, deleted_ids:
             .join(patients.select(F.col("id").alias("patient_id")), "patient_id", "left_semi"))
     return once(orders.select("id", "patient_id").join(gone, "patient_id", "left_semi"), "id") \
         .select("id", "patient_id")
+
+
+_ORDER_BATCH_CTES = """
+WITH c AS (SELECT DISTINCT * FROM order_commands),
+chk AS (
+  SELECT c.*, CASE
+    WHEN c.user_id IS NULL OR u.role IS NULL THEN 'unknown_user'
+    WHEN c.op NOT IN ('create', 'status', 'consumption') THEN 'bad_op'
+    WHEN NOT ((c.op = 'create' AND u.role IN ('nurse', 'admin'))
+              OR (c.op = 'status' AND u.role IN ('kitchen', 'delivery', 'admin'))
+              OR (c.op = 'consumption' AND u.role IN ('delivery', 'admin'))) THEN 'forbidden'
+    WHEN c.op = 'create' AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.id = c.patient_id) THEN 'unknown_patient'
+    WHEN c.op = 'create' AND NOT EXISTS (SELECT 1 FROM menu_items m WHERE m.id = c.item_id) THEN 'unknown_item'
+    WHEN c.op = 'status' AND coalesce(c.status NOT IN ('placed', 'in_kitchen', 'out_for_delivery', 'delivered',
+                                                       'cancelled'), true) THEN 'bad_status'
+    END AS reason
+  FROM c LEFT JOIN users u ON u.id = c.user_id),
+acc AS (SELECT * FROM chk WHERE reason IS NULL),
+cr AS (SELECT acc.*, (SELECT coalesce(max(id), 0) FROM meal_orders) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+       FROM acc WHERE op = 'create'),
+up AS (SELECT acc.*,
+         coalesce(acc.id IN (SELECT id FROM meal_orders), false)
+         OR EXISTS (SELECT 1 FROM cr WHERE cr.new_id = acc.id AND cr.seq < acc.seq) AS present,
+         CASE WHEN acc.consumption_status IN ('eaten', 'partial', 'refused') THEN acc.consumption_status
+              ELSE 'unknown' END AS cs,
+         CASE acc.consumption_status WHEN 'partial' THEN 50 WHEN 'refused' THEN 100 ELSE 0 END AS w
+       FROM acc WHERE op <> 'create')"""
+
+BUILD_AUDIT_LOG_SQL = _ORDER_BATCH_CTES + """
+SELECT seq, 'order' AS entity, new_id AS entity_id, 'created' AS action,
+       CAST(json_object('patientId', patient_id, 'itemId', item_id,
+                        'specialInstructions', coalesce(special_instructions, '')) AS VARCHAR) AS details,
+       user_id, ts AS created_at
+FROM cr
+UNION ALL
+SELECT seq, 'order', id, CASE WHEN op = 'status' THEN 'status_changed' ELSE 'consumption_recorded' END,
+       CAST(CASE WHEN op = 'status' THEN json_object('status', status)
+                 ELSE json_object('consumptionStatus', cs, 'wastePercent', w) END AS VARCHAR),
+       user_id, ts
+FROM up
+"""
+
+APPLY_ORDER_COMMANDS_SQL = _ORDER_BATCH_CTES + """,
+chg AS (
+  SELECT id,
+         arg_max(status, seq) FILTER (WHERE op = 'status') AS st,
+         arg_max(cs, seq) FILTER (WHERE op = 'consumption') AS cs,
+         arg_max(w, seq) FILTER (WHERE op = 'consumption') AS w,
+         arg_max(ts, seq) FILTER (WHERE op = 'consumption') AS cts,
+         arg_max(ts, seq) AS last_ts
+  FROM up WHERE present GROUP BY id),
+base AS (
+  SELECT * FROM (SELECT DISTINCT * FROM meal_orders)
+  UNION ALL
+  SELECT new_id, patient_id, item_id, coalesce(special_instructions, ''), 'placed', ts, ts, user_id,
+         'unknown', 0, CAST(NULL AS TIMESTAMPTZ)
+  FROM cr)
+SELECT b.id, b.patient_id, b.item_id, b.special_instructions, coalesce(g.st, b.status) AS status,
+       b.created_at, coalesce(g.last_ts, b.updated_at) AS updated_at, b.created_by,
+       coalesce(g.cs, b.consumption_status) AS consumption_status,
+       CAST(coalesce(g.w, b.waste_percent) AS INTEGER) AS waste_percent,
+       CASE WHEN g.cts IS NOT NULL THEN g.cts ELSE b.consumption_recorded_at END AS consumption_recorded_at
+FROM base b LEFT JOIN chg g ON g.id = b.id
+"""
