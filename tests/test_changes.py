@@ -75,3 +75,12 @@ def test_order_batch_matches_sql(spark, request, which, tmp_path):
     assert_same(rows_of(got), duck_rows(changes.APPLY_ORDER_COMMANDS_SQL, d))
     audit = spark.read.parquet(str(tmp_path / "o" / "audit_logs"))
     assert_same(rows_of(audit), duck_rows(changes.BUILD_AUDIT_LOG_SQL, d))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_tiffin_batch_matches_sql(spark, request, which, tmp_path):
+    from tests.helpers import assert_same, duck_rows, rows_of
+    from trayline.operators import changes
+    d = request.getfixturevalue(which)
+    got = jobs.apply_tiffin_commands(spark, d, str(tmp_path / "t"))
+    assert_same(rows_of(got), duck_rows(changes.APPLY_TIFFIN_COMMANDS_SQL, d))

@@ -539,3 +539,61 @@ SELECT b.id, b.patient_id, b.item_id, b.special_instructions, coalesce(g.st, b.s
        CASE WHEN g.cts IS NOT NULL THEN g.cts ELSE b.consumption_recorded_at END AS consumption_recorded_at
 FROM base b LEFT JOIN chg g ON g.id = b.id
 """
+
+# White space trimmed from form values, for SQL's trim().
+_WS_CHARS = "\t\n\x0b\x0c\r                  　﻿"
+
+APPLY_TIFFIN_COMMANDS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM tiffin_commands),
+q AS (SELECT c.*, TRY_CAST(trim(c.quantity, '{ws}') AS DOUBLE) AS qd,
+             CASE WHEN c.op = 'update' AND c.status IS NULL THEN 'pending' ELSE c.status END AS st
+      FROM c),
+chk AS (
+  SELECT q.*,
+    CASE WHEN qd IS NULL OR isnan(qd) OR qd = 0 THEN 1 ELSE CAST(qd AS INTEGER) END AS qty,
+    CASE
+      WHEN coalesce(u.role NOT IN ('receptionist', 'admin'), true) THEN 'forbidden'
+      WHEN q.op NOT IN ('create', 'update', 'status', 'delete') THEN 'bad_op'
+      WHEN q.op IN ('create', 'update') AND qd IS NOT NULL AND NOT isnan(qd) AND qd <> floor(qd)
+        THEN 'fractional_quantity'
+      WHEN q.op IN ('create', 'update')
+           AND NOT coalesce(regexp_full_match(q.order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                            AND try_strptime(q.order_date, '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date'
+      WHEN q.op IN ('update', 'status')
+           AND coalesce(st NOT IN ('pending', 'confirmed', 'preparing', 'ready', 'delivered', 'cancelled'), true)
+        THEN 'bad_status'
+    END AS reason
+  FROM q LEFT JOIN users u ON u.id = q.user_id),
+acc AS (SELECT * FROM chk WHERE reason IS NULL),
+cr AS (SELECT acc.*, (SELECT coalesce(max(id), 0) FROM tiffin_orders) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+       FROM acc WHERE op = 'create'),
+up AS (SELECT acc.*, coalesce(acc.id IN (SELECT id FROM tiffin_orders), false)
+                     OR EXISTS (SELECT 1 FROM cr WHERE cr.new_id = acc.id AND cr.seq < acc.seq) AS present
+       FROM acc WHERE op <> 'create'),
+gone AS (SELECT id, min(seq) AS del FROM up WHERE present AND op = 'delete' GROUP BY id),
+live AS (SELECT up.* FROM up LEFT JOIN gone g ON g.id = up.id
+         WHERE present AND (g.del IS NULL OR up.seq <= g.del) AND op IN ('update', 'status')),
+chg AS (
+  SELECT id,
+    arg_max({{'pn': patient_name, 'wd': ward, 'ft': food_type, 'qty': qty,
+              'od': CAST(order_date AS DATE), 'nt': coalesce(notes, '')}}, seq) FILTER (WHERE op = 'update') AS u,
+    arg_max(st, seq) AS st, arg_max(ts, seq) AS last_ts
+  FROM live GROUP BY id),
+base AS (
+  SELECT * FROM (SELECT DISTINCT * FROM tiffin_orders)
+  UNION ALL
+  SELECT new_id, patient_name, ward, food_type, qty, CAST(order_date AS DATE), 'pending', ts, ts, user_id,
+         coalesce(notes, '')
+  FROM cr)
+SELECT b.id,
+  CASE WHEN g.u IS NOT NULL THEN g.u.pn ELSE b.patient_name END AS patient_name,
+  CASE WHEN g.u IS NOT NULL THEN g.u.wd ELSE b.ward END AS ward,
+  CASE WHEN g.u IS NOT NULL THEN g.u.ft ELSE b.food_type END AS food_type,
+  CAST(CASE WHEN g.u IS NOT NULL THEN g.u.qty ELSE b.quantity END AS INTEGER) AS quantity,
+  CASE WHEN g.u IS NOT NULL THEN g.u.od ELSE b.order_date END AS order_date,
+  coalesce(g.st, b.status) AS status, b.created_at, coalesce(g.last_ts, b.updated_at) AS updated_at,
+  b.created_by,
+  CASE WHEN g.u IS NOT NULL THEN g.u.nt ELSE b.notes END AS notes
+FROM base b LEFT JOIN chg g ON g.id = b.id
+WHERE b.id NOT IN (SELECT id FROM gone)
+""".format(ws=_WS_CHARS)
