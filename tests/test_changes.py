@@ -84,3 +84,12 @@ def test_tiffin_batch_matches_sql(spark, request, which, tmp_path):
     d = request.getfixturevalue(which)
     got = jobs.apply_tiffin_commands(spark, d, str(tmp_path / "t"))
     assert_same(rows_of(got), duck_rows(changes.APPLY_TIFFIN_COMMANDS_SQL, d))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_patient_batch_matches_sql(spark, request, which, tmp_path):
+    from tests.helpers import assert_same, duck_rows, rows_of
+    from trayline.operators import changes
+    d = request.getfixturevalue(which)
+    got = jobs.apply_patient_commands(spark, d, str(tmp_path / "p"))
+    assert_same(rows_of(got), duck_rows(changes.APPLY_PATIENT_COMMANDS_SQL, d))

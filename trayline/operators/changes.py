@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.text import trim_all
-from trayline.operators.quality import is_iso_date, patient_errors, trimmed_patient_form
+from trayline.operators.quality import (VALIDATE_PATIENTS_SQL, is_iso_date, patient_errors,
+                                        trimmed_patient_form)
 from trayline.operators.ranking import number_rows
 from trayline.operators.routing import created_routes, everyone_routes, status_routes
 from trayline.session import shared_dir
@@ -597,3 +598,54 @@ SELECT b.id,
 FROM base b LEFT JOIN chg g ON g.id = b.id
 WHERE b.id NOT IN (SELECT id FROM gone)
 """.format(ws=_WS_CHARS)
+
+
+def _apply_patient_commands_sql() -> str:
+    ws = _WS_CHARS
+    return f"""
+WITH v AS ({VALIDATE_PATIENTS_SQL}),
+c AS (SELECT DISTINCT * FROM patient_commands),
+f AS (SELECT c.*, trim(full_name, '{ws}') AS fn, trim(mrn, '{ws}') AS m, trim(room_number, '{ws}') AS rn,
+             trim(dietary_restrictions, '{ws}') AS dr, trim(allergies, '{ws}') AS al FROM c),
+chk AS (
+  SELECT f.*, CASE
+    WHEN coalesce(u.role <> 'admin', true) THEN 'forbidden'
+    WHEN f.op NOT IN ('create', 'update', 'delete') THEN 'bad_op'
+    WHEN f.op IN ('create', 'update') AND NOT v.is_valid THEN 'invalid'
+    WHEN f.op = 'delete' AND EXISTS (SELECT 1 FROM meal_orders o WHERE o.patient_id = f.id) THEN 'has_orders'
+  END AS reason
+  FROM f LEFT JOIN users u ON u.id = f.user_id LEFT JOIN v ON v.seq = f.seq),
+firsts AS (SELECT m, min(seq) AS first_seq FROM chk WHERE reason IS NULL AND op = 'create' AND coalesce(m, '') <> ''
+           GROUP BY m),
+acc AS (
+  SELECT chk.* FROM chk LEFT JOIN firsts ON firsts.m = chk.m
+  WHERE reason IS NULL
+    AND NOT (op = 'create' AND coalesce(chk.m, '') <> ''
+             AND (chk.m IN (SELECT mrn FROM patients WHERE mrn IS NOT NULL) OR chk.seq <> firsts.first_seq))),
+cr AS (SELECT acc.*, (SELECT coalesce(max(id), 0) FROM patients) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+       FROM acc WHERE op = 'create'),
+up AS (SELECT acc.*, coalesce(acc.id IN (SELECT id FROM patients), false)
+                     OR EXISTS (SELECT 1 FROM cr WHERE cr.new_id = acc.id AND cr.seq < acc.seq) AS present
+       FROM acc WHERE op <> 'create'),
+gone AS (SELECT id, min(seq) AS del FROM up WHERE present AND op = 'delete' GROUP BY id),
+live AS (SELECT up.* FROM up LEFT JOIN gone g ON g.id = up.id
+         WHERE present AND (g.del IS NULL OR up.seq <= g.del) AND op = 'update'),
+chg AS (SELECT id, arg_max({{'fn': fn, 'rn': coalesce(rn, ''), 'dr': coalesce(dr, ''), 'al': coalesce(al, '')}},
+                           seq) AS u
+        FROM live GROUP BY id),
+base AS (
+  SELECT * FROM (SELECT DISTINCT * FROM patients)
+  UNION ALL
+  SELECT new_id, CASE WHEN coalesce(m, '') = '' THEN 'MRN-' || lpad(CAST(new_id AS VARCHAR), 13, '0') ELSE m END,
+         fn, rn, rn, coalesce(rn, ''), coalesce(dr, ''), coalesce(al, '')
+  FROM cr)
+SELECT b.id, b.mrn, CASE WHEN g.u IS NOT NULL THEN g.u.fn ELSE b.full_name END AS full_name, b.ward, b.bed,
+       CASE WHEN g.u IS NOT NULL THEN g.u.rn ELSE b.room_number END AS room_number,
+       CASE WHEN g.u IS NOT NULL THEN g.u.dr ELSE b.dietary_restrictions END AS dietary_restrictions,
+       CASE WHEN g.u IS NOT NULL THEN g.u.al ELSE b.allergies END AS allergies
+FROM base b LEFT JOIN chg g ON g.id = b.id
+WHERE b.id NOT IN (SELECT id FROM gone)
+"""
+
+
+APPLY_PATIENT_COMMANDS_SQL = _apply_patient_commands_sql()
