@@ -128,3 +128,21 @@ def test_sessions_with_late_rows_across_restarts(spark, odd, tmp_path):
         run_available(jobs.session_query(src), sink, ck)
     want = batch.sessionize_activity(spark, odd).select("session_id", "session_start", "session_end", "requests")
     assert_same(rows_of(spark.read.parquet(sink)), rows_of(want))
+
+
+def test_token_labels_restart_with_two_sources(spark, odd, tmp_path):
+    incoming = str(tmp_path / "incoming")
+    os.makedirs(incoming)
+    parts = _split(spark, odd, "requests", str(tmp_path / "parts"))
+    revs = str(tmp_path / "revocations")
+    read_table(spark, odd, "revocations").write.parquet(os.path.join(revs, "all"))
+    marker, rmarker, sink, ck = (str(tmp_path / x) for x in ("end", "rev-end", "labels", "ck"))
+    for i, p in enumerate(parts):
+        os.rename(p, os.path.join(incoming, f"part{i}"))
+        if i == len(parts) - 1:
+            close_input(spark, marker, schemas.REQUESTS)
+            close_input(spark, rmarker, schemas.REVOCATIONS, ts_col="revoked_at")
+        reqs = stream_source(spark, incoming + "/*", schemas.REQUESTS, marker_dir=marker)
+        rv = stream_source(spark, revs + "/*", schemas.REVOCATIONS, marker_dir=rmarker)
+        run_available(jobs.token_query(reqs, rv), sink, ck)
+    assert_same(rows_of(spark.read.parquet(sink)), rows_of(batch.audit_token_use(spark, odd)))

@@ -20,10 +20,10 @@ from trayline.streaming import jobs
 from trayline.streaming.ordered import close_input, run_available, stream_source
 
 
-def _replay(spark: SparkSession, tables_dir: str, table: str, work: str):
+def _replay(spark: SparkSession, tables_dir: str, table: str, work: str, ts_col: str = "ts"):
     """The table as a stream with its end-of-input marker already written."""
     marker = os.path.join(work, f"{table}-end")
-    close_input(spark, marker, schemas.SCHEMAS[table])
+    close_input(spark, marker, schemas.SCHEMAS[table], ts_col=ts_col)
     return stream_source(spark, table_path(tables_dir, table), schemas.SCHEMAS[table], marker_dir=marker)
 
 
@@ -71,7 +71,7 @@ def token_revocation_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     apply_defaults(spark)
     work = out_dir or new_work_dir(spark, "tokens")
     requests = _replay(spark, tables_dir, "requests", work)
-    revocations = stream_source(spark, table_path(tables_dir, "revocations"), schemas.REVOCATIONS)
+    revocations = _replay(spark, tables_dir, "revocations", work, ts_col="revoked_at")
     out = jobs.token_query(requests, revocations)
     run_available(out, os.path.join(work, "labels"), os.path.join(work, "checkpoint"))
     return spark.read.parquet(os.path.join(work, "labels"))

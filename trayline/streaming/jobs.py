@@ -243,13 +243,19 @@ def token_query(requests: DataFrame, revocations: DataFrame, lateness: str = LAT
     """Label each request's token against the revocations seen so far.
     Both logs are one stream keyed by token; a revocation is kept for 24
     hours of event time and then dropped.  Requests without a token need no
-    state and are labelled directly."""
-    reqs = requests.select(F.col("token_id").alias("token"), "ts", "event_id",
-                           F.lit(1).alias("is_request"), F.unix_micros("token_issued_at").alias("issued_us"))
-    revs = revocations.select(F.col("token_id").alias("token"), F.col("revoked_at").alias("ts"),
-                              F.lit(-1).cast("long").alias("event_id"), F.lit(0).alias("is_request"),
-                              F.lit(None).cast("long").alias("issued_us"))
-    both = reqs.unionByName(revs).withWatermark("ts", lateness)
+    state and are labelled directly.
+
+    Each log carries its own watermark; Spark's shared watermark is the
+    smaller one, so a log that runs ahead (all revocations at once) cannot
+    make the other log's rows late.  A bounded replay therefore closes both
+    logs with an end-of-input marker."""
+    reqs = requests.withWatermark("ts", lateness).select(
+        F.col("token_id").alias("token"), "ts", "event_id", F.lit(1).alias("is_request"),
+        F.unix_micros("token_issued_at").alias("issued_us"))
+    revs = revocations.withColumnRenamed("revoked_at", "ts").withWatermark("ts", lateness).select(
+        F.col("token_id").alias("token"), "ts", F.lit(-1).cast("long").alias("event_id"),
+        F.lit(0).alias("is_request"), F.lit(None).cast("long").alias("issued_us"))
+    both = reqs.unionByName(revs)
     before_end = F.col("ts") < F.lit(END_OF_INPUT).cast("timestamp")
     no_token = (both.where(F.when(before_end, F.col("token").isNull() & (F.col("is_request") == 1) &
                                   F.col("event_id").isNotNull()).otherwise(F.lit(False)))
