@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayline.llm import sentencepiece_codec, simhash
+from trayline.llm import quality, sentencepiece_codec, simhash, token_counts, token_files, toxicity
 from trayline.llm.texts import read, tokenizer_path
 
 
@@ -25,3 +25,32 @@ def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    documents = read(spark, tables_dir, "documents", "doc_id", "text")
+    return token_counts.count_tokens(documents, tokenizer_path("byte_bpe_50k.json"), limit=512)
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written to token files, and what those files hold of each."""
+    documents = read(spark, tables_dir, "documents", "doc_id", "text")
+    return token_files.tokenize_to_files(documents, tokenizer_path("byte_bpe_50k.json"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels of three quarters of the ids."""
+    documents = read(spark, tables_dir, "documents", "doc_id", "text")
+    model = toxicity.fit(toxicity.training_rows(documents, read(spark, tables_dir, "labels", "*")))
+    scored = toxicity.score_documents(documents, model)
+    return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"), "passages")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule statistics of every document and whether it is kept."""
+    documents = read(spark, tables_dir, "documents", "doc_id", "text")
+    model = quality.fit(toxicity.training_rows(documents, read(spark, tables_dir, "labels", "*")))
+    return quality.judge_documents(documents, model).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")

@@ -82,15 +82,16 @@ class PieceEncoder:
         letter, other = f"[^\\W{joined}]", f"(?:[^\\w{MARK}\\n]|[{joined}])"
         return f"\\n|{MARK}*{other}*(?:{letter}+|[{joined}]{other}*)*"
 
-    def checked(self, segments: list[str]) -> list[list[int]]:
-        """Piece ids of each segment, as the library gives them behind a line break.
+    def checked(self, segments: list[str]) -> list[bytes]:
+        """Piece ids (32-bit integers) of each segment, as the library gives them behind a line break.
 
         A line break merges with nothing, so a segment's ids are the same there
         as anywhere.  Should the library ever disagree, its ids are taken.
         """
         start = len(self.library.encode("\n"))
         expected = self.library.encode(["\n" + s for s in segments], num_threads=1)
-        return [ids if ids == right[start:] else right[start:] for ids, right in zip(self.merge(segments), expected)]
+        return [np.array(ids if ids == right[start:] else right[start:], np.int32).tobytes()
+                for ids, right in zip(self.merge(segments), expected)]
 
     def merge(self, segments: list[str]) -> list[list[int]]:
         """Piece ids of each segment."""
@@ -131,13 +132,13 @@ class PieceEncoder:
                 heapq.heappush(agenda, (priority[joined], h, joined))
         return list(chain.from_iterable([self.ids[s]] if s in self.ids else self._bytes(s) for s in symbols if s))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of whole texts, without begin and end ids."""
         ids = []
         for part in portions(texts):
             split = [self.segments.findall(MARK + t.replace(" ", MARK)) if t else [] for t in part]
             self.known.learn(split)
-            ids += [list(chain.from_iterable(map(self.known.__getitem__, s))) for s in split]
+            ids += [np.frombuffer(b"".join(map(self.known.__getitem__, s)), np.int32) for s in split]
         return ids
 
 
@@ -151,12 +152,11 @@ def encoded_column(text: Column, model_file: str) -> Column:
     @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model_file)
-        ids, decoded = [pa.array([], pa.list_(pa.int32()))], []
-        for part in portions(texts.to_pylist()):
-            found = encoder.encode(part)
-            decoded += map(encoder.library.decode, found)
-            ids.append(pa.array(found, pa.list_(pa.int32())))
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.array(decoded, pa.string())],
+        ids = encoder.encode(texts.to_pylist())
+        decoded = [encoder.library.decode(i.tolist()) for i in ids]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        values = np.concatenate([np.empty(0, np.int32), *ids])
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, values), pa.array(decoded, pa.string())],
                                           names=["ids", "decoded"])
 
     return encode(F.coalesce(text, F.lit("")))
