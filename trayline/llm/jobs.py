@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayline.llm import quality, sentencepiece_codec, simhash, token_counts, token_files, toxicity
-from trayline.llm.texts import read, tokenizer_path
+from trayline.llm import (chat, decontamination, main_text, quality, sentencepiece_codec, simhash, token_counts,
+                          token_files, toxicity, warc)
+from trayline.llm.texts import read, saved, tokenizer_path
+from trayline.session import new_work_dir
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +56,32 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit(toxicity.training_rows(documents, read(spark, tables_dir, "labels", "*")))
     return quality.judge_documents(documents, model).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of the benchmark that a document holds, exactly or edited."""
+    documents = read(spark, tables_dir, "documents", "doc_id", "text")
+    return decontamination.benchmark_passages(documents, read(spark, tables_dir, "benchmark", "item_id", "text"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Turns written as training examples, read back, and summed up per conversation."""
+    found = chat.read_conversations(saved(chat.training_examples(turns), "chat-examples"))
+    told = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learnt = F.array_join("replies", "")
+    return found.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(told, ""), 256).alias("turns_sha256"),
+        F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to compressed web archives, and the records those hold."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(read(spark, tables_dir, "pages", "page_id", "url", "html"), path)
+    return warc.read_archives(spark, path)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    texts = main_text.extract_main_text(read(spark, tables_dir, "pages", "page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

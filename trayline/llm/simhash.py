@@ -101,6 +101,20 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame
     return left.join(right, near).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
 
 
+def _grouped(documents: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """Every row's ``id``, ``content`` (a hash of its text), ``fingerprint``, its
+    group's smallest fingerprint ``component`` and smallest id ``component_id``."""
+    marked = saved(documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("content"),
+                                    fingerprint_column(text_column, shingle_words).alias("fingerprint")),
+                   "fingerprints")
+    groups = saved(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    links = linked_fingerprints(groups.select("fingerprint"), max_distance)
+    members = connected_components(links).withColumnRenamed("node", "fingerprint")
+    grouped = groups.join(members, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return marked.join(grouped.join(smallest, "component").drop("first_id"), "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row per document: its id, ``fingerprint`` and ``component_id``.
@@ -112,34 +126,22 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     Repeated rows are kept.  A null id is ignored when the smallest id is
     sought and gets its group's id.  Other columns are not read.
     """
-    marked = saved(documents.select(F.col(id_column).alias("id"),
-                                    fingerprint_column(text_column, shingle_words).alias("fingerprint")),
-                   "fingerprints")
-    groups = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    groups = saved(groups, "distinct-fingerprints")
-    links = linked_fingerprints(groups.select("fingerprint"), max_distance)
-    members = connected_components(links).withColumnRenamed("node", "fingerprint")
-    grouped = groups.join(members, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return (marked.join(named, "fingerprint")
-            .select(F.col("id").alias(id_column), "fingerprint", "component_id"))
+    found = _grouped(documents, id_column, text_column, shingle_words, max_distance)
+    return found.select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def first_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The documents without near-duplicates: of each group the smallest id stays.
 
-    All columns are kept.  Of several rows that share the smallest id one
-    stays.  A document without an id stays only if its whole group has none.
+    All columns are kept.  Of several texts with the smallest id, the one with
+    the smallest hash stays, of its repeated rows any one.  A document without
+    an id stays only if its whole group has none.
     """
-    groups = near_duplicates(documents, id_column, text_column, shingle_words, max_distance)
-    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).groupBy(id_column).agg(
-        F.min("fingerprint").alias("kept_fingerprint"))
-    return _keep(documents, kept, id_column)
-
-
-def _keep(documents: DataFrame, kept: DataFrame, id_column: str) -> DataFrame:
-    return (documents.join(kept.select(F.col(id_column).alias("kept_id")),
-                           documents[id_column].eqNullSafe(F.col("kept_id")), "leftsemi")
-            .dropDuplicates([id_column]))
+    found = _grouped(documents, id_column, text_column, shingle_words, max_distance)
+    first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "content")).alias("first")
+    kept = found.groupBy("component").agg(first).select("first.id", "first.content")
+    # Hidden columns of the join get names that no table would use.
+    marked = documents.withColumn("__content", F.xxhash64(text_column))
+    same = marked[id_column].eqNullSafe(kept["id"]) & (marked["__content"] == kept["content"])
+    return marked.join(kept, same, "leftsemi").dropDuplicates([id_column, "__content"]).drop("__content")
