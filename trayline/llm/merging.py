@@ -96,7 +96,8 @@ def merge_all(symbols: np.ndarray, lengths: np.ndarray, table: PairTable,
 class Remembered(dict):
     """A worker's results per word; those missing are computed many at a time.
 
-    When ``limit`` results are held, all are forgotten before new ones come in.
+    When ``limit`` results are held, those not needed at that moment are forgotten:
+    the frequent words stay.
     Words of over ``longest`` characters are forgotten at the next call."""
 
     def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 500_000, longest: int = 64):
@@ -110,8 +111,9 @@ class Remembered(dict):
         wanted = set().union(*words)
         new = list(wanted.difference(self))
         if len(self) + len(new) > self.limit:
+            needed = {w: self[w] for w in wanted.intersection(self)}
             self.clear()
-            new = list(wanted)
+            self.update(needed)
         if new:
             self.update(zip(new, self.compute(new)))
         self.long = [w for w in new if len(w) > self.longest]

@@ -15,7 +15,7 @@ from __future__ import annotations
 import functools
 import heapq
 import re
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -90,8 +90,10 @@ class PieceEncoder:
         """
         start = len(self.library.encode("\n"))
         expected = self.library.encode(["\n" + s for s in segments], num_threads=1)
-        return [np.array(ids if ids == right[start:] else right[start:], np.int32).tobytes()
-                for ids, right in zip(self.merge(segments), expected)]
+        ids = [i if i == right[start:] else right[start:] for i, right in zip(self.merge(segments), expected)]
+        data = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+        ends = [0, *accumulate(4 * len(i) for i in ids)]
+        return [data[a:b] for a, b in pairwise(ends)]
 
     def merge(self, segments: list[str]) -> list[list[int]]:
         """Piece ids of each segment."""

@@ -14,6 +14,7 @@ import functools
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +114,10 @@ class TokenIds:
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(f.ids, np.uint32).tobytes() for f in found]
+        ids = [f.ids for f in found]
+        data = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
+        ends = [0, *accumulate(4 * len(i) for i in ids)]
+        return [data[a:b] for a, b in pairwise(ends)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
