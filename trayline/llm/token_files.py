@@ -14,7 +14,6 @@ import functools
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -110,14 +109,23 @@ class TokenIds:
 
     def __init__(self, vocabulary_file: str):
         self.library = tokenizers.Tokenizer.from_file(vocabulary_file)
-        self.known = Remembered(self._look_up, limit=400_000)
+        special = self.library.get_added_tokens_decoder()
+        if not special:
+            raise ValueError(f"{vocabulary_file}: a special token is needed")
+        self.mark, self.mark_text = min((i, token.content) for i, token in special.items())
+        self.known = Remembered(self._look_up)
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(words, add_special_tokens=False)
-        ids = [f.ids for f in found]
-        data = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
-        ends = [0, *accumulate(4 * len(i) for i in ids)]
-        return [data[a:b] for a, b in pairwise(ends)]
+        """The ids of each word.  The words are joined by a special token, at which
+        the library parts a text, and encoded at once."""
+        if any(self.mark_text in w for w in words):
+            return [self._ids(w).tobytes() for w in words]
+        ids = self._ids(self.mark_text.join(words))
+        data, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
+        return [data[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(data)])]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
