@@ -4,7 +4,8 @@ A random walk turns a sequence of words into a longer one: each step copies the
 current word and moves on or stays, as a hash of step and word decides.  Two
 sequences a few edits apart fall into step again after each edit, so their walks
 differ in few places (the CGK embedding of edit distance into Hamming distance).
-Walks over item-sized windows are compared in a few sampled places, repeated
+Walks over item-sized windows, but for those with too few of the benchmark's word
+pairs to be a copy, are compared in a few sampled places, repeated
 with new walks until an edited copy is found with the wanted probability.  Every
 hit is then verified by its exact edit distance.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +27,15 @@ from trayline.llm.texts import text_bytes
 from trayline.llm.toxicity import words_of
 
 SIMILARITY = 0.8
-SAMPLED = 3  # places of a walk that make a key
+SAMPLED = 5  # places of a walk that make a key
 RECALL = 0.99
 # Share of a walk's places in which an item at the edge of the similarity differs.
-DIFFERING = 0.45
-WINDOWS = (8, 16, 32, 48)
+DIFFERING = 0.3
+# Window lengths: close together, so that a window is hardly shorter than its items.
+WINDOWS = (*range(8, 64, 4), *range(64, 128, 8), *range(128, 513, 32))
 # Items searched for in one pass; larger benchmarks take several passes.
 ITEMS_PER_PASS = 20_000
+PAIR_SLOTS = 1 << 22
 
 FOUND = "array<struct<item_id: long, first_word: int, last_word: int, edits: int>>"
 
@@ -46,8 +50,9 @@ def edit_distance_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]
     stretch's end."""
     places = np.arange(len(words) + 1)
     row = np.zeros(len(words) + 1, np.int64)
-    for i, word in enumerate(item, 1):
-        changed = np.append(i, np.minimum(row[:-1] + (words != word), row[1:] + 1))
+    for word in item:
+        changed = row + 1
+        np.minimum(changed[1:], row[:-1] + (words != word), out=changed[1:])
         row = np.minimum.accumulate(changed - places) + places
     end = int(np.argmin(row))
     return int(row[end]), end
@@ -58,6 +63,7 @@ class _Group:
     """Items searched with one window length; ``keys`` are sorted, one set per walk."""
 
     window: int
+    pairs: int  # word pairs that the window of a near copy shares with the benchmark, at least
     keys: list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -70,26 +76,40 @@ class BenchmarkIndex:
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.item_ids = [item_id for item_id, _ in split]
         self.items = [np.array([self.vocabulary[w] for w in words], np.int32) for _, words in split]
-        self.longest = max(map(len, self.items), default=0)
         random = np.random.default_rng(seed)
         by_window: dict[int, list[int]] = {}
         for i, item in enumerate(self.items):
             window = max((w for w in WINDOWS if w <= len(item)), default=len(item))
             by_window.setdefault(window, []).append(i)
         walks = repetitions()
-        self.moves = random.integers(0, 2, (walks, 2 * max(WINDOWS), len(self.vocabulary) + 1), np.uint8)
+        self.reach = 2 * max(by_window, default=1)  # steps of the longest walk
+        self.moves = random.integers(0, 2, (walks, self.reach, len(self.vocabulary) + 1), np.uint8)
         self.places = {w: np.sort(random.integers(0, 2 * w, (walks, SAMPLED)), axis=1) for w in by_window}
+        # Word pairs of the items, by a hash: others may slip in, none is missed.
+        self.pairs = np.zeros(PAIR_SLOTS, bool)
+        for item in self.items:
+            self.pairs[self._pair_slots(item)] = True
         self.groups = []
         for window, members in by_window.items():
-            text = np.concatenate([np.append(self.items[m], np.zeros(2 * max(WINDOWS), np.int32)) for m in members])
-            sizes = [len(self.items[m]) + 2 * max(WINDOWS) for m in members]
+            text = np.concatenate([np.append(self.items[m], np.zeros(self.reach, np.int32)) for m in members])
+            sizes = [len(self.items[m]) + self.reach for m in members]
             starts = np.cumsum([0, *sizes[:-1]])
             keys = []
             for walk in range(walks):
                 found = self._keys(text, starts, window, walk)
                 order = np.argsort(found, kind="stable")
                 keys.append((found[order], np.array(members)[order]))
-            self.groups.append(_Group(window, keys))
+            # An edit breaks two pairs at most, and all edits may lie in the window.
+            edits = max(self._allowed(m) for m in members)
+            self.groups.append(_Group(window, max(1 if window > 1 else 0, window - 1 - 2 * edits), keys))
+
+    def _allowed(self, item: int) -> int:
+        """Edits up to which a stretch of text is a copy of the item."""
+        return int(len(self.items[item]) * (1 - self.similarity) + 1e-9)
+
+    @staticmethod
+    def _pair_slots(words: np.ndarray) -> np.ndarray:
+        return (words[:-1].astype(np.int64) * 1_000_003 + words[1:]) * 0x9E3779B1 >> 7 & PAIR_SLOTS - 1
 
     def _keys(self, text: np.ndarray, starts: np.ndarray, window: int, walk: int) -> np.ndarray:
         """The sampled places of the walks that begin at ``starts``, as one number each."""
@@ -105,10 +125,10 @@ class BenchmarkIndex:
     def search(self, texts: list[bytes]) -> list[list[dict]]:
         """Per text the items it holds, with the words where they lie and the edits."""
         results: list[list[dict]] = []
-        gap = np.zeros(2 * max(WINDOWS), np.int32)
+        gap = np.zeros(self.reach, np.int32)
         look_up = self.vocabulary.get
         for part in portions(texts):
-            documents = [np.fromiter((look_up(w, 0) for w in words), np.int32, len(words))
+            documents = [np.fromiter(map(look_up, words, repeat(0)), np.int32, len(words))
                          for words in map(words_of, part)]
             text = np.concatenate([a for d in documents for a in (d, gap)])
             bounds = np.cumsum([0, *(len(d) + len(gap) for d in documents)])
@@ -123,21 +143,21 @@ class BenchmarkIndex:
         return results
 
     def _candidates(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
-        known = np.concatenate([[0], np.cumsum(text > 0)])
+        shared = self.pairs[self._pair_slots(text)] & (text[:-1] > 0) & (text[1:] > 0)
+        before = np.concatenate([[0], np.cumsum(shared)])
         for group in self.groups:
-            window = group.window
-            # A near copy has nearly all its words from the benchmark's vocabulary.
-            starts = np.flatnonzero(known[window:] - known[:-window] >= math.ceil(window * (2 * self.similarity - 1)))
-            starts = starts[(text[starts] > 0) & (starts + 2 * max(WINDOWS) <= len(text))]
+            inside = before[group.window - 1:] - before[:len(before) - group.window + 1]
+            starts = np.flatnonzero(inside >= group.pairs)
+            starts = starts[(text[starts] > 0) & (starts + self.reach <= len(text))]
             for walk, (keys, members) in enumerate(group.keys):
-                own = self._keys(text, starts, window, walk)
+                own = self._keys(text, starts, group.window, walk)
                 first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
                 for i in np.flatnonzero(last > first).tolist():
                     yield from ((int(starts[i]), int(m)) for m in members[first[i]:last[i]])
 
     def _verified(self, words: np.ndarray, item: int, starts: list[int]) -> Iterator[dict]:
         """The copies of one item near the candidate starts; each stretch is tested once."""
-        size, allowed = len(self.items[item]), int(len(self.items[item]) * (1 - self.similarity) + 1e-9)
+        size, allowed = len(self.items[item]), self._allowed(item)
         tested = -1
         for start in starts:
             if start <= tested:
