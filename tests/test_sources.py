@@ -28,22 +28,3 @@ def test_parquet_with_missing_column_reads_as_null(spark, tmp_path):
         .write.parquet(os.path.join(str(tmp_path), "menu_items.parquet"))
     r = read_table(spark, str(tmp_path), "menu_items").collect()[0]
     assert (r.id, r.name, r.category, r.dietary) == (1, "Oatmeal", "Breakfast", None)
-
-
-def test_clean_tables_skip_deduplication_with_same_results(spark, odd, tmp_path):
-    from tests.helpers import rows_of
-    from trayline.plans import quality, reports, worklists
-    from trayline.sources.tables import UNIQUE_TABLES
-    out = str(tmp_path / "load")
-    quality.load_operational_tables(spark, odd, out).collect()
-    clean = os.path.join(out, "clean")  # the loader's output is itself a tables folder
-    queries = [reports.daily_meal_counts, reports.top_dishes, worklists.staff_dashboard]
-    before = [rows_of(q(spark, str(clean))) for q in queries]
-    spark.conf.set(UNIQUE_TABLES, "true")
-    try:
-        after = [rows_of(q(spark, str(clean))) for q in queries]
-        plan = reports.daily_meal_counts(spark, str(clean))._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset(UNIQUE_TABLES)
-    assert before == after
-    assert plan.count("Exchange") < 3

@@ -348,10 +348,12 @@ def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: Data
 
 def tiffin_quantity(text: Column) -> tuple[Column, Column]:
     """(quantity, is_fraction) from form text: a trimmed number; zero, blank
-    or unparsable gives 1; negatives pass; fractions are flagged."""
-    v = trim_all(text).try_cast("double")
-    v = F.when(F.isnan(v), F.lit(None)).otherwise(v)
-    fraction = F.coalesce(v != F.floor(v), F.lit(False))
+    or unparsable gives 1; negatives pass; fractions and numbers beyond an INT are
+    flagged."""
+    trimmed = trim_all(text)
+    # The cast alone would also take type suffixes such as '5d'.
+    v = F.when(trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), trimmed.try_cast("double"))
+    fraction = F.coalesce((v != F.floor(v)) | (F.abs(v) > 2**31 - 1), F.lit(False))
     qty = F.when(v.isNull() | (v == 0), F.lit(1)).otherwise(v.try_cast("int"))
     return qty, fraction
 

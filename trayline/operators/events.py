@@ -28,7 +28,9 @@ def rejection_reason(kind: Column, channel: Column, actor: Column, payload: Colu
                      message: Column) -> Column:
     """First failing check of an event, or NULL when it is accepted."""
     role = actor.getField("role")
-    is_object = F.json_object_keys(payload).isNotNull()
+    # As the only element of an array, so that text behind the object counts.
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    is_object = F.coalesce(F.json_object_keys(payload).isNotNull() & alone, F.lit(False))
     forbidden = F.coalesce(
         ((kind == "order-status-update") & ~role.isin(*STATUS_ROLES)) |
         ((kind == "delivery-location-update") & (role != F.lit("delivery"))) |

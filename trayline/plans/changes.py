@@ -26,18 +26,20 @@ def _read(spark: SparkSession, tables_dir: str, *names: str):
 
 def write_results(spark: SparkSession, results: dict[str, DataFrame], out_dir: str,
                   snapshot_key: str = "snapshot") -> DataFrame:
-    """Write each result; audit rows are appended to ``out_dir/audit_logs``.
-    The writes are independent jobs and are submitted together.  Returns the
-    snapshot as read back from its folder."""
-    def write(item):
-        name, df = item
-        if name == "audit":
-            df.write.mode("append").parquet(os.path.join(out_dir, "audit_logs"))
-        else:
-            df.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+    """Write each result to its own folder below ``out_dir``, the batch's folder.
 
+    The snapshot comes last: a reader that finds it complete finds the whole
+    batch.  The others are independent jobs and are submitted together.  A
+    second run into the same folder fails before it adds anything, so no audit
+    row is ever doubled.  Returns the snapshot as read back from its folder."""
+    def write(name: str) -> None:
+        folder = "audit_logs" if name == "audit" else name
+        results[name].write.mode("errorifexists").parquet(os.path.join(out_dir, folder))
+
+    others = [name for name in results if name != snapshot_key]
     with ThreadPoolExecutor(max_workers=len(results)) as pool:
-        list(pool.map(write, results.items()))
+        list(pool.map(write, others))
+    write(snapshot_key)
     return spark.read.parquet(os.path.join(out_dir, snapshot_key))
 
 
@@ -55,11 +57,11 @@ def apply_order_commands(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def build_audit_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Audit rows of an order batch, appended to the audit table."""
+    """Audit rows of an order batch, written to the batch's own part of the audit table."""
     out_dir = out_dir or new_work_dir(spark, "order-audit")
     audit = _order_results(spark, tables_dir)["audit"]
     path = os.path.join(out_dir, "audit_logs")
-    audit.write.mode("append").parquet(path)
+    audit.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

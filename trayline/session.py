@@ -45,10 +45,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir``.  A session without that setting
-    uses its warehouse folder, which executors share as well.
+    uses the checkpoint folder it was given, or else its warehouse folder, which
+    executors share as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    if spark.sparkContext.getCheckpointDir() is None:
+    given = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or given or spark.conf.get("spark.sql.warehouse.dir")
+    if given is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
 

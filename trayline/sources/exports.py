@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 
 from pyspark.sql import DataFrame
@@ -52,12 +51,12 @@ def write_report_csv(rows: DataFrame, path: str) -> DataFrame:
     (rows.repartition(1).sortWithinPartitions("line")
      .select("Section", "Label", "Count")
      .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
-    part = sorted(glob.glob(os.path.join(path, "part-*")))
     back = (spark.read.schema(REPORT_CSV_SCHEMA)
             .options(header="true", multiLine="true", quote='"', escape='"',
                      ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-            .csv(part if part else path))
-    return (back.withColumn("line", F.monotonically_increasing_id() + 1)
+            .csv(path))
+    # An empty field is an empty text, never a missing one.
+    return (back.na.fill("").withColumn("line", F.monotonically_increasing_id() + 1)
             .select("line", "Section", "Label", "Count"))
 
 
