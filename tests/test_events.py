@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import numpy as np
 import pytest
 
 from tests.helpers import assert_same, duck_rows, rows_of
@@ -34,7 +35,7 @@ def test_events_match_sql(spark, request, which, name, sql):
 def test_limiter_fold_boundaries():
     # Attempts at seconds 0, 1, 2, 3, 4, 5, 899, 900, 900.5 and 901.
     secs = [0, 1, 2, 3, 4, 5, 899, 900, 900.5, 901]
-    flags, kept = access.admit_in_order([int(s * 1_000_000) for s in secs])
+    flags = access.admit_in_order(np.array([int(s * 1_000_000) for s in secs]))
     rejected = [s for s, f in zip(secs, flags) if not f]
     assert rejected == [5, 899, 900.5]
 
@@ -136,3 +137,38 @@ def test_session_gap_of_exactly_eight_hours_stays(spark):
         "event_id long, ts timestamp, session_id string")
     got = sorted((r.session_start, r.requests) for r in E.sessions(req).collect())
     assert got == [(base, 2), (base + dt.timedelta(hours=16, seconds=1), 1)]
+
+
+def test_one_token_with_most_requests(spark):
+    """A busy token, revoked twice: labels follow the latest revocation, to the microsecond."""
+    day = dt.timedelta(hours=24)
+    first, second = dt.datetime(2025, 1, 1, 10, 30), dt.datetime(2025, 1, 3, 8)
+    tick = dt.timedelta(microseconds=1)
+    times = {first - tick: "VALID", first: "TOKEN_REVOKED", first + day - tick: "TOKEN_REVOKED",
+             first + day: "VALID", second: "TOKEN_REVOKED", second + day: "VALID"}
+    times |= {first + dt.timedelta(minutes=i): "TOKEN_REVOKED" for i in range(1, 1000)}
+    requests = [(i, ts, "busy", ts) for i, ts in enumerate(times)] + [(-1, first, None, first), (-2, first, "old", first - day)]
+    labels = access.audit_token_use(
+        spark.createDataFrame(requests, "event_id long, ts timestamp, token_id string, token_issued_at timestamp"),
+        spark.createDataFrame([("busy", first), ("busy", first), ("busy", second), (None, first)],
+                              "token_id string, revoked_at timestamp"))
+    assert {r.event_id: r.label for r in labels.collect()} == {
+        **dict(enumerate(times.values())), -1: "NO_TOKEN", -2: "INVALID_TOKEN"}
+
+
+def test_private_messages_reach_open_connections_only(spark):
+    at = dt.datetime(2025, 1, 1, 12)
+    hour = dt.timedelta(hours=1)
+    actor = (1, "a", "admin", "A")
+    ev = spark.createDataFrame([
+        (1, at, "socket", "authenticate", "s1", actor, "{}"),
+        (2, at + 30 * hour, "socket", "disconnect", "s1", actor, "{}"),
+        (3, at + hour, "socket", "authenticate", "s2", actor, "{}"),
+        (4, at + 29 * hour, "socket", "private-message", "s1", actor, '{"userId": 1}'),
+        (5, at + 30 * hour, "socket", "private-message", "s1", actor, '{"userId": 1}'),
+        (6, at, "socket", "private-message", "s1", actor, '{"userId": 1}'),
+        (7, at + 90 * hour, "socket", "private-message", "s1", actor, '{"userId": 1}'),
+    ], "event_id long, ts timestamp, channel string, kind string, socket_id string, "
+       "actor struct<id:long,username:string,role:string,full_name:string>, payload string")
+    got = sorted((r.event_id, r.socket_id) for r in E.route_private_messages(ev, E.track_presence(ev)).collect())
+    assert got == [(4, "s1"), (4, "s2"), (5, "s2"), (6, "s1"), (7, "s2")]

@@ -1,3 +1,4 @@
+import numpy as np
 """Laws the results obey whatever the data."""
 
 import datetime as dt
@@ -29,7 +30,7 @@ def test_waste_within_bounds_and_matrix_is_full(spark, sf001):
 @given(st.lists(st.integers(min_value=0, max_value=3000), min_size=1, max_size=60))
 def test_limiter_never_admits_six_in_a_window(seconds):
     ts = sorted(s * 1_000_000 for s in seconds)
-    flags, _ = access.admit_in_order(ts)
+    flags = access.admit_in_order(np.array(ts))
     admitted = [t for t, f in zip(ts, flags) if f]
     for t in admitted:
         assert sum(1 for a in admitted if t - 900_000_000 < a <= t) <= 5

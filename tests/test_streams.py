@@ -1,4 +1,4 @@
-"""Streaming jobs equal their batch counterparts, also across restarts."""
+"""Streams equal their batch jobs over all rows seen so far, whatever arrives when."""
 
 import os
 
@@ -6,143 +6,95 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, rows_of
+from trayline.operators import events as E
 from trayline.plans import events as batch
 from trayline.plans import streams
 from trayline.sources import schemas
 from trayline.sources.tables import read_table
 from trayline.streaming import jobs
-from trayline.streaming.ordered import close_input, run_available, stream_source
 
-PAIRS = [
-    ("route_service_events", lambda s, d: batch.route_events(s, d)),
-    ("presence_stream", lambda s, d: batch.presence_by_role(s, d)),
-    ("login_guard_stream", lambda s, d: batch.classify_logins(s, d)),
-    ("session_stream", lambda s, d: batch.sessionize_activity(s, d).select(
+STREAMS = {
+    "route_service_events": (["service_events"], batch.route_events),
+    "presence_stream": (["service_events"], batch.presence_by_role),
+    "login_guard_stream": (["login_attempts"], batch.classify_logins),
+    "session_stream": (["requests"], lambda s, d: batch.sessionize_activity(s, d).select(
         "session_id", "session_start", "session_end", "requests")),
-    ("token_revocation_stream", lambda s, d: batch.audit_token_use(s, d)),
-]
-
-
-@pytest.mark.parametrize("name,batch_twin", PAIRS)
-def test_stream_equals_batch(spark, odd, tmp_path, name, batch_twin):
-    got = getattr(streams, name)(spark, odd, str(tmp_path / name))
-    assert_same(rows_of(got), rows_of(batch_twin(spark, odd)))
-
-
-def _split(spark, src_dir, table, out, parts=3):
-    """Write a table as several files in time order, rows shuffled inside
-    each file, repeated rows kept."""
-    df = read_table(spark, src_dir, table)
-    bucket = F.ntile(parts).over(__import__("pyspark").sql.Window.orderBy("ts", "event_id"))
-    tagged = df.withColumn("_part", bucket).cache()
-    paths = []
-    for i in range(1, parts + 1):
-        p = os.path.join(out, f"part{i}")
-        tagged.where(F.col("_part") == i).drop("_part").orderBy(F.rand(i)).write.parquet(p)
-        paths.append(p)
-    return paths
-
-
-def test_sessions_restart_from_checkpoint(spark, odd, tmp_path):
-    incoming = str(tmp_path / "incoming")
-    os.makedirs(incoming)
-    parts = _split(spark, odd, "requests", str(tmp_path / "parts"))
-    marker, sink, ck = (str(tmp_path / x) for x in ("end", "sessions", "ck"))
-    for i, p in enumerate(parts):
-        os.rename(p, os.path.join(incoming, f"part{i}"))
-        if i == len(parts) - 1:
-            close_input(spark, marker, schemas.REQUESTS)
-        src = stream_source(spark, incoming + "/*", schemas.REQUESTS, marker_dir=marker)
-        run_available(jobs.session_query(src), sink, ck)
-    got = spark.read.parquet(sink)
-    want = batch.sessionize_activity(spark, odd).select("session_id", "session_start", "session_end", "requests")
-    assert_same(rows_of(got), rows_of(want))
-
-
-def test_login_guard_restart_from_checkpoint(spark, odd, tmp_path):
-    incoming = str(tmp_path / "incoming")
-    os.makedirs(incoming)
-    parts = _split(spark, odd, "login_attempts", str(tmp_path / "parts"))
-    users = read_table(spark, odd, "users")
-    marker, sink, ck = (str(tmp_path / x) for x in ("end", "out", "ck"))
-    for i, p in enumerate(parts):
-        os.rename(p, os.path.join(incoming, f"part{i}"))
-        if i == len(parts) - 1:
-            close_input(spark, marker, schemas.LOGIN_ATTEMPTS)
-        src = stream_source(spark, incoming + "/*", schemas.LOGIN_ATTEMPTS, marker_dir=marker)
-        run_available(jobs.login_guard_query(src, users), sink, ck)
-    got = spark.read.parquet(sink).select("event_id", "admitted", "outcome", "user_type")
-    assert_same(rows_of(got), rows_of(batch.classify_logins(spark, odd)))
-    rejected = spark.read.parquet(sink).where("NOT admitted")
-    assert rejected.where("retry_after_seconds <> 900").count() == 0
-
-
-def test_router_restart_has_no_loss_or_repeats(spark, odd, tmp_path):
-    incoming = str(tmp_path / "incoming")
-    os.makedirs(incoming)
-    parts = _split(spark, odd, "service_events", str(tmp_path / "parts"))
-    out = str(tmp_path / "router")
-    for i, p in enumerate(parts):
-        os.rename(p, os.path.join(incoming, f"part{i}"))
-        jobs.run_route_service_events(spark, incoming + "/*", out)
-    got = jobs.read_outbox(spark, out).select("event_id", "ts", "room", "event")
-    assert_same(rows_of(got), rows_of(batch.route_events(spark, odd)))
-    rejected = jobs.read_rejected(spark, out)
-    want = batch.ingest_events(spark, odd).where("NOT accepted")
-    assert rejected.count() == rejected.select("event_id").distinct().count() == want.count()
-
-
-def test_presence_restart_from_checkpoint(spark, odd, tmp_path):
-    incoming = str(tmp_path / "incoming")
-    os.makedirs(incoming)
-    parts = _split(spark, odd, "service_events", str(tmp_path / "parts"))
-    marker, sink, ck = (str(tmp_path / x) for x in ("end", "changes", "ck"))
-    for i, p in enumerate(parts):
-        os.rename(p, os.path.join(incoming, f"part{i}"))
-        if i == len(parts) - 1:
-            close_input(spark, marker, schemas.SERVICE_EVENTS)
-        src = stream_source(spark, incoming + "/*", schemas.SERVICE_EVENTS, marker_dir=marker)
-        run_available(jobs.presence_query(src), sink, ck)
-    changes = spark.read.parquet(sink)
-    assert_same(rows_of(jobs.presence_counts(changes)), rows_of(batch.presence_by_role(spark, odd)))
-    assert_same(rows_of(jobs.connection_intervals(changes)), rows_of(batch.track_presence(spark, odd)))
-    notices = changes.select("event", "room").distinct().collect()
-    assert {r.event for r in notices} == {"user-connected", "user-disconnected"}
-
-
-def test_sessions_with_late_rows_across_restarts(spark, odd, tmp_path):
-    """Rows from the last five minutes before the cut arrive with the next
-    file, after later rows; within the lateness they still count in order."""
-    df = read_table(spark, odd, "requests")
-    cut = df.selectExpr("percentile_approx(unix_micros(ts), 0.5) AS c").first()["c"]
-    late = F.unix_micros("ts").between(cut - 5 * 60 * 1_000_000, cut)
-    first = df.where((F.unix_micros("ts") <= cut) & ~late)
-    second = df.where((F.unix_micros("ts") > cut) | late)
-    incoming = str(tmp_path / "incoming")
-    marker, sink, ck = (str(tmp_path / x) for x in ("end", "sessions", "ck"))
-    for i, part in enumerate([first, second]):
-        part.orderBy(F.rand(i)).write.parquet(os.path.join(incoming, f"part{i}"))
-        if i == 1:
-            close_input(spark, marker, schemas.REQUESTS)
-        src = stream_source(spark, incoming + "/*", schemas.REQUESTS, marker_dir=marker)
-        run_available(jobs.session_query(src), sink, ck)
-    want = batch.sessionize_activity(spark, odd).select("session_id", "session_start", "session_end", "requests")
-    assert_same(rows_of(spark.read.parquet(sink)), rows_of(want))
-
-
-def test_token_labels_restart_with_two_sources(spark, odd, tmp_path):
-    incoming = str(tmp_path / "incoming")
-    os.makedirs(incoming)
-    parts = _split(spark, odd, "requests", str(tmp_path / "parts"))
-    revs = str(tmp_path / "revocations")
-    read_table(spark, odd, "revocations").write.parquet(os.path.join(revs, "all"))
-    marker, rmarker, sink, ck = (str(tmp_path / x) for x in ("end", "rev-end", "labels", "ck"))
-    for i, p in enumerate(parts):
-        os.rename(p, os.path.join(incoming, f"part{i}"))
-        if i == len(parts) - 1:
-            close_input(spark, marker, schemas.REQUESTS)
-            close_input(spark, rmarker, schemas.REVOCATIONS, ts_col="revoked_at")
-        reqs = stream_source(spark, incoming + "/*", schemas.REQUESTS, marker_dir=marker)
-        rv = stream_source(spark, revs + "/*", schemas.REVOCATIONS, marker_dir=rmarker)
-        run_available(jobs.token_query(reqs, rv), sink, ck)
-    assert_same(rows_of(spark.read.parquet(sink)), rows_of(batch.audit_token_use(spark, odd)))
+    "token_revocation_stream": (["requests", "revocations"], batch.audit_token_use),
+}
+
+
+def add_part(spark, source, target, table, newer_half: bool):
+    """Append one half of a log, split at its median time, to the same log in ``target``."""
+    rows = read_table(spark, source, table)
+    ts = F.unix_micros("revoked_at" if table == "revocations" else "ts")
+    middle = rows.agg(F.percentile_approx(ts, 0.5)).first()[0]
+    part = rows.where(ts > middle if newer_half else ts <= middle)
+    part.repartition(2).write.mode("append").parquet(os.path.join(target, f"{table}.parquet"))
+
+
+@pytest.mark.parametrize("newer_first", [False, True])
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_growing_log_equals_batch(spark, odd, tmp_path, name, newer_first):
+    """A second run with the same folder goes on, also when the older half of the
+    log comes last and the partition settings have changed."""
+    tables, twin = STREAMS[name]
+    logs, out = str(tmp_path / "logs"), str(tmp_path / "out")
+    read_table(spark, odd, "users").write.parquet(os.path.join(logs, "users.parquet"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for newer in (newer_first, not newer_first):
+            for table in tables:
+                add_part(spark, odd, logs, table, newer)
+            assert_same(rows_of(getattr(streams, name)(spark, logs, out)), rows_of(twin(spark, logs)))
+            spark.conf.set("spark.sql.shuffle.partitions", "3")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert_same(rows_of(getattr(streams, name)(spark, logs, out)), rows_of(twin(spark, odd)))
+
+
+def test_many_small_batches(spark, odd, tmp_path):
+    logs, out = str(tmp_path / "logs"), str(tmp_path / "out")
+    for newer in (True, False):
+        add_part(spark, odd, logs, "requests", newer)
+    jobs.run_sessions(spark, os.path.join(logs, "requests.parquet"), out, max_files_per_trigger=1)
+    assert_same(rows_of(jobs.read_sessions(spark, out)), rows_of(E.sessions(read_table(spark, odd, "requests"))))
+
+
+def test_closed_sessions(spark, odd, tmp_path):
+    streams.session_stream(spark, odd, str(tmp_path))
+    newest = read_table(spark, odd, "requests").agg(F.max(F.unix_micros("ts"))).first()[0]
+    everything = rows_of(jobs.read_sessions(spark, str(tmp_path)).withColumn("end", F.unix_micros("session_end")))
+    closed = rows_of(jobs.read_sessions(spark, str(tmp_path), closed_only=True))
+    assert_same(closed, [r[:-1] for r in everything if newest - r[-1] > E.SESSION_GAP_SECONDS * 1_000_000])
+
+
+def test_notices_are_sent_once(spark, odd, tmp_path):
+    logs, out = str(tmp_path / "logs"), str(tmp_path / "out")
+    for newer in (False, True):
+        add_part(spark, odd, logs, "service_events", newer)
+        streams.connection_intervals_stream(spark, logs, out)
+    want = E.connection_notices(E.connections(read_table(spark, odd, "service_events")))
+    assert_same(rows_of(spark.read.parquet(os.path.join(out, "notices"))), rows_of(want.select(
+        "event_id", "event", "ts", "room", "user_id")))
+
+
+def test_rejected_events_carry_their_reason(spark, odd, tmp_path):
+    jobs.run_route_service_events(spark, os.path.join(odd, "service_events.parquet"), str(tmp_path))
+    want = batch.ingest_events(spark, odd).where("NOT accepted").select("event_id", "reason")
+    assert_same(rows_of(jobs.read_rejected(spark, str(tmp_path)).select("event_id", "reason")), rows_of(want))
+
+
+def test_login_limit_holds_across_runs(spark, tmp_path):
+    """Six attempts made up for this test, the sixth alone in a second run."""
+    users = spark.createDataFrame([(1, "nurse1", "nurse", "N")], schemas.USERS)
+    attempts = str(tmp_path / "attempts")
+    for ids in (range(5), [5]):
+        rows = spark.createDataFrame([(i,) for i in ids], "event_id long").select(
+            "event_id", F.timestamp_seconds(F.col("event_id")).alias("ts"), F.lit("10.0.0.1").alias("ip"),
+            F.lit("form").alias("channel"), F.lit("hospital").alias("portal"), F.lit("nurse1").alias("username"),
+            F.lit(True).alias("password_ok"))
+        rows.write.mode("append").parquet(attempts)
+        jobs.run_login_guard(spark, attempts, users, str(tmp_path / "guard"))
+    got = {r.event_id: (r.outcome, r.retry_after_seconds)
+           for r in jobs.read_login_outcomes(spark, str(tmp_path / "guard")).collect()}
+    assert got == {**{i: ("success", None) for i in range(5)}, 5: ("rate_limited", 900)}

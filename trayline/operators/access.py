@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,23 +108,27 @@ def audit_token_use(requests: DataFrame, revocations: DataFrame) -> DataFrame:
     revocation of the token at or before the request and less than 24 hours
     before it), INVALID_TOKEN (past its 24-hour lifetime), VALID.
 
-    The revocation test is a correlated EXISTS, planned as an existence
-    join: each request is marked once, whatever the number of matching
-    revocation rows, and no row pairs are produced.
+    Only a token's latest revocation before a request matters.  It is carried
+    forward in time order within each hour of a token, so a busy token is spread
+    over many tasks; revocations, the far smaller log, are copied into the hours
+    that they reach.  Requests without a token stand alone.
     """
-    r = once(requests.select("event_id", "ts", "token_id", "token_issued_at"), "event_id").select(
-        "event_id", F.col("ts").alias("r_ts"), F.col("token_id").alias("r_token"),
-        F.col("token_issued_at").alias("r_issued"))
-    v = revocations.select(F.col("token_id").alias("v_token"), F.col("revoked_at").alias("v_at")).distinct()
-    revoked = v.where(
-        (F.col("v_token") == F.col("r_token").outer()) &
-        (F.col("v_at") <= F.col("r_ts").outer()) &
-        (F.col("r_ts").outer() < F.col("v_at") + F.expr(REVOCATION_SPAN))).exists()
-    label = (F.when(F.col("r_token").isNull(), F.lit("NO_TOKEN"))
-             .when(revoked, F.lit("TOKEN_REVOKED"))
-             .when(F.col("r_ts") >= F.col("r_issued") + F.expr(TOKEN_LIFETIME), F.lit("INVALID_TOKEN"))
+    used = once(requests.select("event_id", "ts", "token_id", "token_issued_at"), "event_id").withColumn(
+        "hour", F.date_trunc("hour", "ts"))
+    ended = F.date_trunc("hour", "revoked_at")
+    reached = F.sequence(ended, ended + F.expr(REVOCATION_SPAN), F.expr("INTERVAL 1 HOUR"))
+    revoked = revocations.where(F.col("token_id").isNotNull()).select("token_id", "revoked_at").distinct().select(
+        "token_id", "revoked_at", F.col("revoked_at").alias("ts"), F.explode(reached).alias("hour"))
+    alone = F.when(F.col("token_id").isNull(), F.col("event_id"))
+    so_far = (Window.partitionBy("token_id", "hour", alone).orderBy("ts", F.col("event_id").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = used.unionByName(revoked, allowMissingColumns=True).withColumn(
+        "revoked_at", F.last("revoked_at", ignorenulls=True).over(so_far))
+    label = (F.when(F.col("token_id").isNull(), F.lit("NO_TOKEN"))
+             .when(F.col("ts") < F.col("revoked_at") + F.expr(REVOCATION_SPAN), F.lit("TOKEN_REVOKED"))
+             .when(F.col("ts") >= F.col("token_issued_at") + F.expr(TOKEN_LIFETIME), F.lit("INVALID_TOKEN"))
              .otherwise(F.lit("VALID")))
-    return r.select("event_id", label.alias("label"))
+    return both.where(F.col("event_id").isNotNull()).select("event_id", label.alias("label"))
 
 
 AUDIT_ROUTE_ACCESS_SQL = """
@@ -205,25 +209,26 @@ LIMITER_OUT = T.StructType([
 ])
 
 
-def admit_in_order(ts_us, window_us: int = LIMIT_WINDOW_SECONDS * 1_000_000,
-                   limit: int = LIMIT_ATTEMPTS, history=()):
-    """Fold one address's attempts (already in (ts, event_id) order): admit
-    an attempt when fewer than ``limit`` admitted attempts lie in
-    (t - window, t].  Rejected attempts do not count.  Returns the admitted
-    flags and the admitted times still inside the window of the last one."""
-    kept = list(history)
-    flags = []
-    for t in ts_us:
-        kept = [k for k in kept if k > t - window_us]
-        if len(kept) < limit:
-            kept.append(t)
-            flags.append(True)
-        else:
-            flags.append(False)
-    last = ts_us[-1] if len(ts_us) else None
-    if last is not None:
-        kept = [k for k in kept if k > last - window_us]
-    return flags, kept
+def admit_in_order(ts_us: np.ndarray, window_us: int = LIMIT_WINDOW_SECONDS * 1_000_000,
+                   limit: int = LIMIT_ATTEMPTS) -> np.ndarray:
+    """Which of one address's attempts, in (ts, event_id) order, are admitted:
+    those with fewer than ``limit`` admitted ones in (t - window, t].
+
+    Rejected attempts do not count, so once the limit is reached the next one
+    admitted is the first after the oldest of the last ``limit`` has left the
+    window."""
+    admitted: list[int] = []
+    at = 0
+    while at < len(ts_us):
+        if len(admitted) >= limit:
+            at = max(at, int(np.searchsorted(ts_us, ts_us[admitted[-limit]] + window_us)))
+            if at == len(ts_us):
+                break
+        admitted.append(at)
+        at += 1
+    flags = np.zeros(len(ts_us), bool)
+    flags[admitted] = True
+    return flags
 
 
 def _limit_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -236,7 +241,7 @@ def _limit_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     start = 0
     for i in range(1, len(pdf) + 1):
         if i == len(pdf) or ips[i] != ips[start] or bursts[i] != bursts[start]:
-            flags[start:i], _ = admit_in_order(ts[start:i].tolist())
+            flags[start:i] = admit_in_order(ts[start:i])
             start = i
     return pd.DataFrame({"event_id": pdf["event_id"].astype("int64").to_numpy(), "admitted": flags})
 

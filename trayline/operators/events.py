@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trayline.operators.routing import (ROLE_ROOMS, created_routes, everyone_routes, parse_payload,
                                         route, status_routes, target_rooms)
-from trayline.operators.sequences import next_in_order, split_on_gaps
+from trayline.operators.sequences import carry_forward, next_in_order, split_on_gaps
 from trayline.sources.schemas import ROOMS
 from trayline.sources.tables import once
 
@@ -80,15 +80,15 @@ def broadcast_type(p: Column) -> Column:
     return F.coalesce(p.getField("type"), F.lit("info"))
 
 
-def route_events(events: DataFrame, deduplicate: bool = True) -> DataFrame:
+def route_events(events: DataFrame) -> DataFrame:
     """Outbox rows (event_id, ts, room, event, type, priority, payload) for
-    accepted events.  Works unchanged on a streaming DataFrame (pass
-    ``deduplicate=False`` there; the stream drops repeats itself)."""
-    return routes_of(parsed(once(events, "event_id") if deduplicate else events))
+    accepted events."""
+    return routes_of(parsed(once(events, "event_id")))
 
 
 def routes_of(checked: DataFrame) -> DataFrame:
-    """Outbox rows of events already parsed and checked by ``parsed``."""
+    """Outbox rows of events already parsed and checked by ``parsed``; the events
+    may be a stream."""
     e = checked.where(F.col("reason").isNull())
     emergency = F.col("kind") == "emergency-notification"
     http = F.col("channel") == "http"
@@ -143,18 +143,40 @@ def notification_feed(outbox: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ connections
 
-def track_presence(events: DataFrame) -> DataFrame:
-    """One row per connection: (socket_id, connected_at, user_id, role,
-    disconnected_at).  An authenticate with an actor opens a connection and
-    closes any open one on its socket; a disconnect closes it; a connection
-    therefore ends at the socket's next such event."""
+def connections(events: DataFrame) -> DataFrame:
+    """One row per connection: (event_id, socket_id, user_id, role, connected_at,
+    disconnected_at, closed_by, notice_room).
+
+    An authenticate with an actor opens a connection and closes any open one on
+    its socket; a disconnect closes it; a connection therefore ends at the
+    socket's next such event.  ``event_id`` is that of the authenticate and
+    ``closed_by`` that of the disconnect, NULL if another authenticate ended the
+    connection.  ``notice_room`` is the room that hears of it."""
     e = once(events.select("event_id", "ts", "kind", "socket_id", "actor"), "event_id").where(
         F.col("socket_id").isNotNull() &
         (((F.col("kind") == "authenticate") & F.col("actor").isNotNull()) | (F.col("kind") == "disconnect")))
-    n = next_in_order(e, "socket_id", "ts", "event_id", ["ts"])
+    n = next_in_order(e, "socket_id", "ts", "event_id", ["ts", "kind", "event_id"])
     return n.where(F.col("kind") == "authenticate").select(
-        "socket_id", F.col("ts").alias("connected_at"), F.col("actor.id").alias("user_id"),
-        F.col("actor.role").alias("role"), F.col("next_ts").alias("disconnected_at"))
+        "event_id", "socket_id", F.col("actor.id").alias("user_id"), F.col("actor.role").alias("role"),
+        F.col("ts").alias("connected_at"), F.col("next_ts").alias("disconnected_at"),
+        F.when(F.col("next_kind") == "disconnect", F.col("next_event_id")).alias("closed_by"),
+        _own_room(F.col("actor.role")).alias("notice_room"))
+
+
+def track_presence(events: DataFrame) -> DataFrame:
+    """(socket_id, connected_at, user_id, role, disconnected_at) per connection."""
+    return connections(events).select("socket_id", "connected_at", "user_id", "role", "disconnected_at")
+
+
+def connection_notices(found: DataFrame) -> DataFrame:
+    """(event_id, ts, room, event, user_id) for ``connections``: one message per
+    connection and one per disconnect that closes one."""
+    came = found.select("event_id", F.col("connected_at").alias("ts"), F.col("notice_room").alias("room"),
+                        F.lit("user-connected").alias("event"), "user_id")
+    left = found.where(F.col("closed_by").isNotNull()).select(
+        F.col("closed_by").alias("event_id"), F.col("disconnected_at").alias("ts"),
+        F.col("notice_room").alias("room"), F.lit("user-disconnected").alias("event"), "user_id")
+    return came.unionByName(left)
 
 
 def presence_by_role(connections: DataFrame) -> DataFrame:
@@ -172,44 +194,57 @@ def _room_name(payload: Column) -> Column:
     return F.when(F.ltrim(payload).startswith('"'), wrapped)
 
 
-def _during(ts: Column, start: Column, end: Column) -> Column:
-    return (start <= ts) & (end.isNull() | (ts < end))
+def _own_room(role: Column) -> Column:
+    """The room of a role, or the common one for any other text."""
+    rooms = F.create_map(*[F.lit(x) for pair in ROLE_ROOMS.items() for x in pair])
+    return F.coalesce(F.try_element_at(rooms, role), F.lit("notifications-room"))
 
 
 def room_membership(events: DataFrame, connections: DataFrame) -> DataFrame:
     """(socket_id, connected_at, room, joined_at, left_at): each connection's
-    default rooms from connect, plus rooms an admin joined while connected."""
-    own = F.coalesce(F.try_element_at(F.create_map(*[x for k, v in ROLE_ROOMS.items()
-                                                     for x in (F.lit(k), F.lit(v))]), F.col("role")),
-                     F.lit("notifications-room"))
+    default rooms from connect, plus rooms an admin joined while connected.
+
+    Connections of one socket never overlap, so a request to join belongs to the
+    latest one before it, which is carried forward in time order."""
     defaults = connections.select(
-        "socket_id", "connected_at", "role", "disconnected_at",
-        F.explode(F.array_distinct(F.array(own, F.lit("orders-room"), F.lit("notifications-room"))))
-        .alias("room"), F.col("connected_at").alias("joined_at"))
+        "socket_id", "connected_at", "disconnected_at",
+        F.explode(F.array_distinct(F.array(_own_room(F.col("role")), F.lit("orders-room"),
+                                           F.lit("notifications-room")))).alias("room"),
+        F.col("connected_at").alias("joined_at"))
     joins = once(events.select("event_id", "ts", "kind", "socket_id", "payload"), "event_id").where(
         (F.col("kind") == "join-room") & F.col("socket_id").isNotNull()).select(
-        F.col("socket_id").alias("_s"), F.col("ts").alias("joined_at"),
-        _room_name(F.col("payload")).alias("room"))
-    c = connections.select("socket_id", "connected_at", "role", "disconnected_at")
-    admin_joins = (joins.where(F.col("room").isin(*ROOMS))
-                   .join(c, (F.col("_s") == F.col("socket_id")) &
-                         _during(F.col("joined_at"), F.col("connected_at"), F.col("disconnected_at")))
-                   .where(F.col("role") == "admin")
-                   .select("socket_id", "connected_at", "role", "disconnected_at", "room", "joined_at"))
-    both = defaults.unionByName(admin_joins)
+        "socket_id", "ts", _room_name(F.col("payload")).alias("room")).where(F.col("room").isin(*ROOMS))
+    opened = connections.select("socket_id", F.col("connected_at").alias("ts"), "disconnected_at",
+                                F.struct("connected_at", "disconnected_at", "role").alias("c"))
+    # At the same moment connections come before requests, the one that lasts after the others.
+    order = ["ts", "room IS NOT NULL", "disconnected_at IS NULL", "disconnected_at"]
+    timeline = carry_forward(opened.unionByName(joins, allowMissingColumns=True), "socket_id",
+                             [F.expr(o) for o in order], "c")
+    joined = timeline.where(F.col("room").isNotNull() & (F.col("c.role") == "admin") & F.coalesce(
+        F.col("ts") < F.col("c.disconnected_at"), F.col("c").isNotNull()))
+    both = defaults.unionByName(joined.select("socket_id", "c.connected_at", "c.disconnected_at", "room",
+                                              F.col("ts").alias("joined_at")))
     return both.groupBy("socket_id", "connected_at", "room").agg(
-        F.min("joined_at").alias("joined_at"), F.first("disconnected_at").alias("left_at"))
+        F.min("joined_at").alias("joined_at"), F.max(F.struct(
+            F.col("disconnected_at").isNull(), "disconnected_at"))["disconnected_at"].alias("left_at"))
 
 
 def route_private_messages(events: DataFrame, connections: DataFrame) -> DataFrame:
     """(event_id, socket_id, user_id): each accepted private message goes to
-    every connection its target user has open at that moment."""
+    every connection its target user has open at that moment.
+
+    Messages meet only the connections that were open on their day, so a busy
+    user is spread over as many tasks as the log has days."""
     e = parsed(once(events, "event_id")).where(
         F.col("reason").isNull() & (F.col("kind") == "private-message") & F.col("p.userId").isNotNull())
-    msgs = e.select("event_id", F.col("ts").alias("_ts"), F.col("p.userId").alias("user_id"))
-    c = connections.select(F.col("user_id").alias("_uid"), "socket_id", "connected_at", "disconnected_at")
-    return (msgs.join(c, (F.col("user_id") == F.col("_uid")) &
-                      _during(F.col("_ts"), F.col("connected_at"), F.col("disconnected_at")))
+    msgs = e.select("event_id", "ts", F.col("p.userId").alias("user_id"), F.to_date("ts").alias("day"))
+    newest = events.agg(F.max("ts")).scalar()
+    days = F.sequence(F.to_date("connected_at"), F.to_date(F.coalesce("disconnected_at", newest)))
+    open_on = connections.select("user_id", "socket_id", "connected_at", "disconnected_at",
+                                 F.explode(days).alias("day"))
+    return (msgs.join(open_on, ["user_id", "day"])
+            .where((F.col("connected_at") <= F.col("ts")) &
+                   (F.col("disconnected_at").isNull() | (F.col("ts") < F.col("disconnected_at"))))
             .select("event_id", "socket_id", "user_id"))
 
 

@@ -12,7 +12,7 @@ passes see identical slices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayline.session import shared_dir
@@ -72,22 +72,38 @@ def split_on_gaps(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int,
     far = (d >= gap) if inclusive else (d > gap)
     start = (F.col(f"_prev_{key}").isNull() | (F.col(f"_prev_{key}") != F.col(key)) | far)
     n = n.withColumn("_sq_start", F.when(start, F.col("_sq_t")))
-    # The run start of a row is the latest start at or before it in global
-    # order: inside a slice a running 'last', across slices a carry from the
-    # per-slice table.
-    w = Window.partitionBy(PID).orderBy(MID).rowsBetween(Window.unboundedPreceding, 0)
-    n = n.withColumn("_sq_run", F.last("_sq_start", ignorenulls=True).over(w))
-    last_start = n.groupBy(PID).agg(F.max_by("_sq_start", F.when(F.col("_sq_start").isNotNull(), F.col(MID)))
-                                    .alias("_sq_ls"))
-    carry = last_start.select(
-        PID, F.last("_sq_ls", ignorenulls=True).over(
-            Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)).alias("_sq_carry"))
-    out = (n.join(F.broadcast(carry), PID, "left")
-           .withColumn(name, F.coalesce("_sq_run", "_sq_carry")))
+    # The run start of a row is the latest start at or before it.
+    out = _latest_so_far(n, "_sq_start", name)
     drop = [c for c in out.columns if c.startswith("_sq_") or c.startswith("_prev_") or c.startswith("_next_")]
     return out.drop(*drop)
 
 
+def _latest_so_far(tagged: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` at or before each row in global
+    order.  Inside a slice that is a running 'last', across slices a carry from
+    a table with one row per slice."""
+    so_far = Window.partitionBy(PID).orderBy(MID).rowsBetween(Window.unboundedPreceding, 0)
+    last = tagged.groupBy(PID).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(MID))).alias("_sq_last_value"))
+    before = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(PID, F.last("_sq_last_value", ignorenulls=True).over(before).alias("_sq_carry"))
+    return (tagged.withColumn("_sq_running", F.last(value, ignorenulls=True).over(so_far))
+            .join(F.broadcast(carry), PID, "left")
+            .withColumn(name, F.coalesce("_sq_running", "_sq_carry")))
+
+
+def carry_forward(df: DataFrame, key: str, order: list[Column], value: str) -> DataFrame:
+    """Replace ``value`` by its latest non-null value at or before each row among
+    the rows of the same ``key``, taken in ``order``; NULL where there is none."""
+    names = [f"_sq_o{i}" for i in range(len(order))]
+    owned = F.when(F.col(value).isNotNull(), F.struct(F.col(key).alias("k"), F.col(value).alias("v")))
+    rows = df.withColumns({"_sq_own": owned, **dict(zip(names, order))})
+    found = _latest_so_far(tag_sorted(rows, [key, *names]), "_sq_own", "_sq_found")
+    same = F.col("_sq_found.k") == F.col(key)
+    out = found.withColumn(value, F.when(same, F.col("_sq_found.v")))
+    return out.drop(*[c for c in out.columns if c.startswith("_sq_")])
+
+
 def next_in_order(df: DataFrame, key: str, ts: str, tie: str, cols: list[str]) -> DataFrame:
     """Add ``next_<c>`` for each of ``cols``: the value on the following row
     of the same key in (ts, tie) order, NULL for a key's last row."""

@@ -1,30 +1,17 @@
-"""Streaming jobs run as bounded replays of a folder of tables.
+"""Streaming jobs over a folder of tables.
 
-Each job streams one log (as a fixed-schema Parquet stream), marks the end of
-the input so held events are flushed, processes everything available and
-stops, then returns the result read back from the sink.  The same query,
-pointed at a growing folder and started repeatedly, runs incrementally from
-its checkpoint.
+Each job takes in what its log holds since the last run with the same ``out_dir``
+and returns the results over everything seen so far.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from trayline.operators import events as ev
 from trayline.session import apply_defaults, new_work_dir
-from trayline.sources import schemas
 from trayline.sources.tables import read_table, table_path
 from trayline.streaming import jobs
-from trayline.streaming.ordered import close_input, run_available, stream_source
-
-
-def _replay(spark: SparkSession, tables_dir: str, table: str, work: str, ts_col: str = "ts"):
-    """The table as a stream with its end-of-input marker already written."""
-    marker = os.path.join(work, f"{table}-end")
-    close_input(spark, marker, schemas.SCHEMAS[table], ts_col=ts_col)
-    return stream_source(spark, table_path(tables_dir, table), schemas.SCHEMAS[table], marker_dir=marker)
 
 
 def route_service_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,43 +22,42 @@ def route_service_events(spark: SparkSession, tables_dir: str, out_dir: str | No
     return jobs.read_outbox(spark, work).select("event_id", "ts", "room", "event")
 
 
+def _connections(spark: SparkSession, tables_dir: str, out_dir: str | None) -> DataFrame:
+    apply_defaults(spark)
+    work = out_dir or new_work_dir(spark, "connections")
+    jobs.run_connections(spark, table_path(tables_dir, "service_events"), work)
+    return jobs.read_connections(spark, work)
+
+
 def presence_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the event log into connection intervals and report open connections per role."""
-    apply_defaults(spark)
-    work = out_dir or new_work_dir(spark, "presence")
-    changes = jobs.presence_query(_replay(spark, tables_dir, "service_events", work))
-    run_available(changes, os.path.join(work, "changes"), os.path.join(work, "checkpoint"))
-    done = spark.read.parquet(os.path.join(work, "changes"))
-    jobs.connection_intervals(done).write.mode("errorifexists").parquet(os.path.join(work, "intervals"))
-    return jobs.presence_counts(done)
+    return ev.presence_by_role(_connections(spark, tables_dir, out_dir))
+
+
+def connection_intervals_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the event log into connection intervals, each with the room that hears of it."""
+    return _connections(spark, tables_dir, out_dir).drop("closed_by")
 
 
 def login_guard_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream login attempts through the per-address limiter and classify each outcome."""
     apply_defaults(spark)
     work = out_dir or new_work_dir(spark, "login-guard")
-    users = read_table(spark, tables_dir, "users")
-    out = jobs.login_guard_query(_replay(spark, tables_dir, "login_attempts", work), users)
-    run_available(out, os.path.join(work, "outcomes"), os.path.join(work, "checkpoint"))
-    return spark.read.parquet(os.path.join(work, "outcomes")).select(
-        "event_id", "admitted", "outcome", "user_type")
+    jobs.run_login_guard(spark, table_path(tables_dir, "login_attempts"), read_table(spark, tables_dir, "users"), work)
+    return jobs.read_login_outcomes(spark, work).select("event_id", "admitted", "outcome", "user_type")
 
 
 def session_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the request log into idle-timeout sessions, each emitted once closed."""
+    """Stream the request log into idle-timeout sessions."""
     apply_defaults(spark)
     work = out_dir or new_work_dir(spark, "sessions")
-    out = jobs.session_query(_replay(spark, tables_dir, "requests", work))
-    run_available(out, os.path.join(work, "sessions"), os.path.join(work, "checkpoint"))
-    return spark.read.parquet(os.path.join(work, "sessions"))
+    jobs.run_sessions(spark, table_path(tables_dir, "requests"), work)
+    return jobs.read_sessions(spark, work)
 
 
 def token_revocation_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream requests and revocations together and label each request's token."""
     apply_defaults(spark)
     work = out_dir or new_work_dir(spark, "tokens")
-    requests = _replay(spark, tables_dir, "requests", work)
-    revocations = _replay(spark, tables_dir, "revocations", work, ts_col="revoked_at")
-    out = jobs.token_query(requests, revocations)
-    run_available(out, os.path.join(work, "labels"), os.path.join(work, "checkpoint"))
-    return spark.read.parquet(os.path.join(work, "labels"))
+    jobs.run_token_use(spark, table_path(tables_dir, "requests"), table_path(tables_dir, "revocations"), work)
+    return jobs.read_token_labels(spark, work)

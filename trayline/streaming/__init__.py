@@ -1,9 +1,6 @@
 """Structured Streaming jobs over the event logs.
 
-Streams read a folder (or a single file) of Parquet with a fixed schema and
-can be restarted from their checkpoint.  Stateful jobs keep per-key state in
-Spark's state store and hold each event until the watermark passes it, so
-events are handled in time order whatever their arrival order.  Writing an
-end-of-input marker (``trayline.streaming.ordered.close_input``) lets a
-bounded replay flush everything still held.
+Streams read a folder (or a single table) of Parquet with a fixed schema and go
+on from their checkpoint.  Their results equal the batch jobs over all rows seen
+so far, whatever the order in which the rows arrived.
 """

@@ -1,267 +1,121 @@
-"""The streaming jobs: event routing, presence, login guard, sessions and
-token revocation.
-
-Each ``*_query`` function builds the streaming DataFrame(s) from a source
-stream; each ``run_*`` function starts it against folders, processes what is
-available and stops, so it can be scheduled repeatedly and restarts from its
-checkpoint.  Sinks are written per micro-batch into folders named by batch id
-(or by Spark's exactly-once file sink), so a retried batch replaces its own
-output instead of repeating it.
+"""The streaming jobs: event routing, connections, login guard, sessions and
+token use.
+
+Each ``run_*`` function takes in what a source folder holds since the last run
+and stops, so it can be scheduled repeatedly; it goes on from the checkpoint in
+``out_dir``.  The functions beside it read the results.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.operators import access, events as ev
 from trayline.sources import schemas
-from trayline.streaming.ordered import END_OF_INPUT, fold_stream, keyed_fold, stream_source
-
-LATENESS = "10 minutes"
-
+from trayline.streaming.by_key import current_results, history, read_stream, update_by_key
 
-# ------------------------------------------------------------ event routing
-
-ROUTED_COLUMNS = ["kind_of_row", "event_id", "ts", "room", "event", "type", "priority", "payload",
-                  "channel", "kind", "socket_id", "reason"]
+OUTBOX = ["event_id", "ts", "room", "event", "type", "priority", "payload"]
+REJECTED = ["event_id", "ts", "channel", "kind", "socket_id", "payload", "reason"]
 
 
 def routed_rows(events: DataFrame) -> DataFrame:
     """Outbox rows and rejected events of a stream as one row set, told
     apart by ``kind_of_row`` ('outbox' or 'rejected')."""
     checked = ev.parsed(events)
-    outbox = ev.routes_of(checked).select(
-        F.lit("outbox").alias("kind_of_row"), "event_id", "ts", "room", "event", "type", "priority",
-        "payload", F.lit(None).cast("string").alias("channel"), F.lit(None).cast("string").alias("kind"),
-        F.lit(None).cast("string").alias("socket_id"), F.lit(None).cast("string").alias("reason"))
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        F.lit("rejected").alias("kind_of_row"), "event_id", "ts", F.lit(None).cast("string").alias("room"),
-        F.lit(None).cast("string").alias("event"), F.lit(None).cast("string").alias("type"),
-        F.lit(None).cast("string").alias("priority"), "payload", "channel", "kind", "socket_id", "reason")
-    return outbox.unionByName(rejected)
-
-
-def run_route_service_events(spark: SparkSession, source: str, out_dir: str, lateness: str = LATENESS,
-                             max_files_per_trigger: int | None = None):
-    """Accept or reject each event (once per event_id) and append the room
-    messages and the rejected events to ``out_dir/routed`` (partitioned by
-    kind of row).  Spark's file sink commits each batch exactly once, so a
-    restart neither loses nor repeats rows."""
-    events = stream_source(spark, source, schemas.SERVICE_EVENTS,
-                           max_files_per_trigger=max_files_per_trigger)
-    deduped = events.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
-    q = (routed_rows(deduped).writeStream.format("parquet").partitionBy("kind_of_row")
-         .option("path", os.path.join(out_dir, "routed"))
-         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+    outbox = ev.routes_of(checked).select(F.lit("outbox").alias("kind_of_row"), *OUTBOX)
+    rejected = checked.where(F.col("reason").isNotNull()).select(F.lit("rejected").alias("kind_of_row"), *REJECTED)
+    return outbox.unionByName(rejected, allowMissingColumns=True)
+
+
+def run_route_service_events(spark: SparkSession, source: str, out_dir: str,
+                             max_files_per_trigger: int | None = None) -> None:
+    """Accept or reject each event and append the room messages and the rejected
+    events to ``out_dir/routed``.
+
+    Routing looks at one event at a time, so no event can be late.  Spark's file
+    sink commits each batch exactly once; an event that the log itself repeats is
+    taken once by the readers below."""
+    events = read_stream(spark, source, schemas.SERVICE_EVENTS, max_files_per_trigger)
+    (routed_rows(events).writeStream.format("parquet").partitionBy("kind_of_row")
+     .option("path", f"{out_dir}/routed").option("checkpointLocation", f"{out_dir}/checkpoint")
+     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
 
 
 def read_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The outbox rows written by the router (read through the sink's log)."""
-    return (spark.read.parquet(os.path.join(out_dir, "routed")).where(F.col("kind_of_row") == "outbox")
-            .select("event_id", "ts", "room", "event", "type", "priority", "payload"))
+    """The room messages written by the router."""
+    return spark.read.parquet(f"{out_dir}/routed").where("kind_of_row = 'outbox'").select(*OUTBOX).distinct()
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected events written by the router, with their reason."""
-    return (spark.read.parquet(os.path.join(out_dir, "routed")).where(F.col("kind_of_row") == "rejected")
-            .select("event_id", "ts", "channel", "kind", "socket_id", "payload", "reason"))
-
-
-# ----------------------------------------------------------------- presence
-
-PRESENCE_OUT = ("socket_id string, user_id long, role string, connected_at_us long, "
-                "disconnected_at_us long, ts_us long, delta int, event string, room string")
-PRESENCE_COLUMNS = ["socket_id", "user_id", "role", "connected_at_us", "disconnected_at_us", "ts_us",
-                    "delta", "event", "room"]
-
-
-def _role_room(role):
-    return f"{role}-room" if role in schemas.ROLES else "notifications-room"
-
-
-def _presence_step(key, memory, row):
-    """One authenticate or disconnect on a socket.  Memory is the open
-    connection, if any: [user_id, role, connected_at_us]."""
-    out = []
-    sock = key[0]
-    if memory is not None:
-        uid, role, since = memory
-        out.append(dict(socket_id=sock, user_id=uid, role=role, connected_at_us=since,
-                        disconnected_at_us=row["ts_us"], ts_us=row["ts_us"], delta=-1,
-                        event="user-disconnected", room=_role_room(role)))
-        memory = None
-    if row["kind"] == "authenticate":
-        memory = [row["user_id"], row["role"], row["ts_us"]]
-        out.append(dict(socket_id=sock, user_id=row["user_id"], role=row["role"],
-                        connected_at_us=row["ts_us"], disconnected_at_us=None, ts_us=row["ts_us"],
-                        delta=1, event="user-connected", room=_role_room(row["role"])))
-    return memory, out
-
-
-def presence_query(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Connection changes (+1 on connect, -1 on disconnect) per socket, in
-    time order; each row is also the room notice for the actor's role."""
-    relevant = (events.where(
-        F.col("event_id").isNull() |
-        (F.col("socket_id").isNotNull() &
-         (((F.col("kind") == "authenticate") & F.col("actor").isNotNull()) | (F.col("kind") == "disconnect"))))
-        .select("event_id", "ts", "kind", "socket_id", F.col("actor.id").alias("user_id"),
-                F.col("actor.role").alias("role")))
-    fold = keyed_fold(_presence_step, PRESENCE_COLUMNS, "socket_id")
-    return fold_stream(relevant, "socket_id", fold, PRESENCE_OUT, lateness)
-
-
-def presence_counts(changes: DataFrame) -> DataFrame:
-    """(role, connections) open at the end, per role and 'all'."""
-    per_role = changes.groupBy("role").agg(F.sum("delta").cast("long").alias("connections")).where(
-        F.col("connections") > 0)
-    total = changes.agg(F.sum("delta").cast("long").alias("connections")).select(
-        F.lit("all").alias("role"), "connections").where(F.col("connections") > 0)
-    return per_role.unionByName(total)
-
-
-def connection_intervals(changes: DataFrame) -> DataFrame:
-    """(socket_id, connected_at, user_id, role, disconnected_at) from the
-    change rows: closed intervals and those still open."""
-    opened = changes.where("delta = 1").select("socket_id", "connected_at_us", "user_id", "role")
-    closed = changes.where("delta = -1").select("socket_id", "connected_at_us", "disconnected_at_us")
-    return (opened.join(closed, ["socket_id", "connected_at_us"], "left")
-            .select("socket_id", F.timestamp_micros("connected_at_us").alias("connected_at"), "user_id",
-                    "role", F.timestamp_micros("disconnected_at_us").alias("disconnected_at")))
-
-
-# -------------------------------------------------------------- login guard
-
-LIMITER_OUT = ("event_id long, ts_us long, ip string, channel string, portal string, username string, "
-               "password_ok boolean, admitted boolean, retry_after_seconds int")
-LIMITER_COLUMNS = ["event_id", "ts_us", "ip", "channel", "portal", "username", "password_ok", "admitted",
-                   "retry_after_seconds"]
-WINDOW_US = access.LIMIT_WINDOW_SECONDS * 1_000_000
-
-
-def _limiter_step(key, memory, row):
-    """Memory: admitted form attempt times still inside the window."""
-    kept = [t for t in (memory or []) if t > row["ts_us"] - WINDOW_US]
-    if row["channel"] == "form":
-        admitted = len(kept) < access.LIMIT_ATTEMPTS
-        if admitted:
-            kept.append(row["ts_us"])
-    else:
-        admitted = True
-    out = [dict(event_id=row["event_id"], ts_us=row["ts_us"], ip=key[0], channel=row["channel"],
-                portal=row["portal"], username=row["username"], password_ok=row["password_ok"],
-                admitted=admitted, retry_after_seconds=None if admitted else access.RETRY_AFTER_SECONDS)]
-    return (kept or None), out
-
-
-def login_guard_query(attempts: DataFrame, users: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Rate-limit form logins per address and classify every attempt."""
-    fold = keyed_fold(_limiter_step, LIMITER_COLUMNS, "ip", expiry=lambda m: max(m) + WINDOW_US)
-    decided = fold_stream(attempts.select("event_id", "ts", "ip", "channel", "portal", "username",
-                                          "password_ok"), "ip", fold, LIMITER_OUT, lateness)
-    u = users.groupBy("username").agg(F.min_by("role", "id").alias("_role"))
-    j = decided.join(u, "username", "left")
-    outcome, user_type = access.login_outcome(F.col("channel"), F.col("portal"), F.col("_role"),
-                                              F.col("password_ok"), F.col("admitted"))
-    return j.select("event_id", F.timestamp_micros("ts_us").alias("ts"), "ip", "admitted",
-                    outcome.alias("outcome"), user_type.alias("user_type"), "retry_after_seconds")
-
-
-# ----------------------------------------------------------------- sessions
-
-SESSION_OUT = "session_id string, session_start_us long, session_end_us long, requests long"
-SESSION_COLUMNS = ["session_id", "session_start_us", "session_end_us", "requests"]
-GAP_US = ev.SESSION_GAP_SECONDS * 1_000_000
-
-
-def _session_step(key, memory, row):
-    """Memory: the open session [start_us, end_us, count]."""
-    t = row["ts_us"]
-    if memory is not None and t - memory[1] <= GAP_US:
-        return [memory[0], t, memory[2] + 1], []
-    out = []
-    if memory is not None:
-        out.append(dict(session_id=key[0], session_start_us=memory[0], session_end_us=memory[1],
-                        requests=memory[2]))
-    return [t, t, 1], out
-
-
-def _session_flush(key, memory, wm_us):
-    if memory is not None and wm_us >= memory[1] + GAP_US:
-        return None, [dict(session_id=key[0], session_start_us=memory[0], session_end_us=memory[1],
-                           requests=memory[2])]
-    return memory, []
-
-
-def session_query(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Idle-timeout sessions per session id, each emitted once it is closed
-    (the watermark is past its last request plus the gap)."""
-    fold = keyed_fold(_session_step, SESSION_COLUMNS, "session_id", flush=_session_flush,
-                      expiry=lambda m: m[1] + GAP_US)
-    out = fold_stream(requests.select("event_id", "ts", "session_id"), "session_id", fold, SESSION_OUT,
-                      lateness)
-    return out.select("session_id", F.timestamp_micros("session_start_us").alias("session_start"),
-                      F.timestamp_micros("session_end_us").alias("session_end"), "requests")
-
-
-# --------------------------------------------------------- token revocation
-
-TOKEN_OUT = "event_id long, label string"
-REVOCATION_US = 24 * 3600 * 1_000_000
-
-
-def _token_step(key, memory, row):
-    """Memory: revocation times of this token from the last 24 hours."""
-    revs = memory or []
-    t = row["ts_us"]
-    revs = [r for r in revs if r + REVOCATION_US > t]
-    if row["is_request"] == 0:
-        if t not in revs:
-            revs.append(t)
-        return (revs or None), []
-    if any(r <= t < r + REVOCATION_US for r in revs):
-        label = "TOKEN_REVOKED"
-    elif row["issued_us"] is not None and t >= row["issued_us"] + REVOCATION_US:
-        label = "INVALID_TOKEN"
-    else:
-        label = "VALID"
-    return (revs or None), [dict(event_id=row["event_id"], label=label)]
-
-
-def _token_flush(key, memory, wm_us):
-    revs = [r for r in (memory or []) if r + REVOCATION_US > wm_us]
-    return (revs or None), []
-
-
-def token_query(requests: DataFrame, revocations: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Label each request's token against the revocations seen so far.
-    Both logs are one stream keyed by token; a revocation is kept for 24
-    hours of event time and then dropped.  Requests without a token need no
-    state and are labelled directly.
-
-    Each log carries its own watermark; Spark's shared watermark is the
-    smaller one, so a log that runs ahead (all revocations at once) cannot
-    make the other log's rows late.  A bounded replay therefore closes both
-    logs with an end-of-input marker."""
-    reqs = requests.withWatermark("ts", lateness).select(
-        F.col("token_id").alias("token"), "ts", "event_id", F.lit(1).alias("is_request"),
-        F.unix_micros("token_issued_at").alias("issued_us"))
-    revs = revocations.withColumnRenamed("revoked_at", "ts").withWatermark("ts", lateness).select(
-        F.col("token_id").alias("token"), "ts", F.lit(-1).cast("long").alias("event_id"),
-        F.lit(0).alias("is_request"), F.lit(None).cast("long").alias("issued_us"))
-    both = reqs.unionByName(revs)
-    before_end = F.col("ts") < F.lit(END_OF_INPUT).cast("timestamp")
-    no_token = (both.where(F.when(before_end, F.col("token").isNull() & (F.col("is_request") == 1) &
-                                  F.col("event_id").isNotNull()).otherwise(F.lit(False)))
-                .dropDuplicatesWithinWatermark(["event_id"])
-                .select("event_id", F.lit("NO_TOKEN").alias("label")))
-    fold = keyed_fold(_token_step, ["event_id", "label"], "token", flush=_token_flush,
-                      expiry=lambda m: max(m) + REVOCATION_US)
-    labelled = fold_stream(both, "token", fold, TOKEN_OUT, None)
-    return labelled.unionByName(no_token)
+    return spark.read.parquet(f"{out_dir}/routed").where("kind_of_row = 'rejected'").select(*REJECTED).distinct()
+
+
+def run_connections(spark: SparkSession, source: str, out_dir: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Keep the connection intervals of every socket, and append the connect and
+    disconnect notices not yet sent to ``out_dir/notices``."""
+    events = read_stream(spark, source, schemas.SERVICE_EVENTS, max_files_per_trigger)
+    relevant = events.where(F.col("socket_id").isNotNull() & F.col("kind").isin("authenticate", "disconnect"))
+    update_by_key(relevant.select("event_id", "ts", "kind", "socket_id", "actor"), "socket_id", ev.connections, out_dir)
+    notices = ev.connection_notices(read_connections(spark, out_dir))
+    path = f"{out_dir}/notices"
+    notices.limit(0).write.mode("append").parquet(path)  # the first run finds a table as well
+    sent = spark.read.schema(notices.schema).parquet(path)
+    notices.join(sent, ["event_id", "event"], "left_anti").write.mode("append").parquet(path)
+
+
+def read_connections(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The connections so far, as ``operators.events.connections`` gives them."""
+    return current_results(spark, out_dir, "event_id")
+
+
+def run_login_guard(spark: SparkSession, source: str, users: DataFrame, out_dir: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Limit form logins per address and classify every attempt."""
+    attempts = read_stream(spark, source, schemas.LOGIN_ATTEMPTS, max_files_per_trigger)
+    update_by_key(attempts, "ip", lambda rows: access.classify_logins(rows, users), out_dir)
+
+
+def read_login_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(event_id, admitted, outcome, user_type, retry_after_seconds) of each attempt."""
+    wait = F.when(~F.col("admitted"), F.lit(access.RETRY_AFTER_SECONDS))
+    return current_results(spark, out_dir, "event_id").withColumn("retry_after_seconds", wait)
+
+
+def run_sessions(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Keep the idle-timeout sessions of every session id."""
+    requests = read_stream(spark, source, schemas.REQUESTS, max_files_per_trigger)
+    update_by_key(requests.select("event_id", "ts", "session_id"), "session_id", ev.sessions, out_dir)
+
+
+def read_sessions(spark: SparkSession, out_dir: str, closed_only: bool = False) -> DataFrame:
+    """The sessions so far; with ``closed_only`` those that no request after the
+    newest one seen can still extend."""
+    found = current_results(spark, out_dir, "session_id")
+    if not closed_only:
+        return found
+    newest = history(spark, out_dir, schemas.REQUESTS).agg(F.max("ts")).scalar()
+    return found.where(newest > F.col("session_end") + F.make_dt_interval(secs=F.lit(ev.SESSION_GAP_SECONDS)))
+
+
+def run_token_use(spark: SparkSession, requests_source: str, revocations_source: str, out_dir: str,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Label the token of every request.  Both logs are one stream by token; a
+    row without ``event_id`` is a revocation."""
+    requests = read_stream(spark, requests_source, schemas.REQUESTS, max_files_per_trigger)
+    revocations = read_stream(spark, revocations_source, schemas.REVOCATIONS, max_files_per_trigger)
+    both = requests.select("event_id", "ts", "token_id", "token_issued_at").unionByName(
+        revocations.select("token_id", F.col("revoked_at").alias("ts")), allowMissingColumns=True)
+
+    def labels(rows: DataFrame) -> DataFrame:
+        return access.audit_token_use(rows.where("event_id IS NOT NULL"), rows.where("event_id IS NULL").select(
+            "token_id", F.col("ts").alias("revoked_at")))
+
+    update_by_key(both, "token_id", labels, out_dir)
+
+
+def read_token_labels(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(event_id, label) of every request so far."""
+    return current_results(spark, out_dir, "event_id")
