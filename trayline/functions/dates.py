@@ -54,8 +54,13 @@ def tenths_half_up(total: Column, n: Column) -> Column:
     return F.floor((F.lit(20) * total + n) / (F.lit(2) * n)).cast("long")
 
 
-def percent_text(tenths: Column) -> Column:
-    """Tenths as text with one decimal and a percent sign ('33.3%')."""
+def tenths_text(tenths: Column) -> Column:
+    """Tenths as text with exactly one decimal ('33.3')."""
     sign = F.when(tenths < 0, F.lit("-")).otherwise(F.lit(""))
     a = F.abs(tenths)
-    return F.concat(sign, F.floor(a / 10).cast("string"), F.lit("."), (a % 10).cast("string"), F.lit("%"))
+    return F.concat(sign, F.floor(a / 10).cast("string"), F.lit("."), (a % 10).cast("string"))
+
+
+def percent_text(tenths: Column) -> Column:
+    """Tenths as text with one decimal and a percent sign ('33.3%')."""
+    return F.concat(tenths_text(tenths), F.lit("%"))

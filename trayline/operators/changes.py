@@ -20,7 +20,7 @@ small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayline.functions.text import trim_all
@@ -149,14 +149,25 @@ def stored_waste(value: Column) -> Column:
     return out.cast("int")
 
 
+def _order_batch(snapshot: DataFrame, commands: DataFrame, users: DataFrame, patients: DataFrame,
+                 menu: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All commands with their ``reason``, the accepted creates with their
+    ``new_id``, and the other accepted ones with whether their order ``exists``."""
+    checked = settle(order_commands_checked(commands, users, patients, menu))
+    accepted = checked.where(F.col("reason").isNull())
+    creates = settle(new_ids(accepted.where(F.col("op") == "create"), snapshot))
+    # Repeated snapshot rows share their id, so the raw ids serve; the
+    # de-duplicated snapshot is only needed for the rows themselves.
+    updates = settle(existing_at(accepted.where(F.col("op") != "create"), snapshot.select("id"), creates))
+    return checked, creates, updates
+
+
 def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFrame,
                          patients: DataFrame, menu: DataFrame) -> dict[str, DataFrame]:
     """Apply create, status and consumption commands.  Returns ``snapshot``
     (one row per resulting order), ``rejected`` (commands with a reason),
     ``audit`` (one row per accepted command) and ``outbox`` (room messages)."""
-    checked = settle(order_commands_checked(commands, users, patients, menu))
-    accepted = checked.where(F.col("reason").isNull())
-    creates = new_ids(accepted.where(F.col("op") == "create"), snapshot)
+    checked, creates, updates = _order_batch(snapshot, commands, users, patients, menu)
     created_rows = creates.select(
         F.col("new_id").alias("id"), "patient_id", "item_id",
         F.coalesce("special_instructions", F.lit("")).alias("special_instructions"),
@@ -164,9 +175,6 @@ def apply_order_commands(snapshot: DataFrame, commands: DataFrame, users: DataFr
         F.col("ts").alias("updated_at"), F.col("user_id").alias("created_by"),
         F.lit("unknown").alias("consumption_status"), F.lit(0).alias("waste_percent"),
         F.lit(None).cast("timestamp").alias("consumption_recorded_at"))
-    # Repeated snapshot rows share their id, so the raw ids serve; the
-    # de-duplicated snapshot is only needed for the rows themselves.
-    updates = settle(existing_at(accepted.where(F.col("op") != "create"), snapshot.select("id"), creates))
     applying = updates.where("exists")
     changes = applying.groupBy("id").agg(
         latest(F.col("status"), F.col("op") == "status", "_status"),
@@ -201,6 +209,28 @@ def _apply_order_changes(joined: DataFrame) -> DataFrame:
         .otherwise(F.col("consumption_recorded_at")).alias("consumption_recorded_at"))
 
 
+def order_status_history(snapshot: DataFrame, commands: DataFrame, users: DataFrame, patients: DataFrame,
+                         menu: DataFrame) -> DataFrame:
+    """(seq, order_id, from_status, to_status, since, changed_at, changed_by) of
+    every accepted status command on an order that exists then.  A status that was
+    not set by a command counts since the order's creation if it is 'placed', else
+    since an unknown time."""
+    _, creates, updates = _order_batch(snapshot, commands, users, patients, menu)
+    changes = updates.where("exists AND op = 'status'").select("seq", "id", "status", "ts", "user_id")
+    before = once(snapshot.select("id", F.col("status").alias("first_status"), "created_at")
+                  .join(changes.select("id").distinct(), "id", "left_semi"), "id").unionByName(
+        creates.select(F.col("new_id").alias("id"), F.lit("placed").alias("first_status"), F.col("ts").alias("created_at")))
+    in_order = Window.partitionBy("id").orderBy("seq")
+    first = F.row_number().over(in_order) == 1
+    known_since = F.when(F.col("first_status") == "placed", F.col("created_at"))
+    return changes.join(before, "id").select(
+        "seq", F.col("id").alias("order_id"),
+        F.when(first, F.col("first_status")).otherwise(F.lag("status").over(in_order)).alias("from_status"),
+        F.col("status").alias("to_status"),
+        F.when(first, known_since).otherwise(F.lag("ts").over(in_order)).alias("since"),
+        F.col("ts").alias("changed_at"), F.col("user_id").alias("changed_by"))
+
+
 def order_audit(creates: DataFrame, updates: DataFrame) -> DataFrame:
     """Audit rows for accepted order commands, superseded ones and ones on
     absent orders included: entity 'order', JSON details of stored values."""
@@ -480,6 +510,23 @@ def cascade_patient_deletes(orders: DataFrame, patients: DataFrame, deleted_ids:
         .select("id", "patient_id")
 
 
+def cascade_dish_and_staff_deletes(orders: DataFrame, tiffin: DataFrame, dishes: DataFrame,
+                                   staff: DataFrame) -> DataFrame:
+    """(table_name, id, by_dish, by_user) of the orders that go with deleted
+    ``dishes`` and ``staff`` accounts when deletes cascade."""
+    dish = dishes.select(F.col("id").alias("item_id"), F.lit(True).alias("_dish")).distinct()
+    user = staff.select(F.col("id").alias("created_by"), F.lit(True).alias("_user")).distinct()
+
+    def reached(rows: DataFrame, table: str) -> DataFrame:
+        by_dish, by_user = F.coalesce("_dish", F.lit(False)), F.coalesce("_user", F.lit(False))
+        return once(rows.where(by_dish | by_user).select(
+            F.lit(table).alias("table_name"), "id", by_dish.alias("by_dish"), by_user.alias("by_user")), "id")
+
+    meals = orders.select("id", "item_id", "created_by").join(dish, "item_id", "left").join(user, "created_by", "left")
+    packed = tiffin.select("id", "created_by").join(user, "created_by", "left").withColumn("_dish", F.lit(False))
+    return reached(meals, "meal_orders").unionByName(reached(packed, "tiffin_orders"))
+
+
 _ORDER_BATCH_CTES = """
 WITH c AS (SELECT DISTINCT * FROM order_commands),
 chk AS (
@@ -651,3 +698,28 @@ WHERE b.id NOT IN (SELECT id FROM gone)
 
 
 APPLY_PATIENT_COMMANDS_SQL = _apply_patient_commands_sql()
+
+
+ORDER_STATUS_HISTORY_SQL = _ORDER_BATCH_CTES + """,
+base AS (SELECT DISTINCT id, status, created_at FROM meal_orders UNION ALL SELECT new_id, 'placed', ts FROM cr)
+SELECT u.seq, u.id AS order_id,
+       CASE WHEN lag(u.seq) OVER w IS NULL THEN b.status ELSE lag(u.status) OVER w END AS from_status,
+       u.status AS to_status,
+       CASE WHEN lag(u.seq) OVER w IS NOT NULL THEN lag(u.ts) OVER w
+            WHEN b.status = 'placed' THEN b.created_at END AS since,
+       u.ts AS changed_at, u.user_id AS changed_by
+FROM up u JOIN base b ON b.id = u.id
+WHERE u.present AND u.op = 'status'
+WINDOW w AS (PARTITION BY u.id ORDER BY u.seq)
+"""
+
+DISH_AND_STAFF_DELETES_SQL = """
+WITH d AS (SELECT id FROM menu_items WHERE coalesce(category NOT IN ('Breakfast', 'Lunch', 'Dinner', 'Snack'), true)),
+u AS (SELECT id FROM users
+      WHERE coalesce(role NOT IN ('admin', 'nurse', 'kitchen', 'delivery', 'receptionist'), true)),
+r AS (SELECT DISTINCT 'meal_orders' AS table_name, id, coalesce(item_id IN (FROM d), false) AS by_dish,
+             coalesce(created_by IN (FROM u), false) AS by_user FROM meal_orders
+      UNION ALL
+      SELECT DISTINCT 'tiffin_orders', id, false, coalesce(created_by IN (FROM u), false) FROM tiffin_orders)
+SELECT * FROM r WHERE by_dish OR by_user
+"""

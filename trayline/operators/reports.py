@@ -10,11 +10,11 @@ before it meets the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.dates import (lookback_start, monday_week_key, percent_text,
-                                      since, sunday_week_key, tenths_half_up)
+                                      since, sunday_week_key, tenths_half_up, tenths_text)
 from trayline.operators.ranking import number_rows, sort_small
 from trayline.session import shared_dir
 from trayline.sources.tables import once
@@ -135,6 +135,26 @@ def waste_matrix(orders: DataFrame, patients: DataFrame, as_of=AS_OF, days: int
     return filled.orderBy("day", "ward")
 
 
+def waste_matrix_wide(orders: DataFrame, patients: DataFrame, as_of=AS_OF, days: int = 14) -> DataFrame:
+    """(day, waste): per observed day a map from every observed ward to its mean
+    waste, 0 where there is none.  Patients without a ward are left out, as a map
+    has no NULL key."""
+    cells = waste_matrix(orders, patients.where(F.col("ward").isNotNull()), as_of, days)
+    cell = F.struct("ward", F.coalesce("waste_percent", F.lit(0.0)))
+    return cells.groupBy("day").agg(F.map_from_entries(F.collect_list(cell)).alias("waste"))
+
+
+def _waste_tenths() -> Column:
+    """The mean of a waste cell in tenths, rounded once; 0 without a mean."""
+    return F.when(F.col("waste_n") > 0, tenths_half_up(F.col("waste_sum"), F.col("waste_n"))).otherwise(F.lit(0))
+
+
+def waste_sheet(orders: DataFrame, patients: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """(day, ward, waste_percent) as texts, the mean with one decimal."""
+    return waste_cells(orders, patients, as_of, days).select(
+        F.date_format("day", "yyyy-MM-dd").alias("day"), "ward", tenths_text(_waste_tenths()).alias("waste_percent"))
+
+
 def report_sections(orders: DataFrame, patients: DataFrame, menu: DataFrame,
                     as_of=AS_OF, days: int = 14, weeks: int = 8, top: int = 10) -> DataFrame:
     """The five report sections over one snapshot as
@@ -191,16 +211,17 @@ def report_rows(orders: DataFrame, patients: DataFrame, menu: DataFrame, as_of=A
 
 
 SECTION_NAMES = ["daily", "weekly", "top_dish", "dietary", "waste"]
+SHEET_NAMES = ["Daily", "Weekly", "Top Dishes", "Dietary", "Waste"]
 
 
 def report_bundle_rows(orders: DataFrame, patients: DataFrame, menu: DataFrame, as_of=AS_OF,
-                       days: int = 14, weeks: int = 8, top: int = 10) -> DataFrame:
+                       days: int = 14, weeks: int = 8, top: int = 10, sheets: bool = False) -> DataFrame:
     """(section, position, label, value) for the five sections; value is the
-    count as a double, or the unrounded mean waste."""
-    names = F.element_at(F.array(*[F.lit(s) for s in SECTION_NAMES]), F.col("section_no"))
-    value = F.when(F.col("section_no") == 5,
-                   F.when(F.col("waste_n") > 0,
-                          F.col("waste_sum").cast("double") / F.col("waste_n"))) \
+    count as a double, or the unrounded mean waste.  ``sheets`` names the
+    sections as the workbook's sheets and rounds the waste to one decimal."""
+    names = F.element_at(F.array(*[F.lit(s) for s in (SHEET_NAMES if sheets else SECTION_NAMES)]), F.col("section_no"))
+    mean = F.when(F.col("waste_n") > 0, F.col("waste_sum").cast("double") / F.col("waste_n"))
+    value = F.when(F.col("section_no") == 5, _waste_tenths() / 10 if sheets else mean) \
         .otherwise(F.col("count").cast("double"))
     rows = report_sections(orders, patients, menu, as_of, days, weeks, top).select(
         "section_no", "sort_n", "sort_a", "sort_b", names.alias("section"), "label", value.alias("value"))
@@ -367,3 +388,14 @@ FROM rows
 REPORT_ROWS_SQL = _report_rows_sql("2024-12-26", "2024-11-14", 10)
 EXPORT_REPORT_CSV_SQL = _report_rows_sql("2024-12-10", "2024-10-17", 25)
 REPORT_BUNDLE_SQL = _report_bundle_sql("2024-12-26", "2024-11-14", 10)
+
+
+WASTE_SHEET_SQL = """
+SELECT strftime(o.consumption_recorded_at, '%Y-%m-%d') AS day, p.ward,
+       format('{:.1f}', coalesce((20 * sum(o.waste_percent) + count(o.waste_percent))
+                                 // (2 * nullif(count(o.waste_percent), 0)), 0) / 10.0) AS waste_percent
+FROM (SELECT DISTINCT id, patient_id, waste_percent, consumption_recorded_at FROM meal_orders) o
+JOIN patients p ON p.id = o.patient_id
+WHERE o.consumption_recorded_at >= TIMESTAMPTZ '2024-12-10 00:00:00+00'
+GROUP BY 1, 2
+"""

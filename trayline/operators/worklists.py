@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trayline.functions.keywords import dietary_tags
 from trayline.functions.text import is_empty
 from trayline.operators.ranking import number_rows, sort_small
 from trayline.sources.schemas import MEAL_ORDERS, STAFF_ROLES
@@ -187,6 +188,34 @@ def labelled_extracts(enriched: DataFrame) -> DataFrame:
         F.date_format("created_at", "MMM dd, yyyy HH:mm").alias("created_label"))
 
 
+def dashboard_labels(recent: DataFrame) -> DataFrame:
+    """``recent_orders`` with the dashboard's short labels: room or '-', status
+    with spaces, creation time as 'MMM dd, HH:mm' (UTC)."""
+    return recent.select(
+        "role", "rank", "id", "patient_name", "item_name",
+        F.when(is_empty("room_number"), F.lit("-")).otherwise(F.col("room_number")).alias("room_label"),
+        F.translate("status", "_", " ").alias("status_label"),
+        F.date_format("created_at", "MMM dd, HH:mm").alias("created_label"))
+
+
+NO_DIET = ["no", "none"]
+
+
+def unmet_diets(orders: DataFrame, patients: DataFrame, menu: DataFrame) -> DataFrame:
+    """(id, patient_id, item_id, unmet) of the orders whose dish does not declare
+    a diet that the patient needs; ``unmet`` lists those diets in order.  Tags are
+    compared whole and without case."""
+    def tags(text: str) -> Column:
+        return F.transform(dietary_tags(F.col(text)), F.lower)
+
+    needing = patients.select(F.col("id").alias("patient_id"), F.array_except(
+        tags("dietary_restrictions"), F.array(*map(F.lit, NO_DIET))).alias("needs")).where(F.size("needs") > 0)
+    dishes = menu.select(F.col("id").alias("item_id"), tags("dietary").alias("offers"))
+    unmet = F.array_sort(F.array_except("needs", "offers"))
+    return (once(orders.select("id", "patient_id", "item_id"), "id").join(needing, "patient_id").join(dishes, "item_id")
+            .select("id", "patient_id", "item_id", unmet.alias("unmet")).where(F.size("unmet") > 0))
+
+
 def order_details(orders: DataFrame, patients: DataFrame, menu: DataFrame, keys: DataFrame) -> DataFrame:
     """Notification payload for the given order ids: ids, status and waste
     with patient name, room and dish name.  Unknown ids give nothing."""
@@ -352,3 +381,24 @@ def receptionist_dashboard_view(tiffin: DataFrame, k: int = 10) -> dict[str, Dat
     """What the reception dashboard shows: packed-meal counts and the first
     k rows of the unfiltered list."""
     return {"counts": receptionist_dashboard(tiffin), "recent": recent_tiffin_orders(tiffin, k)}
+
+
+DASHBOARD_LABELS_SQL = """
+SELECT role, rank, id, patient_name, item_name,
+       CASE WHEN coalesce(room_number, '') = '' THEN '-' ELSE room_number END AS room_label,
+       replace(status, '_', ' ') AS status_label, strftime(created_at, '%b %d, %H:%M') AS created_label
+FROM (""" + RECENT_ORDERS_SQL + """)
+"""
+
+UNMET_DIETS_SQL = """
+WITH tags AS (
+  SELECT 'patient' AS kind, id, unnest(string_split(lower(dietary_restrictions), ',')) AS tag FROM patients
+  UNION ALL SELECT 'dish', id, unnest(string_split(lower(dietary), ',')) FROM menu_items),
+t AS (SELECT DISTINCT kind, id, regexp_replace(tag, '^[\\s\\x{00A0}]+|[\\s\\x{00A0}]+$', '', 'g') AS tag FROM tags)
+SELECT o.id, o.patient_id, o.item_id, list(n.tag ORDER BY n.tag) AS unmet
+FROM (SELECT DISTINCT id, patient_id, item_id FROM meal_orders) o
+JOIN menu_items m ON m.id = o.item_id
+JOIN t n ON n.kind = 'patient' AND n.id = o.patient_id AND n.tag NOT IN ('', 'no', 'none')
+WHERE NOT EXISTS (SELECT 1 FROM t d WHERE d.kind = 'dish' AND d.id = o.item_id AND d.tag = n.tag)
+GROUP BY ALL
+"""

@@ -12,10 +12,12 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trayline.operators import changes
+from trayline.operators import changes, reports, service_audit
 from trayline.session import apply_defaults, new_work_dir
+from trayline.sources import operational, schemas
 from trayline.sources.tables import read_table
 
 
@@ -65,6 +67,54 @@ def build_audit_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status change of every meal order: from and to which status, since when, by whom."""
+    orders, commands, users, patients, menu = _read(
+        spark, tables_dir, "meal_orders", "order_commands", "users", "patients", "menu_items")
+    return changes.order_status_history(orders, commands, users, patients, menu)
+
+
+def audit_service_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit rows that logins, logouts, sockets, status updates and emergencies leave in the
+    service's logs, written to the batch's own part of the audit table."""
+    logs = _read(spark, tables_dir, "login_attempts", "users", "requests", "service_events")
+    path = os.path.join(out_dir or new_work_dir(spark, "log-audit"), "audit_logs")
+    service_audit.audit_service_logs(*logs).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def propagate_staff_and_dish_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that go when dishes of no listed category and accounts of no listed role are
+    deleted and deletes cascade."""
+    orders, tiffin, menu, users = _read(spark, tables_dir, "meal_orders", "tiffin_orders", "menu_items", "users")
+
+    def unlisted(column: str, values: list[str]) -> Column:
+        return ~F.coalesce(F.col(column).isin(*values), F.lit(False))
+
+    return changes.cascade_dish_and_staff_deletes(
+        orders, tiffin, menu.where(unlisted("category", schemas.MENU_CATEGORIES)),
+        users.where(unlisted("role", schemas.ROLES)))
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw tables, apply the patient, order and packed-meal commands to the clean rows,
+    and return the report over the result.  Every step writes below ``out_dir``; a second run
+    needs a new folder and gives the same rows."""
+    out_dir = out_dir or new_work_dir(spark, "nightly")
+    apply_defaults(spark)
+    operational.load_operational_tables(spark, tables_dir, os.path.join(out_dir, "load"))
+    users, menu, patients, orders, tiffin = _read(spark, os.path.join(out_dir, "load", "clean"), "users", "menu_items",
+                                                  "patients", "meal_orders", "tiffin_orders")
+    for_patients, for_orders, for_tiffin = _read(spark, tables_dir, "patient_commands", "order_commands",
+                                                 "tiffin_commands")
+    patients = write_results(spark, changes.apply_patient_commands(patients, for_patients, users, orders),
+                             os.path.join(out_dir, "patients"))
+    orders = write_results(spark, changes.apply_order_commands(orders, for_orders, users, patients, menu),
+                           os.path.join(out_dir, "meal_orders"))
+    write_results(spark, changes.apply_tiffin_commands(tiffin, for_tiffin, users), os.path.join(out_dir, "tiffin_orders"))
+    return reports.report_rows(orders, patients, menu)
+
+
 def apply_patient_commands(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and apply patient create, edit and delete commands; writes snapshot, rejects and
     audit rows and returns the new snapshot."""

@@ -108,6 +108,27 @@ def report_bundle(spark: SparkSession, tables_dir: str, as_of=AS_OF,
     return written
 
 
+def report_bundle_workbook(spark: SparkSession, tables_dir: str, as_of=AS_OF,
+                           out_dir: str | None = None) -> DataFrame:
+    """The five sheets of the report workbook (30 days, 12 weeks, top 25), waste to one decimal,
+    each written as its own table."""
+    orders, patients, menu = _facts(spark, tables_dir)
+    rows = reports.report_bundle_rows(orders, patients, menu, as_of, *WORKBOOK_PRESET, sheets=True)
+    return exports.write_sections(rows, out_dir or new_work_dir(spark, "report-workbook"))
+
+
+def report_workbook_values(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """The workbook's waste sheet as its cells read: text with one decimal."""
+    orders, patients, _ = _facts(spark, tables_dir)
+    return reports.waste_sheet(orders, patients, as_of, WORKBOOK_PRESET[0])
+
+
+def waste_matrix_wide(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 14) -> DataFrame:
+    """The day x ward waste table as the stacked chart takes it: one map of all wards per day."""
+    orders, patients, _ = _facts(spark, tables_dir)
+    return reports.waste_matrix_wide(orders, patients, as_of, days)
+
+
 def export_report_csv(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                       preset: tuple[int, int, int] = WORKBOOK_PRESET,
                       out_dir: str | None = None) -> DataFrame:

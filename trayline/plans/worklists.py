@@ -52,6 +52,16 @@ def recent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      ["patient_name", "room_number"]))
 
 
+def dashboard_recent_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten newest worklist orders of each staff role with the dashboard's short labels."""
+    return W.dashboard_labels(recent_orders(spark, tables_dir))
+
+
+def unmet_diets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meal orders whose dish does not declare a diet that the patient needs."""
+    return W.unmet_diets(*_read(spark, tables_dir, "meal_orders", "patients", "menu_items"))
+
+
 def staff_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard counts (total, delivered, in kitchen, pending) within each staff role's worklist;
     the dashboard's ten newest rows per role come from ``staff_dashboard_view``."""

@@ -212,6 +212,7 @@ KEYS = {
 }
 
 # Value lists of the service.
+MENU_CATEGORIES = ["Breakfast", "Lunch", "Dinner", "Snack"]
 ROLES = ["admin", "nurse", "kitchen", "delivery", "receptionist"]
 STAFF_ROLES = ["admin", "nurse", "kitchen", "delivery"]
 ORDER_STATUSES = ["placed", "in_kitchen", "out_for_delivery", "delivered", "cancelled"]
