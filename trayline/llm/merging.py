@@ -100,7 +100,7 @@ class Remembered(dict):
     the frequent words stay.
     Words of over ``longest`` characters are forgotten at the next call."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 500_000, longest: int = 64):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 1_000_000, longest: int = 64):
         super().__init__()
         self.compute, self.limit, self.longest, self.long = compute, limit, longest, []
 
