@@ -32,7 +32,9 @@ def test_wide_waste_holds_every_cell(spark, odd):
 
 
 def test_workbook_waste_equals_its_sheet(spark, odd):
-    rows = reports.report_bundle_workbook(spark, odd).where("section = 'Waste'").collect()
+    rows = reports.report_bundle_workbook(spark, odd).collect()
+    assert list(dict.fromkeys(r.section for r in rows)) == R.SHEET_NAMES
+    rows = [r for r in rows if r.section == "Waste"]
     sheet = reports.report_workbook_values(spark, odd).collect()
     assert sorted((r.label, r.value) for r in rows) == sorted(
         (f"{r.day} | {r.ward}", float(r.waste_percent)) for r in sheet)

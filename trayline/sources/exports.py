@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SECTION_ORDER = ["daily", "weekly", "top_dish", "dietary", "waste"]
+# The report's sections, then the workbook's sheets.
+SECTION_ORDER = ["daily", "weekly", "top_dish", "dietary", "waste",
+                 "Daily", "Weekly", "Top Dishes", "Dietary", "Waste"]
 
 REPORT_CSV_SCHEMA = T.StructType([
     T.StructField("Section", T.StringType()),
