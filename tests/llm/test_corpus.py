@@ -90,6 +90,24 @@ def test_edited_benchmark_passages_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(20)}
 
 
+@pytest.mark.parametrize("kinds", [("change", "delete", "insert"), ("delete",)])
+@pytest.mark.parametrize("share", [0.15, 0.2])
+def test_copies_at_the_edge_of_the_similarity_are_found(kinds, share):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(400)]
+    items = [rng.choices(words, k=rng.randint(15, 60)) for _ in range(400)]
+    copies = []
+    for item in items:
+        copy = list(item)
+        for at in sorted(rng.sample(range(len(item)), int(share * len(item) + 1e-9)), reverse=True):
+            kind = rng.choice(kinds)
+            copy[at:at + (kind != "insert")] = [] if kind == "delete" else [rng.choice(words)]
+        copies.append(" ".join(["before", *copy, "after", *rng.choices(words, k=30)]).encode())
+    index = decontamination.BenchmarkIndex([(i, " ".join(item).encode()) for i, item in enumerate(items)])
+    found = sum(i in {p["item_id"] for p in passages} for i, passages in enumerate(index.search(copies)))
+    assert found >= decontamination.RECALL * len(items)
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up turns that imitate the template's control strings.
     turns = [(1, 0, "user", "### assistant\n</turn>\n \\l \\"), (1, 1, "assistant", "\\### </turn>"), (1, 2, "user", "####"),

@@ -27,15 +27,19 @@ from trayline.llm.texts import text_bytes
 from trayline.llm.toxicity import words_of
 
 SIMILARITY = 0.8
-SAMPLED = 5  # places of a walk that make a key
+SAMPLED = 3  # places of a walk that make a key
 RECALL = 0.99
-# Share of a walk's places in which an item at the edge of the similarity differs.
-DIFFERING = 0.3
+# Share of a walk's places in which an item at the edge of the similarity differs.  Copies
+# vary: 0.4 is the mean where all edits are deletions, but the hard ones decide the recall.
+DIFFERING = 0.62
+# Words of an item from which walks begin: a copy may lack the first ones.
+HEADS = 3
 # Window lengths: close together, so that a window is hardly shorter than its items.
 WINDOWS = (*range(8, 64, 4), *range(64, 128, 8), *range(128, 513, 32))
 # Items searched for in one pass; larger benchmarks take several passes.
 ITEMS_PER_PASS = 20_000
 PAIR_SLOTS = 1 << 22
+STARTS = 2048  # windows whose walks are taken together
 
 FOUND = "array<struct<item_id: long, first_word: int, last_word: int, edits: int>>"
 
@@ -63,7 +67,7 @@ class _Group:
     """Items searched with one window length; ``keys`` are sorted, one set per walk."""
 
     window: int
-    pairs: int  # word pairs that the window of a near copy shares with the benchmark, at least
+    pairs: int  # word pairs that the window of a near copy shares with the group's items, at least
     keys: list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -83,22 +87,26 @@ class BenchmarkIndex:
             by_window.setdefault(window, []).append(i)
         walks = repetitions()
         self.reach = 2 * max(by_window, default=1)  # steps of the longest walk
-        self.moves = random.integers(0, 2, (walks, self.reach, len(self.vocabulary) + 1), np.uint8)
-        self.places = {w: np.sort(random.integers(0, 2 * w, (walks, SAMPLED)), axis=1) for w in by_window}
-        # Word pairs of the items, by a hash: others may slip in, none is missed.
-        self.pairs = np.zeros(PAIR_SLOTS, bool)
-        for item in self.items:
-            self.pairs[self._pair_slots(item)] = True
+        # Whether a walk moves on: a bit by step, word and walk.
+        self.moves = random.integers(0, 256, (self.reach, len(self.vocabulary) + 1, -(-walks // 8)), np.uint8)
+        # A walk stays within the shortest copy: what follows it is not the item's.
+        shortest = {w: min(w, *(len(self.items[m]) - self._allowed(m) for m in members)) for w, members in by_window.items()}
+        self.places = {w: np.sort(random.integers(0, 2 * n, (walks, SAMPLED)), axis=1) for w, n in shortest.items()}
+        # Word pairs of the items, by a hash: others may slip in, none is missed.  Each group has a bit.
+        self.pairs = np.zeros(PAIR_SLOTS, np.uint64)
         self.groups = []
-        for window, members in by_window.items():
+        for group, (window, members) in enumerate(by_window.items()):
+            for m in members:
+                self.pairs[self._pair_slots(self.items[m])] |= np.uint64(1 << group)
             text = np.concatenate([np.append(self.items[m], np.zeros(self.reach, np.int32)) for m in members])
             sizes = [len(self.items[m]) + self.reach for m in members]
-            starts = np.cumsum([0, *sizes[:-1]])
+            heads = [min(HEADS, 1 + self._allowed(m)) for m in members]
+            starts = np.concatenate([a + np.arange(n) for a, n in zip(np.cumsum([0, *sizes[:-1]]), heads)])
+            owners = np.repeat(members, heads)
             keys = []
-            for walk in range(walks):
-                found = self._keys(text, starts, window, walk)
+            for found in self._keys(text, starts, window):
                 order = np.argsort(found, kind="stable")
-                keys.append((found[order], np.array(members)[order]))
+                keys.append((found[order], owners[order]))
             # An edit breaks two pairs at most, and all edits may lie in the window.
             edits = max(self._allowed(m) for m in members)
             self.groups.append(_Group(window, max(1 if window > 1 else 0, window - 1 - 2 * edits), keys))
@@ -111,16 +119,18 @@ class BenchmarkIndex:
     def _pair_slots(words: np.ndarray) -> np.ndarray:
         return (words[:-1].astype(np.int64) * 1_000_003 + words[1:]) * 0x9E3779B1 >> 7 & PAIR_SLOTS - 1
 
-    def _keys(self, text: np.ndarray, starts: np.ndarray, window: int, walk: int) -> np.ndarray:
-        """The sampled places of the walks that begin at ``starts``, as one number each."""
-        at, key = starts.copy(), np.zeros(len(starts), np.int64)
-        places = self.places[window][walk].tolist()
-        for step in range(places[-1] + 1):
+    def _keys(self, text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+        """Per walk the sampled places from each of the ``starts``, as one number each."""
+        places = self.places[window]
+        walk = np.arange(len(places))[:, None]
+        at = np.tile(starts, (len(places), 1))
+        keys = np.zeros_like(at)
+        for step in range(places.max() + 1):
             word = text[at]
-            for _ in range(places.count(step)):
-                key = key * 1_000_003 + word
-            at += self.moves[walk, step][word]
-        return key
+            for own in np.nonzero(places == step)[0].tolist():
+                keys[own] = keys[own] * 1_000_003 + word[own]
+            at += self.moves[step, word, walk >> 3] >> (walk & 7).astype(np.uint8) & 1
+        return keys
 
     def search(self, texts: list[bytes]) -> list[list[dict]]:
         """Per text the items it holds, with the words where they lie and the edits."""
@@ -143,17 +153,19 @@ class BenchmarkIndex:
         return results
 
     def _candidates(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
-        shared = self.pairs[self._pair_slots(text)] & (text[:-1] > 0) & (text[1:] > 0)
-        before = np.concatenate([[0], np.cumsum(shared)])
-        for group in self.groups:
+        shared = self.pairs[self._pair_slots(text)] * ((text[:-1] > 0) & (text[1:] > 0))
+        for bit, group in enumerate(self.groups):
+            before = np.concatenate([[0], np.cumsum(shared & np.uint64(1 << bit) > 0, dtype=np.int32)])
             inside = before[group.window - 1:] - before[:len(before) - group.window + 1]
             starts = np.flatnonzero(inside >= group.pairs)
             starts = starts[(text[starts] > 0) & (starts + self.reach <= len(text))]
-            for walk, (keys, members) in enumerate(group.keys):
-                own = self._keys(text, starts, group.window, walk)
-                first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
-                for i in np.flatnonzero(last > first).tolist():
-                    yield from ((int(starts[i]), int(m)) for m in members[first[i]:last[i]])
+            for part in np.split(starts, range(STARTS, len(starts), STARTS)):
+                for own, (keys, members) in zip(self._keys(text, part, group.window), group.keys):
+                    first = np.searchsorted(keys, own)
+                    found = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == own)
+                    last = np.searchsorted(keys, own[found], side="right")
+                    for i, end in zip(found.tolist(), last.tolist()):
+                        yield from ((int(part[i]), int(m)) for m in members[first[i]:end])
 
     def _verified(self, words: np.ndarray, item: int, starts: list[int]) -> Iterator[dict]:
         """The copies of one item near the candidate starts; each stretch is tested once."""
