@@ -138,6 +138,24 @@ def test_main_text_follows_the_host(spark):
     assert {r.page_id: r.text for r in found} == {n: f"A & B\nFirst part of {n}\nSecond part" for n in range(3)} | {9: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Lead</p><div class='body'><p>{long}</p></div></article>",
+    "<div class='post'><h1>Title</h1><p>Lead</p><div class='post-body'><p>{long}</p></div></div>",
+    "<div><h1>Title</h1><p>Lead</p><ul><li>{long}</ul></div>",
+    "<div class='content has-sidebar'><h1>Title</h1><p>Lead</p><p>{long}</p></div>",
+    "<div class='site header-fixed'><main><h1>Title</h1><p>Lead</p><p>{long}</p></main></div>",
+    "<div class='has-sidebar'><article class='post comments-open'><h1>Title</h1><p>Lead</p><p>{long}</p></article></div>"])
+def test_main_text_is_the_whole_article(page):
+    long = "many words " * 30 + "end"
+    html = f"<body>{page.format(long=long)}<div id='comments'><article class='comment'>Nice!</article></div></body>"
+    assert main_text.extracted(html, main_text.proposed_path(html)) == f"Title\nLead\n{long}"
+
+
+def test_long_comments_are_not_the_main_text():
+    html = f"<head><meta name='a'><body><div class='post'><p>Short</p></div><div id='comments'><p>{'Nice! ' * 50}</p></div></body>"
+    assert main_text.extracted(html, main_text.proposed_path(html)) == "Short"
+
+
 def test_statistics_of_a_text():
     names = dict(zip(quality.COUNTS, quality.statistics("é b c é b c x$\né b c é b c x$\n\n".encode())))
     assert [names[c] for c in quality.COUNTS[:5]] == [14, 16, 2, 1, 14]

@@ -31,24 +31,58 @@ OTHER = re.compile(r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|promo|pro
                    r"popup|modal|overlay|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|"
                    r"disqus|replies|respond|related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|"
                    r"pagination|pager|toolbar|hidden)(?:$|[^a-z])")
+# Words of a class or id that name a whole article.
+CONTENT = re.compile(r"(?:^|[^a-z])(?:article|content|entry|post|story)(?:$|[^a-z])")
+# Containers that are only part of an article, even if they hold most of it.
+PARTS = {"ul", "ol", "dl", "table", "tbody", "tr", "blockquote", "figure"}
 # The proposed container holds at least this share of a page's readable text.
 MOST = 0.8
 
 
+class _Container:
+    """An element around text; ``size`` counts the characters inside."""
+
+    def __init__(self, tag: str, names: str, parent: _Container | None):
+        # A body also ends a head that was never closed.
+        self.tag, self.parent, self.size = tag, None if tag == "body" else parent, 0
+        self.unread = tag in LEFT_OUT or bool(self.parent and self.parent.unread)
+        other = [bool(OTHER.search(name)) for name in names.split()]
+        self.doubtful = any(other) and tag != "body"
+        self.only_other = self.doubtful and all(other)
+        self.holds_article = False
+
+    def around(self) -> Iterator[_Container]:
+        """The element and those that enclose it."""
+        at: _Container | None = self
+        while at:
+            yield at
+            at = at.parent
+
+    def is_left_out(self, total: int) -> bool:
+        """Class words such as ``has-sidebar`` also stand on wrappers of the article."""
+        named_else = not self.only_other and 2 * self.size >= total
+        return self.doubtful and not self.holds_article and not named_else
+
+
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """The text blocks of a page outside menus, adverts and the like: the path of
     the containers around each, its text, and its characters inside links."""
-    open_tags: list[tuple[str, str, bool]] = []  # tag, name in paths, left out
+    open_tags: list[tuple[str, str, _Container]] = []  # tag, name in paths, element
+    containers: list[_Container] = []
+    found_blocks: list[tuple[tuple[str, ...], str, int, _Container | None]] = []
     path: tuple[str, ...] = ()
     text: list[str] = []
     linked = in_link = 0
     at = 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def block() -> None:
         nonlocal linked
         whole = " ".join(unescape("".join(text)).split())
-        if whole and not (open_tags and open_tags[-1][2]):
-            yield path, whole, linked
+        inner = open_tags[-1][2] if open_tags else None
+        if whole and not (inner and inner.unread):
+            found_blocks.append((path, whole, linked, inner))
+            for container in inner.around() if inner else ():
+                container.size += len(whole)
         text.clear()
         linked = 0
 
@@ -72,25 +106,50 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             if tag == "br":
                 text.append(" ")
             continue
-        yield from block()
+        block()
         if tag not in CONTAINERS:
             continue
         if not closes:
             names = " ".join(a or b or c for a, b, c in CLASS.findall(found[3])).lower() if found[3] else ""
             name = ".".join([tag, *sorted(re.sub(r"\d+", "#", names).split())])
-            out = tag in LEFT_OUT or bool(names and OTHER.search(names)) or bool(open_tags and open_tags[-1][2])
-            open_tags.append((tag, name, out and tag != "body"))
+            containers.append(_Container(tag, names, open_tags[-1][2] if open_tags else None))
+            open_tags.append((tag, name, containers[-1]))
         else:
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == tag:
                     del open_tags[i:]
                     break
         path = tuple(name for _, name, _ in open_tags)
-    yield from block()
+    block()
+    total = sum(len(whole) for _, whole, _, _ in found_blocks)
+    for container in containers:
+        if container.size and (container.tag == "main" or container.tag == "article" and not container.only_other
+                               and 2 * container.size >= total):
+            for outer in container.around():
+                outer.holds_article = True
+    left_out = {id(c) for c in containers if c.is_left_out(total)}
+    for path, whole, linked, inner in found_blocks:
+        if not left_out or not inner or not any(id(c) in left_out for c in inner.around()):
+            yield path, whole, linked
+
+
+def whole_article(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the article that a container is part of: its title, lead or other
+    paragraphs may stand outside the container with most of the text."""
+    tags = [name.split(".")[0] for name in path]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return path[:len(tags) - tags[::-1].index(tag)]
+    for depth, name in enumerate(path, 1):
+        if tags[depth - 1] != "body" and CONTENT.search(name):
+            return path[:depth]
+    while path and tags[len(path) - 1] in PARTS:
+        path = path[:-1]
+    return path
 
 
 def proposed_path(html: str) -> str | None:
-    """Path of the deepest container with most of the page's text; links count against it."""
+    """Path of the article around the deepest container with most of the page's text; links count against it."""
     held: dict[tuple[str, ...], int] = {}
     total = 0
     for path, text, linked in blocks(html):
@@ -99,7 +158,7 @@ def proposed_path(html: str) -> str | None:
         for depth in range(len(path) + 1):
             held[path[:depth]] = held.get(path[:depth], 0) + worth
     enough = [path for path, worth in held.items() if total and worth >= MOST * total]
-    return ">".join(max(enough, key=len)) if enough else None
+    return ">".join(whole_article(max(enough, key=len))) if enough else None
 
 
 def extracted(html: str, path: str | None) -> str:
