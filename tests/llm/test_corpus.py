@@ -162,6 +162,15 @@ def test_statistics_of_a_text():
     assert quality.statistics(b"") == (0,) * len(quality.COUNTS)
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(101)]
+    rows = [(i, texts[max(0, i - 900)], 1) for i in range(1_000)]
+    grow, sizes = quality.IsolationForest.grow, []
+    monkeypatch.setattr(quality.IsolationForest, "grow", staticmethod(lambda rows: sizes.append(len(rows)) or grow(rows)))
+    quality.fit(spark.createDataFrame(rows, "doc_id long, text string, quality int"), sample_rows=200)
+    assert 130 < sizes[0] < 270
+
+
 def test_held_out_labels(spark, sf001):
     folder = os.path.join(os.path.dirname(sf001), "sf0.1")
     documents, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))

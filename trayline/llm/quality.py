@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.llm.texts import text_bytes
+from trayline.llm.texts import sampled, text_bytes
 
 WHITE = b"\t\n\x0b\x0c\r "
 SYMBOLS = b"#*$%&|<>"
@@ -141,17 +141,14 @@ def _fails_base(count) -> Column:
 def fit(texts: DataFrame, sample_rows: int = 20_000) -> QualityModel:
     """Grow the forest and set its threshold from ``texts`` (``text``, ``quality`` 0 or 1).
 
-    About ``sample_rows`` rows are used, chosen by their text's hash; only their
+    About ``sample_rows`` rows are used, chosen by the hash of ``doc_id`` and text; only their
     statistics reach the driver.  The forest grows on documents that pass the
     base rules: those of good quality and few of the others, so that even a
     frequent kind of junk is rare there, but stretches the ranges to split.  The
     threshold is the one with the fewest wrong verdicts, a wrongly rejected good
     document counting twice.  Without good documents nothing is rejected.
     """
-    texts = texts.where("quality is not null").select("text", "quality")
-    share = sample_rows / max(1, texts.count())
-    if share < 1:
-        texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    texts = sampled(texts.where("quality is not null"), sample_rows)
     rows = texts.select("quality", statistics_column("text").alias("s")).where(~_fails_base(lambda c: F.col(f"s.{c}")))
     table = rows.select("quality", "s.*").toPandas().sort_values(["quality", *COUNTS])
     seen, good = rates(table[COUNTS].to_numpy()), table["quality"].to_numpy() == 1

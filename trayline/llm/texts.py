@@ -24,6 +24,16 @@ def text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def sampled(texts: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows, chosen by a hash of ``text`` and, if there is one, ``doc_id``,
+    which tells the copies of a text apart."""
+    share = rows / max(1, texts.count())
+    if share >= 1:
+        return texts
+    chosen_by = [c for c in ("doc_id", "text") if c in texts.columns]
+    return texts.where(F.pmod(F.xxhash64(*chosen_by), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayline.llm.texts import saved, text_bytes
+from trayline.llm.texts import sampled, saved, text_bytes
 
 # ASCII letters in lower case, everything else in ASCII but digits as a blank.
 LETTERS = bytes(i if i > 127 else ord(chr(i).lower()) if chr(i).isalnum() else 32 for i in range(256))
@@ -105,7 +105,7 @@ def fit(texts: DataFrame, prior: float = 200.0, least_z: float = 2.6, step: floa
         sample_rows: int = 20_000) -> ToxicityModel:
     """Learn the terms from ``texts`` with columns ``text`` and ``toxic`` (0 or 1).
 
-    About ``sample_rows`` rows are used, chosen by their text's hash.  Words
+    About ``sample_rows`` rows are used, chosen by the hash of ``doc_id`` and text.  Words
     that stand in more toxic documents than their share are candidates.  They
     are then counted by their neighbours: a passage that is copied into many
     documents gives each of its words one context, so it makes none of them a
@@ -113,11 +113,8 @@ def fit(texts: DataFrame, prior: float = 200.0, least_z: float = 2.6, step: floa
     the log-odds ratio that a term needs in standard errors.  Rows without a
     label are not used; without toxic rows the model has no terms.
     """
-    labelled = texts.where("toxic is not null").select(
+    labelled = sampled(texts.where("toxic is not null"), sample_rows).select(
         text_bytes("text").alias("text"), F.when(F.col("toxic") == 1, 1).otherwise(0).alias("toxic"))
-    share = sample_rows / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
     labelled = saved(labelled, "labelled-texts")
 
     @F.arrow_udf("array<binary>")
