@@ -35,6 +35,17 @@ def test_pieces_equal_the_library(documents):
         assert (row.ids, row.decoded) == (ids, library.decode(ids))
 
 
+def test_merged_segments_equal_the_library(monkeypatch):
+    encoder = sentencepiece_codec.PieceEncoder(vocabulary("piece_bpe_32k.model"))
+    marked = ["▁" + t.replace(" ", "▁") for t in ODD_TEXTS if t]
+    segments = sorted({s for t in marked for s in encoder.segments.findall(t) if s})
+    start = len(encoder.library.encode("\n"))
+    assert encoder.merge(segments) == [encoder.library.encode("\n" + s)[start:] for s in segments]
+    monkeypatch.setattr(encoder, "merge", lambda segments: [[0] for _ in segments])
+    with pytest.raises(ValueError, match="▁words"):
+        encoder.checked(["▁words"])
+
+
 def test_token_counts_and_files_equal_the_library(spark, documents, tmp_path):
     import tokenizers
     library = tokenizers.Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))

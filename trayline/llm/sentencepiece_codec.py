@@ -86,11 +86,14 @@ class PieceEncoder:
         """Piece ids (32-bit integers) of each segment, as the library gives them behind a line break.
 
         A line break merges with nothing, so a segment's ids are the same there
-        as anywhere.  Should the library ever disagree, its ids are taken.
+        as anywhere.  Should the library ever disagree, an error names the segment.
         """
         start = len(self.library.encode("\n"))
         expected = self.library.encode(["\n" + s for s in segments], num_threads=1)
-        ids = [i if i == right[start:] else right[start:] for i, right in zip(self.merge(segments), expected)]
+        ids = self.merge(segments)
+        for segment, own, right in zip(segments, ids, expected):
+            if own != right[start:]:
+                raise ValueError(f"segment {segment!r} was merged to {own}, the library gives {right[start:]}")
         data = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
         ends = [0, *accumulate(4 * len(i) for i in ids)]
         return [data[a:b] for a, b in pairwise(ends)]
