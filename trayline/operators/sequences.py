@@ -92,6 +92,26 @@ def _latest_so_far(tagged: DataFrame, value: str, name: str) -> DataFrame:
             .withColumn(name, F.coalesce("_sq_running", "_sq_carry")))
 
 
+def running_total(df: DataFrame, key: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of the integer column ``value`` over the rows of the same
+    ``key`` up to this one, in ``order`` (which should leave no ties).
+
+    Each slice sums up its own rows; what the slices before it add for the same key
+    comes from a table with one row per slice and key."""
+    tagged = tag_sorted(df, [*key, *order])
+    so_far = Window.partitionBy(PID, *key).orderBy(MID).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*key).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy(PID, *key).agg(F.sum(value).alias("_sq_total"))
+    carry = totals.select(F.col(PID).alias("_sq_slice"), *[F.col(k).alias(f"_sq_key{i}") for i, k in enumerate(key)],
+                          F.sum("_sq_total").over(before).alias("_sq_carry"))
+    same = F.col(PID) == F.col("_sq_slice")
+    for i, k in enumerate(key):
+        same = same & F.col(k).eqNullSafe(F.col(f"_sq_key{i}"))
+    out = tagged.withColumn("_sq_running", F.sum(value).over(so_far)).join(carry, same).withColumn(
+        name, F.col("_sq_running") + F.coalesce("_sq_carry", F.lit(0)))
+    return out.drop(*[c for c in out.columns if c.startswith("_sq_")])
+
+
 def carry_forward(df: DataFrame, key: str, order: list[Column], value: str) -> DataFrame:
     """Replace ``value`` by its latest non-null value at or before each row among
     the rows of the same ``key``, taken in ``order``; NULL where there is none."""
