@@ -3,13 +3,16 @@ operator with production parameters to its whole table and returns the result.""
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayline.llm import (chat, decontamination, main_text, quality, sentencepiece_codec, simhash, token_counts,
-                          token_files, toxicity, warc)
+from trayline.llm import (chat, decontamination, filter_audit, importance_sampling, main_text, mixing, quality,
+                          sentencepiece_codec, simhash, token_counts, token_files, toxicity, warc)
 from trayline.llm.texts import read, saved, tokenizer_path
 from trayline.session import new_work_dir
+from trayline.sources.tables import table_path
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +88,22 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     texts = main_text.extract_main_text(read(spark, tables_dir, "pages", "page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words resemble the benchmark's."""
+    documents = read(spark, tables_dir, "documents", "doc_id", "text")
+    return importance_sampling.importance_sample(documents, read(spark, tables_dir, "benchmark", "text"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of the filters."""
+    return filter_audit.audit_filters(spark, table_path(tables_dir, "documents"), read(spark, tables_dir, "labels", "*"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All sources mixed by the weights 3, 1, 2, repeating in order of their names, to one and a
+    half times the corpus."""
+    documents = read(spark, tables_dir, "documents", "doc_id", "text", "source")
+    sources = sorted((r.source for r in documents.select("source").distinct().collect()), key=lambda s: (s is None, s or ""))
+    return mixing.mix_sources(documents, dict(zip(sources, cycle((3, 1, 2)))))
