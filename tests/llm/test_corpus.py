@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -40,8 +41,8 @@ def test_merged_segments_equal_the_library(monkeypatch):
     marked = ["▁" + t.replace(" ", "▁") for t in ODD_TEXTS if t]
     segments = sorted({s for t in marked for s in encoder.segments.findall(t) if s})
     start = len(encoder.library.encode("\n"))
-    assert encoder.merge(segments) == [encoder.library.encode("\n" + s)[start:] for s in segments]
-    monkeypatch.setattr(encoder, "merge", lambda segments: [[0] for _ in segments])
+    assert [encoder.merge(s) for s in segments] == [encoder.library.encode("\n" + s)[start:] for s in segments]
+    monkeypatch.setattr(encoder, "merge", lambda segment: [0])
     with pytest.raises(ValueError, match="▁words"):
         encoder.checked(["▁words"])
 
@@ -155,13 +156,25 @@ def test_main_text_follows_the_host(spark):
     "<div><h1>Title</h1><p>Lead</p><ul><li>{long}</ul></div>",
     "<div class='content has-sidebar'><h1>Title</h1><p>Lead</p><p>{long}</p></div>",
     "<div class='site header-fixed'><main><h1>Title</h1><p>Lead</p><p>{long}</p></main></div>",
-    "<div class='has-sidebar'><article class='post comments-open'><h1>Title</h1><p>Lead</p><p>{long}</p></article></div>"])
+    "<div class='has-sidebar'><article class='post comments-open'><h1>Title</h1><p>Lead</p><p>{long}</p></article></div>",
+    "<article><header class='entry-header'><h1>Title</h1></header><div class='notice-board'>Lead</div><p>{long}</p></article>",
+    "<article><h1>Title</h1><section class='related-work'>Lead</section><div class='ad-slot'>Buy</div><p>{long}</p></article>",
+    "<header><p>Site</p></header><article><h1>Title</h1><p>Lead</p><p>{long}</p><aside class='related-posts'>More</aside></article>"])
 def test_main_text_is_the_whole_article(page):
     long = "many words " * 30 + "end"
     html = f"<body>{page.format(long=long)}<div id='comments'><article class='comment'>Nice!</article></div></body>"
     assert main_text.extracted(html, main_text.proposed_path(html)) == f"Title\nLead\n{long}"
 
 
+@pytest.mark.parametrize("broken", ["<a b='", '<p class="a" "', "<div>", "<", "</div>", "<!--", "<a "])
+def test_broken_markup_takes_linear_time(broken):
+    """A megabyte of markup broken on purpose; each piece alone is harmless."""
+    start = time.perf_counter()
+    html = "<p>Text</p>" + broken * (1_000_000 // len(broken))
+    assert main_text.extracted(html, main_text.proposed_path(html)).startswith("Text")
+    assert time.perf_counter() - start < 20
+
+
 def test_long_comments_are_not_the_main_text():
     html = f"<head><meta name='a'><body><div class='post'><p>Short</p></div><div id='comments'><p>{'Nice! ' * 50}</p></div></body>"
     assert main_text.extracted(html, main_text.proposed_path(html)) == "Short"

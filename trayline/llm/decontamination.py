@@ -38,7 +38,8 @@ HEADS = 3
 WINDOWS = (*range(8, 64, 4), *range(64, 128, 8), *range(128, 513, 32))
 # Items searched for in one pass; larger benchmarks take several passes.
 ITEMS_PER_PASS = 20_000
-PAIR_SLOTS = 1 << 22
+# Places in the table of random bits that decide whether a walk moves on.
+MOVES = 1 << 18
 STARTS = 2048  # windows whose walks are taken together
 
 FOUND = "array<struct<item_id: long, first_word: int, last_word: int, edits: int>>"
@@ -87,13 +88,14 @@ class BenchmarkIndex:
             by_window.setdefault(window, []).append(i)
         walks = repetitions()
         self.reach = 2 * max(by_window, default=1)  # steps of the longest walk
-        # Whether a walk moves on: a bit by step, word and walk.
-        self.moves = random.integers(0, 256, (self.reach, len(self.vocabulary) + 1, -(-walks // 8)), np.uint8)
+        # Whether a walk moves on: a bit by step and word, which are hashed to a row, and by walk.
+        self.moves = random.integers(0, 256, (MOVES, -(-walks // 8)), np.uint8)
+        self.rows = random.integers(0, MOVES, self.reach)
         # A walk stays within the shortest copy: what follows it is not the item's.
         shortest = {w: min(w, *(len(self.items[m]) - self._allowed(m) for m in members)) for w, members in by_window.items()}
         self.places = {w: np.sort(random.integers(0, 2 * n, (walks, SAMPLED)), axis=1) for w, n in shortest.items()}
         # Word pairs of the items, by a hash: others may slip in, none is missed.  Each group has a bit.
-        self.pairs = np.zeros(PAIR_SLOTS, np.uint64)
+        self.pairs = np.zeros(1 << (16 * sum(map(len, self.items)) + 1).bit_length(), np.uint64)
         self.groups = []
         for group, (window, members) in enumerate(by_window.items()):
             for m in members:
@@ -115,9 +117,8 @@ class BenchmarkIndex:
         """Edits up to which a stretch of text is a copy of the item."""
         return int(len(self.items[item]) * (1 - self.similarity) + 1e-9)
 
-    @staticmethod
-    def _pair_slots(words: np.ndarray) -> np.ndarray:
-        return (words[:-1].astype(np.int64) * 1_000_003 + words[1:]) * 0x9E3779B1 >> 7 & PAIR_SLOTS - 1
+    def _pair_slots(self, words: np.ndarray) -> np.ndarray:
+        return (words[:-1].astype(np.int64) * 1_000_003 + words[1:]) * 0x9E3779B1 >> 7 & len(self.pairs) - 1
 
     def _keys(self, text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
         """Per walk the sampled places from each of the ``starts``, as one number each."""
@@ -129,7 +130,7 @@ class BenchmarkIndex:
             word = text[at]
             for own in np.nonzero(places == step)[0].tolist():
                 keys[own] = keys[own] * 1_000_003 + word[own]
-            at += self.moves[step, word, walk >> 3] >> (walk & 7).astype(np.uint8) & 1
+            at += self.moves[word * 40_503 + self.rows[step] & MOVES - 1, walk >> 3] >> (walk & 7).astype(np.uint8) & 1
         return keys
 
     def search(self, texts: list[bytes]) -> list[list[dict]]:

@@ -16,21 +16,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""",
-                   re.DOTALL)
+from trayline.llm.texts import saved
+
+NAME = re.compile(r"(/?)([a-zA-Z][^\s/>]*)")
+# The rest of a tag up to its bracket; one inside quotation marks doesn't count.
+REST = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+# Elements nested deeper count as part of those around them, as in browsers.
+DEEPEST = 512
 CLASS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "xmp"}
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "table", "tr", "tbody", "center", "nav", "header",
               "footer", "aside", "form", "dialog", "menu", "head", "select", "button", "figure", "blockquote", "ul", "ol", "dl"}
-LEFT_OUT = {"nav", "header", "footer", "aside", "form", "dialog", "menu", "head", "select", "button"}
+LEFT_OUT = {"nav", "footer", "aside", "form", "dialog", "menu", "head", "select", "button"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
-# Words in a class, id or role that name something other than the article.
-OTHER = re.compile(r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|promo|promotion|sponsor(?:ed)?|cookies?|consent|notice|"
-                   r"popup|modal|overlay|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|"
-                   r"disqus|replies|respond|related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|"
-                   r"pagination|pager|toolbar|hidden)(?:$|[^a-z])")
+# Names in a class, id or role of something other than the article, alone or with words for its form.
+OTHER = set("""ad ads advert adverts advertisement banner promo promotion sponsor sponsored cookie cookies consent notice
+popup modal overlay sidebar widget menu nav navbar navigation breadcrumb breadcrumbs masthead footer comment comments disqus
+replies respond related recommended share sharing social newsletter subscribe signup login search pagination pager toolbar
+hidden complementary contentinfo""".split())
+FORM = set("""area bar block box button buttons container content form group inner item items left link links list main outer
+panel post posts right section site slot top bottom unit wrap wrapper""".split())
+# A header names the page's own only outside an article; inside it holds the title.
+HEADER = {"header"}
+# An element with such a class or id is no advert or menu, whatever its other classes say.
+ARTICLE = {"article", "content", "entry", "post", "story"}
 # Words of a class or id that name a whole article.
 CONTENT = re.compile(r"(?:^|[^a-z])(?:article|content|entry|post|story)(?:$|[^a-z])")
 # Containers that are only part of an article, even if they hold most of it.
@@ -40,16 +51,19 @@ MOST = 0.8
 
 
 class _Container:
-    """An element around text; ``size`` counts the characters inside."""
+    """An element around text."""
 
     def __init__(self, tag: str, names: str, parent: _Container | None):
         # A body also ends a head that was never closed.
-        self.tag, self.parent, self.size = tag, None if tag == "body" else parent, 0
-        self.unread = tag in LEFT_OUT or bool(self.parent and self.parent.unread)
-        other = [bool(OTHER.search(name)) for name in names.split()]
-        self.doubtful = any(other) and tag != "body"
-        self.only_other = self.doubtful and all(other)
-        self.holds_article = False
+        self.parent = None if tag == "body" else parent
+        words = [set(re.split("[^a-z]+", name)) - {""} for name in names.split()]
+        article = tag in ("article", "main") or any(w and w <= ARTICLE for w in words)
+        self.in_article = article or bool(self.parent and self.parent.in_article)
+        other = OTHER if self.in_article else OTHER | HEADER
+        self.unread = tag in LEFT_OUT or tag == "header" and not self.in_article
+        self.named_other = tag != "body" and not any(w and w <= ARTICLE for w in words) and any(
+            w & other and w <= other | FORM for w in words)
+        self.holds_main = False
 
     def around(self) -> Iterator[_Container]:
         """The element and those that enclose it."""
@@ -58,47 +72,64 @@ class _Container:
             yield at
             at = at.parent
 
-    def is_left_out(self, total: int) -> bool:
-        """Class words such as ``has-sidebar`` also stand on wrappers of the article."""
-        named_else = not self.only_other and 2 * self.size >= total
-        return self.doubtful and not self.holds_article and not named_else
+    def is_left_out(self) -> bool:
+        return self.unread or self.named_other and not self.holds_main
+
+
+def tags(html: str) -> Iterator[tuple[str, str | None, bool, str]]:
+    """The page cut at its tags: the text before each, its name in lower case, whether it
+    closes an element, and its attributes.  Comments and declarations have no name.
+
+    Every character is looked at a bounded number of times: once quotation marks turn out
+    not to be closed, they no longer hide brackets."""
+    at, quotes = 0, True
+    begin = html.find("<")
+    while begin >= 0:
+        name = NAME.match(html, begin + 1)
+        if html.startswith("<!--", begin):
+            end = html.find("-->", begin + 4)
+            end = len(html) if end < 0 else end + 3
+        elif name or html[begin + 1:begin + 2] in ("!", "?"):
+            rest = REST.match(html, name.end()) if name and quotes else None
+            quotes = quotes and (rest is not None or not name)
+            end = rest.end() if rest else html.find(">", begin) + 1
+            if not end:
+                break
+        else:  # a bracket in the text
+            begin = html.find("<", begin + 1)
+            continue
+        text = html[at:begin]
+        closes, tag = (bool(name[1]), name[2].lower()) if name else (False, None)
+        at = end
+        if tag in RAW and not closes and html[end - 2] != "/":
+            closing = re.compile(f"</{tag}\\s*>", re.IGNORECASE).search(html, end)
+            at = closing.end() if closing else len(html)
+        yield text, tag, closes, html[name.end():end - 1] if name else ""
+        begin = html.find("<", at)
+    yield html[at:], None, False, ""
 
 
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """The text blocks of a page outside menus, adverts and the like: the path of
     the containers around each, its text, and its characters inside links."""
     open_tags: list[tuple[str, str, _Container]] = []  # tag, name in paths, element
-    containers: list[_Container] = []
-    found_blocks: list[tuple[tuple[str, ...], str, int, _Container | None]] = []
+    found: list[tuple[tuple[str, ...], str, int, _Container | None]] = []
     path: tuple[str, ...] = ()
     text: list[str] = []
-    linked = in_link = 0
-    at = 0
+    linked = in_link = deeper = 0
 
     def block() -> None:
         nonlocal linked
         whole = " ".join(unescape("".join(text)).split())
-        inner = open_tags[-1][2] if open_tags else None
-        if whole and not (inner and inner.unread):
-            found_blocks.append((path, whole, linked, inner))
-            for container in inner.around() if inner else ():
-                container.size += len(whole)
+        if whole:
+            found.append((path, whole, linked, open_tags[-1][2] if open_tags else None))
         text.clear()
         linked = 0
 
-    while found := TOKEN.match(html, at):
-        at = found.end()
-        tag = found[2]
-        if tag is None:
-            if html[found.start()] != "<" or found.end() - found.start() == 1:
-                text.append(found[0])
-                linked += in_link * len(found[0])
-            continue
-        tag, closes = tag.lower(), bool(found[1])
-        if tag in RAW:
-            if not closes and not found[3].endswith("/"):
-                end = re.compile(f"</{tag}\\s*>", re.IGNORECASE).search(html, at)
-                at = end.end() if end else len(html)
+    for before, tag, closes, attributes in tags(html):
+        text.append(before)
+        linked += in_link * len(before)
+        if tag is None or tag in RAW:
             continue
         if tag == "a":
             in_link = int(not closes)
@@ -109,11 +140,17 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         block()
         if tag not in CONTAINERS:
             continue
+        if deeper or not closes and len(open_tags) == DEEPEST:
+            deeper += -1 if closes else 1
+            continue
         if not closes:
-            names = " ".join(a or b or c for a, b, c in CLASS.findall(found[3])).lower() if found[3] else ""
+            names = " ".join(a or b or c for a, b, c in CLASS.findall(attributes)).lower() if attributes else ""
             name = ".".join([tag, *sorted(re.sub(r"\d+", "#", names).split())])
-            containers.append(_Container(tag, names, open_tags[-1][2] if open_tags else None))
-            open_tags.append((tag, name, containers[-1]))
+            own = _Container(tag, names, open_tags[-1][2] if open_tags else None)
+            open_tags.append((tag, name, own))
+            if tag == "main":
+                for outer in own.around():
+                    outer.holds_main = True
         else:
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == tag:
@@ -121,15 +158,8 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                     break
         path = tuple(name for _, name, _ in open_tags)
     block()
-    total = sum(len(whole) for _, whole, _, _ in found_blocks)
-    for container in containers:
-        if container.size and (container.tag == "main" or container.tag == "article" and not container.only_other
-                               and 2 * container.size >= total):
-            for outer in container.around():
-                outer.holds_article = True
-    left_out = {id(c) for c in containers if c.is_left_out(total)}
-    for path, whole, linked, inner in found_blocks:
-        if not left_out or not inner or not any(id(c) in left_out for c in inner.around()):
+    for path, whole, linked, inner in found:
+        if not inner or not any(c.is_left_out() for c in inner.around()):
             yield path, whole, linked
 
 
@@ -198,5 +228,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host(F.col("url")).alias("host"))
     votes = (rows.select("host", propose("html").alias("path")).where("path is not null")
              .groupBy("host", "path").count())
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("count", F.length("path"), "path")).alias("path"))
+    # Written first, so that Spark knows its size: a small table goes to the pages, and
+    # only for a large one are the pages shuffled, a very frequent host over several tasks.
+    winners = saved(votes.groupBy("host").agg(F.max_by("path", F.struct("count", F.length("path"), "path")).alias("path")),
+                    "host-paths")
     return rows.join(winners, "host", "left").select("page_id", "url", extract("html", "path").alias("text"))

@@ -1,18 +1,21 @@
 """Pair merging for many short symbol sequences at once, held as numpy arrays.
 
-Both tokenizer families of this package build tokens by merging adjacent
-symbols in the order of a priority.  Python loops over every word are slow, so
-the distinct words of a batch are merged in lockstep: one array holds the
-symbols of all of them, another the priority of each adjacent pair.
+Byte-level tokenizers build tokens by merging adjacent symbols in the order of a
+priority.  Python loops over every word are slow, so the distinct words of a batch
+are merged in lockstep: one array holds the symbols of all of them, another the
+priority of each adjacent pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from sys import getsizeof
 
 import numpy as np
 
 NEVER = np.iinfo(np.int32).max
+# Bytes that a dictionary takes for an entry, besides key and value.
+ENTRY = 64
 
 
 class PairTable:
@@ -38,15 +41,13 @@ class PairTable:
         return np.where(found, self.priority[at], NEVER), self.merged[at]
 
 
-def merge_all(symbols: np.ndarray, lengths: np.ndarray, table: PairTable,
-              every: bool) -> tuple[np.ndarray, np.ndarray]:
+def merge_all(symbols: np.ndarray, lengths: np.ndarray, table: PairTable) -> tuple[np.ndarray, np.ndarray]:
     """Merge the best pair of every sequence, again and again, until none is left.
 
     ``symbols`` holds the sequences one after another, none of them empty.  In
-    each step a sequence merges its best pair: ``every`` occurrence of it (the
-    leftmost first where they overlap) or the leftmost one.  Returns the
-    symbols that remain and the sequences' new lengths.  Sequences that are
-    done leave the working arrays.
+    each step a sequence merges every occurrence of its best pair, the leftmost
+    first where they overlap.  Returns the symbols that remain and the sequences'
+    new lengths.  Sequences that are done leave the working arrays.
     """
     sequence = np.repeat(np.arange(len(lengths)), lengths)
     lengths = lengths.copy()
@@ -74,13 +75,10 @@ def merge_all(symbols: np.ndarray, lengths: np.ndarray, table: PairTable,
             if not len(symbols):
                 break
         at = np.flatnonzero(priority == np.repeat(best, sizes))
-        if every:
-            # In a run of overlapping pairs every second one merges.
-            opens = np.diff(at, prepend=-2) != 1
-            offset = np.arange(len(at)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
-            at = at[offset % 2 == 0]
-        else:
-            at = at[np.diff(sequence[at], prepend=-1) != 0]
+        # In a run of overlapping pairs every second one merges.
+        opens = np.diff(at, prepend=-2) != 1
+        offset = np.arange(len(at)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
+        at = at[offset % 2 == 0]
         symbols[at] = merged[at]
         stays = np.ones(len(symbols), bool)
         stays[at + 1] = False
@@ -94,29 +92,30 @@ def merge_all(symbols: np.ndarray, lengths: np.ndarray, table: PairTable,
 
 
 class Remembered(dict):
-    """A worker's results per word; those missing are computed many at a time.
+    """A worker's results per word; those missing are computed, ``at_once`` in one call.
 
-    When ``limit`` results are held, those not needed at that moment are forgotten:
-    the frequent words stay.
-    Words of over ``longest`` characters are forgotten at the next call."""
+    Once words and results take ``limit`` bytes, those not needed at that moment are
+    forgotten: the frequent words stay."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 1_000_000, longest: int = 64):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 64 << 20, at_once: int = 10_000):
         super().__init__()
-        self.compute, self.limit, self.longest, self.long = compute, limit, longest, []
+        self.compute, self.limit, self.at_once, self.held = compute, limit, at_once, 0
 
     def learn(self, words: Iterable[list[str]]) -> None:
         """Have the results of all these words at hand."""
-        for word in self.long:
-            self.pop(word, None)
         wanted = set().union(*words)
-        new = list(wanted.difference(self))
-        if len(self) + len(new) > self.limit:
+        if self.held > self.limit:
             needed = {w: self[w] for w in wanted.intersection(self)}
             self.clear()
-            self.update(needed)
-        if new:
-            self.update(zip(new, self.compute(new)))
-        self.long = [w for w in new if len(w) > self.longest]
+            self.held = 0
+            self._add(needed)
+        new = list(wanted.difference(self))
+        for part in (new[i:i + self.at_once] for i in range(0, len(new), self.at_once)):
+            self._add(dict(zip(part, self.compute(part))))
+
+    def _add(self, results: dict) -> None:
+        self.update(results)
+        self.held += ENTRY * len(results) + sum(map(getsizeof, results)) + sum(map(getsizeof, results.values()))
 
 
 def portions(texts: list, size: int = 2_000_000) -> Iterator[list]:

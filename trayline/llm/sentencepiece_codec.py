@@ -2,19 +2,18 @@
 
 No piece of such a vocabulary has a word mark after another character, and few
 have punctuation after a letter, so a text falls into segments that never merge
-with each other.  Each worker encodes a distinct segment once.  An agenda holds
-the segment's adjacent symbol pairs with their scores; the best pair (of equals
-the leftmost) is taken from it and merged, and the pairs with its neighbours
-are scored anew.  The agendas of a batch's short segments are arrays worked off
-in lockstep, a long segment has a heap.  The new segments of every Arrow batch
-are checked against the sentencepiece library.
+with each other.  Each worker remembers the segments that it has encoded.  An agenda
+holds a segment's adjacent symbol pairs by their scores; the best pair (of equals
+the leftmost) is taken from it and merged, and the pairs with its neighbours join
+the agenda.  The new segments of every Arrow batch are checked against the
+sentencepiece library.
 """
 
 from __future__ import annotations
 
 import functools
-import heapq
 import re
+from heapq import heapify, heappop, heappush
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -24,14 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from trayline.llm.merging import PairTable, Remembered, merge_all, portions
+from trayline.llm.merging import Remembered, portions
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 MERGE_MODEL = 2
 WORD = re.compile(r"\w")
-# Longer segments get a heap: their many steps would hold up the others.
-SHORT = 64
 
 ENCODED = "ids array<int>, decoded string"
 
@@ -58,14 +55,6 @@ class PieceEncoder:
             raise ValueError(f"{model_file}: pieces join words or lines, or have characters without a piece")
         order = {score: i for i, score in enumerate(sorted({-p.score for p in model.pieces}))}
         self.priority = {p: order[-model.pieces[i].score] for p, i in self.ids.items()}
-        self.table = PairTable([
-            (self.ids[p[:cut]], self.ids[p[cut:]], self.priority[p], i)
-            for p, i in self.ids.items() for cut in range(1, len(p)) if p[:cut] in self.ids and p[cut:] in self.ids])
-        # Characters without a piece are negative symbols, from which their bytes are found.
-        self.symbols = -1 - np.arange(0x110000, dtype=np.int32)
-        for piece, i in self.ids.items():
-            if len(piece) == 1:
-                self.symbols[ord(piece)] = i
         self.segments = re.compile(self._segments())
         self.library = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.known = Remembered(self.checked)
@@ -90,7 +79,7 @@ class PieceEncoder:
         """
         start = len(self.library.encode("\n"))
         expected = self.library.encode(["\n" + s for s in segments], num_threads=1)
-        ids = self.merge(segments)
+        ids = [self.merge(s) for s in segments]
         for segment, own, right in zip(segments, ids, expected):
             if own != right[start:]:
                 raise ValueError(f"segment {segment!r} was merged to {own}, the library gives {right[start:]}")
@@ -98,44 +87,35 @@ class PieceEncoder:
         ends = [0, *accumulate(4 * len(i) for i in ids)]
         return [data[a:b] for a, b in pairwise(ends)]
 
-    def merge(self, segments: list[str]) -> list[list[int]]:
-        """Piece ids of each segment."""
-        short = [s for s in segments if 0 < len(s) <= SHORT]
-        results = {s: self._merge_long(s) for s in segments if len(s) > SHORT or not s}
-        if short:
-            text = np.frombuffer("".join(short).encode("utf-32-le", "surrogatepass"), np.uint32)
-            symbols, lengths = merge_all(self.symbols[text], np.array([len(s) for s in short]), self.table, every=False)
-            ends = np.cumsum(lengths).tolist()
-            merged = symbols.tolist()
-            results.update(zip(short, (merged[a:b] for a, b in zip([0, *ends], ends))))
-            for i in np.unique(np.searchsorted(ends, np.flatnonzero(symbols < 0), side="right")):
-                results[short[i]] = list(chain.from_iterable(
-                    [s] if s >= 0 else self._bytes(chr(-1 - s)) for s in results[short[i]]))
-        return [results[s] for s in segments]
-
-    def _bytes(self, character: str) -> list[int]:
-        return [self.bytes[b] for b in character.encode()]
-
-    def _merge_long(self, segment: str) -> list[int]:
-        priority, symbols, end = self.priority, list(segment), len(segment)
-        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        agenda = [(priority[a + b], i, a + b) for i, (a, b) in enumerate(zip(segment, segment[1:])) if a + b in priority]
-        heapq.heapify(agenda)
+    def merge(self, segment: str) -> list[int]:
+        """Piece ids of one segment.
+
+        A symbol is known by where it starts: ``ends`` says where it ends (0 once it
+        was merged into the one before), ``starts`` leads back from its last character.
+        """
+        score, size = self.priority.get, len(segment)
+        ends, starts = list(range(1, size + 1)), list(range(size))
+        agenda = [(p, i, i + 2) for i in range(size - 1) if (p := score(segment[i:i + 2])) is not None]
+        heapify(agenda)
         while agenda:
-            _, i, pair = heapq.heappop(agenda)
-            j = after[i]
-            if j == end or not symbols[i] or symbols[i] + symbols[j] != pair:
+            _, start, end = heappop(agenda)
+            middle = ends[start]
+            if not middle or middle == size or ends[middle] != end:
                 continue  # one of its symbols has been merged since
-            symbols[i], symbols[j] = pair, ""
-            h, k = before[i], after[j]
-            after[i] = k
-            if k < end:
-                before[k] = i
-                if (joined := pair + symbols[k]) in priority:
-                    heapq.heappush(agenda, (priority[joined], i, joined))
-            if h >= 0 and (joined := symbols[h] + pair) in priority:
-                heapq.heappush(agenda, (priority[joined], h, joined))
-        return list(chain.from_iterable([self.ids[s]] if s in self.ids else self._bytes(s) for s in symbols if s))
+            ends[start], ends[middle], starts[end - 1] = end, 0, start
+            if end < size and (p := score(segment[start:ends[end]])) is not None:
+                heappush(agenda, (p, start, ends[end]))
+            if start and (p := score(segment[starts[start - 1]:end])) is not None:
+                heappush(agenda, (p, starts[start - 1], end))
+        ids, at = [], 0
+        while at < size:
+            piece = segment[at:ends[at]]
+            if piece in self.ids:
+                ids.append(self.ids[piece])
+            else:
+                ids += [self.bytes[b] for b in piece.encode()]
+            at = ends[at]
+        return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of whole texts, without begin and end ids."""

@@ -67,7 +67,7 @@ class TokenCounter:
         total = np.zeros(len(words) + 1, np.int64)
         if words:
             symbols = self.symbols[np.frombuffer(b"".join(words), np.uint8)]
-            _, left = merge_all(symbols, np.array([len(w) for w in words]), self.table, every=True)
+            _, left = merge_all(symbols, np.array([len(w) for w in words]), self.table)
             total[1:] = np.cumsum(left)
         return (np.diff(total[ends], prepend=0) + extra).tolist()
 

@@ -31,6 +31,7 @@ MAGIC = b"DACT"
 HEADER = struct.Struct("<4sIQQ")  # magic, levels, documents, tokens
 EVERY = 64  # ids per entry of the rank directory
 BLOCK_TOKENS = 1 << 21
+BLOCKS_PER_FILE = 16  # a reader holds a whole file
 NO_ID = -(1 << 63)
 
 
@@ -141,9 +142,12 @@ def _tokenizer(vocabulary_file: str) -> TokenIds:
 
 
 def write_token_files(documents: DataFrame, path: str, vocabulary_file: str, end_id: int = 0,
-                      id_column: str = "doc_id", text_column: str = "text") -> None:
+                      id_column: str = "doc_id", text_column: str = "text", block_tokens: int = BLOCK_TOKENS,
+                      blocks_per_file: int = BLOCKS_PER_FILE) -> None:
     """Write the tokens of all documents to files in ascending order of their ids.
 
+    A block ends with the document that brings it to ``block_tokens``.
+
     Every document ends with ``end_id``; a null or empty text has only that.
     Documents without an id come first, rows that share an id are ordered by
     their text's hash.  An empty table gives files without blocks.
@@ -167,13 +171,14 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_file: str, end
                 doc_ids.append(doc_id)
                 held.append(ids + end)
                 size += len(ids) // 4 + 1
-                if size >= BLOCK_TOKENS:
+                if size >= block_tokens:
                     yield block()
                     doc_ids, held, size = [], [], 0
         if held:
             yield block()
 
-    write_parts(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encoded, "part binary"), path)
+    write_parts(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encoded, "part binary"), path,
+                blocks_per_file)
 
 
 def read_token_index(spark, path: str) -> DataFrame:

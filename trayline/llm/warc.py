@@ -26,6 +26,8 @@ DICTIONARY_FRAME, SKIPPED_FRAME = 0x184D2A5D, 0x184D2A50
 DICTIONARY_BYTES = 64 << 10
 # Bytes and records that a writer holds to build its archive's dictionary.
 SAMPLE_BYTES, SAMPLE_RECORDS = 8 << 20, 2000
+# Compressed size from which on a new archive begins: writers and readers hold a whole one.
+ARCHIVE_BYTES = 32 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A one-byte skippable frame: its content is the line break that the writer adds.
 LINE_BREAK = struct.pack("<II", SKIPPED_FRAME, 1)
@@ -45,30 +47,36 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
-def compressed(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The parts of one archive: dictionary frame, then a frame per record."""
-    first, held = [], 0
-    for data in records:
-        first.append(data)
-        held += len(data)
-        if held >= SAMPLE_BYTES or len(first) >= SAMPLE_RECORDS:
-            break
-    if not first:
-        return
-    try:
-        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, first)
-    except zstandard.ZstdError:  # too few records for a trained one: the records themselves serve
-        dictionary = zstandard.ZstdCompressionDict(b"".join(first)[-DICTIONARY_BYTES:],
-                                                   dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    data = dictionary.as_bytes()
-    yield struct.pack("<II", DICTIONARY_FRAME, len(data)) + data + LINE_BREAK
-    compressor = zstandard.ZstdCompressor(level=6, dict_data=dictionary)
-    for part in (first, records):
-        for data in part:
-            yield compressor.compress(data) + LINE_BREAK
-
-
-def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 1000) -> None:
+def archives(records: Iterator[bytes], size: int = ARCHIVE_BYTES) -> Iterator[bytes]:
+    """Whole archives of about ``size`` bytes: a dictionary frame, then a frame per record.
+
+    The last frame lacks its one byte of content, the line break that the writer adds."""
+    while True:
+        first, held = [], 0
+        for data in records:
+            first.append(data)
+            held += len(data)
+            if held >= SAMPLE_BYTES or len(first) >= SAMPLE_RECORDS:
+                break
+        if not first:
+            return
+        try:
+            dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, first)
+        except zstandard.ZstdError:  # too few records for a trained one: the records themselves serve
+            dictionary = zstandard.ZstdCompressionDict(b"".join(first)[-DICTIONARY_BYTES:],
+                                                       dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        data = dictionary.as_bytes()
+        compressor = zstandard.ZstdCompressor(level=6, dict_data=dictionary)
+        frames = [struct.pack("<II", DICTIONARY_FRAME, len(data)) + data, *map(compressor.compress, first)]
+        held = sum(map(len, frames))
+        while held < size and (data := next(records, None)) is not None:
+            frames.append(compressor.compress(data))
+            held += len(frames[-1])
+        yield b"".join([*frames, LINE_BREAK])
+
+
+def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 1000,
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Of the pages that share a payload of at least ``least_bytes`` bytes, the one
@@ -85,10 +93,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     def archived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record(i, url, payload, digest, other, date) for batch in batches
                    for i, url, payload, digest, other in zip(*(c.to_pylist() for c in batch.columns)))
-        for part in compressed(records):
+        for part in archives(records, archive_bytes):
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary())], names=["part"])
 
-    write_parts(rows.mapInArrow(archived, "part binary"), path)
+    write_parts(rows.mapInArrow(archived, "part binary"), path, per_file=1)
 
 
 def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
