@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -46,7 +47,7 @@ def test_validate_tiffin_brute_force(spark, request, which):
         if not t["food_type"] or t["food_type"] not in foods:
             errs.append("food_type")
         q = t["quantity"] or ""
-        if not (q.isascii() and q.isdigit() and int(q) >= 1):
+        if not (re.fullmatch(r"[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", q) and float(q) >= 1 and float(q) % 1 == 0):
             errs.append("quantity")
         if seq.iso_date(t["order_date"]) is None:
             errs.append("order_date")
@@ -92,8 +93,8 @@ def test_routes_match_sql(spark, request, which):
     assert_same(rows_of(event_jobs.route_events(spark, d)), duck_rows(E.ROUTE_EVENTS_SQL, d))
 
 
-def test_seed_summary_matches_sql(spark, odd, tmp_path):
-    got = rows_of(quality_jobs.seed_if_empty(spark, odd, str(tmp_path / "seed")))
+def test_seed_summary_matches_sql(spark, odd):
+    got = rows_of(quality_jobs.seed_if_empty(spark, odd))
     assert_same(got, duck_rows(operational.SEED_IF_EMPTY_SQL, odd))
 
 

@@ -119,21 +119,25 @@ def test_classify_rows_rules(spark):
 
 def test_seed_only_fills_empty_tables(spark, tmp_path):
     from trayline.sources import schemas
-    empty = {t: spark.createDataFrame([], schemas.SCHEMAS[t])
-             for t in ["users", "patients", "menu_items", "meal_orders"]}
-    out = {r.table_name: (r.seeded, r.rows_after)
-           for r in operational.seed_if_empty(empty, str(tmp_path / "s1")).collect()}
-    assert out == {"users": (True, 6), "patients": (True, 2), "menu_items": (True, 4),
-                   "meal_orders": (True, 4)}
-    orders = spark.read.parquet(str(tmp_path / "s1" / "meal_orders"))
+    from trayline.sources.tables import read_table
+
+    def seeded(folder: str, **rows) -> dict:
+        for t in ("users", "patients", "menu_items", "meal_orders"):
+            spark.createDataFrame(rows.get(t, []), schemas.SCHEMAS[t]).write.parquet(f"{folder}/{t}.parquet")
+        return summary(folder)
+
+    def summary(folder: str) -> dict:
+        return {r.table_name: (r.seeded, r.rows_after) for r in operational.seed_if_empty(spark, folder).collect()}
+
+    first = str(tmp_path / "s1")
+    assert seeded(first) == {"users": (True, 6), "patients": (True, 2), "menu_items": (True, 4), "meal_orders": (True, 4)}
+    orders = read_table(spark, first, "meal_orders")
     assert sorted((r.patient_id, r.item_id, r.status) for r in orders.collect()) == [
         (1, 1, "placed"), (1, 2, "in_kitchen"), (2, 3, "out_for_delivery"), (2, 4, "delivered")]
+    assert summary(first) == {"users": (False, 6), "patients": (False, 2), "menu_items": (False, 4), "meal_orders": (False, 4)}
     # Menu present but without Fruit Salad: one lookup fails, so no order is seeded.
-    partial = dict(empty)
-    partial["menu_items"] = spark.createDataFrame([(7, "Oatmeal", "Breakfast", "")], schemas.MENU_ITEMS)
-    out2 = {r.table_name: (r.seeded, r.rows_after)
-            for r in operational.seed_if_empty(partial, str(tmp_path / "s2")).collect()}
-    assert out2["menu_items"] == (False, 1) and out2["meal_orders"] == (False, 0)
+    found = seeded(str(tmp_path / "s2"), menu_items=[(7, "Oatmeal", "Breakfast", "")])
+    assert found["menu_items"] == (False, 1) and found["meal_orders"] == (False, 0)
 
 
 def test_export_json_round_trip(spark, odd, tmp_path):

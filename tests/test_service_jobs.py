@@ -9,6 +9,7 @@ from tests.helpers import assert_same, duck_rows, rows_of
 from trayline.operators import changes as C, reports as R, service_audit, worklists as W
 from trayline.plans import changes, reports, worklists
 from trayline.sources import schemas
+from trayline.sources.audit_table import read_audit
 
 CASES = [
     (changes.order_status_history, C.ORDER_STATUS_HISTORY_SQL),
@@ -43,9 +44,8 @@ def test_workbook_waste_equals_its_sheet(spark, odd):
 def test_nightly_refresh_writes_each_audit_row_once(spark, sf0001, tmp_path):
     first, second = (rows_of(changes.nightly_refresh(spark, sf0001, str(tmp_path / run))) for run in "ab")
     assert first and first == second
-    for step in ("patients", "meal_orders", "tiffin_orders"):
-        one, two = (spark.read.parquet(os.path.join(tmp_path, run, step, "audit_logs")) for run in "ab")
-        assert one.count() == one.select("seq").distinct().count() == two.count()
+    one, two = (read_audit(spark, str(tmp_path / run / "audit_logs")) for run in "ab")
+    assert one.count() == one.select("source", "source_id").distinct().count() == two.count()
     with pytest.raises(Exception, match="(?i)already exists"):
         changes.nightly_refresh(spark, sf0001, str(tmp_path / "a"))
 

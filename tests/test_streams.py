@@ -60,12 +60,51 @@ def test_many_small_batches(spark, odd, tmp_path):
     assert_same(rows_of(jobs.read_sessions(spark, out)), rows_of(E.sessions(read_table(spark, odd, "requests"))))
 
 
-def test_closed_sessions(spark, odd, tmp_path):
-    streams.session_stream(spark, odd, str(tmp_path))
+@pytest.mark.parametrize("newer_first", [False, True])
+def test_closed_sessions_are_told_once(spark, odd, tmp_path, newer_first):
+    logs, out = str(tmp_path / "logs"), str(tmp_path / "out")
+    for newer in (newer_first, not newer_first):
+        add_part(spark, odd, logs, "requests", newer)
+        streams.session_stream(spark, logs, out)
     newest = read_table(spark, odd, "requests").agg(F.max(F.unix_micros("ts"))).first()[0]
-    everything = rows_of(jobs.read_sessions(spark, str(tmp_path)).withColumn("end", F.unix_micros("session_end")))
-    closed = rows_of(jobs.read_sessions(spark, str(tmp_path), closed_only=True))
-    assert_same(closed, [r[:-1] for r in everything if newest - r[-1] > E.SESSION_GAP_SECONDS * 1_000_000])
+    sessions = jobs.read_sessions(spark, out)
+    over = F.lit(newest) - F.unix_micros("session_end") > ev_gap()
+    closed = jobs.read_closed_sessions(spark, out)
+    if not newer_first:  # no request was late, so each was closed in its final state
+        assert_same(rows_of(closed), rows_of(sessions.where(over)))
+    # Every session that is over was told: it holds at least one that was.
+    same = (closed["session_id"] == sessions["session_id"]) & closed["session_start"].between(
+        sessions["session_start"], sessions["session_end"])
+    assert sessions.where(over).join(closed, same, "left_anti").count() == 0
+    assert closed.count() == closed.select("session_id", "session_start").distinct().count()
+
+
+def ev_gap() -> int:
+    return E.SESSION_GAP_SECONDS * 1_000_000
+
+
+def test_old_revocations_are_not_read(spark, tmp_path):
+    """Made-up log: the second run's requests need no revocation of the first day, whose file is broken by then."""
+    logs, out = tmp_path / "logs", str(tmp_path / "out")
+
+    def run(day: int, revoked: bool):
+        at = F.lit(f"2025-01-{day:02} 12:00:00").cast("timestamp")
+        later = at + F.expr("INTERVAL 1 HOUR")
+        row = spark.range(1).select(F.lit(day).cast("long").alias("event_id"), later.alias("ts"), F.lit("t").alias("token_id"),
+                                    at.alias("token_issued_at"))
+        rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REQUESTS.fields if f.name not in row.columns]
+        row.select("*", *rest).write.mode("append").parquet(str(logs / "requests.parquet"))
+        revocation = spark.range(int(revoked)).select(F.lit("t").alias("token_id"), at.alias("revoked_at"))
+        revocation.write.mode("append").parquet(str(logs / "revocations.parquet"))
+        return dict(map(tuple, streams.token_revocation_stream(spark, str(logs), out).collect()))
+
+    assert run(1, revoked=True) == {1: "TOKEN_REVOKED"}
+    for file in (tmp_path / "out" / "revocations" / "day=2025-01-01").glob("part-*"):
+        file.write_bytes(b"broken")
+    spark.catalog.clearCache()
+    assert run(5, revoked=False) == {1: "TOKEN_REVOKED", 5: "VALID"}
+    with pytest.raises(Exception):
+        run(2, revoked=False)
 
 
 def test_notices_are_sent_once(spark, odd, tmp_path):
@@ -74,8 +113,7 @@ def test_notices_are_sent_once(spark, odd, tmp_path):
         add_part(spark, odd, logs, "service_events", newer)
         streams.connection_intervals_stream(spark, logs, out)
     want = E.connection_notices(E.connections(read_table(spark, odd, "service_events")))
-    assert_same(rows_of(spark.read.parquet(os.path.join(out, "notices"))), rows_of(want.select(
-        "event_id", "event", "ts", "room", "user_id")))
+    assert_same(rows_of(spark.read.parquet(os.path.join(out, "notices")).select(*jobs.NOTICE)), rows_of(want.select(*jobs.NOTICE)))
 
 
 def test_rejected_events_carry_their_reason(spark, odd, tmp_path):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trayline.operators.sequences import split_on_gaps
+from trayline.operators.sequences import next_in_order, running_total, split_on_gaps
 from trayline.sources.tables import once
 
 ANY_ROLE = "*"
@@ -284,6 +284,31 @@ def classify_logins(attempts: DataFrame, users: DataFrame) -> DataFrame:
                     user_type.alias("user_type"))
 
 
+def login_report_by_address(attempts: DataFrame, classified: DataFrame) -> DataFrame:
+    """(ip, attempts, succeeded, failed, rate_limited, usernames, tries_before_success).
+
+    The last is the greatest number of attempts between two successes of the address,
+    or before its first one; NULL without a success.  An attempt's number within
+    its address is a running sum over slices of the log, so a busy address is spread
+    over many tasks, and only the successes, told apart by those numbers, are compared."""
+    a = once(attempts.select("event_id", "ts", "ip", "username"), "event_id").join(
+        classified.select("event_id", "outcome"), "event_id")
+    numbered = running_total(a.withColumn("one", F.lit(1).cast("long")), ["ip"], ["ts", "event_id"], "one", "number")
+    succeeded = F.col("outcome") == "success"
+    limited = F.col("outcome") == "rate_limited"
+    names = numbered.groupBy("ip", "username").agg(
+        F.count("*").alias("n"), F.count_if(succeeded).alias("good"), F.count_if(limited).alias("limited"))
+    totals = names.groupBy("ip").agg(
+        F.sum("n").alias("attempts"), F.sum("good").alias("succeeded"), F.sum("limited").alias("rate_limited"),
+        F.count("username").alias("usernames"))
+    steps = next_in_order(numbered.where(succeeded).select("ip", "ts", "event_id", "number"), "ip", "ts", "event_id", ["number"])
+    tries = steps.groupBy("ip").agg(F.greatest(F.min("number") - 1, F.max(F.col("next_number") - F.col("number") - 1))
+                                    .alias("tries_before_success"))
+    return totals.join(tries, "ip", "left").select(
+        "ip", "attempts", "succeeded", (F.col("attempts") - F.col("succeeded") - F.col("rate_limited")).alias("failed"),
+        "rate_limited", "usernames", "tries_before_success")
+
+
 AUDIT_PERMISSIONS_SQL = """
 WITH p(role, resource, actions) AS (VALUES
   ('admin', '*', ['*']), ('admin', 'orders', ['get', 'post', 'put', 'delete']),

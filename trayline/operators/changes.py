@@ -231,6 +231,15 @@ def order_status_history(snapshot: DataFrame, commands: DataFrame, users: DataFr
         F.col("ts").alias("changed_at"), F.col("user_id").alias("changed_by"))
 
 
+def cancelled_order_notices(history: DataFrame) -> DataFrame:
+    """(seq, ts, room, event, order_id, cancelled_by) for every change of
+    ``order_status_history`` that cancels an order which was not cancelled."""
+    was = F.coalesce(F.col("from_status") == "cancelled", F.lit(False))
+    return history.where((F.col("to_status") == "cancelled") & ~was).select(
+        "seq", F.col("changed_at").alias("ts"), F.lit("orders-room").alias("room"), F.lit("order-cancelled").alias("event"),
+        "order_id", F.col("changed_by").alias("cancelled_by"))
+
+
 def order_audit(creates: DataFrame, updates: DataFrame) -> DataFrame:
     """Audit rows for accepted order commands, superseded ones and ones on
     absent orders included: entity 'order', JSON details of stored values."""
@@ -292,6 +301,34 @@ def order_outbox(creates: DataFrame, updates: DataFrame, snapshot: DataFrame, cr
 
 # ----------------------------------------------------------------- patients
 
+def _blank(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit("")) == ""
+
+
+def _given_mrn() -> Column:
+    """The record number of a new patient whose form has none."""
+    return F.concat(F.lit("MRN-"), F.lpad(F.col("new_id").cast("string"), 13, "0"))
+
+
+def _without_given_mrns(checked: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Reject creates whose typed mrn an earlier create without one was given.
+
+    A rejected create shifts the ids behind it, so the earliest clash is settled
+    first.  Clashes are rare, as somebody must type the number of a patient yet to
+    come; without such numbers in the batch no ids are worked out here."""
+    creates = (F.col("op") == "create") & F.col("reason").isNull()
+    top = snapshot.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    typed = F.when(F.col("mrn").rlike(r"^MRN-[0-9]{13}\z"), F.substring("mrn", 5, 13).cast("long")) > top
+    while not checked.where(creates & typed).isEmpty():
+        given = new_ids(checked.where(creates), snapshot).where(_blank("mrn")).select(
+            _given_mrn().alias("mrn"), F.col("seq").alias("_given"))
+        clash = checked.where(creates & typed).join(given, "mrn").where("seq > _given").agg(F.min("seq")).first()[0]
+        if clash is None:
+            break
+        checked = settle(checked.withColumn("reason", F.when(F.col("seq") == clash, "duplicate_mrn").otherwise(F.col("reason"))))
+    return checked
+
+
 def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: DataFrame,
                            orders: DataFrame) -> dict[str, DataFrame]:
     """Validate and apply patient create, update and delete commands.  Only
@@ -320,15 +357,12 @@ def apply_patient_commands(snapshot: DataFrame, commands: DataFrame, users: Data
     dup = (given.join(first_claim, "mrn").join(taken, F.col("mrn") == F.col("_taken"), "left")
            .where((F.col("seq") != F.col("_first")) | F.col("_taken").isNotNull())
            .select("seq", F.lit("duplicate_mrn").alias("_dup")))
-    checked = settle(checked.join(dup, "seq", "left")
-                     .withColumn("reason", F.coalesce("reason", "_dup")).drop("_dup"))
+    checked = _without_given_mrns(settle(checked.join(dup, "seq", "left").withColumn(
+        "reason", F.coalesce("reason", "_dup")).drop("_dup")), snapshot)
     accepted = checked.where(F.col("reason").isNull())
     creates = new_ids(accepted.where(op == "create"), snapshot)
     created_rows = creates.select(
-        F.col("new_id").alias("id"),
-        F.when(F.col("mrn").isNull() | (F.col("mrn") == ""),
-               F.concat(F.lit("MRN-"), F.lpad(F.col("new_id").cast("string"), 13, "0")))
-        .otherwise(F.col("mrn")).alias("mrn"),
+        F.col("new_id").alias("id"), F.when(_blank("mrn"), _given_mrn()).otherwise(F.col("mrn")).alias("mrn"),
         F.col("full_name"), F.col("room_number").alias("ward"), F.col("room_number").alias("bed"),
         F.coalesce("room_number", F.lit("")).alias("room_number"),
         F.coalesce("dietary_restrictions", F.lit("")).alias("dietary_restrictions"),
@@ -397,7 +431,7 @@ def apply_tiffin_commands(snapshot: DataFrame, commands: DataFrame, users: DataF
     c = c.withColumn("_qty", qty).withColumn("_fraction", fraction)
     op = F.col("op")
     writes_form = op.isin("create", "update")
-    new_status = F.when((op == "update") & F.col("status").isNull(), F.lit("pending")) \
+    new_status = F.when((op == "update") & _blank("status"), F.lit("pending")) \
         .otherwise(F.col("status"))
     c = c.withColumn("_status", new_status)
     reason = first_reason(
@@ -449,7 +483,7 @@ def apply_tiffin_commands(snapshot: DataFrame, commands: DataFrame, users: DataF
     merged = apply(by_id(snapshot)).unionByName(apply(created_rows))
     form_details = F.to_json(F.struct(F.col("patient_name").alias("patientName"),
                                       F.col("ward").alias("ward"), F.col("food_type").alias("foodType"),
-                                      F.col("_qty").alias("quantity")))
+                                      F.col("_qty").alias("quantity")), {"ignoreNullFields": "false"})
     audit = (creates.select("seq", F.col("new_id").alias("entity_id"), F.lit("created").alias("action"),
                             form_details.alias("details"), "user_id", "ts")
              .unionByName(others.select(
@@ -482,7 +516,7 @@ def replace_menu(old_menu: DataFrame, orders: DataFrame, new_menu: DataFrame,
     spark = old_menu.sparkSession
     count = new_menu.agg(F.count(F.lit(1))).scalar()
     audit = spark.range(1).select(
-        F.lit(0).cast("long").alias("seq"), F.lit("menu").alias("entity"),
+        F.unix_micros(F.lit(ts).cast("timestamp")).alias("seq"), F.lit("menu").alias("entity"),
         F.lit(0).cast("long").alias("entity_id"), F.lit("replaced").alias("action"),
         F.to_json(F.struct(count.alias("count"))).alias("details"),
         F.lit(None).cast("long").alias("user_id"), F.lit(ts).cast("timestamp").alias("created_at"))
@@ -596,7 +630,7 @@ _WS_CHARS = "\t\n\x0b\x0c\r                  　﻿"
 APPLY_TIFFIN_COMMANDS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM tiffin_commands),
 q AS (SELECT c.*, TRY_CAST(trim(c.quantity, '{ws}') AS DOUBLE) AS qd,
-             CASE WHEN c.op = 'update' AND c.status IS NULL THEN 'pending' ELSE c.status END AS st
+             CASE WHEN c.op = 'update' AND coalesce(c.status, '') = '' THEN 'pending' ELSE c.status END AS st
       FROM c),
 chk AS (
   SELECT q.*,

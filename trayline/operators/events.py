@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayline.operators.routing import (ROLE_ROOMS, created_routes, everyone_routes, parse_payload,
                                         route, status_routes, target_rooms)
-from trayline.operators.sequences import carry_forward, next_in_order, split_on_gaps
+from trayline.operators.sequences import carry_forward, next_in_order, running_total
 from trayline.sources.schemas import ROOMS
 from trayline.sources.tables import once
 
 # Kinds whose payload need not be a JSON object.
 FREE_PAYLOAD_KINDS = ["authenticate", "disconnect", "join-room", "menu-reloaded"]
+EARTH_RADIUS_KM = 6371.0
 STATUS_ROLES = ["kitchen", "delivery", "admin"]
 
 
@@ -188,6 +189,65 @@ def presence_by_role(connections: DataFrame) -> DataFrame:
     return per_role.unionByName(total)
 
 
+def open_connections_over_time(connections: DataFrame) -> DataFrame:
+    """(role, at, connections, total) at every moment at which a connection of the role
+    opens or closes: how many of the role, and of all roles, are open just after it."""
+    opened = connections.select("role", F.col("connected_at").alias("at"), F.lit(1).alias("change"))
+    ended = connections.where(F.col("disconnected_at").isNotNull()).select(
+        "role", F.col("disconnected_at").alias("at"), F.lit(-1).alias("change"))
+    changes = opened.unionByName(ended).groupBy("role", "at").agg(F.sum("change").alias("change"))
+    per_role = running_total(changes, ["role"], ["at"], "change", "connections")
+    overall = running_total(changes.groupBy("at").agg(F.sum("change").alias("change")), [], ["at"], "change", "total")
+    return per_role.join(overall.select("at", "total"), "at").select("role", "at", "connections", "total")
+
+
+def presence_at(requests: DataFrame, connections: DataFrame) -> DataFrame:
+    """(event_id, ts, connected_users, user_counts): the connections open at the time of
+    each request, in total and per role text ('null' without a role).
+
+    Each request stands once per role in that role's log of changes, and the running
+    sum up to it is the answer; there are few roles."""
+    named = connections.withColumn("role", F.coalesce("role", F.lit("null")))
+    opened = named.select("role", F.col("connected_at").alias("ts"), F.lit(1).alias("change"))
+    ended = named.where(F.col("disconnected_at").isNotNull()).select(
+        "role", F.col("disconnected_at").alias("ts"), F.lit(-1).alias("change"))
+    changes = opened.unionByName(ended).groupBy("role", "ts").agg(F.sum("change").alias("change"))
+    roles = changes.agg(F.collect_set("role")).scalar()
+    asked = requests.select("event_id", "ts", F.explode(roles).alias("role"), F.lit(0).cast("long").alias("change"))
+    # Without an event, changes come before the requests of the same moment.
+    both = running_total(changes.withColumn("event_id", F.lit(None).cast("long")).unionByName(asked), ["role"],
+                         ["ts", "event_id"], "change", "open")
+    counts = both.where("event_id IS NOT NULL AND open > 0").groupBy("event_id").agg(
+        F.sum("open").alias("connected_users"), F.map_from_entries(F.collect_list(F.struct("role", "open"))).alias("user_counts"))
+    return requests.select("event_id", "ts").join(counts, "event_id", "left").select(
+        "event_id", "ts", F.coalesce("connected_users", F.lit(0)).alias("connected_users"),
+        F.coalesce("user_counts", F.create_map().cast("map<string,bigint>")).alias("user_counts"))
+
+
+def delivery_tracks(events: DataFrame) -> DataFrame:
+    """Per delivery person and UTC day: the number of positions, when the first and last
+    were sent, the last place and order, and the way covered in km.
+
+    Positions are accepted location updates with both coordinates as numbers in
+    range.  The way is the sum of great-circle distances between neighbouring ones."""
+    e = parsed(once(events, "event_id")).where(
+        F.col("reason").isNull() & (F.col("kind") == "delivery-location-update"))
+    p = e.select("event_id", "ts", F.col("actor.id").alias("user_id"), F.to_date("ts").alias("day"), F.col("p.latitude").alias("latitude"),
+                 F.col("p.longitude").alias("longitude"), F.col("p.orderId").alias("order_id")).where(
+        "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    in_order = Window.partitionBy("user_id", "day").orderBy("ts", "event_id")
+    here, before = ([F.radians(c) for c in pair] for pair in (
+        (F.col("latitude"), F.col("longitude")), (F.lag("latitude").over(in_order), F.lag("longitude").over(in_order))))
+    half = (F.pow(F.sin((here[0] - before[0]) / 2), 2)
+            + F.cos(here[0]) * F.cos(before[0]) * F.pow(F.sin((here[1] - before[1]) / 2), 2))
+    way = F.coalesce(2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half))), F.lit(0.0))
+    last = F.max(F.struct("ts", "event_id", "latitude", "longitude", "order_id"))
+    return p.withColumn("way", way).groupBy("user_id", "day").agg(
+        F.count("*").alias("positions"), F.min("ts").alias("first_at"), last.alias("l"), F.sum("way").alias("distance_km")).select(
+        "user_id", "day", "positions", "first_at", F.col("l.ts").alias("last_at"), F.col("l.latitude").alias("last_latitude"),
+        F.col("l.longitude").alias("last_longitude"), F.col("l.order_id").alias("last_order_id"), "distance_km")
+
+
 def _room_name(payload: Column) -> Column:
     """The room a join-room payload names when it is a JSON string."""
     wrapped = F.get_json_object(F.concat(F.lit('{"r":'), payload, F.lit("}")), "$.r")
@@ -253,15 +313,37 @@ def route_private_messages(events: DataFrame, connections: DataFrame) -> DataFra
 SESSION_GAP_SECONDS = 8 * 3600
 
 
+def hourly_stretches(requests: DataFrame) -> DataFrame:
+    """(session_id, session_start, session_end, requests) per session id and hour.
+
+    An hour is shorter than the gap that ends a session, so its requests belong
+    together.  They are summed up before the shuffle, however many there are."""
+    r = once(requests.select("event_id", "ts", "session_id"), "event_id")
+    return r.groupBy("session_id", F.date_trunc("hour", "ts").alias("_hour")).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("requests")).drop("_hour")
+
+
+def merge_stretches(stretches: DataFrame, *more: Column) -> DataFrame:
+    """Join the stretches of a session id that are at most 8 hours apart or overlap.
+
+    ``more`` are further aggregates over the stretches of a session.  A session id
+    has at most a few stretches an hour, so a window per id stays small."""
+    in_order = Window.partitionBy("session_id").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
+    begins = F.coalesce(F.col("session_start") > before + gap, F.lit(True))
+    runs = stretches.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(in_order))
+    return runs.groupBy("session_id", "_run").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"), *more).drop("_run")
+
+
 def sessions(requests: DataFrame) -> DataFrame:
     """(session_id, session_start, session_end, requests): a request more
     than 8 hours after the previous one of its session id starts a new
     session; exactly 8 hours stays in it."""
-    r = once(requests.select("event_id", "ts", "session_id"), "event_id")
-    runs = split_on_gaps(r, "session_id", "ts", "event_id", SESSION_GAP_SECONDS, name="_run")
-    return runs.groupBy("session_id", "_run").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("requests")).drop("_run")
+    return merge_stretches(hourly_stretches(requests))
 
 
 def session_status(sess: DataFrame, as_of=dt.datetime(2025, 1, 8)) -> DataFrame:

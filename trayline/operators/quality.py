@@ -94,9 +94,9 @@ def is_iso_date(text: Column) -> Column:
 
 
 def whole_quantity(text: Column) -> Column:
-    """A whole number of at least 1 written in decimal digits."""
-    return F.coalesce(text.rlike("^[0-9]+\\z") &
-                      (text.try_cast("decimal(38,0)") >= F.lit(1)), F.lit(False))
+    """A whole number of at least 1; '2.0' and '1e1' are such numbers, too."""
+    number = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+    return F.coalesce((number >= 1) & (number % 1 == 0), F.lit(False))
 
 
 def tiffin_form_errors(forms: DataFrame) -> Column:
@@ -252,7 +252,8 @@ e AS (
     CASE WHEN coalesce(w, '') = '' THEN 'ward' END,
     CASE WHEN coalesce(ft, '') = ''
            OR ft NOT IN ('Vegetarian', 'Non-Vegetarian', 'Vegan', 'Diabetic', 'Light') THEN 'food_type' END,
-    CASE WHEN NOT coalesce(regexp_full_match(q, '[0-9]+') AND TRY_CAST(q AS DECIMAL(38, 0)) >= 1, false)
+    CASE WHEN NOT coalesce(regexp_full_match(q, '[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                           AND TRY_CAST(q AS DOUBLE) >= 1 AND TRY_CAST(q AS DOUBLE) % 1 = 0, false)
       THEN 'quantity' END,
     CASE WHEN NOT coalesce(regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                            AND try_strptime(d, '%Y-%m-%d') IS NOT NULL, false) THEN 'order_date' END],

@@ -52,3 +52,16 @@ def audit_service_logs(attempts: DataFrame, users: DataFrame, requests: DataFram
               F.col("user_id"), event_id="closed_by", at="disconnected_at"),
         _rows(acted, "service_events", "realtime", F.translate("kind", "-", "_"), F.col("payload"), F.col("actor.id")),
     ])
+
+
+def staff_activity(audit: DataFrame, users: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """(user_id, username, role, entity, action, actions, first_at, last_at) of the audit
+    rows in the ``days`` days before midnight of ``as_of``.  Rows without a user form
+    groups of their own."""
+    end = F.lit(as_of).cast("timestamp")
+    week = audit.where((F.col("created_at") >= end - F.make_dt_interval(F.lit(days))) & (F.col("created_at") < end))
+    done = week.groupBy("user_id", "entity", "action").agg(
+        F.count("*").alias("actions"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+    names = users.select(F.col("id").alias("user_id"), "username", "role")
+    return done.join(names, "user_id", "left").select(
+        "user_id", "username", "role", "entity", "action", "actions", "first_at", "last_at")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trayline.operators import access, events as ev
 from trayline.session import apply_defaults
-from trayline.sources.tables import read_table
+from trayline.sources.tables import once, read_table
 
 
 def _read(spark: SparkSession, tables_dir: str, *names: str):
@@ -92,3 +92,31 @@ def classify_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Limiter decision, outcome and user type of every login attempt."""
     a, u = _read(spark, tables_dir, "login_attempts", "users")
     return access.classify_logins(a, u)
+
+
+def presence_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open connections per role, and over all roles, after every connect and disconnect."""
+    (e,) = _read(spark, tables_dir, "service_events")
+    return ev.open_connections_over_time(ev.track_presence(e))
+
+
+def presence_at_status_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each real-time status request with a valid token was answered: the open
+    connections in total and per role."""
+    r, v, e = _read(spark, tables_dir, "requests", "revocations", "service_events")
+    asked = r.where("method = 'GET' AND route = '/api/realtime/status'")
+    valid = access.audit_token_use(asked, v).where("label = 'VALID'")
+    return ev.presence_at(once(asked.select("event_id", "ts"), "event_id").join(valid, "event_id"), ev.track_presence(e))
+
+
+def delivery_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each delivery person went each day: positions, distance, last place and order."""
+    (e,) = _read(spark, tables_dir, "service_events")
+    return ev.delivery_tracks(e)
+
+
+def login_report_by_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins, failures, lockouts and tried usernames of each address, and the most failures
+    in a row before a success."""
+    a, u = _read(spark, tables_dir, "login_attempts", "users")
+    return access.login_report_by_address(a, access.classify_logins(a, u))

@@ -59,12 +59,10 @@ def load_operational_tables(spark: SparkSession, tables_dir: str, out_dir: str |
     return operational.load_operational_tables(spark, tables_dir, out_dir)
 
 
-def seed_if_empty(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def seed_if_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the first-run demo rows to each empty table; report what was seeded."""
-    names = ["users", "patients", "menu_items", "meal_orders"]
-    targets = dict(zip(names, _read(spark, tables_dir, *names)))
-    out_dir = out_dir or new_work_dir(spark, "seed")
-    return operational.seed_if_empty(targets, out_dir)
+    apply_defaults(spark)
+    return operational.seed_if_empty(spark, tables_dir)
 
 
 def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trayline.operators.quality import row_violations
 from trayline.sources import schemas
-from trayline.sources.tables import once, read_table
+from trayline.sources.tables import once, read_table, table_path
 
 LOAD_TABLES = ["users", "menu_items", "patients", "meal_orders", "tiffin_orders"]
 
@@ -198,23 +198,21 @@ def seed_rows(targets: dict[str, DataFrame], ts) -> dict[str, DataFrame]:
     return add
 
 
-def seed_if_empty(targets: dict[str, DataFrame], out_dir: str,
-                  ts=dt.datetime(2025, 1, 8)) -> DataFrame:
-    """Append the demo rows to each empty target (written under
-    ``out_dir/<table>``) and report (table_name, seeded, rows_after), where
-    rows_after counts distinct rows after the step."""
-    spark = next(iter(targets.values())).sparkSession
-    adds = seed_rows(targets, ts)
+def seed_if_empty(spark: SparkSession, tables_dir: str, ts=dt.datetime(2025, 1, 8)) -> DataFrame:
+    """Append the demo rows to each table of ``tables_dir`` that is empty, and report
+    (table_name, seeded, rows_after), where rows_after counts distinct rows.
+
+    The orders come last, as they refer to the other tables.  Tables with rows are
+    not written to, so a second call adds nothing."""
     parts = []
     for table in ["users", "patients", "menu_items", "meal_orders"]:
-        path = os.path.join(out_dir, table)
-        adds[table].write.mode("append").parquet(path)
-        added = spark.read.parquet(path)
-        cols = added.columns
-        after = targets[table].select(*cols).unionByName(added).distinct()
-        parts.append(spark.range(1).select(
-            F.lit(table).alias("table_name"), (_count(added) > 0).alias("seeded"),
-            _count(after).alias("rows_after")))
+        targets = {t: read_table(spark, tables_dir, t) for t in ("users", "patients", "menu_items", "meal_orders")}
+        rows = seed_rows(targets, ts)[table].collect() if targets[table].isEmpty() else []
+        if rows:
+            spark.createDataFrame(rows, schemas.SCHEMAS[table]).write.mode("append").parquet(table_path(tables_dir, table))
+        after = read_table(spark, tables_dir, table).distinct()
+        parts.append(spark.range(1).select(F.lit(table).alias("table_name"), F.lit(bool(rows)).alias("seeded"),
+                                           _count(after).alias("rows_after")))
     return reduce(DataFrame.unionByName, parts)
 
 

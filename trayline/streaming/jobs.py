@@ -8,14 +8,19 @@ and stops, so it can be scheduled repeatedly; it goes on from the checkpoint in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.operators import access, events as ev
+from trayline.operators.changes import settle
 from trayline.sources import schemas
-from trayline.streaming.by_key import current_results, history, read_stream, update_by_key
+from trayline.streaming.by_day import DayTable, distinct_days
+from trayline.streaming.by_key import BATCH, current_results, read_stream, update_by_key
 
 OUTBOX = ["event_id", "ts", "room", "event", "type", "priority", "payload"]
+NOTICE = ["event_id", "event", "ts", "room", "user_id"]
 REJECTED = ["event_id", "ts", "channel", "kind", "socket_id", "payload", "reason"]
 
 
@@ -59,11 +64,11 @@ def run_connections(spark: SparkSession, source: str, out_dir: str,
     events = read_stream(spark, source, schemas.SERVICE_EVENTS, max_files_per_trigger)
     relevant = events.where(F.col("socket_id").isNotNull() & F.col("kind").isin("authenticate", "disconnect"))
     update_by_key(relevant.select("event_id", "ts", "kind", "socket_id", "actor"), "socket_id", ev.connections, out_dir)
-    notices = ev.connection_notices(read_connections(spark, out_dir))
+    notices = ev.connection_notices(read_connections(spark, out_dir)).select(*NOTICE)
     path = f"{out_dir}/notices"
     notices.limit(0).write.mode("append").parquet(path)  # the first run finds a table as well
     sent = spark.read.schema(notices.schema).parquet(path)
-    notices.join(sent, ["event_id", "event"], "left_anti").write.mode("append").parquet(path)
+    notices.join(sent, ["event_id", "event"], "left_anti").select(*NOTICE).write.mode("append").parquet(path)
 
 
 def read_connections(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -84,36 +89,115 @@ def read_login_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     return current_results(spark, out_dir, "event_id").withColumn("retry_after_seconds", wait)
 
 
-def run_sessions(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Keep the idle-timeout sessions of every session id."""
-    requests = read_stream(spark, source, schemas.REQUESTS, max_files_per_trigger)
-    update_by_key(requests.select("event_id", "ts", "session_id"), "session_id", ev.sessions, out_dir)
+STRETCH = "session_id string, session_start timestamp, session_end timestamp, requests long"
+
+
+def _stretches(spark: SparkSession, out_dir: str) -> DayTable:
+    """The sessions' current and earlier states, each under the day of its end."""
+    return DayTable(spark, f"{out_dir}/stretches", f"{STRETCH}, closed boolean, merged boolean")
+
 
+def _current(stretches: DataFrame) -> DataFrame:
+    """The latest state of each session; those that became part of another are gone."""
+    latest = F.max(F.struct("batch", "merged", "session_end", "requests", "closed")).alias("s")
+    return stretches.groupBy("session_id", "session_start").agg(latest).where("NOT s.merged").select(
+        "session_id", "session_start", "s.session_end", "s.requests", "s.closed", "s.batch")
 
-def read_sessions(spark: SparkSession, out_dir: str, closed_only: bool = False) -> DataFrame:
-    """The sessions so far; with ``closed_only`` those that no request after the
-    newest one seen can still extend."""
-    found = current_results(spark, out_dir, "session_id")
-    if not closed_only:
-        return found
-    newest = history(spark, out_dir, schemas.REQUESTS).agg(F.max("ts")).scalar()
-    return found.where(newest > F.col("session_end") + F.make_dt_interval(secs=F.lit(ev.SESSION_GAP_SECONDS)))
+
+def run_sessions(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Keep the idle-timeout sessions of every session id, and append each session to
+    ``out_dir/closed`` once no request after the newest one seen can extend it.
+
+    Of earlier requests only their ids are kept, by day, so that a copy counts
+    once.  A batch joins its requests to the sessions that they can reach: those that
+    end at most the allowed gap before its earliest request, or were still open.  A
+    request that arrives after its session was closed changes the session, but does
+    not close it a second time."""
+    requests = read_stream(spark, source, schemas.REQUESTS, max_files_per_trigger)
+    seen = DayTable(spark, f"{out_dir}/seen", "event_id long")
+    progress = DayTable(spark, f"{out_dir}/progress", "newest timestamp")
+    closed = DayTable(spark, f"{out_dir}/closed", STRETCH)
+    stretches = _stretches(spark, out_dir)
+    gap = F.make_dt_interval(secs=F.lit(ev.SESSION_GAP_SECONDS))
+
+    def update(batch: DataFrame, number: int) -> None:
+        arrived = settle(batch.distinct())
+        known = seen.read(distinct_days(arrived, "ts")).where(F.col("batch") < number).select("event_id")
+        fresh = settle(arrived.join(known, "event_id", "left_anti"))
+        before = progress.read().where(F.col("batch") < number).agg(F.unix_micros(F.max("newest"))).first()[0]
+        first, last = fresh.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+        if first is None:
+            return
+        newest = F.timestamp_micros(F.lit(max(last, before or last)))
+        # Sessions that end earlier can neither be extended nor become closed now.
+        earliest = dt.datetime.fromtimestamp(min(first, before or first) // 1_000_000 - ev.SESSION_GAP_SECONDS, dt.timezone.utc)
+        active = _current(stretches.read(since=earliest.date()).where(F.col("batch") < number))
+        parts = ev.hourly_stretches(fresh).withColumn("closed", F.lit(False)).unionByName(active, allowMissingColumns=True)
+        merged = ev.merge_stretches(parts, F.max("closed").alias("was_closed"), F.collect_list(
+            F.when(F.col("batch").isNotNull(), F.struct("session_start", "session_end"))).alias("earlier"),
+            F.count("*").alias("parts"))
+        ends = F.col("session_end") + gap < newest
+        settled = settle(merged.withColumn("closed", F.col("was_closed") | ends).where(
+            (F.col("parts") > F.size("earlier")) | (F.size("earlier") > 1) | (F.col("closed") != F.col("was_closed"))))
+        replaced = settled.select("session_id", F.col("session_start").alias("start"), F.explode("earlier").alias("e")).where(
+            "e.session_start <> start").select("session_id", "e.*", F.lit(0).cast("long").alias("requests"),
+                                               F.lit(False).alias("closed"), F.lit(True).alias("merged"))
+        current = settled.select("session_id", "session_start", "session_end", "requests", "closed", F.lit(False).alias("merged"))
+        stretches.add(current.unionByName(replaced), "session_end", number)
+        closed.add(settled.where("closed AND NOT was_closed").select("session_id", "session_start", "session_end", "requests"),
+                   "session_end", number)
+        seen.add(fresh.select("event_id", "ts").distinct(), "ts", number)
+        progress.add(spark.range(1).select(newest.alias("newest")), "newest", number)
+
+    (requests.select("event_id", "ts", "session_id").writeStream.foreachBatch(update)
+     .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+
+
+def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(session_id, session_start, session_end, requests) of all sessions so far."""
+    return _current(_stretches(spark, out_dir).read()).drop("closed", "batch")
+
+
+def read_closed_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sessions as they were when they were closed, each once."""
+    return DayTable(spark, f"{out_dir}/closed", STRETCH).read().drop("day", "batch")
 
 
 def run_token_use(spark: SparkSession, requests_source: str, revocations_source: str, out_dir: str,
                   max_files_per_trigger: int | None = None) -> None:
-    """Label the token of every request.  Both logs are one stream by token; a
+    """Label the token of every request.
+
+    A revocation matters for 24 hours, so a batch looks only at the revocations of
+    the days of its requests and of the days before; older ones are not read again,
+    unless a late request needs them.  Late revocations relabel the requests
+    of the token on their own and the next day.  Both logs are one stream, in which a
     row without ``event_id`` is a revocation."""
     requests = read_stream(spark, requests_source, schemas.REQUESTS, max_files_per_trigger)
     revocations = read_stream(spark, revocations_source, schemas.REVOCATIONS, max_files_per_trigger)
     both = requests.select("event_id", "ts", "token_id", "token_issued_at").unionByName(
         revocations.select("token_id", F.col("revoked_at").alias("ts")), allowMissingColumns=True)
-
-    def labels(rows: DataFrame) -> DataFrame:
-        return access.audit_token_use(rows.where("event_id IS NOT NULL"), rows.where("event_id IS NULL").select(
-            "token_id", F.col("ts").alias("revoked_at")))
-
-    update_by_key(both, "token_id", labels, out_dir)
+    used = DayTable(spark, f"{out_dir}/requests", "event_id long, ts timestamp, token_id string, token_issued_at timestamp")
+    revoked = DayTable(spark, f"{out_dir}/revocations", "token_id string, revoked_at timestamp")
+    one_day = dt.timedelta(days=1)
+
+    def update(batch: DataFrame, number: int) -> None:
+        used.add(batch.where("event_id IS NOT NULL"), "ts", number)
+        revoked.add(batch.where("event_id IS NULL").select("token_id", F.col("ts").alias("revoked_at")), "revoked_at", number)
+        own = F.col("batch") == number
+        days = distinct_days(batch.where("event_id IS NOT NULL"), "ts")
+        revoked_on = distinct_days(batch.where("event_id IS NULL"), "ts")
+        again = revoked_on | {d + one_day for d in revoked_on}
+        tokens = revoked.read(revoked_on).where(own).select("token_id").distinct()
+        columns = ["event_id", "ts", "token_id", "token_issued_at"]
+        affected = used.read(days).where(own).select(*columns).unionByName(
+            used.read(again).select(*columns).join(tokens, "token_id", "left_semi"))
+        needed = days | again
+        labels = access.audit_token_use(affected, revoked.read(needed | {d - one_day for d in needed}).select(
+            "token_id", "revoked_at"))
+        labels.withColumn(BATCH, F.lit(number).cast("long")).write.mode("append").parquet(f"{out_dir}/results")
+
+    (both.writeStream.foreachBatch(update).option("checkpointLocation", f"{out_dir}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def read_token_labels(spark: SparkSession, out_dir: str) -> DataFrame:
