@@ -27,7 +27,8 @@ def append_once(rows: DataFrame, path: str) -> None:
     rows = rows.select(*COLUMNS).withColumn("day", F.to_date("created_at"))
     days = [r.day for r in rows.select("day").distinct().collect()]
     known = spark.read.schema(SCHEMA).parquet(path).where(F.col("day").isin(days)).select("source", "source_id")
-    rows.join(known, ["source", "source_id"], "left_anti").write.mode("append").partitionBy("day").parquet(path)
+    new = rows.join(known, ["source", "source_id"], "left_anti").hint("rebalance", F.col("day"))
+    new.write.mode("append").partitionBy("day").parquet(path)
 
 
 def read_audit(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:

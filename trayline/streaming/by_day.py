@@ -22,9 +22,12 @@ class DayTable:
         spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy("day").parquet(path)
 
     def add(self, rows: DataFrame, at: str, batch: int) -> None:
-        """Append rows under the day of their timestamp column ``at``."""
-        (rows.withColumns({"day": F.to_date(at), "batch": F.lit(batch).cast("long")})
-         .write.mode("append").partitionBy("day").parquet(self.path))
+        """Append rows under the day of their timestamp column ``at``.
+
+        Each day's rows are brought together, so that a day gets one file a batch;
+        adaptive execution splits a day that is too large for a task."""
+        dated = rows.withColumns({"day": F.to_date(at), "batch": F.lit(batch).cast("long")})
+        dated.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(self.path)
 
     def read(self, days: Iterable[dt.date] | None = None, since: dt.date | None = None) -> DataFrame:
         """All rows, those of the given days, or those from one day on; other days' files are not opened."""
