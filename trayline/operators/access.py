@@ -9,6 +9,7 @@ partitioned as the logs are.
 
 from __future__ import annotations
 
+import string
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -64,21 +65,66 @@ def _signed_out(role: Column) -> Column:
     return role.isNull() | (role == F.lit(""))
 
 
+def _route_label(role: Column, allowed: Column) -> Column:
+    """Outcome of a request by its ``role`` and the roles that its route allows (NULL: no such route)."""
+    return (F.when(allowed.isNull(), F.lit("not_found"))
+            .when(_signed_out(role), F.lit("unauthenticated"))
+            .when(F.array_contains(allowed, role) | F.array_contains(allowed, F.lit(ANY_ROLE)), F.lit("allowed"))
+            .otherwise(F.lit("forbidden")))
+
+
+def _with_allowed_roles(requests: DataFrame) -> DataFrame:
+    """Add ``roles``: those that the policy lists for the request's method and route pattern."""
+    policy = requests.sparkSession.createDataFrame(ROUTE_POLICY, "method string, route string, roles array<string>")
+    return requests.join(F.broadcast(policy), ["method", "route"], "left")
+
+
 def audit_route_access(requests: DataFrame) -> DataFrame:
     """(event_id, label): not_found for unlisted (method, route); else
     unauthenticated without a role; allowed when the role is listed exactly
     or the route takes any role; else forbidden."""
-    spark = requests.sparkSession
-    policy = spark.createDataFrame([(m, r, roles) for m, r, roles in ROUTE_POLICY],
-                                   "method string, route string, roles array<string>")
     r = once(requests.select("event_id", "role", "method", "route"), "event_id")
-    j = r.join(F.broadcast(policy), ["method", "route"], "left")
-    label = (F.when(F.col("roles").isNull(), F.lit("not_found"))
-             .when(_signed_out(F.col("role")), F.lit("unauthenticated"))
-             .when(F.array_contains("roles", F.col("role")) | F.array_contains("roles", F.lit(ANY_ROLE)),
-                   F.lit("allowed"))
-             .otherwise(F.lit("forbidden")))
-    return j.select("event_id", label.alias("label"))
+    return _with_allowed_roles(r).select("event_id", _route_label(F.col("role"), F.col("roles")).alias("label"))
+
+
+def _route_tree() -> dict:
+    """The policy's patterns as a tree: method, then one part of the path after another;
+    under None stands the pattern that ends there."""
+    tree: dict = {}
+    for method, route, _ in ROUTE_POLICY:
+        node = tree.setdefault(method, {})
+        for part in route.split("/"):
+            node = node.setdefault(part, {})
+        node[None] = route
+    return tree
+
+
+def matching_route(method: Column, path: Column) -> Column:
+    """The listed pattern that a raw path matches, NULL if there is none.
+
+    The query string, one slash at the end and the case of ASCII letters don't
+    matter; ``:id`` stands for one part that is not empty.  Patterns share their
+    common beginnings, so a path is compared part by part, not pattern by pattern."""
+    plain = F.regexp_replace(F.substring_index(path, "?", 1), r"/\z", "")
+    parts = F.split(F.translate(plain, string.ascii_uppercase, string.ascii_lowercase), "/", -1)
+
+    def below(node: dict, depth: int) -> Column:
+        part = F.get(parts, F.lit(depth))
+        # A listed word goes before a placeholder.
+        found = [F.when(part != "" if name == ":id" else part == name, below(child, depth + 1))
+                 for name, child in sorted(node.items(), key=lambda item: item[0] == ":id") if name is not None]
+        ends = [F.when(F.size(parts) == depth, F.lit(node[None]))] if None in node else []
+        return F.coalesce(*ends, *found)
+
+    return F.coalesce(*(F.when(method == name, below(node, 0)) for name, node in _route_tree().items()))
+
+
+def audit_raw_paths(requests: DataFrame) -> DataFrame:
+    """(event_id, path, route, label) of requests with the raw ``path`` that a web log holds
+    (``event_id``, ``role``, ``method``, ``path``), labelled as ``audit_route_access`` does."""
+    r = once(requests.select("event_id", "role", "method", "path"), "event_id").withColumn(
+        "route", matching_route(F.col("method"), F.col("path")))
+    return _with_allowed_roles(r).select("event_id", "path", "route", _route_label(F.col("role"), F.col("roles")).alias("label"))
 
 
 def audit_permissions(requests: DataFrame) -> DataFrame:

@@ -240,7 +240,7 @@ def delivery_tracks(events: DataFrame) -> DataFrame:
         (F.col("latitude"), F.col("longitude")), (F.lag("latitude").over(in_order), F.lag("longitude").over(in_order))))
     half = (F.pow(F.sin((here[0] - before[0]) / 2), 2)
             + F.cos(here[0]) * F.cos(before[0]) * F.pow(F.sin((here[1] - before[1]) / 2), 2))
-    way = F.coalesce(2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half))), F.lit(0.0))
+    way = F.when(half.isNull(), 0.0).otherwise(2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half))))
     last = F.max(F.struct("ts", "event_id", "latitude", "longitude", "order_id"))
     return p.withColumn("way", way).groupBy("user_id", "day").agg(
         F.count("*").alias("positions"), F.min("ts").alias("first_at"), last.alias("l"), F.sum("way").alias("distance_km")).select(

@@ -82,6 +82,25 @@ def diet_counts(orders: DataFrame, patients: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("count")))
 
 
+def forecast_dish_orders(orders: DataFrame, menu: DataFrame, as_of: str = AS_OF, days: int = 7, weeks: int = 8) -> DataFrame:
+    """(item_id, day, expected): orders of each dish to expect on each of the ``days`` from ``as_of`` on.
+
+    A dish's mean orders a day over the ``weeks`` before, times how busy that day of
+    the week was over all dishes.  Only orders before ``as_of`` are used."""
+    start = F.lit(as_of).cast("date")
+    past = once(orders.select("id", "item_id", "created_at"), "id").where(
+        (F.col("created_at") < start.cast("timestamp")) & (F.col("created_at") >= F.date_sub(start, 7 * weeks).cast("timestamp")))
+    counts = past.groupBy("item_id", F.weekday("created_at").alias("weekday")).agg(F.count("*").alias("n"))
+    busy = counts.groupBy("weekday").agg(F.sum("n").alias("on_weekday"))
+    dishes = counts.groupBy("item_id").agg(F.sum("n").alias("of_dish"))
+    total = counts.agg(F.sum("n")).scalar()
+    ahead = F.explode(F.sequence(start, F.date_add(start, days - 1)))
+    rows = menu.select(F.col("id").alias("item_id"), ahead.alias("day")).withColumn("weekday", F.weekday("day"))
+    expected = F.col("of_dish") * F.col("on_weekday") / (total * weeks)
+    return rows.join(dishes, "item_id", "left").join(busy, "weekday", "left").select(
+        "item_id", "day", F.coalesce(expected, F.lit(0.0)).alias("expected"))
+
+
 def orders_by_diet(orders: DataFrame, patients: DataFrame) -> DataFrame:
     """(rank, restriction, count), by count descending then label (NULL first)."""
     ranked = number_rows(diet_counts(orders, patients),

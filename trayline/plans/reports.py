@@ -50,6 +50,12 @@ def top_dishes(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame
     return reports.top_dishes(orders, menu, top)
 
 
+def forecast_dish_orders(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """How many orders of each dish the kitchen should expect on each of the next seven days."""
+    orders, _, menu = _facts(spark, tables_dir)
+    return reports.forecast_dish_orders(orders, menu, as_of)
+
+
 def orders_by_diet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meal orders counted by the patient's whole dietary restriction text (blank becomes 'None'),
     ranked by count."""

@@ -142,6 +142,13 @@ def search_patients(spark: SparkSession, tables_dir: str, term: str | None = "a-
     return lookups.search_patients(patients, term)
 
 
+def search_patients_for_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The patients found for every name and room typed on patient forms, in one search."""
+    patients, forms = _read(spark, tables_dir, "patients", "patient_commands")
+    typed = forms.select("full_name").union(forms.select("room_number"))
+    return lookups.search_patients_for_terms(patients, typed)
+
+
 def menu_dietary_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per dietary tag of each dish, with flags for diets the tag mentions."""
     (menu,) = _read(spark, tables_dir, "menu_items")
