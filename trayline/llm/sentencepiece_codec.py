@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import accumulate, chain, pairwise
 
@@ -31,6 +32,7 @@ MERGE_MODEL = 2
 WORD = re.compile(r"\w")
 
 ENCODED = "ids array<int>, decoded string"
+TEXTS_AT_ONCE = 1000
 
 
 class PieceEncoder:
@@ -135,14 +137,16 @@ def _encoder(model_file: str) -> PieceEncoder:
 def encoded_column(text: Column, model_file: str) -> Column:
     """Struct column: the text's piece ``ids`` and the text ``decoded`` from them."""
     @F.arrow_udf(ENCODED)
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model_file)
-        ids = encoder.encode(texts.to_pylist())
-        decoded = [encoder.library.decode(i.tolist()) for i in ids]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        values = np.concatenate([np.empty(0, np.int32), *ids])
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, values), pa.array(decoded, pa.string())],
-                                          names=["ids", "decoded"])
+        for texts in batches:
+            # A batch leaves in small parts: whole, its texts, ids and decoded texts would take several times its size.
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                ids = encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())
+                decoded = pa.array([encoder.library.decode(i.tolist()) for i in ids], pa.string())
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                values = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+                yield pa.StructArray.from_arrays([values, decoded], names=["ids", "decoded"])
 
     return encode(F.coalesce(text, F.lit("")))
 
