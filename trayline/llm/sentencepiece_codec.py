@@ -32,7 +32,8 @@ MERGE_MODEL = 2
 WORD = re.compile(r"\w")
 
 ENCODED = "ids array<int>, decoded string"
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 250
+REMEMBERED_BYTES = 32 << 20  # per worker
 
 
 class PieceEncoder:
@@ -59,7 +60,7 @@ class PieceEncoder:
         self.priority = {p: order[-model.pieces[i].score] for p, i in self.ids.items()}
         self.segments = re.compile(self._segments())
         self.library = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.known = Remembered(self.checked)
+        self.known = Remembered(self.checked, REMEMBERED_BYTES)
 
     def _segments(self) -> str:
         """Pattern of the segments: word marks, punctuation and a word, each optional.
