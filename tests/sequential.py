@@ -200,7 +200,7 @@ def apply_tiffin(tiffin, commands, users):
             if frac or day is None:
                 continue
         if op == "update":
-            status = "pending" if c["status"] is None else c["status"]
+            status = c["status"] or "pending"
         else:
             status = c["status"]
         if op in ("update", "status") and status not in statuses:
