@@ -114,16 +114,42 @@ class TokenIds:
         if not special:
             raise ValueError(f"{vocabulary_file}: a special token is needed")
         self.mark, self.mark_text = min((i, token.content) for i, token in special.items())
+        # In such a vocabulary a character of a token stands for one byte, but special tokens are plain text.
+        vocabulary = self.library.get_vocab(with_added_tokens=False)
+        self.n_bytes = np.zeros(max(max(vocabulary.values()), *special) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        for i, token in special.items():
+            self.n_bytes[i] = len(token.content.encode())
         self.known = Remembered(self._look_up)
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        """The ids of each word.  The words are joined by a special token, at which
-        the library parts a text, and encoded at once."""
+        """The ids of each word, encoded as one text.
+
+        A blank or line break parts a word from the one before it.  Words without
+        one, or with white space at the end, are parted by a special token."""
+        joined = [w[:1] in (" ", "\n") and not w[-1].isspace() for w in words]
+        plain = self._in_a_row([w for w, j in zip(words, joined) if j])
+        marked = self._marked([w for w, j in zip(words, joined) if not j])
+        return [next(plain) if j else next(marked) for j in joined]
+
+    def _in_a_row(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words that stand one behind the other; the tokens' bytes tell where each ends."""
+        ids = self._ids("".join(words))
+        stops = np.cumsum([len(w.encode()) for w in words], dtype=np.int64)
+        after = np.cumsum(self.n_bytes[ids])
+        ends = np.searchsorted(after, stops)
+        if len(words) and (after[-1] != stops[-1] or (after[ends] != stops).any()):
+            return self._marked(words)  # a token reaches over two words
+        data, ends = ids.tobytes(), (4 * (ends + 1)).tolist()
+        return (data[a:b] for a, b in zip([0, *ends], ends))
+
+    def _marked(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words with a special token between them, at which the library parts a text."""
         if any(self.mark_text in w for w in words):
-            return [self._ids(w).tobytes() for w in words]
+            return (self._ids(w).tobytes() for w in words)
         ids = self._ids(self.mark_text.join(words))
         data, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
-        return [data[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(data)])]
+        return (data[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(data)]))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
