@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import assert_same, duck_rows, rows_of
 from trayline.operators import reports as R
 from trayline.plans import reports as jobs
+from trayline.sources.tables import read_table
 
 CASES = [
     ("daily_meal_counts", R.DAILY_MEAL_COUNTS_SQL),
@@ -37,3 +38,11 @@ def test_csv_export_matches_sql(spark, sf001, tmp_path):
 def test_bundle_matches_sql(spark, sf001, tmp_path):
     got = rows_of(jobs.report_bundle(spark, sf001, out_dir=str(tmp_path / "bundle")))
     assert_same(got, duck_rows(R.REPORT_BUNDLE_SQL, sf001))
+
+
+def test_report_reads_the_orders_once(spark, sf001):
+    orders, patients, menu = (read_table(spark, sf001, t) for t in ("meal_orders", "patients", "menu_items"))
+    counts = R.order_counts(orders)._jdf.queryExecution().executedPlan().toString()
+    sections = R.report_sections(orders, patients, menu)
+    assert counts.count("FileScan") == 1
+    assert not any("meal_orders" in file for file in sections.inputFiles())

@@ -10,6 +10,8 @@ before it meets the join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,10 @@ def top_dishes(orders: DataFrame, menu: DataFrame, top: int = 10) -> DataFrame:
     so dishes sharing a name stay apart.  Ties: name, then id."""
     counts = (once(orders.select("id", "item_id"), "id")
               .groupBy("item_id").agg(F.count(F.lit(1)).alias("count")))
+    return _best_dishes(counts, menu, top)
+
+
+def _best_dishes(counts: DataFrame, menu: DataFrame, top: int) -> DataFrame:
     named = counts.join(menu.select(F.col("id").alias("item_id"), F.col("name").alias("item_name")),
                         "item_id")
     best = named.orderBy(F.desc("count"), F.asc("item_name"), F.asc("item_id")).limit(top)
@@ -76,6 +82,10 @@ def diet_counts(orders: DataFrame, patients: DataFrame) -> DataFrame:
     """(restriction, count) of orders by the patient's whole restriction text."""
     per_patient = (once(orders.select("id", "patient_id"), "id")
                    .groupBy("patient_id").agg(F.count(F.lit(1)).alias("n")))
+    return _by_restriction(per_patient, patients)
+
+
+def _by_restriction(per_patient: DataFrame, patients: DataFrame) -> DataFrame:
     joined = per_patient.join(
         patients.select(F.col("id").alias("patient_id"), "dietary_restrictions"), "patient_id")
     return (joined.groupBy(diet_label(F.col("dietary_restrictions")).alias("restriction"))
@@ -115,6 +125,10 @@ def waste_cells(orders: DataFrame, patients: DataFrame, as_of=AS_OF, days: int =
                       ["patient_id", "consumption_recorded_at", "waste_percent"])
     per_patient = (o.groupBy(F.to_date("consumption_recorded_at").alias("day"), "patient_id")
                    .agg(F.sum("waste_percent").alias("s"), F.count("waste_percent").alias("n")))
+    return _by_ward(per_patient, patients)
+
+
+def _by_ward(per_patient: DataFrame, patients: DataFrame) -> DataFrame:
     joined = per_patient.join(patients.select(F.col("id").alias("patient_id"), "ward"), "patient_id")
     return (joined.groupBy("day", "ward")
             .agg(F.sum("s").alias("waste_sum"), F.sum("n").alias("waste_n")))
@@ -174,6 +188,29 @@ def waste_sheet(orders: DataFrame, patients: DataFrame, as_of=AS_OF, days: int =
         F.date_format("day", "yyyy-MM-dd").alias("day"), "ward", tenths_text(_waste_tenths()).alias("waste_percent"))
 
 
+def order_counts(orders: DataFrame, as_of=AS_OF, days: int = 14, weeks: int = 8) -> DataFrame:
+    """All counts that the report needs, from one pass over the orders.
+
+    ``counted_by`` says what a row counts by: 'day', 'week', 'item_id', 'patient_id', or
+    'waste_day', which goes with the patient.  Each has its key in the column of that name,
+    NULL for orders outside the window.  ``count`` counts orders, ``s`` and ``n`` are sum and
+    number of their waste values.
+    """
+    def within(column: str, n_days: int, key: Callable[[Column], Column] = lambda day: day) -> Column:
+        return F.when(since(column, lookback_start(as_of, n_days)), key(F.to_date(column)))
+
+    kept = ["created_at", "item_id", "patient_id", "consumption_recorded_at", "waste_percent"]
+    keyed = once(orders.select("id", *kept), "id").select(
+        within("created_at", days).alias("day"), within("created_at", 7 * weeks, monday_week_key).alias("week"),
+        "item_id", "patient_id", within("consumption_recorded_at", days).alias("waste_day"), "waste_percent")
+    keys = ["day", "week", "item_id", "waste_day", "patient_id"]
+    counted_by = F.coalesce(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    sets = [[k] for k in keys if k != "waste_day"] + [["waste_day", "patient_id"]]
+    return keyed.groupingSets(sets, *keys).agg(
+        counted_by.alias("counted_by"), F.count(F.lit(1)).alias("count"),
+        F.sum("waste_percent").alias("s"), F.count("waste_percent").alias("n"))
+
+
 def report_sections(orders: DataFrame, patients: DataFrame, menu: DataFrame,
                     as_of=AS_OF, days: int = 14, weeks: int = 8, top: int = 10) -> DataFrame:
     """The five report sections over one snapshot as
@@ -181,8 +218,15 @@ def report_sections(orders: DataFrame, patients: DataFrame, menu: DataFrame,
 
     ``section_no`` orders Daily, Weekly, TopDish, Dietary, Waste; sort_n,
     sort_a (NULL first) and sort_b order rows inside a section, so the whole
-    report is numbered by one distributed sort.
+    report is numbered by one distributed sort.  The orders are read once: their
+    counts are saved to the shared folder, and the sections start from those.
     """
+    shared_dir(orders.sparkSession)
+    counts = order_counts(orders, as_of, days, weeks).checkpoint(eager=True)
+
+    def counted(key: str, *values: Column | str) -> DataFrame:
+        return counts.where((F.col("counted_by") == key) & F.col(key).isNotNull()).select(key, *values)
+
     none = F.lit(None).cast("long")
 
     def section(df, no, sort_n, sort_a, sort_b, label, count, waste_sum=none, waste_n=none):
@@ -191,15 +235,15 @@ def report_sections(orders: DataFrame, patients: DataFrame, menu: DataFrame,
                          count.alias("count"), waste_sum.alias("waste_sum"), waste_n.alias("waste_n"))
 
     day_text = F.date_format("day", "yyyy-MM-dd")
-    daily = section(daily_meal_counts(orders, as_of, days), 1, F.lit(0), day_text, F.lit(""),
+    daily = section(counted("day", "count"), 1, F.lit(0), day_text, F.lit(""),
                     day_text, F.col("count"))
-    weekly = section(weekly_meal_counts(orders, as_of, weeks), 2, F.lit(0), F.col("week"), F.lit(""),
+    weekly = section(counted("week", "count"), 2, F.lit(0), F.col("week"), F.lit(""),
                      F.col("week"), F.col("count"))
-    dishes = section(top_dishes(orders, menu, top), 3, F.col("rank"), F.lit(""), F.lit(""),
+    dishes = section(_best_dishes(counted("item_id", "count"), menu, top), 3, F.col("rank"), F.lit(""), F.lit(""),
                      F.col("item_name"), F.col("count"))
-    diets = section(diet_counts(orders, patients), 4, -F.col("count"), F.col("restriction"), F.lit(""),
+    diets = section(_by_restriction(counted("patient_id", F.col("count").alias("n")), patients), 4, -F.col("count"), F.col("restriction"), F.lit(""),
                     F.col("restriction"), F.col("count"))
-    waste = section(waste_cells(orders, patients, as_of, days), 5, F.lit(0), day_text, F.col("ward"),
+    waste = section(_by_ward(counted("waste_day", "patient_id", "s", "n").withColumnRenamed("waste_day", "day"), patients), 5, F.lit(0), day_text, F.col("ward"),
                     F.concat(day_text, F.lit(" | "), F.col("ward")), none,
                     F.col("waste_sum"), F.col("waste_n"))
     return daily.unionByName(weekly).unionByName(dishes).unionByName(diets).unionByName(waste)
