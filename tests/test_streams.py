@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, rows_of
 from trayline.operators import events as E
-from trayline.plans import events as batch
-from trayline.plans import streams
+from trayline.plans import changes, events as batch, streams
 from trayline.sources import schemas
 from trayline.sources.tables import read_table
 from trayline.streaming import jobs
@@ -136,3 +135,22 @@ def test_login_limit_holds_across_runs(spark, tmp_path):
     got = {r.event_id: (r.outcome, r.retry_after_seconds)
            for r in jobs.read_login_outcomes(spark, str(tmp_path / "guard")).collect()}
     assert got == {**{i: ("success", None) for i in range(5)}, 5: ("rate_limited", 900)}
+
+
+def test_ward_board_equals_a_plain_count(spark, odd, tmp_path):
+    """The newer commands come first; the board follows the orders of the whole command log."""
+    logs, out = str(tmp_path / "logs"), str(tmp_path / "out")
+    for table in ("users", "patients", "menu_items", "meal_orders"):
+        read_table(spark, odd, table).write.parquet(os.path.join(logs, f"{table}.parquet"))
+    for newer in (True, False):
+        add_part(spark, odd, logs, "order_commands", newer)
+        got = rows_of(streams.live_ward_board(spark, logs, out))
+    wards = {r.id: r.ward for r in read_table(spark, odd, "patients").collect()}
+    board = {}
+    for order in changes.apply_order_commands(spark, odd, str(tmp_path / "batch")).collect():
+        if order.status in ("placed", "in_kitchen", "out_for_delivery") and order.patient_id in wards:
+            board.setdefault(wards[order.patient_id], []).append((order.status, order.created_at))
+    assert_same(got, [(ward, *(sum(s == status for s, _ in found) for status in ("placed", "in_kitchen", "out_for_delivery")),
+                       min(at for _, at in found)) for ward, found in board.items()])
+    rejected = jobs.read_rejected_commands(spark, out)
+    assert 0 < rejected.count() == rejected.select("seq").distinct().count()

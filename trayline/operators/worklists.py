@@ -77,6 +77,21 @@ def _roles_seeing(status) -> "F.Column":
         F.when(status == F.lit("out_for_delivery"), F.lit("delivery"))))
 
 
+OPEN_STATUSES = ["placed", "in_kitchen", "out_for_delivery"]
+
+
+def ward_board(orders: DataFrame, patients: DataFrame) -> DataFrame:
+    """(ward, placed, in_kitchen, out_for_delivery, oldest_open): open orders per ward.
+
+    ``orders`` holds every order once.  Orders without a known patient drop out, and
+    wards without open orders have no row."""
+    per_patient = orders.where(F.col("status").isin(OPEN_STATUSES)).groupBy("patient_id").agg(
+        *[F.count_if(F.col("status") == s).alias(s) for s in OPEN_STATUSES], F.min("created_at").alias("oldest_open"))
+    wards = patients.select(F.col("id").alias("patient_id"), "ward")
+    return per_patient.join(wards, "patient_id").groupBy("ward").agg(
+        *[F.sum(s).alias(s) for s in OPEN_STATUSES], F.min("oldest_open").alias("oldest_open"))
+
+
 def role_worklist(enriched: DataFrame) -> DataFrame:
     """(role, id, status, created_at) for every order each staff role sees.
     Receptionists see packed-meal orders instead and get no rows."""

@@ -61,3 +61,14 @@ def token_revocation_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     work = out_dir or new_work_dir(spark, "tokens")
     jobs.run_token_use(spark, table_path(tables_dir, "requests"), table_path(tables_dir, "revocations"), work)
     return jobs.read_token_labels(spark, work)
+
+
+def live_ward_board(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the order commands and keep the open meal orders per ward and status."""
+    apply_defaults(spark)
+    work = out_dir or new_work_dir(spark, "ward-board")
+    orders, users, patients, menu = (
+        read_table(spark, tables_dir, name) for name in ("meal_orders", "users", "patients", "menu_items"))
+    jobs.run_ward_board(spark, table_path(tables_dir, "order_commands"), orders, users, patients, menu, work)
+    return jobs.read_ward_board(spark, work).select(
+        "ward", "placed", "in_kitchen", "out_for_delivery", "oldest_open")

@@ -1,5 +1,5 @@
-"""The streaming jobs: event routing, connections, login guard, sessions and
-token use.
+"""The streaming jobs: event routing, connections, login guard, sessions, token
+use and the ward board.
 
 Each ``run_*`` function takes in what a source folder holds since the last run
 and stops, so it can be scheduled repeatedly; it goes on from the checkpoint in
@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayline.operators import access, events as ev
-from trayline.operators.changes import settle
+from trayline.operators.changes import apply_order_commands, settle
+from trayline.operators.worklists import ward_board
 from trayline.sources import schemas
+from trayline.sources.tables import once
 from trayline.streaming.by_day import DayTable, distinct_days
-from trayline.streaming.by_key import BATCH, current_results, read_stream, update_by_key
+from trayline.streaming.by_key import BATCH, current_results, history, read_stream, update_by_key
 
 OUTBOX = ["event_id", "ts", "room", "event", "type", "priority", "payload"]
 NOTICE = ["event_id", "event", "ts", "room", "user_id"]
@@ -203,3 +205,42 @@ def run_token_use(spark: SparkSession, requests_source: str, revocations_source:
 def read_token_labels(spark: SparkSession, out_dir: str) -> DataFrame:
     """(event_id, label) of every request so far."""
     return current_results(spark, out_dir, "event_id")
+
+
+def run_ward_board(spark: SparkSession, source: str, orders: DataFrame, users: DataFrame, patients: DataFrame,
+                   menu: DataFrame, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Renew the board of open orders after each batch of order commands.
+
+    A late command can change which id an order created after it gets.  So every
+    batch applies all commands so far to the starting snapshot ``orders``; a few
+    large batches are cheaper than many small ones.  A batch that is repeated after
+    a failure adds the same rows again, which the readers take once.
+    """
+    def update(batch: DataFrame, number: int) -> None:
+        batch.withColumn(BATCH, F.lit(number)).write.mode("append").partitionBy(BATCH).parquet(f"{out_dir}/history")
+        commands = once(history(spark, out_dir, schemas.ORDER_COMMANDS).drop(BATCH), "seq")
+        results = apply_order_commands(orders, commands, users, patients, menu)
+        # A row without a board says that the batch is whole, also when no order is open.
+        board = spark.range(1).select(F.lit(True).alias("whole")).unionByName(
+            ward_board(results["snapshot"], patients).withColumn("whole", F.lit(False)), allowMissingColumns=True)
+        for name, rows in (("rejected", results["rejected"]), ("board", board)):
+            rows.withColumn(BATCH, F.lit(number).cast("long")).write.mode("append").parquet(f"{out_dir}/{name}")
+
+    commands = read_stream(spark, source, schemas.ORDER_COMMANDS, max_files_per_trigger)
+    (commands.writeStream.foreachBatch(update).option("checkpointLocation", f"{out_dir}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def _latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    last = spark.read.parquet(f"{out_dir}/board").where("whole").agg(F.max(BATCH)).scalar()
+    return spark.read.parquet(f"{out_dir}/{name}").where(F.col(BATCH) == last).drop(BATCH).distinct()
+
+
+def read_ward_board(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The board after the last whole batch, as ``operators.worklists.ward_board`` gives it."""
+    return _latest(spark, out_dir, "board").where(~F.col("whole")).drop("whole")
+
+
+def read_rejected_commands(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All commands so far that were rejected, each with its ``reason``."""
+    return _latest(spark, out_dir, "rejected")
