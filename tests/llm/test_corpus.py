@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -56,6 +57,20 @@ def test_token_counts_and_files_equal_the_library(spark, documents, tmp_path):
     token_files.write_token_files(documents, str(tmp_path / "t"), vocabulary("byte_bpe_50k.json"))
     index = token_files.read_token_index(spark, str(tmp_path / "t")).orderBy("doc_id").collect()
     assert [r.start for r in index] == np.cumsum([0, *(len(t) + 1 for t in ids)])[:-1].tolist()
+    assert [(r.n_tokens, r.ids_crc32) for r in index] == [
+        (len(t) + 1, zlib.crc32(np.array([*t, 0], "<u4").tobytes())) for t in ids]
+
+
+def test_words_encoded_together_equal_the_library():
+    encoder = token_files.TokenIds(vocabulary("byte_bpe_50k.json"))
+    encoder.known.limit = 10_000  # most words are forgotten and asked again
+    # Made-up texts: white space, control strings and word parts in any order.
+    parts = [" ", "\n", "  ", "\t", "\u3000", "\x85", "a", "'s", "é", "漢", "12", "%%", ".", "<|endoftext|>", "<|endo", "😀", " the"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3_000)]
+    found = [ids for i in range(0, len(texts), 100) for ids in encoder.encode(texts[i:i + 100])]
+    wanted = encoder.library.encode_batch(texts, add_special_tokens=False)
+    assert found == [np.array(e.ids, np.uint32).tobytes() for e in wanted]
 
 
 def test_any_token_can_be_read_alone():
