@@ -139,6 +139,17 @@ def test_many_searches_equal_single_ones(spark, odd):
     assert sorted((r.term, r.id) for r in got) == sorted(want)
 
 
+def test_lists_of_patients_are_not_broadcast(spark, sf001, capsys):
+    worklists.search_patients_for_forms(spark, sf001).explain()
+    inside, listed = [], []
+    for line in capsys.readouterr().out.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        inside = [d for d in inside if d < depth] + [depth] * ("BroadcastExchange" in line)
+        listed += [line] * ("explode(" in line)
+        assert not (inside and "explode(" in line)
+    assert listed
+
+
 def test_damaged_records_leave_others_alone(spark, tmp_path):
     """Made-up extract with odd texts, a short record and values of the wrong kind."""
     tail = "2025-01-01 10:00:00.123456,2025-01-01 10:00:00,7,\"unknown\",0,"
