@@ -22,7 +22,7 @@ def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    model = quality.fit(toxicity.training_rows(docs, read(spark, sf_dir, "labels", "*")))
+    model = quality.fit_to_labels(docs, read(spark, sf_dir, "labels", "*"))
     return docs.where(quality.judged_column("text", model)["kept"])
 
 

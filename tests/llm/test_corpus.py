@@ -201,13 +201,25 @@ def test_statistics_of_a_text():
     assert quality.statistics(b"") == (0,) * len(quality.COUNTS)
 
 
-def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+def test_copies_do_not_fill_the_training_sample(spark):
     texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(101)]
     rows = [(i, texts[max(0, i - 900)], 1) for i in range(1_000)]
-    grow, sizes = quality.IsolationForest.grow, []
-    monkeypatch.setattr(quality.IsolationForest, "grow", staticmethod(lambda rows: sizes.append(len(rows)) or grow(rows)))
-    quality.fit(spark.createDataFrame(rows, "doc_id long, text string, quality int"), sample_rows=200)
-    assert 130 < sizes[0] < 270
+    model = quality.fit(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+    assert model.forest.documents == 1_000
+
+
+def test_quality_is_learnt_from_every_labelled_document(spark):
+    """Made-up texts: one in fifty is shouted and labelled as bad."""
+    words = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("w"), (F.col("id") * i % 997).cast("string")))
+    text, bad = F.concat_ws(" ", words), F.col("id") % 50 == 7
+    rows = spark.range(1, 25_001).select(F.col("id").alias("doc_id"), F.when(bad, F.upper(text)).otherwise(text).alias("text"),
+                                         (~bad).cast("int").alias("quality"))
+    model = quality.fit(rows)
+    counted = rows.select("doc_id", "quality", quality.statistics_column("text").alias("statistics"))
+    assert quality.fit(counted).threshold == model.threshold
+    judged = quality.judge_documents(rows, model).where("not base_failed")
+    assert model.forest.documents == judged.count() > 24_000
+    assert judged.where((F.col("doc_id") % 50 == 7) == F.col("kept")).count() == 0
 
 
 def test_held_out_labels(spark, sf001):

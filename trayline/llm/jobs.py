@@ -56,7 +56,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule statistics of every document and whether it is kept."""
     documents = read(spark, tables_dir, "documents", "doc_id", "text")
-    model = quality.fit(toxicity.training_rows(documents, read(spark, tables_dir, "labels", "*")))
+    model = quality.fit_to_labels(documents, read(spark, tables_dir, "labels", "*"))
     return quality.judge_documents(documents, model).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
 

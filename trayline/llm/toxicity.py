@@ -166,11 +166,12 @@ def scored_column(text: str, model: ToxicityModel) -> Column:
     return scored(text_bytes(text))
 
 
-def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out quarter; of repeated labels the largest counts."""
+def training_rows(documents: DataFrame, labels: DataFrame, content: str = "text") -> DataFrame:
+    """Labelled documents outside the held-out quarter, with their column ``content``; of
+    repeated labels the largest counts."""
     label = (labels.where(~held_out("doc_id")).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"), F.max("quality").alias("quality")))
-    return documents.select("doc_id", "text").join(label, "doc_id")
+    return documents.select("doc_id", content).join(label, "doc_id")
 
 
 def held_out(id_column: str) -> Column:
