@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trayline.llm import (chat, decontamination, main_text, quality, sentencepiece_codec, simhash, token_counts,
-                          token_files, toxicity, warc)
+from trayline.llm import (chat, decontamination, main_text, merging, quality, sentencepiece_codec, simhash,
+                          token_counts, token_files, toxicity, warc)
 from trayline.llm.components import connected_components
 
 # Made-up texts with odd white space, control strings, rare characters and none at all.
@@ -48,6 +48,19 @@ def test_merged_segments_equal_the_library(monkeypatch):
         encoder.checked(["▁words"])
 
 
+def test_agendas_in_common_equal_the_library():
+    encoder = sentencepiece_codec.PieceEncoder(vocabulary("piece_bpe_32k.model"))
+    # Made-up segments: runs, equal scores, characters without a piece and one segment far longer than the others.
+    rng = random.Random(3)
+    parts = ["the", "th", "e", "a", "aa", "in", "ing", "▁", "▁▁", "é", "漢", "\U00010348", "1", "."]
+    segments = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(2_000)] + ["theaa" * 400]
+    codes = np.array([ord(c) for s in segments for c in s])
+    _, _, unfinished = merging.merge_by_agendas(encoder.symbols[codes], np.array([len(s) for s in segments]), encoder.pairs)
+    assert len(unfinished) <= 40
+    start = len(encoder.library.encode("\n"))
+    assert encoder.merge_many(segments) == [encoder.library.encode("\n" + s)[start:] for s in segments]
+
+
 def test_token_counts_and_files_equal_the_library(spark, documents, tmp_path):
     import tokenizers
     library = tokenizers.Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))

@@ -9,11 +9,15 @@ priority of each adjacent pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain
 from sys import getsizeof
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 NEVER = np.iinfo(np.int32).max
+NO_ENTRY = np.iinfo(np.int64).max
 # Bytes that a dictionary takes for an entry, besides key and value.
 ENTRY = 64
 
@@ -91,6 +95,98 @@ def merge_all(symbols: np.ndarray, lengths: np.ndarray, table: PairTable) -> tup
     return left[np.argsort(owner, kind="stable")], lengths
 
 
+class Agendas:
+    """Priority queues of many sequences: binary heaps that lie one after another in an array.
+
+    A call pops from or pushes to the queues of many sequences at once."""
+
+    def __init__(self, sequence: np.ndarray, entries: np.ndarray, room: np.ndarray):
+        """``entries`` of the queues, which belong to the ``sequence`` numbers beside them.
+
+        No queue ever holds more than its ``room``."""
+        space = 2 * room + 2  # the children of the last entry are looked at
+        self.base = np.cumsum(space) - space
+        self.size = np.bincount(sequence, minlength=len(room))
+        self.heap = np.full(space.sum(), NO_ENTRY)
+        self.heap[self.base] = -1  # above the root, smaller than any entry
+        order = np.lexsort((entries, sequence))
+        first = np.cumsum(self.size) - self.size
+        sequence = sequence[order]
+        # In order, entries are a heap.
+        self.heap[self.base[sequence] + 1 + np.arange(len(order)) - first[sequence]] = entries[order]
+
+    def pop(self, of: np.ndarray) -> np.ndarray:
+        """Take the smallest entry of each of these queues, none of them empty."""
+        base, size = self.base[of], self.size[of]
+        best, moved = self.heap[base + 1], self.heap[base + size]
+        self.heap[base + size] = NO_ENTRY
+        self.size[of] = size - 1
+        moved[size == 1] = NO_ENTRY
+        at = np.ones_like(base)
+        while len(at):
+            child = base + 2 * at
+            left, right = self.heap[child], self.heap[child + 1]
+            smaller = np.minimum(left, right)
+            self.heap[base + at] = np.minimum(smaller, moved)
+            down = np.flatnonzero(smaller < moved)
+            at, base, moved = (2 * at + (right < left))[down], base[down], moved[down]
+        return best
+
+    def push(self, to: np.ndarray, entries: np.ndarray) -> None:
+        """Add one entry to each of these queues."""
+        self.size[to] += 1
+        base, at = self.base[to], self.size[to]
+        while len(at):
+            above = self.heap[base + at // 2]
+            self.heap[base + at] = np.maximum(above, entries)
+            up = np.flatnonzero(above > entries)
+            at, base, entries = at[up] // 2, base[up], entries[up]
+
+
+def merge_by_agendas(symbols: np.ndarray, lengths: np.ndarray, table: PairTable,
+                     few: int = 40) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge the best pair of every sequence, of equals the leftmost, until none is left.
+
+    ``symbols`` holds the sequences one after another.  Each has an agenda of its
+    adjacent pairs by priority and place; a merged pair's new neighbours join it.
+    Returns the symbols that remain, the sequences' new lengths, and which sequences
+    are unfinished: at most ``few``, for which steps in common do not pay.
+    """
+    # A symbol that merges with nothing stands before each sequence and at the end.
+    sequence = np.repeat(np.arange(len(lengths)), lengths)
+    inside = np.arange(len(symbols)) + sequence + 1
+    size = len(symbols) + len(lengths) + 1
+    row = np.full(size, -1, np.int32)
+    row[inside] = symbols
+    after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+    entry, merged = np.full(size, NO_ENTRY), np.full(size, -1, np.int32)
+
+    def look_up(at: np.ndarray) -> np.ndarray:
+        priority, merged[at] = table.find(row[at], row[after[at]])
+        entry[at] = found = np.where(priority == NEVER, NO_ENTRY, priority.astype(np.int64) << 32 | at)
+        return found
+
+    mergeable = look_up(inside) != NO_ENTRY
+    agendas = Agendas(sequence[mergeable], entry[inside[mergeable]], 2 * lengths)
+    active = np.flatnonzero(agendas.size)
+    while len(active) > few:
+        best = agendas.pop(active)
+        start = best & 0xFFFFFFFF
+        valid = entry[start] == best  # else one of its symbols has been merged since
+        start, owner = start[valid], active[valid]
+        middle = after[start]
+        end = after[middle]
+        after[start], before[end] = end, start
+        row[start], row[middle], entry[middle] = merged[start], NEVER, NO_ENTRY
+        for at in (start, before[start]):
+            found = look_up(at)
+            new = found != NO_ENTRY
+            agendas.push(owner[new], found[new])
+        active = active[agendas.size[active] > 0]
+    stays = row[inside] != NEVER
+    return row[inside[stays]], np.bincount(sequence[stays], minlength=len(lengths)), active
+
+
 class Remembered(dict):
     """A worker's results per word; those missing are computed, ``at_once`` in one call.
 
@@ -118,6 +214,62 @@ class Remembered(dict):
         self.held += ENTRY * len(results) + sum(map(getsizeof, results)) + sum(map(getsizeof, results.values()))
 
 
+def picked(ids: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words in these ``rows``, one after another, and where each word begins and ends.
+
+    ``ends`` says the same of the ``ids`` given."""
+    starts = ends[rows]
+    sizes = ends[rows + 1] - starts
+    found = np.append(0, np.cumsum(sizes))
+    return ids[np.repeat(starts - found[:-1], sizes) + np.arange(found[-1])], found
+
+
+class RememberedIds:
+    """A worker's token ids per word, held in arrays; those missing are computed, ``at_once`` in one call.
+
+    Arrays take about 30 bytes a word, a fifth of what a dictionary takes, and find all
+    words of a portion of texts in one step.  Once they hold ``limit`` bytes, the words
+    not needed at that moment are forgotten: the frequent words stay."""
+
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 64 << 20,
+                 at_once: int = 10_000):
+        """``compute`` gives the ids of all its words, one after another, and how many each word has."""
+        self.compute, self.limit, self.at_once = compute, limit, at_once
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    @property
+    def held(self) -> int:
+        return self.words.nbytes + self.ids.nbytes + self.ends.nbytes
+
+    def of_texts(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, given as their words, one after another, and where each text begins and ends."""
+        coded = pa.array(chain.from_iterable(texts), pa.string()).dictionary_encode()
+        rows = self._rows(coded.dictionary)[coded.indices.to_numpy()]
+        ids, ends = picked(self.ids, self.ends, rows)
+        return ids, ends[list(accumulate(map(len, texts), initial=0))]
+
+    def _rows(self, words: pa.Array) -> np.ndarray:
+        """Where these distinct words stand, after adding those that are missing."""
+        rows = np.full(len(words), -1)
+        # Searching the few words for the many known ones takes a small table only.
+        place = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(place >= 0)
+        if self.held > self.limit:
+            self.words, (self.ids, self.ends) = self.words.take(pa.array(known)), picked(self.ids, self.ends, known)
+            place, known = place[known], np.arange(len(known))
+        rows[place[known]] = known
+        missing = np.flatnonzero(rows < 0)
+        new = words.take(pa.array(missing))
+        rows[missing] = len(self.words) + np.arange(len(new))
+        for at in range(0, len(new), self.at_once):
+            part = new.slice(at, self.at_once)
+            ids, sizes = self.compute(part.to_numpy(zero_copy_only=False).tolist())
+            self.words = pa.concat_arrays([self.words, part])
+            self.ids = np.concatenate([self.ids, ids], dtype=np.uint32, casting="unsafe")
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        return rows
+
+
 def portions(texts: list, size: int = 2_000_000) -> Iterator[list]:
     """Consecutive parts of ``texts`` of about ``size`` characters, which bounds
     what a worker holds as single words; a longer text stands alone."""

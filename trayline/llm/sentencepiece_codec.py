@@ -2,17 +2,18 @@
 
 No piece of such a vocabulary has a word mark after another character, and few
 have punctuation after a letter, so a text falls into segments that never merge
-with each other.  Each worker remembers the segments that it has encoded.  An agenda
+with each other.  Each worker remembers the words that it has encoded.  An agenda
 holds a segment's adjacent symbol pairs by their scores; the best pair (of equals
 the leftmost) is taken from it and merged, and the pairs with its neighbours join
-the agenda.  The new segments of every Arrow batch are checked against the
-sentencepiece library.
+the agenda.  The agendas of many segments advance together.  All segments of new
+words are checked against the sentencepiece library.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+import sys
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import accumulate, chain, pairwise
@@ -24,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from trayline.llm.merging import Remembered, portions
+from trayline.llm.byte_words import cut
+from trayline.llm.merging import PairTable, RememberedIds, merge_by_agendas, portions
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -58,9 +60,17 @@ class PieceEncoder:
             raise ValueError(f"{model_file}: pieces join words or lines, or have characters without a piece")
         order = {score: i for i, score in enumerate(sorted({-p.score for p in model.pieces}))}
         self.priority = {p: order[-model.pieces[i].score] for p, i in self.ids.items()}
+        splits = ((p[:i], p[i:], p) for p in self.ids for i in range(1, len(p)))
+        self.pairs = PairTable([(self.ids[a], self.ids[b], self.priority[p], self.ids[p])
+                                for a, b, p in splits if a in self.ids and b in self.ids])
+        # Characters without a piece have negative numbers, which merge with nothing.
+        self.symbols = -1 - np.arange(sys.maxunicode + 1, dtype=np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
         self.segments = re.compile(self._segments())
         self.library = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.known = Remembered(self.checked, REMEMBERED_BYTES)
+        self.known = RememberedIds(self._look_up, REMEMBERED_BYTES)
 
     def _segments(self) -> str:
         """Pattern of the segments: word marks, punctuation and a word, each optional.
@@ -82,7 +92,7 @@ class PieceEncoder:
         """
         start = len(self.library.encode("\n"))
         expected = self.library.encode(["\n" + s for s in segments], num_threads=1)
-        ids = [self.merge(s) for s in segments]
+        ids = self.merge_many(segments)
         for segment, own, right in zip(segments, ids, expected):
             if own != right[start:]:
                 raise ValueError(f"segment {segment!r} was merged to {own}, the library gives {right[start:]}")
@@ -90,6 +100,18 @@ class PieceEncoder:
         ends = [0, *accumulate(4 * len(i) for i in ids)]
         return [data[a:b] for a, b in pairwise(ends)]
 
+    def merge_many(self, segments: list[str]) -> list[list[int]]:
+        """Piece ids of each segment: all agendas advance together, the last few one by one."""
+        codes = np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32)
+        left, sizes, unfinished = merge_by_agendas(self.symbols[codes], np.array([*map(len, segments)]), self.pairs)
+        flat, ends = left.tolist(), np.cumsum(sizes).tolist()
+        ids = [flat[a:b] for a, b in zip([0, *ends], ends)]
+        for i in np.unique(np.repeat(np.arange(len(sizes)), sizes)[left < 0]).tolist():
+            ids[i] = [*chain.from_iterable([n] if n >= 0 else [self.bytes[b] for b in chr(-1 - n).encode()] for n in ids[i])]
+        for i in unfinished.tolist():
+            ids[i] = self.merge(segments[i])
+        return ids
+
     def merge(self, segment: str) -> list[int]:
         """Piece ids of one segment.
 
@@ -120,14 +142,22 @@ class PieceEncoder:
             at = ends[at]
         return ids
 
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """Piece ids of all words and their number per word; equal segments are merged once."""
+        split = [self.segments.findall(w.replace(" ", MARK)) for w in words]
+        segments = [*set().union(*split)]
+        ids = dict(zip(segments, self.checked(segments)))
+        found = [b"".join(map(ids.__getitem__, s)) for s in split]
+        return np.frombuffer(b"".join(found), np.int32), [len(i) // 4 for i in found]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of whole texts, without begin and end ids."""
-        ids = []
+        found = []
         for part in portions(texts):
-            split = [self.segments.findall(MARK + t.replace(" ", MARK)) if t else [] for t in part]
-            self.known.learn(split)
-            ids += [np.frombuffer(b"".join(map(self.known.__getitem__, s)), np.int32) for s in split]
-        return ids
+            # To the library, a blank and a word mark are the same.
+            ids, ends = self.known.of_texts([cut(" " + t.replace(MARK, " ")) if t else [] for t in part])
+            found += [ids[a:b].view(np.int32) for a, b in pairwise(ends.tolist())]
+        return found
 
 
 @functools.lru_cache(maxsize=2)
