@@ -86,6 +86,22 @@ def test_words_encoded_together_equal_the_library():
     assert found == [np.array(e.ids, np.uint32).tobytes() for e in wanted]
 
 
+def test_known_words_are_not_encoded_again():
+    encoder = token_files.TokenIds(vocabulary("byte_bpe_50k.json"))
+    encoder.known.limit = 12_000_000
+    asked = []
+    compute = encoder.known.compute
+    encoder.known.compute = lambda words: asked.extend(words) or compute(words)
+    # Made-up words, more than a dictionary of Python objects could hold in that space.
+    texts = [" ".join(f"w{i}" for i in range(at, at + 10_000)) for at in range(0, 120_000, 10_000)]
+    first = [*encoder.encode(texts[:1])]
+    for text in texts[1:]:
+        assert len([*encoder.encode([text])]) == 1
+    n_asked = len(asked)
+    assert [*encoder.encode(texts[:1])] == first
+    assert len(asked) == n_asked == 120_000
+
+
 def test_any_token_can_be_read_alone():
     ids = np.random.default_rng(0).integers(0, 70_000, 1_000)
     block = token_files.Block(token_files.encode_block([1, None], [400, 600], ids))

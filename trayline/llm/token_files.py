@@ -14,6 +14,7 @@ import functools
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayline.llm.byte_words import cut
-from trayline.llm.merging import Remembered, portions
+from trayline.llm.merging import RememberedIds, picked, portions
 from trayline.llm.raw_files import read_files, write_parts
 from trayline.llm.texts import saved
 from trayline.session import new_work_dir
@@ -120,19 +121,22 @@ class TokenIds:
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for i, token in special.items():
             self.n_bytes[i] = len(token.content.encode())
-        self.known = Remembered(self._look_up)
+        self.known = RememberedIds(self._look_up)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, encoded as one text.
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, each encoded as one text, and how many each word has.
 
         A blank or line break parts a word from the one before it.  Words without
         one, or with white space at the end, are parted by a special token."""
-        joined = [w[:1] in (" ", "\n") and not w[-1].isspace() for w in words]
-        plain = self._in_a_row([w for w, j in zip(words, joined) if j])
-        marked = self._marked([w for w, j in zip(words, joined) if not j])
-        return [next(plain) if j else next(marked) for j in joined]
-
-    def _in_a_row(self, words: list[str]) -> Iterator[bytes]:
+        joined = np.array([w[:1] in (" ", "\n") and not w[-1].isspace() for w in words], bool)
+        plain, plain_sizes = self._in_a_row([*compress(words, joined)])
+        marked, marked_sizes = self._marked([*compress(words, ~joined)])
+        ends = np.cumsum([0, *plain_sizes, *marked_sizes])
+        rows = np.where(joined, np.cumsum(joined), len(plain_sizes) + np.cumsum(~joined)) - 1
+        ids, ends = picked(np.concatenate([plain, marked]), ends, rows)
+        return ids, np.diff(ends)
+
+    def _in_a_row(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that stand one behind the other; the tokens' bytes tell where each ends."""
         ids = self._ids("".join(words))
         stops = np.cumsum([len(w.encode()) for w in words], dtype=np.int64)
@@ -140,16 +144,16 @@ class TokenIds:
         ends = np.searchsorted(after, stops)
         if len(words) and (after[-1] != stops[-1] or (after[ends] != stops).any()):
             return self._marked(words)  # a token reaches over two words
-        data, ends = ids.tobytes(), (4 * (ends + 1)).tolist()
-        return (data[a:b] for a, b in zip([0, *ends], ends))
+        return ids, np.diff(ends, prepend=-1)
 
-    def _marked(self, words: list[str]) -> Iterator[bytes]:
+    def _marked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words with a special token between them, at which the library parts a text."""
         if any(self.mark_text in w for w in words):
-            return (self._ids(w).tobytes() for w in words)
-        ids = self._ids(self.mark_text.join(words))
-        data, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
-        return (data[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(data)]))
+            ids = [self._ids(w) for w in words]
+            return np.concatenate(ids), np.array([*map(len, ids)])
+        ids = self._ids("".join(w + self.mark_text for w in words))
+        marks = ids == self.mark
+        return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
@@ -157,9 +161,8 @@ class TokenIds:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for part in portions(texts):
-            split = [cut(t) for t in part]
-            self.known.learn(split)
-            yield from (b"".join(map(self.known.__getitem__, s)) for s in split)
+            ids, ends = self.known.of_texts([cut(t) for t in part])
+            yield from (ids[a:b].tobytes() for a, b in pairwise(ends.tolist()))
 
 
 @functools.lru_cache(maxsize=2)
