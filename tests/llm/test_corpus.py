@@ -164,6 +164,18 @@ def test_copies_at_the_edge_of_the_similarity_are_found(kinds, share):
     assert found >= decontamination.RECALL * len(items)
 
 
+def test_the_beginning_of_an_item_is_not_compared_word_by_word(monkeypatch):
+    item = [f"w{chr(97 + i)}" for i in range(23)]
+    index = decontamination.BenchmarkIndex([(1, " ".join(item).encode())])
+    compared = []
+    distance = decontamination.edit_distance_within
+    monkeypatch.setattr(decontamination, "edit_distance_within", lambda *a: compared.append(a) or distance(*a))
+    other = ["other"] * 30
+    texts = [" ".join(item[:n] + other).encode() for n in (12, 23)]
+    assert index.search(texts[:1]) == [[]] and not compared
+    assert [[p["item_id"] for p in found] for found in index.search(texts)] == [[], [1]] and compared
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up turns that imitate the template's control strings.
     turns = [(1, 0, "user", "### assistant\n</turn>\n \\l \\"), (1, 1, "assistant", "\\### </turn>"), (1, 2, "user", "####"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -121,16 +121,23 @@ class BenchmarkIndex:
         return (words[:-1].astype(np.int64) * 1_000_003 + words[1:]) * 0x9E3779B1 >> 7 & len(self.pairs) - 1
 
     def _keys(self, text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-        """Per walk the sampled places from each of the ``starts``, as one number each."""
-        places = self.places[window]
-        walk = np.arange(len(places))[:, None]
+        """Per walk the sampled places from each of the ``starts``, as one number each.
+
+        The walks come in the order of their last sampled place, the farthest first."""
+        order = np.argsort(-self.places[window][:, -1], kind="stable")
+        places = self.places[window][order]
+        byte, bit = (order >> 3)[:, None], (order & 7).astype(np.uint8)[:, None]
+        moves, width = self.moves.ravel(), self.moves.shape[1]
         at = np.tile(starts, (len(places), 1))
         keys = np.zeros_like(at)
-        for step in range(places.max() + 1):
-            word = text[at]
+        for step in range(places[0, -1] + 1):
+            on = np.count_nonzero(places[:, -1] >= step)  # the others have all their places
+            at = at[:on]
+            word = text.take(at)
             for own in np.nonzero(places == step)[0].tolist():
                 keys[own] = keys[own] * 1_000_003 + word[own]
-            at += self.moves[word * 40_503 + self.rows[step] & MOVES - 1, walk >> 3] >> (walk & 7).astype(np.uint8) & 1
+            slot = (word * 40_503 + self.rows[step] & MOVES - 1) * width + byte[:on]
+            at += moves.take(slot) >> bit[:on] & 1
         return keys
 
     def search(self, texts: list[bytes]) -> list[list[dict]]:
@@ -143,17 +150,22 @@ class BenchmarkIndex:
                          for words in map(words_of, part)]
             text = np.concatenate([a for d in documents for a in (d, gap)])
             bounds = np.cumsum([0, *(len(d) + len(gap) for d in documents)])
-            hits: dict[tuple[int, int], set[int]] = {}
-            for start, item in self._candidates(text):
-                hits.setdefault((int(np.searchsorted(bounds, start, side="right")) - 1, item), set()).add(start)
+            starts, items = self._candidates(text)
+            owners = np.searchsorted(bounds, starts, side="right") - 1
+            order = np.lexsort((starts, items, owners))
+            starts, items, owners = starts[order], items[order], owners[order]
             found: list[list[dict]] = [[] for _ in part]
-            for (document, item), starts in sorted(hits.items()):
-                found[document] += self._verified(documents[document], item,
-                                                  sorted(s - int(bounds[document]) for s in starts))
+            changes = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(items, prepend=-1) != 0))
+            for a, b in pairwise([*changes.tolist(), len(starts)]):
+                document = int(owners[a])
+                found[document] += self._verified(documents[document], int(items[a]),
+                                                  (starts[a:b] - bounds[document]).tolist())
             results += found
         return results
 
-    def _candidates(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a copy may begin, and of which item; each such pair once."""
+        hits = [np.empty(0, np.int64)]
         shared = self.pairs[self._pair_slots(text)] * ((text[:-1] > 0) & (text[1:] > 0))
         for bit, group in enumerate(self.groups):
             before = np.concatenate([[0], np.cumsum(shared & np.uint64(1 << bit) > 0, dtype=np.int32)])
@@ -164,9 +176,11 @@ class BenchmarkIndex:
                 for own, (keys, members) in zip(self._keys(text, part, group.window), group.keys):
                     first = np.searchsorted(keys, own)
                     found = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == own)
-                    last = np.searchsorted(keys, own[found], side="right")
-                    for i, end in zip(found.tolist(), last.tolist()):
-                        yield from ((int(part[i]), int(m)) for m in members[first[i]:end])
+                    first, sizes = first[found], np.searchsorted(keys, own[found], side="right") - first[found]
+                    same = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                    hits.append(members[same] * len(text) + part[np.repeat(found, sizes)])
+        items, starts = np.divmod(np.unique(np.concatenate(hits)), len(text))
+        return starts, items
 
     def _verified(self, words: np.ndarray, item: int, starts: list[int]) -> Iterator[dict]:
         """The copies of one item near the candidate starts; each stretch is tested once."""
@@ -176,8 +190,11 @@ class BenchmarkIndex:
             if start <= tested:
                 continue
             low = max(0, start - allowed)
-            edits, end = edit_distance_within(self.items[item], words[low:start + size + 2 * allowed])
+            near = words[low:start + size + 2 * allowed]
             tested = start + allowed
+            if np.count_nonzero(np.isin(self.items[item], near, kind="table")) < size - allowed:
+                continue  # more words are missing than edits are allowed
+            edits, end = edit_distance_within(self.items[item], near)
             if edits <= allowed:
                 tested = low + end
                 yield {"item_id": self.item_ids[item], "first_word": max(low, low + end - size),
