@@ -102,6 +102,16 @@ def test_known_words_are_not_encoded_again():
     assert len(asked) == n_asked == 120_000
 
 
+def test_few_texts_are_held_while_encoding():
+    encoder = token_files.TokenIds(vocabulary("byte_bpe_50k.json"))
+    taken = []
+    texts = (taken.append(i) or f"text {i} " * 40_000 for i in range(12))  # about 300,000 characters each
+    found = encoder.encode(texts)
+    first = next(found)
+    assert len(taken) <= 4
+    assert len([first, *found]) == len(taken) == 12
+
+
 def test_any_token_can_be_read_alone():
     ids = np.random.default_rng(0).integers(0, 70_000, 1_000)
     block = token_files.Block(token_files.encode_block([1, None], [400, 600], ids))

@@ -231,7 +231,7 @@ class RememberedIds:
     words of a portion of texts in one step.  Once they hold ``limit`` bytes, the words
     not needed at that moment are forgotten: the frequent words stay."""
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 64 << 20,
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 32 << 20,
                  at_once: int = 10_000):
         """``compute`` gives the ids of all its words, one after another, and how many each word has."""
         self.compute, self.limit, self.at_once = compute, limit, at_once
@@ -270,7 +270,7 @@ class RememberedIds:
         return rows
 
 
-def portions(texts: list, size: int = 2_000_000) -> Iterator[list]:
+def portions(texts: Iterable, size: int = 2_000_000) -> Iterator[list]:
     """Consecutive parts of ``texts`` of about ``size`` characters, which bounds
     what a worker holds as single words; a longer text stands alone."""
     part, held = [], 0

@@ -13,11 +13,12 @@ from __future__ import annotations
 import functools
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ EVERY = 64  # ids per entry of the rank directory
 BLOCK_TOKENS = 1 << 21
 BLOCKS_PER_FILE = 16  # a reader holds a whole file
 NO_ID = -(1 << 63)
+PORTION = 1_000_000  # characters cut into words at once
 
 
 def encode_block(doc_ids: list[int | None], sizes: list[int], ids: np.ndarray) -> bytes:
@@ -139,7 +141,7 @@ class TokenIds:
     def _in_a_row(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that stand one behind the other; the tokens' bytes tell where each ends."""
         ids = self._ids("".join(words))
-        stops = np.cumsum([len(w.encode()) for w in words], dtype=np.int64)
+        stops = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy(), dtype=np.int64)
         after = np.cumsum(self.n_bytes[ids])
         ends = np.searchsorted(after, stops)
         if len(words) and (after[-1] != stops[-1] or (after[ends] != stops).any()):
@@ -158,9 +160,9 @@ class TokenIds:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for part in portions(texts):
+        for part in portions(texts, PORTION):
             ids, ends = self.known.of_texts([cut(t) for t in part])
             yield from (ids[a:b].tobytes() for a, b in pairwise(ends.tolist()))
 
@@ -188,21 +190,24 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_file: str, end
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(vocabulary_file)
-        doc_ids, held = [], []
+        doc_ids, sizes, held = [], [], bytearray()
 
         def block() -> pa.RecordBatch:
-            data = encode_block(doc_ids, [len(h) // 4 for h in held], np.frombuffer(b"".join(held), np.uint32))
+            data = encode_block(doc_ids, sizes, np.frombuffer(held, np.uint32))
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["part"])
 
-        size = 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
+            # One text after another: a batch can hold far more than is encoded at once.
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(texts)):
                 doc_ids.append(doc_id)
-                held.append(ids + end)
-                size += len(ids) // 4 + 1
-                if size >= block_tokens:
+                sizes.append(len(ids) // 4 + 1)
+                held += ids
+                held += end
+                if len(held) >= 4 * block_tokens:
                     yield block()
-                    doc_ids, held, size = [], [], 0
+                    doc_ids, sizes, held = [], [], bytearray()
+            pa.default_memory_pool().release_unused()
         if held:
             yield block()
 
